@@ -8,5 +8,6 @@ WITH costs AS (
     WHERE product_id = 'torre_doble'
     GROUP BY platform
 )
-SELECT *, round((SELECT avg_total FROM costs WHERE platform = 'own') - avg_total, 2) AS own_total_gap
+SELECT *,
+       round((SELECT avg_total FROM costs WHERE platform = 'own') - avg_total, 2) AS own_total_gap
 FROM costs

@@ -10,7 +10,8 @@ WITH texts AS (
     FROM texts
 )
 SELECT capture_id, platform, fee_text,
-       CASE WHEN digits <> '' THEN amount WHEN gratis OR contains(lower(fee_text), 'free') THEN 0 END
+       CASE WHEN digits <> '' THEN amount
+            WHEN gratis OR contains(lower(fee_text), 'free') THEN 0 END
            AS number_first,
        if(gratis, 0, amount) AS free_first,
        if(gratis OR contains(fee_text, '$0'), 0, amount) AS zero_prefix

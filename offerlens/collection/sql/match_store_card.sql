@@ -1,5 +1,6 @@
 WITH searched AS (
-    SELECT *, list_position([contains(lower(c), lower(restaurant)) FOR c IN card_texts], true) AS hit
+    SELECT *,
+           list_position([contains(lower(c), lower(restaurant)) FOR c IN card_texts], true) AS hit
     FROM captures
 )
 SELECT capture_id, restaurant,

@@ -15,20 +15,23 @@ LOCAL_TIME_FORMAT = r"\A\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?)?\z"
 def object_array(text: Column, fields: Iterable[str]) -> Column:
     """The objects of a JSON array with `fields` as raw text; null for any other content.
 
-    Left to itself, `from_json` takes a lone object for an array and ignores whatever follows
-    the closing bracket. Parsing the text as the first of two list entries rules out both.
-    Fields stay text, so that a badly typed one cannot spoil its record; see `typed`.
+    Left to itself, `from_json` takes a lone object for an array, ignores whatever follows the
+    closing bracket, and reads on past some syntax errors. Framing the text as the first of two
+    list entries in an object brings all three to light. Fields stay text, so that a badly typed
+    one cannot spoil its record; see `typed`.
     """
     record = T.StructType([T.StructField(name, T.StringType()) for name in fields])
-    framed = F.concat(F.lit("["), text, F.lit(",[]]"))
-    parsed = F.from_json(framed, T.ArrayType(T.ArrayType(record)), {"allowSingleQuotes": "false"})
+    frame = T.StructType().add("entries", T.ArrayType(T.ArrayType(record))).add("broken", "string")
+    framed = F.concat(F.lit('{"entries":['), text, F.lit(",[]]}"))
+    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
 
-    def content(entries: Column) -> Column:
-        objects = F.get(entries, 0)
-        return F.when((F.size(entries) == 2) & F.forall(objects, F.isnotnull), objects)
+    def content(parsed: Column) -> Column:
+        objects = F.get(parsed.entries, 0)
+        is_whole = parsed.broken.isNull() & (F.size(parsed.entries) == 2)
+        return F.when(is_whole & F.forall(objects, F.isnotnull), objects)
 
     # Binding the parsed value to a lambda variable keeps Spark from parsing once per use.
-    return F.transform(F.array(parsed), content)[0]
+    return F.transform(F.array(F.from_json(framed, frame, options)), content)[0]
 
 
 def typed(raw: Column, kind: T.DataType) -> Column:

@@ -11,4 +11,5 @@ WITH parts AS (
 )
 SELECT p.*, p.avg_fee / nullif(o.avg_fee, 0) AS fee_surge, p.avg_eta - o.avg_eta AS eta_delay
 FROM parts p
-LEFT JOIN parts o ON o.platform = p.platform AND o.zone_type = p.zone_type AND o.daypart = 'off_peak'
+LEFT JOIN parts o
+    ON o.platform = p.platform AND o.zone_type = p.zone_type AND o.daypart = 'off_peak'

@@ -10,7 +10,8 @@ WITH checks AS (
     WINDOW store AS (PARTITION BY platform, address_id, restaurant ORDER BY checked_at, run_id)
 )
 SELECT platform, address_id, restaurant,
-       row_number() OVER (PARTITION BY platform, address_id, restaurant ORDER BY n_open) AS spell_no,
+       row_number() OVER (PARTITION BY platform, address_id, restaurant ORDER BY n_open)
+           AS spell_no,
        min(checked_at) AS first_closed_at, max(checked_at) AS last_closed_at, count(*) AS n_checks,
        last(next_at ORDER BY checked_at, run_id) AS reopened_at
 FROM sequenced

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from offerlens.functions.json_text import object_array, typed
 from offerlens.functions.text import names_where
-from offerlens.sources.folders import require
+from offerlens.sources.folders import empty_files, require
 from offerlens.sources.schemas import TABLE_SCHEMAS
 from offerlens.sources.stored import Editions
 
@@ -79,13 +79,16 @@ def write_product_catalog(products: DataFrame, path: str) -> str:
 
 
 def _read_entries(spark: SparkSession, paths: Sequence[str], config: ConfigFormat) -> DataFrame:
+    complaint = f"{config.title} is not a JSON array of objects: "
     for path in paths:
         require(spark, path, config.title)
+        if empty := empty_files(spark, path):
+            raise ValueError(complaint + empty[0])
     files = spark.read.text(list(paths), wholetext=True, recursiveFileLookup=True)
     file = F.col("_metadata.file_path")
     keys = [*(field.name for field in config.fields), *config.aliases.values()]
-    complaint = F.concat(F.lit(f"{config.title} is not a JSON array of objects: "), file)
-    objects = F.coalesce(object_array(F.col("value"), keys), F.raise_error(complaint))
+    failure = F.raise_error(F.concat(F.lit(complaint), file))
+    objects = F.coalesce(object_array(F.col("value"), keys), failure)
 
     def value(field: T.StructField) -> Column:
         names = dict.fromkeys((field.name, config.aliases.get(field.name, field.name)))

@@ -58,7 +58,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV export. An empty text comes back as null; all else is as it was written."""
     lists = _lists(schema)
     cells = [T.StructField(f.name, T.StringType()) if f.name in lists else f for f in schema]
-    reader = spark.read.options(multiLine=True, mode="FAILFAST", **_CSV_DIALECT)
+    # Unless told otherwise, the parser takes NUL for an escape character and drops it.
+    reader = spark.read.options(
+        multiLine=True, mode="FAILFAST", charToEscapeQuoteEscaping='"', **_CSV_DIALECT
+    )
     rows = reader.csv(Editions(spark, path).newest(), T.StructType(cells))
     return rows.withColumns({name: F.from_json(name, schema[name].dataType) for name in lists})
 

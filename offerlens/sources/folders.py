@@ -2,17 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that match a glob pattern, sorted by name."""
+def _statuses(spark: SparkSession, pattern: str) -> Sequence:
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in found or ())
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or ()
+
+
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob pattern."""
+    return len(_statuses(spark, pattern)) > 0
 
 
 def require(spark: SparkSession, pattern: str, what: str) -> None:
     """Raise FileNotFoundError, naming `what` is missing, unless something matches `pattern`."""
-    if not matching_paths(spark, pattern):
+    if not exists(spark, pattern):
         raise FileNotFoundError(f"{what} not found at {pattern}")
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob pattern, sorted by name."""
+    return sorted(status.getPath().toString() for status in _statuses(spark, pattern))
+
+
+def empty_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The matching files without a single byte, which Spark's readers pass over in silence."""
+    empty = (s for s in _statuses(spark, pattern) if s.getLen() == 0 and s.isFile())
+    return [status.getPath().toString() for status in empty]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from offerlens.functions.json_text import object_array, typed
 from offerlens.operators.skew import lookup
 from offerlens.session import checkpointed
-from offerlens.sources.folders import require
+from offerlens.sources.folders import empty_files, require
 from offerlens.sources.schemas import RECORD_FIELDS
 
 logger = logging.getLogger(__name__)
@@ -38,9 +38,13 @@ def is_combined() -> Column:
 
 def read_snapshot_folders(spark: SparkSession, *folders: str) -> DataFrame:
     """The JSON files that lie directly in `folders` (paths or glob patterns), a row each."""
-    for folder in folders:
-        require(spark, f"{folder}/*.json", "Snapshot files")
-    files = spark.read.format("binaryFile").load([f"{folder}/*.json" for folder in folders])
+    patterns = [f"{folder}/*.json" for folder in folders]
+    for pattern in patterns:
+        require(spark, pattern, "Snapshot files")
+    files = spark.read.format("binaryFile").load(patterns)
+    # An empty combined file must still hide the older ones, or stale data would pass as current.
+    if empty := [(path,) for pattern in patterns for path in empty_files(spark, pattern)]:
+        files = files.unionByName(spark.createDataFrame(empty, ["path"]), allowMissingColumns=True)
     return files.select(
         F.xxhash64("path").alias("file_id"),
         F.regexp_extract("path", r"^(.*)/", 1).alias("folder"),
@@ -85,9 +89,12 @@ class SnapshotLoad:
     n_skipped_files: int
 
 
-def load_records(files: DataFrame) -> SnapshotLoad:
-    """Parse `files` once, and warn about those that are skipped as unreadable."""
-    rows = checkpointed(unpack(files, "folder", "file_name"))
+def load_records(files: DataFrame, *kept: str) -> SnapshotLoad:
+    """Parse `files` once, and warn about those that are skipped as unreadable.
+
+    Records carry their file's `folder`, `file_name` and `kept` columns.
+    """
+    rows = checkpointed(unpack(files, "folder", "file_name", *kept))
     skipped = F.isnull("record_pos")
     n_records, n_skipped = rows.agg(F.count("record_pos"), F.count_if(skipped)).first()
     if n_skipped:
@@ -97,9 +104,9 @@ def load_records(files: DataFrame) -> SnapshotLoad:
     return SnapshotLoad(rows.where(~skipped), n_records, n_skipped)
 
 
-def latest_records(files: DataFrame) -> DataFrame:
+def latest_records(files: DataFrame, *kept: str) -> DataFrame:
     """The records of every folder's current files. Raises ValueError if there are none."""
-    load = load_records(current_files(files))
+    load = load_records(current_files(files), *kept)
     if not load.n_records:
         raise ValueError("No snapshot records were found; run a collection first")
     return load.records

@@ -10,7 +10,7 @@ WITH named AS (
     FROM named
 )
 SELECT file_id, folder, file_name, combined_file,
-       file_name LIKE '%.json' AND (combined_file IS NULL OR file_name = combined_file) AS is_chosen,
+       file_name LIKE '%.json' AND file_name = coalesce(combined_file, file_name) AS is_chosen,
        if(len([e FOR e IN entries IF json_type(e) IS DISTINCT FROM 'OBJECT']) = 0, entries, NULL)
            AS objects
 FROM split

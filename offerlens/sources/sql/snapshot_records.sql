@@ -22,5 +22,5 @@ SELECT file_id, is_chosen, folder, file_name, record_pos::INT AS record_pos,
        try_cast(r ->> 'restaurant_available' AS BOOLEAN) AS restaurant_available,
        try_cast(r ->> 'final_price_total' AS DECIMAL(18, 2)) AS final_price_total,
        r ->> 'screenshot_path' AS screenshot_path
-FROM (SELECT * EXCLUDE (objects), unnest(objects) AS r, generate_subscripts(objects, 1) AS record_pos
+FROM (SELECT *, unnest(objects) AS r, generate_subscripts(objects, 1) AS record_pos
       FROM {{snapshot_contents}})

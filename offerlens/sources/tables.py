@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.market import DEFAULT_MARKET, Market
-from offerlens.sources.folders import matching_paths, require
+from offerlens.sources.folders import exists, require
 from offerlens.sources.schemas import TABLE_SCHEMAS
 
 # These only label and order chart rows, so a data folder may leave them out.
@@ -24,7 +24,7 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         """The table, with its declared schema. Raises FileNotFoundError if it is missing."""
-        if name in DISPLAY_TABLES and not matching_paths(self.spark, self._path(name)):
+        if name in DISPLAY_TABLES and not exists(self.spark, self._path(name)):
             return self.spark.createDataFrame([], TABLE_SCHEMAS[name])
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._existing_path(name))
 
@@ -32,7 +32,7 @@ class Tables:
     def market(self) -> Market:
         """The settings in the folder's `market.json`, or the defaults if it has none."""
         path = f"{self.folder}/market.json"
-        if not matching_paths(self.spark, path):
+        if not exists(self.spark, path):
             return DEFAULT_MARKET
         return Market.from_json(self.spark.read.text(path, wholetext=True).first().value)
 
@@ -55,6 +55,12 @@ class Tables:
             .parquet(self._path(f"{{{name}}}"))
         )
 
+    def create(self, name: str, rows: DataFrame) -> None:
+        """Write a table that the folder does not have yet; an existing one is never replaced."""
+        if exists(self.spark, self._path(name)):
+            raise FileExistsError(f"Table '{name}' already exists at {self._path(name)}")
+        rows.to(TABLE_SCHEMAS[name]).write.parquet(self._path(name))
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

@@ -7,6 +7,7 @@ import pytest
 
 from offerlens import build_session
 from offerlens.operators.skew import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
+from tests.awkward_data import write_awkward_folder
 from tests.support import session_settings
 
 
@@ -41,3 +42,8 @@ def as_if_huge(spark):
     }
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture(scope="session")
+def awkward_folder(tmp_path_factory):
+    return write_awkward_folder(tmp_path_factory.mktemp("awkward"))

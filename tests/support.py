@@ -1,7 +1,8 @@
 """Building small tables, and comparing results."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -123,6 +124,22 @@ def assert_same_rows(frame, expected):
     assert len(found) == len(wanted)
 
 
+def plan_of(frame):
+    """The physical plan of a DataFrame, as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def labels_by_brute_force(nodes, edges):
+    """The least node of each node's connected component."""
+    labels = {node: node for node in nodes}
+    while any(labels[a] != labels[b] for a, b in edges):
+        for a, b in edges:
+            labels[a] = labels[b] = min(labels[a], labels[b])
+    return labels
+
+
 @contextmanager
 def session_settings(spark, settings):
     """Apply session settings for the duration of a block."""
