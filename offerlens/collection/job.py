@@ -90,4 +90,5 @@ def _save_summaries(records: DataFrame, output: str) -> None:
     StoredTable(spark, f"{output}/run_summary").replace(summaries.run_summary(records))
     statuses = StoredTable(spark, f"{output}/platform_status")
     for row in statuses.replace(summaries.platform_status(records)).toLocalIterator():
-        logger.info("%s: %d successes, %d errors", row.platform, row.n_success, row.n_error)
+        platform = row.platform or "In all"
+        logger.info("%s: %d successes, %d errors", platform, row.n_success, row.n_error)

@@ -29,8 +29,9 @@ def matched_lines(captures: DataFrame, products: DataFrame, menu_lines: DataFram
             F.regexp_extract("line_text", page_text.MENU_PRICE, 1).alias("number"),
         )
         .where(F.col("number") != "")
-        .join(captures.select("capture_id", "restaurant"), "capture_id")
     )
+    stores = captures.select("capture_id", "restaurant")
+    lines = lookup(lines, stores, ["capture_id"], sized_by=menu_lines)
     price = F.min_by(page_text.amount(F.col("number")), "pos")
     return (
         lookup(lines, terms, ["restaurant"])

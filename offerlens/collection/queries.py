@@ -83,5 +83,5 @@ def run_platform_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def platform_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per platform, over all runs: successes, errors and the share of valid records."""
+    """Per platform and in all: successes, errors and the share of valid records."""
     return summaries.platform_status(Tables(spark, data_dir)["observations"])

@@ -4,4 +4,5 @@ SELECT platform, count(*) AS n_records,
        count(*) FILTER (restaurant_available) AS n_valid,
        (100 * n_valid // n_records)::INT AS valid_pct
 FROM observations
-GROUP BY platform
+GROUP BY ROLLUP (platform)
+HAVING count(*) > 0

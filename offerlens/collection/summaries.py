@@ -52,5 +52,6 @@ def run_platform_summary(observations: DataFrame, market: Market = DEFAULT_MARKE
 
 
 def platform_status(observations: DataFrame) -> DataFrame:
-    """Per platform, over all runs: records by status, and the valid share rounded down."""
-    return tallied(observations).groupBy("platform").agg(*status_counts(), *_valid_share())
+    """Records by status and the valid share, per platform and (with a null platform) in all."""
+    tallies = condensed(observations, "platform", "scrape_status", "restaurant_available")
+    return tallies.rollup("platform").agg(*status_counts(), *_valid_share())

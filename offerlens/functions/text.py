@@ -22,7 +22,7 @@ def strip(text: Column | str) -> Column:
 
 def has_content(text: Column | str) -> Column:
     """Whether `text` holds anything but white space; null for a null text."""
-    return strip(text) != ""
+    return F.regexp_like(text, F.lit(f"[^{SPACE_CLASS}]"))
 
 
 def first_present(texts: Column | str) -> Column:

@@ -2,8 +2,9 @@
 
 There are as many address effects as addresses, but they never have to be solved for together:
 given the other effects, each is the mean residual of its address. Taking them out leaves a
-small linear system in the platform and product effects (the Frisch-Waugh-Lovell theorem).
-Spark sums that system up in one pass, and the fit is exact without iteration.
+linear system with one unknown per level, that is, per platform and product (the
+Frisch-Waugh-Lovell theorem). For a catalog of ordinary size Spark sums that system up in one
+pass and it is solved directly; a larger one is solved by conjugate gradients on Spark.
 """
 
 from __future__ import annotations
@@ -15,12 +16,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.observations import OFFER_KEY, available, once_each
-from offerlens.session import checkpointed
+from offerlens.operators.skew import lookup
+from offerlens.session import checkpointed, written_out
 
-# The system is a dense matrix with a row and a column for every platform and product.
-MAX_LEVELS = 4096
+MAX_DIRECT_LEVELS = 512
+MAX_STEPS = 10_000
+TOLERANCE = 1e-11
 
-_FACTORS = ("platform", "product_id")
+# The columns that name an offer's two levels, and the key from which each is made.
+_LEVELS = {"platform_level": "platform", "product_level": "product_id"}
 
 
 def expected_prices(observations: DataFrame) -> DataFrame:
@@ -29,77 +33,101 @@ def expected_prices(observations: DataFrame) -> DataFrame:
         once_each(available(observations).where(F.col("price_product") > 0), "price_product")
         .groupBy(*OFFER_KEY)
         .agg(F.count("*").alias("n_prices"), F.avg(F.log("price_product")).alias("log_price"))
+    ).withColumns({level: F.concat(F.lit(f"{key}:"), key) for level, key in _LEVELS.items()})
+
+    levels = _per_level(offers).select("level").distinct().take(MAX_DIRECT_LEVELS + 1)
+    if 0 < len(levels) <= MAX_DIRECT_LEVELS:
+        explained = _solved_directly(offers, sorted(level for (level,) in levels))
+    else:
+        explained = _solved_iteratively(offers)
+    residual = _off_address_mean(F.col("log_price") - F.col("level_sum"))
+    return explained.select(
+        *OFFER_KEY,
+        "n_prices",
+        F.exp("log_price").alias("typical_price"),
+        F.exp(F.col("log_price") - residual).alias("expected_price"),
+        F.exp(residual).alias("price_ratio"),
     )
-    residual = F.col("log_price") - F.col("shared_effect")
-    fitted = F.col("shared_effect") + _address_mean(residual)
-    return (
-        _with_shared_effect(offers)
-        .select(
-            *OFFER_KEY,
-            "n_prices",
-            F.exp("log_price").alias("typical_price"),
-            F.exp(fitted).alias("expected_price"),
-        )
-        .withColumn("price_ratio", F.col("typical_price") / F.col("expected_price"))
-    )
 
 
-def _address_mean(value: Column) -> Column:
-    """The weighted mean over an address's offers: at most one per platform and product."""
+def _per_level(offers: DataFrame) -> DataFrame:
+    return offers.withColumn("level", F.explode(F.array(*_LEVELS)))
+
+
+def _off_address_mean(value: Column) -> Column:
+    """`value` less its weighted mean over the address's offers, one per platform and product."""
     address, weight = Window.partitionBy("address_id"), F.col("n_prices")
-    return F.sum(value * weight).over(address) / F.sum(weight).over(address)
-
-
-def _with_shared_effect(offers: DataFrame) -> DataFrame:
-    """Add the sum of each offer's platform effect and product effect."""
-    names = F.array(*(F.concat(F.lit(f"{factor}:"), factor) for factor in _FACTORS))
-    found = offers.select(F.explode(names)).distinct().take(MAX_LEVELS + 1)
-    if len(found) > MAX_LEVELS:
-        raise ValueError(f"More than {MAX_LEVELS} platforms and products")
-    if not found:
-        return offers.withColumn("shared_effect", F.lit(0.0))
-    levels = F.lit(sorted(name for (name,) in found))
-    offers = offers.withColumn(
-        "levels", F.transform(names, lambda name: (F.array_position(levels, name) - 1).cast("int"))
-    )
-    effects = F.lit(_solve_directly(offers, len(found)).tolist())
-    platform_level, product_level = F.col("levels")[0], F.col("levels")[1]
-    return offers.withColumn("shared_effect", effects[platform_level] + effects[product_level])
+    return value - F.sum(value * weight).over(address) / F.sum(weight).over(address)
+
+
+def _level_sums(offers: DataFrame, value: str, *keys: str) -> DataFrame:
+    """Per level: the `weight` of its offers, and the weighted `deviation` of their `value`."""
+    deviations = offers.withColumn("deviation", _off_address_mean(F.col(value)) * F.col("n_prices"))
+    sums = [F.sum("n_prices").alias("weight"), F.sum("deviation").alias("deviation")]
+    return _per_level(deviations).groupBy(*keys, "level").agg(*sums)
 
 
-def _solve_directly(offers: DataFrame, n_levels: int) -> np.ndarray:
-    """The effect of every level, from the normal equations with the addresses taken out."""
-    weight = F.col("weight")
-    matrix, target = np.zeros((n_levels, n_levels)), np.zeros(n_levels)
-    for levels, n_prices in offers.groupBy("levels").sum("n_prices").collect():
-        matrix[np.ix_(levels, levels)] += n_prices
+def _solved_directly(offers: DataFrame, levels: list[str]) -> DataFrame:
+    """Add `level_sum`, the sum of an offer's two effects, from the dense normal equations."""
+    index = {level: number for number, level in enumerate(levels)}
+    matrix, target = np.zeros((len(levels), len(levels))), np.zeros(len(levels))
+    for *pair, n_prices in offers.groupBy(*_LEVELS).sum("n_prices").collect():
+        places = [index[level] for level in pair]
+        matrix[np.ix_(places, places)] += n_prices
     scale = np.sqrt(matrix.diagonal())
 
     # An address absorbs, of each level's equation, its own share of every other level.
-    address = Window.partitionBy("address_id")
-    weights = F.map_from_entries(F.collect_list(F.struct("level", "weight")).over(address))
+    address, weight = Window.partitionBy("address_id"), F.col("weight")
+    weights = F.map_from_entries(F.collect_list(F.struct("level", weight)).over(address))
     shares = F.transform(
-        F.sequence(F.lit(0), F.lit(n_levels - 1)),
-        lambda level: F.coalesce(F.col("weights")[level], F.lit(0)) / F.col("address_weight"),
+        F.lit(levels), lambda level: F.zeroifnull(F.col("weights")[level]) / F.col("address_weight")
     )
     equations = (
-        offers.withColumn("deviation", F.col("log_price") - _address_mean(F.col("log_price")))
-        .withColumn("level", F.explode("levels"))
-        .groupBy("address_id", "level")
-        .agg(
-            F.sum("n_prices").alias("weight"),
-            F.sum(F.col("deviation") * F.col("n_prices")).alias("deviation"),
-        )
+        _level_sums(offers, "log_price", "address_id")
         .withColumn("weights", weights)
-        .withColumn("address_weight", F.sum(weight).over(address) / len(_FACTORS))
+        .withColumn("address_weight", F.sum(weight).over(address) / len(_LEVELS))
         .groupBy("level")
         .agg(Summarizer.sum(array_to_vector(shares), weight.cast("double")), F.sum("deviation"))
     )
     for level, absorbed, deviation in equations.collect():
-        matrix[level] -= absorbed.toArray()
-        target[level] = deviation
+        matrix[index[level]] -= absorbed.toArray()
+        target[index[level]] = deviation
 
     # The effects are unique only up to constants, which show as zero eigenvalues.
     values, vectors = np.linalg.eigh(matrix / np.outer(scale, scale))
-    basis, values = vectors[:, values > 1e-11], values[values > 1e-11]
-    return basis @ (basis.T @ (target / scale) / values) / scale
+    basis, values = vectors[:, values > TOLERANCE], values[values > TOLERANCE]
+    effects = basis @ (basis.T @ (target / scale) / values) / scale
+    effect_of = F.map_from_arrays(F.lit(levels), F.lit(effects.tolist()))
+    return offers.withColumn("level_sum", sum(effect_of[F.col(level)] for level in _LEVELS))
+
+
+def _solved_iteratively(offers: DataFrame) -> DataFrame:
+    """Add `level_sum` by preconditioned conjugate gradients, with all vectors kept as a table."""
+
+    def with_level_sum(state: DataFrame, value: str) -> DataFrame:
+        rows = offers.withColumn("level_sum", F.lit(0.0))
+        for level in _LEVELS:
+            values = state.select(F.col("level").alias(level), value)
+            rows = lookup(rows, values, [level], sized_by=offers)
+            rows = rows.withColumn("level_sum", F.col("level_sum") + F.col(value)).drop(value)
+        return rows
+
+    residual, direction = F.col("residual"), F.col("direction")
+    correction = residual / F.col("weight")
+    state = _level_sums(offers, "log_price").withColumnRenamed("deviation", "residual")
+    state = checkpointed(state.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)}))
+    previous_norm = np.inf
+    for _ in range(MAX_STEPS):
+        norm, error = state.agg(F.sum(residual * correction), F.max(F.abs(correction))).first()
+        if not error or error < TOLERANCE:
+            return with_level_sum(state, "effect")
+        state = state.withColumn("direction", correction + direction * norm / previous_norm)
+        image = _level_sums(with_level_sum(state, "direction"), "level_sum").drop("weight")
+        state = written_out(state.join(image, "level"))
+        step = norm / state.agg(F.sum(direction * F.col("deviation"))).first()[0]
+        moved = {
+            "effect": F.col("effect") + direction * step,
+            "residual": residual - F.col("deviation") * step,
+        }
+        state, previous_norm = state.withColumns(moved).drop("deviation"), norm
+    raise RuntimeError("The price effects did not converge")

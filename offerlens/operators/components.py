@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.operators.series import Overall, Series
-from offerlens.session import checkpointed
+from offerlens.session import checkpointed, written_out
 
 NODE, PEER = "node", "peer"
 
@@ -53,4 +53,4 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     moved = F.when(F.col(PEER) == F.col("least"), F.col(NODE)).otherwise(F.col(PEER))
     relinked = _with_least_neighbour(links).select(moved, "least").toDF(NODE, PEER)
-    return checkpointed(relinked.distinct())
+    return written_out(relinked.distinct())

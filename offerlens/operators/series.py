@@ -121,7 +121,8 @@ class Series:
     keys: Sequence[str]
     order: Sequence[str]
     short: DataFrame
-    sliced: DataFrame | None
+    sliced: DataFrame | None = None
+    n_slices: int = 0
 
     @classmethod
     def of(
@@ -138,15 +139,15 @@ class Series:
         """
         heavy = HeavyKeys.of(rows if sized_by is None else sized_by, keys)
         if not heavy:
-            return cls(keys, order, rows, None)
-        is_long = heavy.include(keys)
+            return cls(keys, order, rows)
+        is_long, n_slices = heavy.include(keys), sum(heavy.pieces.values())
         sliced = (
             rows.where(is_long)
-            .repartitionByRange(sum(heavy.pieces.values()), *keys, *order)
+            .repartitionByRange(n_slices, *keys, *order)
             .withColumn(_SLICE, F.struct(*keys, F.spark_partition_id().alias(_SLICE)))
         )
         # The cuts come from a sample; the checkpoint fixes them for every later reader.
-        return cls(keys, order, rows.where(~is_long), checkpointed(sliced))
+        return cls(keys, order, rows.where(~is_long), checkpointed(sliced), n_slices)
 
     def with_columns(self, **functions: SeriesFunction) -> Series:
         """Add a new column for each function."""
@@ -179,7 +180,9 @@ class Series:
 
         # One row per slice, and HeavyKeys caps both the long series and their pieces.
         carries = F.broadcast(sliced.groupBy(_SLICE).agg(*summaries).withColumns(carried))
-        return sliced.join(carries, _SLICE).withColumns(columns).drop(*carried)
+        # Given a partition count, adaptive execution does not merge the slices again.
+        spread = sliced.repartition(self.n_slices, _SLICE)
+        return spread.join(carries, _SLICE).withColumns(columns).drop(*carried)
 
 
 def stretches(series: Series, value: str) -> DataFrame:

@@ -80,10 +80,14 @@ class HeavyKeys:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether `table` is measured to be within the broadcast limits on rows and on bytes."""
+    """Whether `table` is measured to be within the broadcast limits on rows and on bytes.
+
+    A single task reads up to the row limit and stops, so a huge table costs no more to measure.
+    """
     max_rows = _setting(table, MAX_BROADCAST_ROWS)
     n_rows, n_bytes = (
         table.select(F.octet_length(F.struct("*").cast("string")).alias("size"))
+        .coalesce(1)
         .limit(max_rows + 1)
         .agg(F.count("*"), F.sum("size"))
         .first()
@@ -112,8 +116,9 @@ def lookup(
     if not heavy:
         return rows.join(table, list(keys), how)
 
-    # The salt comes from the row's content, so a task that is run again routes rows alike.
-    salted = rows.withColumn(_SALT, F.pmod(F.hash("*"), heavy.pieces_of(keys)))
+    # Salting by input partition splits even a group of identical rows, and unlike a random salt
+    # it routes rows alike when a lost task is run again.
+    salted = rows.withColumn(_SALT, F.spark_partition_id() % heavy.pieces_of(keys))
     table_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
     salts = F.sequence(F.lit(0), heavy.pieces_of(table_keys) - 1)
     return salted.join(table.withColumn(_SALT, F.explode(salts)), [*keys, _SALT], how).drop(_SALT)

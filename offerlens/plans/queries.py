@@ -15,6 +15,12 @@ def plan_store_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return work_lists.store_visits(*Tables(spark, data_dir).read("runs", "addresses", "products"))
 
 
+def full_run_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scope of each address list: its addresses, cities, and the records of a full run."""
+    inputs = Tables(spark, data_dir).read("addresses", "products", "platforms")
+    return work_lists.full_run_sizes(*inputs)
+
+
 def resume_collection(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the visits that raw runs still have to make after a stop."""
     output = output or fresh_folder(spark, "resume")

@@ -98,6 +98,18 @@ def store_visits(runs: DataFrame, addresses: DataFrame, products: DataFrame) ->
     return visits.select("run_id", "platform", "address_id", F.inline("stores"))
 
 
+def full_run_sizes(addresses: DataFrame, products: DataFrame, platforms: DataFrame) -> DataFrame:
+    """Per address list: how many records a run of the whole catalog on all platforms gives."""
+    lists = addresses.groupBy("list_id").agg(
+        F.count("*").alias("n_addresses"),
+        F.count_distinct("city").alias("n_cities"),
+        F.lit(products.count()).cast("long").alias("n_products"),
+        F.lit(platforms.count()).cast("long").alias("n_platforms"),
+    )
+    n_records = F.col("n_addresses") * F.col("n_products") * F.col("n_platforms")
+    return lists.withColumn("n_records", n_records)
+
+
 def remaining_visits(runs: DataFrame, addresses: DataFrame, visits: DataFrame) -> DataFrame:
     """The planned visits of raw runs that no attempt has completed yet."""
     key = ["run_id", "platform", "address_id"]

@@ -58,3 +58,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where the loss of an executor cannot reach."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def written_out(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but as Parquet, for results that a loop joins back to themselves.
+
+    A checkpoint keeps Spark's size estimate. Every join multiplies that estimate, and within
+    twenty passes the number is so long that planning stalls. Files have a real size.
+    """
+    folder = fresh_folder(rows.sparkSession, "pass")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -31,13 +31,12 @@ def write_json(records: DataFrame, path: str, split_by: Mapping[str, Column] | N
     """Export JSON lines and return their folder.
 
     `split_by` names a level of subfolders for each expression. The records keep all their own
-    columns, so every file is complete by itself.
+    columns, so every file is complete by itself. Nothing is shuffled.
     """
-    if split_by:
-        # Rebalancing gathers a folder's rows into few files, yet splits up a large folder.
-        records = records.withColumns(dict(split_by)).hint("rebalance", *split_by)
-    writer = records.write.format("json").options(ignoreNullFields=False, **_MICROSECONDS)
-    return Editions(records.sparkSession, path).add(writer.partitionBy(*(split_by or ())))
+    folders = dict(split_by or {})
+    writer = records.withColumns(folders).write.format("json").partitionBy(*folders)
+    writer = writer.options(ignoreNullFields=False, **_MICROSECONDS)
+    return Editions(records.sparkSession, path).add(writer)
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -134,8 +134,8 @@ class DailyLog:
         """Whether any insert has finished."""
         return bool(Editions(self.spark, self.path).complete())
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """All rows, or those of some days; the files of other days are not opened."""
+    def read(self, days: Collection[date] | None = None, since: date | None = None) -> DataFrame:
+        """All rows, or those of some `days` or `since` a day; other files are not opened."""
         folders = Editions(self.spark, self.path).complete()
         if not folders:
             return self.spark.createDataFrame([], self.schema)
@@ -143,6 +143,8 @@ class DailyLog:
         rows = self.spark.read.schema(with_day).option("basePath", self.path).parquet(*folders)
         if days is not None:
             rows = rows.where(F.col("day").isin(*days))
+        if since is not None:
+            rows = rows.where(F.col("day") >= since)
         return rows.select(*self.schema.names)
 
     def insert_new(self, rows: DataFrame) -> None:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from offerlens.competition.head_to_head import CONTEST_KEY, own_rival_pairs
+from offerlens.functions.calendar import day_of, midnight
 from offerlens.functions.money import MONEY
 from offerlens.market import DEFAULT_MARKET, Market
 from offerlens.observations import OFFER_KEY, RECORD_KEY, available
@@ -17,7 +18,7 @@ from offerlens.operators.series import Previous, Series
 from offerlens.operators.skew import lookup
 from offerlens.session import checkpointed
 from offerlens.sources.stored import DailyLog, StoredTable, days_in
-from offerlens.streaming.job import StreamJob, is_late
+from offerlens.streaming.job import LATE_AFTER, StreamJob, is_late
 
 MAX_PAIR_DISTANCE = timedelta(hours=2)
 
@@ -39,6 +40,7 @@ class FeeDropAlerts(StreamJob):
         self.log = DailyLog(
             self.spark, f"{folder}/sightings", sightings.schema, RECORD_KEY, "observed_at"
         )
+        self.settled = StoredTable(self.spark, f"{folder}/last_sightings")
         self.table = StoredTable(self.spark, f"{folder}/alerts", keys=RECORD_KEY)
 
     def writer(self) -> DataStreamWriter:
@@ -46,14 +48,18 @@ class FeeDropAlerts(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         """Log the new sightings, and judge each offer again from its earliest one on."""
+        touched = checkpointed(batch.groupBy(*OFFER_KEY).agg(F.min("observed_at").alias("since")))
+        (first_day,) = touched.agg(F.min(day_of("since"))).first()
+        if first_day is None:
+            return
         self.log.insert_new(batch)
-        touched = batch.groupBy(*OFFER_KEY).agg(F.min("observed_at").alias("since"))
-        sightings = lookup(self.log.read(), checkpointed(touched), OFFER_KEY)
+
+        # An offer's earlier sightings share one slot, so only the last of them is shuffled.
         is_affected = F.col("observed_at") >= F.col("since")
-        # Of all that came earlier only the last sighting matters, and only that is shuffled.
-        anchors = newest_per_key(sightings.where(~is_affected), OFFER_KEY, _TIME_ORDER)
-        affected = sightings.where(is_affected)
-        verdicts = self._judged(affected.unionByName(anchors), sized_by=affected).where(is_affected)
+        sightings = lookup(self._history(first_day), touched, OFFER_KEY)
+        slotted = sightings.withColumn("slot", F.when(is_affected, F.col("run_id")))
+        relevant = newest_per_key(slotted, [*OFFER_KEY, "slot"], _TIME_ORDER).drop("slot")
+        verdicts = self._judged(checkpointed(relevant)).where(is_affected)
 
         is_change = F.col("fee_drop") > 0
         if self.table.exists():
@@ -67,11 +73,31 @@ class FeeDropAlerts(StreamJob):
         alerts = rows.where(F.col("fee_drop") > 0)
         return alerts.select(*self.stream.columns, "previous_at", "previous_fee", "fee_drop")
 
+    def _history(self, first_day: date) -> DataFrame:
+        """At least all sightings from `first_day` on, and each offer's last one before that.
+
+        The log up to a `horizon` day is kept condensed to one sighting per offer, so a batch
+        reads just that and the days since. Only a batch that reaches back beyond the horizon,
+        as a backfill may, has to read the whole log.
+        """
+        stored = self.settled.read().first() if self.settled.exists() else None
+        if stored and stored.horizon <= first_day:
+            recent = self.log.read(since=stored.horizon)
+            history = self.settled.read().drop("horizon").unionByName(recent)
+        else:
+            history = self.log.read()
+        horizon = first_day - LATE_AFTER
+        if not stored or not horizon <= stored.horizon <= first_day:
+            earlier = history.where(F.col("observed_at") < midnight(horizon))
+            last_sightings = newest_per_key(earlier, OFFER_KEY, _TIME_ORDER)
+            self.settled.replace(last_sightings.withColumn("horizon", F.lit(horizon)))
+        return history
+
     @staticmethod
-    def _judged(sightings: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
+    def _judged(sightings: DataFrame) -> DataFrame:
         fee = F.col("delivery_fee")
         return (
-            Series.of(sightings, OFFER_KEY, _TIME_ORDER, sized_by)
+            Series.of(sightings, OFFER_KEY, _TIME_ORDER)
             .with_columns(previous_at=Previous(F.col("observed_at")), previous_fee=Previous(fee))
             .rows()
             .withColumn("fee_drop", (F.col("previous_fee") - fee).try_cast(MONEY))

@@ -135,7 +135,8 @@ def test_every_visit_leaves_a_record_in_every_output(spark, raw_run, tmp_path):
     ):
         assert values(saved, *records.columns) == values(records)
     status = StoredTable(spark, f"{tmp_path}/platform_status").read()
-    assert values(status, "platform", "n_success", "n_error") == [("own", 1, 2), ("rival_a", 0, 1)]
+    counts = values(status, "platform", "n_success", "n_error")
+    assert counts == [("own", 1, 2), ("rival_a", 0, 1), (None, 1, 3)]
 
 
 def test_options_narrow_the_collection(raw_run, tmp_path):

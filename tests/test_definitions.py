@@ -1,10 +1,12 @@
 """Every query against its plain-SQL definition, run by DuckDB."""
 
+import re
+
 import pytest
 
 from offerlens.catalog import named_queries
 from offerlens.definitions import sql_definitions
-from tests.support import assert_same_rows, run_sql, write_folder
+from tests.support import assert_same_rows, plan_of, run_sql, write_folder
 
 QUERIES = named_queries()
 SQL = sql_definitions()
@@ -13,7 +15,9 @@ NEED_RECORDS = {"load_latest_snapshots", "report_from_snapshots", "publish_marke
 
 
 def check(spark, folder, name):
-    assert_same_rows(QUERIES[name](spark, str(folder)), run_sql(folder, SQL[name]))
+    result = QUERIES[name](spark, str(folder))
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert_same_rows(result, run_sql(folder, SQL[name]))
 
 
 @pytest.mark.parametrize("name", DEFINED)

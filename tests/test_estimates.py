@@ -3,10 +3,11 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from offerlens.definitions import sql_definitions
 from offerlens.estimates import queries
-from offerlens.estimates.sketches import QUANTILES
+from offerlens.estimates.sketches import QUANTILES, frequent_promos
 from tests.support import run_sql
 
 
@@ -66,3 +67,19 @@ def test_frequent_texts_are_all_found_and_rare_ones_never(spark, folder):
             assert truth["n_promos"] >= 0.005 * total and row.n_entries == total
             assert abs(row.n_estimate - truth["n_promos"]) <= 0.005 * total
     assert not found
+
+
+def test_a_tail_far_larger_than_the_sketch_hides_no_frequent_text(spark):
+    number = F.col("id")
+    text = (
+        F.when(number % 100 == 0, "one percent")
+        .when(number % 250 == 1, "rarer")
+        .otherwise(number.cast("string"))
+    )
+    columns = {
+        "platform": F.lit("own"),
+        "restaurant_available": F.lit(True),
+        "discounts_active": F.array(text),
+    }
+    (row,) = frequent_promos(spark.range(500_000).withColumns(columns)).collect()
+    assert (row.promo_text, row.n_estimate) == ("one percent", pytest.approx(5000, abs=500))

@@ -50,7 +50,11 @@ def test_expected_prices_equal_dense_least_squares(spark, folder):
     np.testing.assert_allclose(both[["n_prices", "typical_price"]], both[["n", "p"]], rtol=1e-9)
 
 
-def test_expected_prices_in_a_weakly_connected_design_with_separate_parts(spark):
+@pytest.mark.parametrize("max_direct_levels", [512, 8])
+def test_expected_prices_in_a_weakly_connected_design_with_separate_parts(
+    spark, monkeypatch, max_direct_levels
+):
+    monkeypatch.setattr(price_effects, "MAX_DIRECT_LEVELS", max_direct_levels)
     draw = random.Random(0)
     cells = [("own", n, n + step) for n in range(25) for step in (0, 1)]
     cells += [("pilot", 90 + n // 2, 90 + n % 2) for n in range(4)] + [("lone", 99, 99)]

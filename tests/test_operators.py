@@ -59,6 +59,12 @@ def test_only_long_series_are_sliced_and_no_slice_is_large(skewed, as_if_huge):
     assert max(n for _, n in series.sliced.groupBy("_slice").count().collect()) <= 40
 
 
+def test_the_slices_of_a_long_series_run_in_many_tasks(skewed, as_if_huge):
+    numbered = Series.of(skewed, ["key"], ["t"]).with_columns(n=RowNumber()).rows()
+    rows = numbered.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in rows if row.key == "hot").values()) <= 100
+
+
 def test_short_series_take_a_plain_window(skewed):
     assert Series.of(skewed, ["key"], ["t"]).sliced is None
 
@@ -81,6 +87,14 @@ def test_salted_lookup_equals_a_plain_join(spark, skewed, as_if_huge, how):
     assert values(joined) == values(skewed.join(table, "key", how))
 
 
+def test_salting_spreads_a_group_of_identical_rows(spark, as_if_huge):
+    copies = spark.range(800, numPartitions=16).select((F.col("id") / 800).cast("long").alias("id"))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = skew.lookup(copies, spark.range(9), ["id"])
+        per_task = Counter(joined.select(F.spark_partition_id()).collect())
+    assert per_task.total() == 800 and max(per_task.values()) <= 300
+
+
 def test_salted_lookup_matches_keys_of_different_widths(spark, as_if_huge):
     rows = spark.range(200).withColumn("key", F.lit(7))
     assert skew.lookup(rows, spark.range(9).toDF("key"), ["key"]).count() == 200
