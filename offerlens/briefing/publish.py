@@ -21,7 +21,7 @@ def write_briefing(observations: DataFrame, config: Tables, output: str) -> Data
     """
     addresses, platforms, zone_types = config.read("addresses", "platforms", "zone_types")
     market = config.market
-    tallies = report_tallies(observations)
+    tallies = report_tallies(observations, market)
     tables = {
         "focus_price_distribution": partial(
             overview.focus_price_distribution, observations, platforms, market

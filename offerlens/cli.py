@@ -25,7 +25,7 @@ QUERY_OPTIONS = {
     "share": {"type": float, "help": "share of the addresses to draw"},
     "seed": {"type": int, "help": "seed of the draw"},
     "predict_from": {"type": date.fromisoformat, "help": "first day that is not trained on"},
-    "second_load_from": {"type": date.fromisoformat, "help": "first day of the second load"},
+    "load_from": {"type": date.fromisoformat, "help": "first day of arrival of the load to apply"},
 }
 
 
@@ -44,8 +44,8 @@ def build_parser() -> argparse.ArgumentParser:
     importer.set_defaults(handler=_import)
 
     for name, query in named_queries().items():
-        summary = inspect.getdoc(query)
-        command = commands.add_parser(name, help=summary, description=summary)
+        purpose = inspect.getdoc(query)
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("data_dir", help="the folder with the input tables")
         command.add_argument("--rows", type=int, default=20, help="result rows to print")
         command.add_argument("--save", metavar="PATH", help="store the whole result as a table")

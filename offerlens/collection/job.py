@@ -15,7 +15,7 @@ from offerlens.operators.skew import lookup
 from offerlens.plans.work_lists import numbered_addresses
 from offerlens.report import publish
 from offerlens.report.kpis import kpi_columns
-from offerlens.session import checkpointed
+from offerlens.session import checkpointed, written_out
 from offerlens.sources import exports
 from offerlens.sources.stored import StoredTable, write_together
 from offerlens.sources.tables import Tables
@@ -40,10 +40,8 @@ def collect(
         logger.warning("Nothing was collected")
         return records
 
-    by_platform = {"platform_key": F.col("platform")}
     writes = [
-        partial(exports.write_json, records, f"{output}/platform_json", by_platform),
-        partial(exports.write_json, records, f"{output}/combined_json"),
+        partial(exports.write_platform_and_combined_json, records, output),
         partial(exports.write_csv, records, f"{output}/combined_csv"),
         partial(_save_summaries, records, output),
     ]
@@ -65,10 +63,12 @@ def collect_and_report(
     """
     collected = None if report_only else collect(tables, output, platforms, address_limit)
     if collected is not None and collected.isEmpty():
-        tallies = publish.report_tallies(collected, ["run_id"])
+        tallies = publish.report_tallies(collected, tables.market, ["run_id"])
     else:
         saved = exports.read_json(tables.spark, f"{output}/combined_json", COLLECTED_SCHEMA)
-        tallies = publish.write_report(saved, tables, f"{output}/report", ["run_id"])
+        # The report scans its input more than once, and JSON would be parsed every time.
+        parsed = written_out(saved.select("run_id", *publish.REPORT_INPUTS))
+        tallies = publish.write_report(parsed, tables, f"{output}/report", ["run_id"])
     by_run = tallies.groupBy("run_id", "platform")
     return by_run.agg(*summaries.status_counts(), *kpi_columns(tables.market))
 

@@ -12,38 +12,53 @@ from offerlens.operators.skew import lookup
 def matched_lines(captures: DataFrame, products: DataFrame, menu_lines: DataFrame) -> DataFrame:
     """Per capture and product, the first menu line with one of its terms and a price.
 
+    Products that no line mentions give no row.
+    """
+    return _first_priced(_mentions(captures, products, menu_lines))
+
+
+def product_prices(captures: DataFrame, products: DataFrame, menu_lines: DataFrame) -> DataFrame:
+    """One row per capture and product of its restaurant, with the price if the menu has it.
+
+    The wanted pairs enter the aggregation as mentions without a line, which spares a join.
+    """
+    catalog = products.select("restaurant", "product_id")
+    wanted = lookup(captures.select("capture_id", "restaurant"), catalog, ["restaurant"])
+    mentions = _mentions(captures, products, menu_lines)
+    return _first_priced(mentions.unionByName(wanted, allowMissingColumns=True))
+
+
+def _mentions(captures: DataFrame, products: DataFrame, menu_lines: DataFrame) -> DataFrame:
+    """The lines that hold a product's term; `line_pos` is null if the line has no amount.
+
     A line is tested only against the terms of its own restaurant, as the rest condition of an
-    equi-join. Products that no line matches give no row.
+    equi-join, and only the lines that pass are searched for an amount.
     """
     terms = products.select(
         "restaurant",
         "product_id",
         F.explode(F.coalesce("search_terms", F.array("product_name"))).alias("term"),
     ).withColumn("term", F.lower("term"))
-    lines = (
-        menu_lines.where(F.col("line_text").contains("$"))
-        .select(
-            "capture_id",
-            "pos",
-            F.lower("line_text").alias("words"),
-            F.regexp_extract("line_text", page_text.MENU_PRICE, 1).alias("number"),
-        )
-        .where(F.col("number") != "")
+    lines = menu_lines.where(F.col("line_text").contains("$")).select(
+        "capture_id", "pos", F.lower("line_text").alias("words")
     )
     stores = captures.select("capture_id", "restaurant")
-    lines = lookup(lines, stores, ["capture_id"], sized_by=menu_lines)
-    price = F.min_by(page_text.amount(F.col("number")), "pos")
+    number = F.col("number")
     return (
-        lookup(lines, terms, ["restaurant"])
+        lookup(lookup(lines, stores, ["capture_id"], sized_by=menu_lines), terms, ["restaurant"])
         .where(F.col("words").contains(F.col("term")))
-        .groupBy("capture_id", "product_id")
-        .agg(F.min("pos").alias("line_pos"), price.alias("price_product"))
+        .withColumn("number", F.regexp_extract("words", page_text.MENU_PRICE, 1))
+        .select(
+            "capture_id",
+            "product_id",
+            F.when(number != "", F.col("pos")).alias("line_pos"),
+            page_text.amount(number).alias("price_product"),
+        )
     )
 
 
-def product_prices(captures: DataFrame, products: DataFrame, menu_lines: DataFrame) -> DataFrame:
-    """One row per capture and product of its restaurant, with the price if the menu has it."""
-    catalog = products.select("restaurant", "product_id")
-    wanted = lookup(captures.select("capture_id", "restaurant"), catalog, ["restaurant"])
-    found = matched_lines(captures, products, menu_lines)
-    return wanted.drop("restaurant").join(found, ["capture_id", "product_id"], "left")
+def _first_priced(mentions: DataFrame) -> DataFrame:
+    return mentions.groupBy("capture_id", "product_id").agg(
+        F.min("line_pos").alias("line_pos"),
+        F.min_by("price_product", "line_pos").alias("price_product"),
+    )

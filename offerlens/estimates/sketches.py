@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions.calendar import week_of
@@ -45,11 +45,20 @@ def coverage_counts(observations: DataFrame) -> DataFrame:
         .groupingSets([["platform", "week_start"], ["platform"]], "platform", "week_start")
         .agg(
             F.sum("n_records").alias("n_records"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
+            *(_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
         )
     )
 
 
+def _estimate(sketch: Column) -> Column:
+    """The distinct count by the sketch's registers alone, which only the set of values decides.
+
+    A sketch also keeps a running estimate that depends on the order in which it met its values.
+    Merging the sketch with itself discards that.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def cost_quantiles(observations: DataFrame) -> DataFrame:
     """Per platform and product: the exact range of the total cost and its estimated quantiles."""
     total = F.col("final_price_total")

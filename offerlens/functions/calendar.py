@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,6 +19,11 @@ def week_of(moment: str) -> Column:
     return F.trunc(day_of(moment), "week")
 
 
+def monday_of(day: date) -> date:
+    """The Monday on or before `day`."""
+    return day - timedelta(days=day.weekday())
+
+
 def midnight(day: date) -> Column:
     """The local time at which `day` begins."""
     return F.lit(day.isoformat()).cast("timestamp_ntz")
@@ -30,3 +35,8 @@ def falls_on(moment: str, days: Collection[date]) -> Column:
         return F.lit(False)
     start, end = midnight(min(days)), midnight(max(days)) + F.lit(timedelta(days=1))
     return (F.col(moment) >= start) & (F.col(moment) < end) & day_of(moment).isin(*days)
+
+
+def days_in(rows: DataFrame, moment: str) -> set[date]:
+    """The days on which column `moment` falls: a set that only the calendar makes grow."""
+    return {day for (day,) in rows.select(day_of(moment)).distinct().collect()}

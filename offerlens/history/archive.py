@@ -9,8 +9,9 @@ from offerlens.functions.calendar import day_of
 from offerlens.functions.text import names_where
 from offerlens.observations import OFFER_KEY
 from offerlens.sources import snapshots
+from offerlens.sources.keyed_log import KeyedLog
 from offerlens.sources.schemas import FLAG, RECORD_FIELDS, schema
-from offerlens.sources.stored import DailyLog, StoredTable
+from offerlens.sources.stored import StoredTable
 
 # Snapshot files carry no run id, so the time tells two sightings of an offer apart.
 IDENTITY = (*OFFER_KEY, "observed_at")
@@ -21,7 +22,7 @@ class ObservationHistory:
 
     def __init__(self, spark: SparkSession, folder: str):
         columns = schema(**RECORD_FIELDS, from_snapshot=FLAG)
-        self.log = DailyLog(spark, f"{folder}/history", columns, IDENTITY, "observed_at")
+        self.log = KeyedLog(spark, f"{folder}/history", columns, IDENTITY, "observed_at")
         self.quarantine = StoredTable(
             spark, f"{folder}/quarantine", keys=["folder", "file_name", "record_pos"]
         )
@@ -43,17 +44,20 @@ class ObservationHistory:
         self.quarantine.upsert(unidentified)
         identified = records.dropna(subset=IDENTITY)
         self.log.insert_new(identified.withColumn("from_snapshot", F.lit(True)))
+        return self._balance(identified.select(*IDENTITY))
 
-        in_files = identified.select(*IDENTITY, F.lit(True).alias("in_files")).distinct()
-        inserted = F.col("from_snapshot")
+    def _balance(self, in_files: DataFrame) -> DataFrame:
+        # Every identity in the files is stored by now, so it matched an observation unless it
+        # came from a snapshot. That way the history is only counted, never joined.
+        history, inserted = self.log.read(), F.col("from_snapshot")
+        matched = in_files.subtract(history.where(inserted).select(*IDENTITY))
         return (
-            self.log.read()
-            .join(in_files, list(IDENTITY), "left")
+            history.unionByName(matched, allowMissingColumns=True)
             .groupBy("platform", day_of("observed_at").alias("obs_date"))
             .agg(
                 F.count_if(~inserted).alias("n_before"),
-                F.count_if(~inserted & F.col("in_files")).alias("n_matched"),
+                F.count_if(inserted.isNull()).alias("n_matched"),
                 F.count_if(inserted).alias("n_inserted"),
-                F.count("*").alias("n_after"),
+                F.count(inserted).alias("n_after"),
             )
         )

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.functions.calendar import day_of, falls_on
+from offerlens.functions.calendar import day_of, days_in, falls_on
 from offerlens.functions.money import mean_amount
 from offerlens.observations import OFFER_KEY, is_available, once_each
 from offerlens.operators.newest import newest_per_key
-from offerlens.sources.stored import StoredTable, days_in
+from offerlens.sources.stored import StoredTable
 
 
 class CurrentOffers:

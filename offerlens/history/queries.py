@@ -15,7 +15,7 @@ from offerlens.session import fresh_folder
 from offerlens.sources.stored import StoredTable
 from offerlens.sources.tables import Tables
 
-SECOND_LOAD_FROM = date(2025, 4, 14)
+LOAD_FROM = date(2025, 4, 14)
 
 
 def weekly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,34 +69,36 @@ def merge_snapshots_into_history(
 
 
 def upsert_current_offers(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    second_load_from: date = SECOND_LOAD_FROM,
+    spark: SparkSession, data_dir: str, output: str | None = None, load_from: date = LOAD_FROM
 ) -> DataFrame:
-    """Store the newest offers of the earlier arrivals, then merge in the later arrivals."""
+    """Merge the records that arrived from a given day on into the table of newest offers.
+
+    If `output` holds no such table yet, it is first built from the earlier arrivals.
+    """
     output = output or fresh_folder(spark, "current-offers")
-    first, second = _two_loads(Tables(spark, data_dir)["observations"], second_load_from)
+    earlier, load = _split_arrivals(Tables(spark, data_dir)["observations"], load_from)
     offers = CurrentOffers(spark, f"{output}/current_offers")
-    offers.apply(first)
-    return offers.apply(second)
+    if not offers.table.exists():
+        offers.apply(earlier)
+    return offers.apply(load)
 
 
 def refresh_daily_kpis(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    second_load_from: date = SECOND_LOAD_FROM,
+    spark: SparkSession, data_dir: str, output: str | None = None, load_from: date = LOAD_FROM
 ) -> DataFrame:
-    """Store daily KPIs of the earlier arrivals, then correct the days that later ones touch."""
+    """Correct the stored daily KPIs for the records that arrived from a given day on.
+
+    If `output` holds no such table yet, it is first built from the earlier arrivals.
+    """
     output = output or fresh_folder(spark, "daily-kpis")
     observations = Tables(spark, data_dir)["observations"]
-    first, second = _two_loads(observations, second_load_from)
+    earlier, load = _split_arrivals(observations, load_from)
     daily = DailyKpis(spark, f"{output}/daily_kpis")
-    daily.start(first)
-    return daily.refresh(second, observations)
+    if not daily.table.exists():
+        daily.start(earlier)
+    return daily.refresh(load, observations)
 
 
-def _two_loads(observations: DataFrame, second_load_from: date) -> tuple[DataFrame, DataFrame]:
-    came_first = F.col("loaded_at") < midnight(second_load_from)
-    return observations.where(came_first), observations.where(~came_first)
+def _split_arrivals(observations: DataFrame, load_from: date) -> tuple[DataFrame, DataFrame]:
+    came_earlier = F.col("loaded_at") < midnight(load_from)
+    return observations.where(came_earlier), observations.where(~came_earlier)

@@ -15,19 +15,20 @@ from offerlens.functions.money import MONEY
 from offerlens.market import DEFAULT_MARKET, Market
 from offerlens.observations import (
     OFFER_KEY,
+    RECORD_KEY,
     availability_evidence,
     available,
     is_available,
-    once_each,
 )
 from offerlens.operators.series import Previous, Series, stretches
+from offerlens.operators.skew import HeavyKeys
 
 
 def price_periods(observations: DataFrame) -> DataFrame:
     """Each offer's periods of unchanged price. The open one has a null `valid_to`."""
-    priced = available(observations).dropna(subset="price_product")
-    sightings = once_each(priced, "observed_at", "price_product")
-    offers = Series.of(sightings, OFFER_KEY, ["observed_at", "run_id"], sized_by=priced)
+    sightings = available(observations).select(*RECORD_KEY, "observed_at", "price_product")
+    priced = sightings.dropna(subset="price_product")
+    offers = Series.of_distinct(priced, OFFER_KEY, ["observed_at", "run_id"])
     return stretches(offers, "price_product").select(
         *OFFER_KEY,
         F.col("stretch_no").alias("period_no"),
@@ -46,7 +47,7 @@ def unavailability_spells(observations: DataFrame) -> DataFrame:
     checks = evidence.groupBy(*store, "run_id").agg(
         F.min("observed_at").alias("checked_at"), F.bool_or(is_available()).alias("is_open")
     )
-    stores = Series.of(checks, store, ["checked_at", "run_id"], sized_by=evidence)
+    stores = Series.of(checks, store, ["checked_at", "run_id"], HeavyKeys.of(evidence, store))
     return (
         stretches(stores, "is_open")
         .where(~F.col("is_open"))
@@ -76,11 +77,10 @@ def rival_offers_as_of(
     offers = available(observations).where(
         total.isNotNull() & F.col("platform").isin(market.own, *market.rivals)
     )
-    timelines = Series.of(
-        once_each(offers, at, total).withColumn("is_own", market.is_own()),
+    timelines = Series.of_distinct(
+        offers.select(*RECORD_KEY, at, total, market.is_own().alias("is_own")),
         ["address_id", "product_id"],
         ["observed_at", "is_own", "run_id", "platform"],
-        sized_by=offers,
     )
     last_offers, matches = {}, []
     for number, rival in enumerate(market.rivals):

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.operators.series import Overall, Series
+from offerlens.operators.skew import HeavyKeys
 from offerlens.session import checkpointed, written_out
 
 NODE, PEER = "node", "peer"
@@ -24,7 +25,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(NODE, PEER).alias(NODE), F.least(NODE, PEER).alias(PEER))
     links = checkpointed(links.where(F.col(NODE) != F.col(PEER)).distinct())
     while not _forms_stars(links):
-        links = _small_star(_large_star(links))
+        # In neither step has a node more rows than it has neighbours now.
+        hubs = HeavyKeys.of(_both_ways(links), [NODE])
+        links = written_out(_small_star(_large_star(links, hubs), hubs))
     return links.withColumnRenamed(PEER, "component")
 
 
@@ -38,19 +41,18 @@ def _forms_stars(links: DataFrame) -> bool:
     return degrees.where((F.col(PEER) < F.col(NODE)) & (F.col("n") > 1)).isEmpty()
 
 
-def _with_least_neighbour(links: DataFrame) -> DataFrame:
-    least = Overall(F.min, F.least(NODE, PEER))
-    return Series.of(links, [NODE], [PEER]).with_columns(least=least).rows()
+def _with_least_neighbour(links: DataFrame, hubs: HeavyKeys) -> DataFrame:
+    neighbourhoods = Series.of(links, [NODE], links.drop(NODE).columns, hubs)
+    return neighbourhoods.with_columns(least=Overall(F.min, F.least(NODE, PEER))).rows()
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, hubs: HeavyKeys) -> DataFrame:
     """Link each node's greater neighbours to the least node of its neighbourhood."""
-    upward = _with_least_neighbour(_both_ways(links)).where(F.col(PEER) > F.col(NODE))
-    return checkpointed(upward.select(PEER, "least").toDF(NODE, PEER).distinct())
+    upward = _with_least_neighbour(_both_ways(links), hubs).where(F.col(PEER) > F.col(NODE))
+    return upward.select(PEER, "least", NODE).toDF(NODE, PEER, "by_way_of")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hubs: HeavyKeys) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     moved = F.when(F.col(PEER) == F.col("least"), F.col(NODE)).otherwise(F.col(PEER))
-    relinked = _with_least_neighbour(links).select(moved, "least").toDF(NODE, PEER)
-    return written_out(relinked.distinct())
+    return _with_least_neighbour(links, hubs).select(moved, "least").toDF(NODE, PEER).distinct()

@@ -1,21 +1,25 @@
-"""Keeping one row per key."""
+"""Keeping one row per key.
+
+Spark applies a limit on `row_number` before the shuffle as well as after it. However many rows
+a key has, each input partition sends just one of them.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def newest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
-    """For each key, the whole row that sorts last by `order`.
-
-    As an aggregate this sends one row per key and input partition into the shuffle, however
-    many rows the key has.
-    """
-    payload = F.struct(*(name for name in rows.columns if name not in keys))
-    newest = rows.groupBy(*keys).agg(F.max_by(payload, F.struct(*order)).alias("_newest"))
-    return newest.select(*keys, "_newest.*").select(*rows.columns)
+    """For each key, the whole row that sorts last by `order`."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+
+
+def one_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key, any one of its rows. On wide rows this is faster than `dropDuplicates`."""
+    return newest_per_key(rows, keys, [F.lit(True)])

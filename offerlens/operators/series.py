@@ -130,24 +130,25 @@ class Series:
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[str],
-        sized_by: DataFrame | None = None,
+        heavy: HeavyKeys | None = None,
     ) -> Series:
         """Measure the series and slice the long ones.
 
-        `sized_by` is counted in place of `rows`. Pass the input from which `rows` were
-        deduplicated or aggregated, to spare the count that shuffle.
+        Pass the `heavy` keys if they are cheaper to find in the input that `rows` come from.
         """
-        heavy = HeavyKeys.of(rows if sized_by is None else sized_by, keys)
-        if not heavy:
-            return cls(keys, order, rows)
-        is_long, n_slices = heavy.include(keys), sum(heavy.pieces.values())
-        sliced = (
-            rows.where(is_long)
-            .repartitionByRange(n_slices, *keys, *order)
-            .withColumn(_SLICE, F.struct(*keys, F.spark_partition_id().alias(_SLICE)))
-        )
-        # The cuts come from a sample; the checkpoint fixes them for every later reader.
-        return cls(keys, order, rows.where(~is_long), checkpointed(sliced), n_slices)
+        heavy = HeavyKeys.of(rows, keys) if heavy is None else heavy
+        return cls(keys, order, rows)._with_slices(rows, heavy)
+
+    @classmethod
+    def of_distinct(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
+        """Like `of`, for rows that may tie with copies of themselves; those count once.
+
+        Sorting a short series lines its copies up, so dropping them takes no shuffle.
+        """
+        window = Window.partitionBy(*keys).orderBy(*order)
+        is_first = F.rank().over(window) == F.row_number().over(window)
+        firsts = rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
+        return cls(keys, order, firsts)._with_slices(rows.distinct(), HeavyKeys.of(rows, keys))
 
     def with_columns(self, **functions: SeriesFunction) -> Series:
         """Add a new column for each function."""
@@ -167,6 +168,19 @@ class Series:
             return self.short
         return self.short.unionByName(self.sliced.drop(_SLICE))
 
+    def _with_slices(self, rows: DataFrame, heavy: HeavyKeys) -> Series:
+        """Take the series of the `heavy` keys out of the short ones, and cut them from `rows`."""
+        if not heavy:
+            return self
+        is_long, n_slices = heavy.include(self.keys), sum(heavy.pieces.values())
+        # The cuts come from a sample; the checkpoint fixes them for every later reader.
+        sliced = checkpointed(
+            rows.where(is_long)
+            .repartitionByRange(n_slices, *self.keys, *self.order)
+            .withColumn(_SLICE, F.struct(*self.keys, F.spark_partition_id().alias(_SLICE)))
+        )
+        return replace(self, short=self.short.where(~is_long), sliced=sliced, n_slices=n_slices)
+
     def _over_slices(self, sliced: DataFrame, functions: Mapping[str, SeriesFunction]) -> DataFrame:
         position = F.struct(*self.order)
         slices = Window.partitionBy(*(F.col(_SLICE)[key] for key in self.keys)).orderBy(_SLICE)

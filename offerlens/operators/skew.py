@@ -9,11 +9,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerlens.session import task_count
+
 # Session settings, with their defaults.
 MAX_GROUP_ROWS = "spark.offerlens.maxGroupRows"
 MAX_BROADCAST_ROWS = "spark.offerlens.maxBroadcastRows"
 MAX_BROADCAST_BYTES = "spark.offerlens.maxBroadcastBytes"
-_DEFAULTS = {MAX_GROUP_ROWS: 100_000, MAX_BROADCAST_ROWS: 500_000, MAX_BROADCAST_BYTES: 32 << 20}
+_DEFAULTS = {MAX_GROUP_ROWS: 1_000_000, MAX_BROADCAST_ROWS: 500_000, MAX_BROADCAST_BYTES: 32 << 20}
 
 MAX_HEAVY_KEYS = 4096
 MAX_PIECES = 8192
@@ -44,18 +46,23 @@ class HeavyKeys:
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HeavyKeys:
         """Count the rows per key, in one pre-aggregated pass over the key columns.
 
-        Only the `MAX_HEAVY_KEYS` heaviest are singled out. Any other key holds less than one
-        part in `MAX_HEAVY_KEYS` of the rows, and an ordinary shuffle copes with that.
+        A key is heavy above `MAX_GROUP_ROWS`, or from a tenth of that if it alone exceeds a
+        task's even share of the rows. Only the `MAX_HEAVY_KEYS` heaviest are singled out. Any
+        other holds less than one part in `MAX_HEAVY_KEYS`, and takes the ordinary shuffle.
         """
-        limit = _setting(rows, MAX_GROUP_ROWS)
-        heaviest = (
-            rows.groupBy(_fingerprint(keys).alias("fingerprint"))
+        highest = _setting(rows, MAX_GROUP_ROWS)
+        lowest = highest // 10
+        sizes = dict(
+            rows.select(_fingerprint(keys).alias("fingerprint"))
+            .rollup("fingerprint")
             .count()
-            .where(F.col("count") > limit)
+            .where(F.col("count") > lowest)
             .orderBy(F.desc("count"))
-            .take(MAX_HEAVY_KEYS)
+            .take(MAX_HEAVY_KEYS + 1)
         )
-        return cls(dict(map(tuple, heaviest)), limit)
+        even_share = sizes.pop(None, 0) // task_count(rows.sparkSession)
+        limit = min(highest, max(lowest, even_share))
+        return cls({key: size for key, size in sizes.items() if size > limit}, limit)
 
     def __bool__(self) -> bool:
         return bool(self.sizes)
@@ -79,6 +86,14 @@ class HeavyKeys:
         return F.when(self.include(keys), by_key[_fingerprint(keys)]).otherwise(1)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Distribute `rows` by `keys` ahead of a step that makes much work of each.
+
+    Adaptive execution sizes tasks by the bytes going in, and would leave all that work to one.
+    """
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether `table` is measured to be within the broadcast limits on rows and on bytes.
 

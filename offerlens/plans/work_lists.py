@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.operators.series import RowNumber, Series
-from offerlens.operators.skew import lookup
+from offerlens.operators.skew import lookup, spread
 from offerlens.session import checkpointed
 
 # Runs meet their addresses block by block. A probe of a list's first address then touches one
@@ -47,12 +47,13 @@ def planned_visits(runs: DataFrame, addresses: DataFrame, *kept: str) -> DataFra
         with_address_count(runs, addresses)
         .where(F.col("n_addresses") > 0)
         .withColumn("block", F.explode(F.sequence(F.lit(0), block_of("n_addresses"))))
-        .repartition("run_id", "block")
     )
-    address_blocks = numbered_addresses(addresses).withColumn("block", block_of("address_no"))
+    address_blocks = checkpointed(
+        numbered_addresses(addresses).withColumn("block", block_of("address_no"))
+    )
     platform = F.explode(distinct_entries("platform_keys")).alias("platform")
     return (
-        lookup(run_blocks, checkpointed(address_blocks), ["list_id", "block"])
+        lookup(spread(run_blocks, "run_id", "block"), address_blocks, ["list_id", "block"])
         .where(F.col("address_no") <= F.col("n_addresses"))
         .select("run_id", platform, "address_id", *kept)
     )

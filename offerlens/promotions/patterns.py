@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.calendar import day_of
 from offerlens.functions.text import strip
-from offerlens.observations import available, once_each
+from offerlens.observations import available
 from offerlens.operators.itemsets import frequent_itemsets
 
 
@@ -26,19 +26,16 @@ def campaigns(observations: DataFrame, max_gap_days: int = 7) -> DataFrame:
     """
     keys = ["platform", "city", "promo_text"]
     day, seen_before = F.col("day"), F.col("seen_before")
-    sightings = once_each(
-        available(observations).where(F.array_size("discounts_active") > 0).dropna(subset="city"),
-        "city",
-        day_of("observed_at").alias("day"),
-        "discounts_active",
-    ).withColumn("promo_text", F.explode(distinct_promotions()))
+    shown = available(observations).where(F.array_size("discounts_active") > 0)
+    lists = _lists_shown(shown.dropna(subset="city"), "city", day_of("observed_at").alias("day"))
+    sightings = lists.withColumn("promo_text", F.explode(distinct_promotions()))
 
     # Knowing when an address last saw the promotion is enough to count it once per campaign,
     # so the addresses can be summed away before the campaigns are known.
     at_address = Window.partitionBy(*keys, "address_id").orderBy(day)
     days = (
         sightings.groupBy(*keys, "address_id", day)
-        .count()
+        .agg(F.sum("count").alias("count"))
         .withColumn("seen_before", F.lag(day).over(at_address))
         .groupBy(*keys, day, seen_before)
         .agg(F.sum("count").alias("n_sightings"), F.count("*").alias("n_addresses"))
@@ -63,10 +60,21 @@ def campaigns(observations: DataFrame, max_gap_days: int = 7) -> DataFrame:
 def bundles(observations: DataFrame, min_support: Decimal = Decimal("0.005")) -> DataFrame:
     """The sets of promotions shown together in at least `min_support` of a platform's records."""
     baskets = (
-        once_each(available(observations), "discounts_active")
+        _lists_shown(available(observations))
         .groupBy("platform", "discounts_active")
-        .count()
+        .agg(F.sum("count").alias("count"))
         .select("platform", distinct_promotions().alias("items"), "count")
     )
     itemsets = frequent_itemsets(baskets, ["platform"], min_support)
     return itemsets.withColumnsRenamed({"itemset": "promo_texts", "count": "n_rows"})
+
+
+def _lists_shown(observations: DataFrame, *columns: Column | str) -> DataFrame:
+    """Each promotion list of a run, platform and address, with the `count` of distinct records.
+
+    A store shows one list for all its products. Counting those, at most a catalog's worth,
+    drops the copies and sends the list through the shuffle only once.
+    """
+    visit = ["run_id", "platform", "address_id"]
+    n_products = F.size(F.collect_set("product_id")).alias("count")
+    return observations.groupBy(*visit, *columns, "discounts_active").agg(n_products)

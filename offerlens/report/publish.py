@@ -6,7 +6,8 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from offerlens.functions.measures import condensed, record_count, tallied
 from offerlens.market import DEFAULT_MARKET, Market
@@ -21,22 +22,42 @@ from offerlens.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
-# Everything that a table of the report or the briefing groups or filters by.
-_GRAIN = (
+# The columns of an observation that the report reads.
+REPORT_INPUTS = (
     "platform",
+    "scrape_status",
+    "address_id",
     "city",
     "zone_type",
     "product_id",
     "product_name",
     "product_category",
+    "price_product",
+    "delivery_fee",
+    "service_fee",
+    "estimated_delivery_min",
+    "estimated_delivery_max",
+    "discounts_active",
     "restaurant_available",
-    "scrape_status",
+    "final_price_total",
 )
 
 
-def report_tallies(observations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Condense the observations, in one scan, into what the report's tables are made from."""
-    return checkpointed(condensed(observations, *by, *_GRAIN))
+def report_tallies(observations: DataFrame, market: Market, by: Sequence[str] = ()) -> DataFrame:
+    """Condense the observations, in one scan, for the tables that compare platforms and places.
+
+    Those tell only the focus product and category from the rest, so the rest are merged.
+    """
+
+    def only(column: str, value: str) -> Column:
+        return F.when(F.col(column) == value, value).otherwise(f"not {value}").alias(column)
+
+    products = [
+        only("product_id", market.focus_product),
+        only("product_category", market.focus_category),
+    ]
+    grain = ["platform", "city", "zone_type", "restaurant_available", "scrape_status", *products]
+    return checkpointed(condensed(observations, *by, *grain))
 
 
 def write_report(
@@ -47,11 +68,11 @@ def write_report(
     `config` supplies the market and the label tables. Returns the `report_tallies`, for further
     figures. Raises ValueError if there are no observations.
     """
-    tallies = report_tallies(observations, by)
+    market = config.market
+    tallies = report_tallies(observations, market, by)
     if tallies.isEmpty():
         raise ValueError("There are no observations to report on")
     platforms, zone_types, cities = config.read("platforms", "zone_types", "listed_cities")
-    market = config.market
     tables = {
         "promo_mix": partial(promo_mix, observations, REPORT_TAXONOMY),
         "header": partial(kpis.header, observations, platforms),
@@ -60,7 +81,7 @@ def write_report(
         "competitor_findings": partial(competitor_findings, tallies, market),
         "total_cost_heatmap": partial(charts.total_cost_heatmap, tallies, zone_types, market),
         "kpi_by_platform": partial(kpis.kpi_by_platform, tallies, market),
-        "price_by_product": partial(charts.price_by_product, tallies, platforms),
+        "price_by_product": partial(charts.price_by_product, observations, platforms),
         "fee_by_zone_type": partial(charts.fee_by_zone_type, tallies, platforms, zone_types),
         "fee_breakdown": partial(charts.fee_breakdown, tallies, platforms, market),
     }

@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 
 from offerlens.functions.json_text import object_array, typed
 from offerlens.functions.text import names_where
+from offerlens.operators.skew import spread
+from offerlens.session import checkpointed
 from offerlens.sources.folders import empty_files, require
 from offerlens.sources.schemas import TABLE_SCHEMAS
 from offerlens.sources.stored import Editions
@@ -70,7 +72,7 @@ def read_product_catalog(spark: SparkSession, path: str) -> DataFrame:
 
 def write_address_lists(addresses: DataFrame, path: str) -> str:
     """Save one file per `list_id`, entries in `pos` order; return the folder that holds them."""
-    return _write_entries(addresses, path, ADDRESS_LIST, ["list_id"])
+    return _write_entries(spread(addresses, "list_id"), path, ADDRESS_LIST, ["list_id"])
 
 
 def write_product_catalog(products: DataFrame, path: str) -> str:
@@ -84,11 +86,11 @@ def _read_entries(spark: SparkSession, paths: Sequence[str], config: ConfigForma
         require(spark, path, config.title)
         if empty := empty_files(spark, path):
             raise ValueError(complaint + empty[0])
-    files = spark.read.text(list(paths), wholetext=True, recursiveFileLookup=True)
-    file = F.col("_metadata.file_path")
+    files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+    file, text = F.col("path"), F.col("content").cast("string")
     keys = [*(field.name for field in config.fields), *config.aliases.values()]
     failure = F.raise_error(F.concat(F.lit(complaint), file))
-    objects = F.coalesce(object_array(F.col("value"), keys), failure)
+    objects = F.coalesce(object_array(text, keys), failure)
 
     def value(field: T.StructField) -> Column:
         names = dict.fromkeys((field.name, config.aliases.get(field.name, field.name)))
@@ -96,7 +98,7 @@ def _read_entries(spark: SparkSession, paths: Sequence[str], config: ConfigForma
         return typed(raw, field.dataType).alias(field.name)
 
     absent = names_where({name: F.isnull(name) for name in config.required})
-    entries = (
+    entries = checkpointed(
         files.select(file.alias("file"), F.posexplode(objects).alias("index", "entry"))
         .select("file", (F.col("index") + 1).alias("file_pos"), *map(value, config.fields))
         .withColumn("missing_fields", absent)

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from offerlens.functions.calendar import day_of
 from offerlens.session import fresh_folder
 from offerlens.sources import exports, snapshots
-from offerlens.sources.stored import write_together
 from offerlens.sources.tables import Tables
 
 
@@ -30,12 +26,7 @@ def export_platform_json(
     """Save observations as JSON per platform and load date, and combined; read the latter back."""
     output = output or fresh_folder(spark, "json-export")
     observations = Tables(spark, data_dir)["observations"]
-    folders = {"platform_key": F.col("platform"), "load_date": day_of("loaded_at")}
-    writes = [
-        partial(exports.write_json, observations, f"{output}/platform_json", folders),
-        partial(exports.write_json, observations, f"{output}/combined_json"),
-    ]
-    write_together(spark, writes)
+    exports.write_platform_and_combined_json(observations, output, load_date=day_of("loaded_at"))
     return exports.read_json(spark, f"{output}/combined_json", observations.schema)
 
 

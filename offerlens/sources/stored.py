@@ -8,19 +8,16 @@ at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import date
 from functools import partial, reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from offerlens.functions.calendar import day_of
 from offerlens.operators.newest import newest_per_key
 from offerlens.sources.folders import matching_paths
 
@@ -116,51 +113,6 @@ class StoredTable:
         return newest_per_key(stacked, self.keys, ["_layer"]).drop("_layer")
 
 
-@dataclass(frozen=True)
-class DailyLog:
-    """An insert-only table with one row per key, partitioned by the day of column `time`.
-
-    Rows with the same key must have the same time. A new row then has to be compared with the
-    stored rows of its own day only, however long the log grows.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: T.StructType
-    keys: Sequence[str]
-    time: str
-
-    def exists(self) -> bool:
-        """Whether any insert has finished."""
-        return bool(Editions(self.spark, self.path).complete())
-
-    def read(self, days: Collection[date] | None = None, since: date | None = None) -> DataFrame:
-        """All rows, or those of some `days` or `since` a day; other files are not opened."""
-        folders = Editions(self.spark, self.path).complete()
-        if not folders:
-            return self.spark.createDataFrame([], self.schema)
-        with_day = T.StructType([*self.schema, T.StructField("day", T.DateType())])
-        rows = self.spark.read.schema(with_day).option("basePath", self.path).parquet(*folders)
-        if days is not None:
-            rows = rows.where(F.col("day").isin(*days))
-        if since is not None:
-            rows = rows.where(F.col("day") >= since)
-        return rows.select(*self.schema.names)
-
-    def insert_new(self, rows: DataFrame) -> None:
-        """Insert one row for each key that the log lacks. Doing it again changes nothing."""
-        new = rows.select(*self.schema.names).dropDuplicates(list(self.keys))
-        if self.exists():
-            new = new.join(self.read(days_in(rows, self.time)), list(self.keys), "left_anti")
-        by_day = new.withColumn("day", day_of(self.time)).hint("rebalance", "day")
-        Editions(self.spark, self.path).add(by_day.write.format("parquet").partitionBy("day"))
-
-
-def days_in(rows: DataFrame, time: str) -> set[date]:
-    """The days on which column `time` falls: a set that only the calendar makes grow."""
-    return {day for (day,) in rows.select(day_of(time)).distinct().collect()}
-
-
 def write_together(spark: SparkSession, writes: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent writes as concurrent Spark jobs, so that small ones leave no core idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_WRITES) as pool:

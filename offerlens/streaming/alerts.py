@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from offerlens.competition.head_to_head import CONTEST_KEY, own_rival_pairs
-from offerlens.functions.calendar import day_of, midnight
+from offerlens.functions.calendar import day_of, days_in, midnight
 from offerlens.functions.money import MONEY
 from offerlens.market import DEFAULT_MARKET, Market
 from offerlens.observations import OFFER_KEY, RECORD_KEY, available
 from offerlens.operators.newest import newest_per_key
 from offerlens.operators.series import Previous, Series
-from offerlens.operators.skew import lookup
+from offerlens.operators.skew import HeavyKeys, lookup
 from offerlens.session import checkpointed
-from offerlens.sources.stored import DailyLog, StoredTable, days_in
+from offerlens.sources.keyed_log import KeyedLog
+from offerlens.sources.stored import StoredTable, write_together
 from offerlens.streaming.job import LATE_AFTER, StreamJob, is_late
 
 MAX_PAIR_DISTANCE = timedelta(hours=2)
@@ -37,7 +39,7 @@ class FeeDropAlerts(StreamJob):
         fees = available(observations).where(~market.is_own() & ~is_late())
         sightings = fees.select(*RECORD_KEY, "observed_at", "delivery_fee")
         super().__init__(sightings.dropna(subset="delivery_fee"), folder)
-        self.log = DailyLog(
+        self.log = KeyedLog(
             self.spark, f"{folder}/sightings", sightings.schema, RECORD_KEY, "observed_at"
         )
         self.settled = StoredTable(self.spark, f"{folder}/last_sightings")
@@ -54,12 +56,12 @@ class FeeDropAlerts(StreamJob):
             return
         self.log.insert_new(batch)
 
-        # An offer's earlier sightings share one slot, so only the last of them is shuffled.
+        history = self._history(first_day)
+        sightings = lookup(history, touched, OFFER_KEY)
         is_affected = F.col("observed_at") >= F.col("since")
-        sightings = lookup(self._history(first_day), touched, OFFER_KEY)
-        slotted = sightings.withColumn("slot", F.when(is_affected, F.col("run_id")))
-        relevant = newest_per_key(slotted, [*OFFER_KEY, "slot"], _TIME_ORDER).drop("slot")
-        verdicts = self._judged(checkpointed(relevant)).where(is_affected)
+        predecessors = newest_per_key(sightings.where(~is_affected), OFFER_KEY, _TIME_ORDER)
+        relevant = sightings.where(is_affected).unionByName(predecessors)
+        verdicts = self._judged(relevant, HeavyKeys.of(history, OFFER_KEY)).where(is_affected)
 
         is_change = F.col("fee_drop") > 0
         if self.table.exists():
@@ -69,7 +71,7 @@ class FeeDropAlerts(StreamJob):
         self.table.upsert(verdicts.where(is_change).drop("since", "was_alert"))
 
     def result(self) -> DataFrame:
-        rows = self.table.read() if self.table.exists() else self._judged(self.log.read(days=()))
+        rows = self.table.read() if self.table.exists() else self._judged(self.log.read_days(()))
         alerts = rows.where(F.col("fee_drop") > 0)
         return alerts.select(*self.stream.columns, "previous_at", "previous_fee", "fee_drop")
 
@@ -82,22 +84,25 @@ class FeeDropAlerts(StreamJob):
         """
         stored = self.settled.read().first() if self.settled.exists() else None
         if stored and stored.horizon <= first_day:
-            recent = self.log.read(since=stored.horizon)
+            recent = self.log.read_since(stored.horizon)
             history = self.settled.read().drop("horizon").unionByName(recent)
         else:
             history = self.log.read()
         horizon = first_day - LATE_AFTER
         if not stored or not horizon <= stored.horizon <= first_day:
             earlier = history.where(F.col("observed_at") < midnight(horizon))
-            last_sightings = newest_per_key(earlier, OFFER_KEY, _TIME_ORDER)
+            # One blank row, which matches no offer, keeps the horizon even if nothing is earlier.
+            last_sightings = newest_per_key(earlier, OFFER_KEY, _TIME_ORDER).unionByName(
+                self.spark.range(1, numPartitions=1).drop("id"), allowMissingColumns=True
+            )
             self.settled.replace(last_sightings.withColumn("horizon", F.lit(horizon)))
         return history
 
     @staticmethod
-    def _judged(sightings: DataFrame) -> DataFrame:
+    def _judged(sightings: DataFrame, heavy: HeavyKeys | None = None) -> DataFrame:
         fee = F.col("delivery_fee")
         return (
-            Series.of(sightings, OFFER_KEY, _TIME_ORDER)
+            Series.of(sightings, OFFER_KEY, _TIME_ORDER, heavy)
             .with_columns(previous_at=Previous(F.col("observed_at")), previous_fee=Previous(fee))
             .rows()
             .withColumn("fee_drop", (F.col("previous_fee") - fee).try_cast(MONEY))
@@ -116,26 +121,32 @@ class RivalUndercuts(StreamJob):
         offers = available(own.unionByName(rivals)).dropna(subset="final_price_total")
         super().__init__(offers.select(*RECORD_KEY, "observed_at", "final_price_total"), folder)
         self.market = market
-        self.offers = DailyLog(
+        self.offers = KeyedLog(
             self.spark, f"{folder}/offers", self.stream.schema, RECORD_KEY, "observed_at"
         )
         pair_schema, pair_key = self._undercuts(self.stream).schema, [*CONTEST_KEY, "rival"]
-        self.pairs = DailyLog(self.spark, f"{folder}/undercuts", pair_schema, pair_key, "own_at")
+        self.pairs = KeyedLog(self.spark, f"{folder}/undercuts", pair_schema, pair_key, "own_at")
 
     def writer(self) -> DataStreamWriter:
         return self.stream.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
 
     def apply(self, batch: DataFrame) -> None:
-        """Pair the new offers with each other and with logged ones, then log them."""
-        candidates = batch
+        """Pair the new offers with each other and with logged ones, and log them.
+
+        Either write may finish without the other: a batch that is run again finds the same pairs.
+        """
+        candidates, nearby = batch, None
         if self.offers.exists():
             days = days_in(batch, "observed_at")
             nearby = {day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)}
             contests = batch.select(*CONTEST_KEY).distinct()
-            partners = self.offers.read(nearby).join(contests, list(CONTEST_KEY), "left_semi")
+            partners = self.offers.read_days(nearby).join(contests, list(CONTEST_KEY), "left_semi")
             candidates = batch.unionByName(partners)
-        self.pairs.insert_new(checkpointed(self._undercuts(candidates)))
-        self.offers.insert_new(batch)
+        writes = [
+            partial(self.pairs.insert_new, self._undercuts(candidates), nearby),
+            partial(self.offers.insert_new, batch),
+        ]
+        write_together(batch.sparkSession, writes)
 
     def result(self) -> DataFrame:
         return self.pairs.read()

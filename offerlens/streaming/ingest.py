@@ -8,8 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from offerlens.observations import RECORD_KEY
 from offerlens.sources import snapshots
+from offerlens.sources.keyed_log import KeyedLog
 from offerlens.sources.schemas import RECORD_FIELDS
-from offerlens.sources.stored import DailyLog
 from offerlens.streaming.job import StreamJob, is_late
 
 
@@ -51,7 +51,7 @@ class ObservationDeduplication(StreamJob):
 
     def __init__(self, observations: DataFrame, folder: str):
         super().__init__(observations.withColumn("is_late", is_late()), folder)
-        self.log = DailyLog(
+        self.log = KeyedLog(
             self.spark, f"{folder}/observations", self.stream.schema, RECORD_KEY, "observed_at"
         )
 

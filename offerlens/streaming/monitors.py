@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from offerlens.functions.calendar import days_in
 from offerlens.functions.measures import DELIVERY_FEE, ETA, FREE_PCT, TOTAL, record_count, tallied
 from offerlens.observations import available
-from offerlens.sources.stored import DailyLog, StoredTable, days_in
+from offerlens.sources.keyed_log import KeyedLog
+from offerlens.sources.stored import StoredTable
 from offerlens.streaming.job import StreamJob
 
 
@@ -61,7 +63,7 @@ class CollectionHealth(StreamJob):
             (~failed & ~F.col("site_loaded")).alias("unreachable"),
         )
         super().__init__(outcomes, folder)
-        self.log = DailyLog(
+        self.log = KeyedLog(
             self.spark, f"{folder}/visits", outcomes.schema, ["visit_id"], "visited_at"
         )
         self.table = StoredTable(self.spark, f"{folder}/health", keys=["platform", "window_start"])
@@ -72,10 +74,10 @@ class CollectionHealth(StreamJob):
     def apply(self, batch: DataFrame) -> None:
         """Log the new visits, then count anew the windows of the days that they fall on."""
         self.log.insert_new(batch)
-        self.table.upsert(self._windows(self.log.read(days_in(batch, "visited_at"))))
+        self.table.upsert(self._windows(self.log.read_days(days_in(batch, "visited_at"))))
 
     def result(self) -> DataFrame:
-        return self.table.read() if self.table.exists() else self._windows(self.log.read(days=()))
+        return self.table.read() if self.table.exists() else self._windows(self.log.read_days(()))
 
     @staticmethod
     def _windows(visits: DataFrame) -> DataFrame:

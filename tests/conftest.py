@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         # Clocks change in this zone within the test data, which must not affect local times.
         "spark.sql.session.timeZone": "America/New_York",

@@ -5,10 +5,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from offerlens import Tables
 from offerlens.definitions import sql_definitions
 from offerlens.estimates import queries
-from offerlens.estimates.sketches import QUANTILES, frequent_promos
-from tests.support import run_sql
+from offerlens.estimates.sketches import QUANTILES, coverage_counts, frequent_promos
+from tests.support import run_sql, values
 
 
 @pytest.fixture(params=["collected", "awkward"])
@@ -34,6 +35,14 @@ def test_distinct_counts_are_within_five_percent(spark, folder):
             assert row[name] == pytest.approx(truth[name], rel=0.05)
 
 
+@pytest.mark.parametrize("n_partitions", [1, 5, 60])
+def test_copies_and_row_order_do_not_change_the_distinct_counts(spark, folder, n_partitions):
+    observations = Tables(spark, folder)["observations"]
+    doubled = observations.union(observations).repartition(n_partitions)
+    once, twice = (coverage_counts(rows).drop("n_records") for rows in (observations, doubled))
+    assert values(once) == values(twice)
+
+
 def test_quantiles_are_within_one_percent_in_rank(spark, folder):
     exact = run_sql(
         folder,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offerlens import Tables
 from offerlens.definitions import sql_definitions
-from offerlens.history import timelines, trends
+from offerlens.history import queries, timelines, trends
 from offerlens.history.archive import ObservationHistory
 from offerlens.history.maintained import CurrentOffers, DailyKpis
 from tests.support import assert_same_rows, at, run_sql, table, values
@@ -91,6 +91,14 @@ def test_a_refresh_writes_only_the_touched_days_and_can_be_repeated(spark, tmp_p
     assert values(patches.select("obs_date").distinct()) == [(at(0).date(),)]
 
 
+@pytest.mark.parametrize("name", ["upsert_current_offers", "refresh_daily_kpis"])
+def test_a_second_start_applies_the_load_to_the_stored_table(spark, awkward_folder, tmp_path, name):
+    for _ in range(2):
+        result = getattr(queries, name)(spark, awkward_folder, str(tmp_path))
+    assert_same_rows(result, run_sql(awkward_folder, sql_definitions()[name]))
+    assert len(list(tmp_path.rglob("_SUCCESS"))) == 3
+
+
 def test_merging_snapshots_inserts_only_what_is_new(spark, tmp_path):
     known = {"platform": "own", "address_id": "a1", "product_id": "torre_doble", "price_product": 1}
     records = [known | {"timestamp": t} for t in (at(0).isoformat(), at(0, 1).isoformat(), "?")]

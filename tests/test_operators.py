@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from offerlens.operators import skew
 from offerlens.operators.components import connected_components
 from offerlens.operators.itemsets import frequent_itemsets
+from offerlens.operators.newest import newest_per_key, one_per_key
 from offerlens.operators.proximity import EARTH_RADIUS_METRES, nearby_clusters
 from offerlens.operators.quantiles import cumulative, quartile
 from offerlens.operators.series import (
@@ -69,6 +70,29 @@ def test_short_series_take_a_plain_window(skewed):
     assert Series.of(skewed, ["key"], ["t"]).sliced is None
 
 
+def test_copies_count_once_in_long_and_short_series_alike(skewed, as_if_huge):
+    copies = skewed.union(skewed.where("t % 3 = 0"))
+    series = Series.of_distinct(copies, ["key"], ["t"]).with_columns(n=RowNumber())
+    numbered = skewed.select("*", F.row_number().over(Window.partitionBy("key").orderBy("t")))
+    assert values(series.rows()) == values(numbered)
+
+
+@pytest.mark.parametrize("max_rows, heavy_sizes", [(90, [100, 400]), (1000, [400]), (4000, [])])
+def test_a_key_is_heavy_above_the_limit_or_above_an_even_share(spark, max_rows, heavy_sizes):
+    number = F.col("id")
+    key = F.when(number < 400, -1).when(number < 500, -2).otherwise(number).alias("key")
+    with session_settings(spark, {skew.MAX_GROUP_ROWS: str(max_rows)}):
+        heavy = skew.HeavyKeys.of(spark.range(1200).select(key), ["key"])
+    assert sorted(heavy.sizes.values()) == heavy_sizes
+
+
+def test_a_hot_key_is_reduced_to_one_row_before_the_shuffle(skewed):
+    newest = newest_per_key(skewed, ["key"], ["t"])
+    assert values(newest, "key", "t") == values(skewed.groupBy("key").max("t"))
+    for rows in (newest, one_per_key(skewed, ["key"])):
+        assert "row_number(), 1, Partial" in plan_of(rows)
+
+
 def test_a_stretch_may_span_many_slices(spark, as_if_huge):
     rows = spark.createDataFrame(enumerate("a" * 150 + "b" + "a" * 49), "t int, v string")
     assert values(stretches(Series.of(rows, [], ["t"]), "v")) == [

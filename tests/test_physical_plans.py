@@ -32,7 +32,7 @@ def count_nodes(plan, operator):
         ("cheapest_platform_share", 2),
         ("matched_price_index", 2),
         ("market_gap_scan", 2),
-        ("rival_offer_as_of", 2),
+        ("rival_offer_as_of", 1),
         ("unavailability_spells", 2),
     ],
 )

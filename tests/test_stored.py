@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from offerlens import session
 from offerlens.sources import stored
-from offerlens.sources.stored import DailyLog, StoredTable
-from tests.support import at, plan_of, values
+from offerlens.sources.keyed_log import KeyedLog
+from offerlens.sources.stored import StoredTable
+from tests.support import at, values
 
 
 def test_a_write_that_fails_leaves_the_last_table_readable(spark, tmp_path):
@@ -49,17 +50,39 @@ def test_reading_before_any_write_is_an_error(spark, tmp_path):
         StoredTable(spark, str(tmp_path)).read()
 
 
-def test_a_log_keeps_the_first_row_of_a_key_and_prunes_by_day(spark, tmp_path):
-    def rows(*given):
-        return spark.createDataFrame(given, "id int, seen_at timestamp_ntz, note string")
+@pytest.fixture
+def log(spark, tmp_path):
+    return KeyedLog(spark, str(tmp_path), sightings(spark).schema, ["id"], "seen_at")
 
-    first = rows((1, at(0), "first"), (1, at(0), "first"))
-    log = DailyLog(spark, str(tmp_path), first.schema, ["id"], "seen_at")
-    for load in (first, first, rows((1, at(0), "second"), (2, at(1), "second"))):
+
+def sightings(spark, *rows):
+    return spark.createDataFrame(rows, "id int, seen_at timestamp_ntz, note string")
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_a_log_keeps_the_first_row_of_a_key(spark, log, request, large):
+    if large:
+        request.getfixturevalue("as_if_huge")
+    first = sightings(spark, (1, at(0), "first"), (1, at(0), "first"))
+    for load in (first, first, sightings(spark, (1, at(0), "second"), (2, at(0), "second"))):
         log.insert_new(load)
     assert values(log.read(), "id", "note") == [(1, "first"), (2, "second")]
-    assert values(log.read([at(1).date()]), "id") == [(2,)]
-    assert "PartitionFilters" in plan_of(log.read([at(1).date()]))
+
+
+def test_reading_some_days_of_a_log_touches_only_their_weeks(spark, log):
+    assert log.read().isEmpty()
+    log.insert_new(sightings(spark, *((day, at(day, 23), "") for day in (0, 6, 7, 8, 30))))
+    one_day = log.read_days([at(7).date()])
+    assert values(one_day, "id") == [(7,)]
+    assert all("week=2025-03-10" in file for file in one_day.inputFiles())
+    assert values(log.read_since(at(8).date()), "id") == [(8,), (30,)]
+
+
+def test_a_log_ignores_an_insert_that_did_not_finish(spark, log, tmp_path):
+    unfinished = sightings(spark, (1, at(0), "lost")).write
+    unfinished.parquet(f"{tmp_path}/edition=000000001/week=2025-03-03")
+    log.insert_new(sightings(spark, (1, at(0), "kept")))
+    assert values(log.read(), "note") == [("kept",)]
 
 
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):

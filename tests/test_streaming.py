@@ -9,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from offerlens import Tables
 from offerlens.definitions import sql_definitions
-from offerlens.sources.stored import DailyLog, Editions
+from offerlens.sources.keyed_log import KeyedLog
+from offerlens.sources.stored import Editions
 from offerlens.streaming import queries
 from offerlens.streaming.ingest import ObservationDeduplication, SnapshotIngest
 from tests.support import arrow_table, assert_same_rows, at, run_sql, values
@@ -96,19 +97,13 @@ def test_a_sighting_out_of_order_withdraws_an_alert(spark, tmp_path):
 def test_fee_drops_in_arrival_order_do_not_read_the_whole_log(
     spark, awkward_folder, tmp_path, monkeypatch
 ):
-    read, whole_reads = DailyLog.read, []
-
-    def watched_read(log, days=None, since=None):
-        whole_reads.append(days is None and since is None)
-        return read(log, days, since)
-
-    monkeypatch.setattr(DailyLog, "read", watched_read)
     rows = pq.read_table(f"{awkward_folder}/observations.parquet").sort_by("loaded_at")
     for start in range(0, len(rows), 700):
+        if start:
+            monkeypatch.delattr(KeyedLog, "read", raising=False)
         deliver(tmp_path, "observations", rows.slice(start, 700))
         alerts = queries.stream_fee_drop_alerts(spark, str(tmp_path), f"{tmp_path}/out")
     assert_same_rows(alerts, run_sql(awkward_folder, sql_definitions()["stream_fee_drop_alerts"]))
-    assert len(whole_reads) > 4 and not any(whole_reads[2:])
 
 
 def test_a_pair_across_midnight_is_found_when_its_second_half_arrives(spark, tmp_path):
