@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions import page_text
+from offerlens.functions.money import mean_amount
+from offerlens.functions.text import strip
 from offerlens.operators.skew import lookup
 
+# A menu line names its item before any line break, middle dot or amount.
+ITEM_NAME = r"^[^\n·$]*"
+
 
 def matched_lines(captures: DataFrame, products: DataFrame, menu_lines: DataFrame) -> DataFrame:
     """Per capture and product, the first menu line with one of its terms and a price.
@@ -18,36 +23,84 @@ def matched_lines(captures: DataFrame, products: DataFrame, menu_lines: DataFram
 
 
 def product_prices(captures: DataFrame, products: DataFrame, menu_lines: DataFrame) -> DataFrame:
-    """One row per capture and product of its restaurant, with the price if the menu has it.
+    """One row per capture and product of its restaurant, with the price if the menu has it."""
+    return _first_priced(_mentions_or_blanks(captures, products, menu_lines))
+
 
-    The wanted pairs enter the aggregation as mentions without a line, which spares a join.
+def match_quality(captures: DataFrame, products: DataFrame, menu_lines: DataFrame) -> DataFrame:
+    """Per product: how often its terms find a price, and how often that price is doubtful.
+
+    A price is doubtful if a later line matches too and is cheaper. The first is then likely a
+    bundle that names the product, and the terms need narrowing.
     """
-    catalog = products.select("restaurant", "product_id")
-    wanted = lookup(captures.select("capture_id", "restaurant"), catalog, ["restaurant"])
-    mentions = _mentions(captures, products, menu_lines)
-    return _first_priced(mentions.unionByName(wanted, allowMissingColumns=True))
+    mentions = _mentions_or_blanks(captures, products, menu_lines)
+    excess = F.nullif(F.col("price_product") - F.col("lowest_price"), F.lit(0))
+    return (
+        _first_priced(mentions, F.min("price_product").alias("lowest_price"))
+        .groupBy("product_id")
+        .agg(
+            F.count("*").alias("n_pages"),
+            F.count("price_product").alias("n_priced"),
+            F.count(excess).alias("n_doubtful"),
+            mean_amount(excess).alias("avg_excess"),
+        )
+    )
 
 
-def _mentions(captures: DataFrame, products: DataFrame, menu_lines: DataFrame) -> DataFrame:
-    """The lines that hold a product's term; `line_pos` is null if the line has no amount.
+def catalog_candidates(
+    captures: DataFrame, products: DataFrame, menu_lines: DataFrame
+) -> DataFrame:
+    """The priced items of each restaurant that no product matches, and on how many menus they are.
 
-    A line is tested only against the terms of its own restaurant, as the rest condition of an
-    equi-join, and only the lines that pass are searched for an amount.
+    Pages that were opened blindly may be another store's, and are left out.
     """
-    terms = products.select(
-        "restaurant",
-        "product_id",
-        F.explode(F.coalesce("search_terms", F.array("product_name"))).alias("term"),
-    ).withColumn("term", F.lower("term"))
+    is_named = page_text.place_of_name(F.col("card_texts"), F.col("restaurant")).isNotNull()
+    lines = _lines_of_stores(captures.where(is_named), menu_lines)
+    terms = _terms(products).groupBy("restaurant").agg(F.collect_set("term").alias("terms"))
+    is_known = F.exists("terms", lambda term: F.col("words").contains(term)).eqNullSafe(True)
+    item = F.nullif(strip(F.regexp_extract("words", ITEM_NAME, 0)), F.lit(""))
+    return (
+        lookup(lines, terms, ["restaurant"], "left")
+        .where(~is_known)
+        .groupBy("restaurant", item.alias("item"), "capture_id")
+        .agg(F.min(page_text.amount(_number())).alias("price"))
+        .dropna()
+        .groupBy("restaurant", "item")
+        .agg(F.count("*").alias("n_menus"), mean_amount("price").alias("avg_price"))
+    )
+
+
+def _terms(products: DataFrame) -> DataFrame:
+    """Each product's distinct lower-cased terms; its name, if it has no list of terms."""
+    terms = F.transform(F.coalesce("search_terms", F.array("product_name")), F.lower)
+    term = F.explode(F.array_distinct(terms)).alias("term")
+    return products.select("restaurant", "product_id", term)
+
+
+def _lines_of_stores(captures: DataFrame, menu_lines: DataFrame) -> DataFrame:
+    """The lines that may hold an amount, as lower-cased `words`, with their restaurant."""
     lines = menu_lines.where(F.col("line_text").contains("$")).select(
         "capture_id", "pos", F.lower("line_text").alias("words")
     )
     stores = captures.select("capture_id", "restaurant")
+    return lookup(lines, stores, ["capture_id"], sized_by=menu_lines)
+
+
+def _number() -> Column:
+    return F.regexp_extract("words", page_text.MENU_PRICE, 1)
+
+
+def _mentions(captures: DataFrame, products: DataFrame, menu_lines: DataFrame) -> DataFrame:
+    """The lines that hold a product's term; `line_pos` is null if the line has no amount.
+
+    A line is tested only against the terms of its own restaurant, as the rest condition of an
+    equi-join, and only the lines that pass are searched for an amount.
+    """
     number = F.col("number")
     return (
-        lookup(lookup(lines, stores, ["capture_id"], sized_by=menu_lines), terms, ["restaurant"])
+        lookup(_lines_of_stores(captures, menu_lines), _terms(products), ["restaurant"])
         .where(F.col("words").contains(F.col("term")))
-        .withColumn("number", F.regexp_extract("words", page_text.MENU_PRICE, 1))
+        .withColumn("number", _number())
         .select(
             "capture_id",
             "product_id",
@@ -57,8 +110,18 @@ def _mentions(captures: DataFrame, products: DataFrame, menu_lines: DataFrame) -
     )
 
 
-def _first_priced(mentions: DataFrame) -> DataFrame:
+def _mentions_or_blanks(
+    captures: DataFrame, products: DataFrame, menu_lines: DataFrame
+) -> DataFrame:
+    """The mentions, and a blank one for each product of each capture, which spares a join."""
+    catalog = products.select("restaurant", "product_id")
+    blanks = lookup(captures.select("capture_id", "restaurant"), catalog, ["restaurant"])
+    return _mentions(captures, products, menu_lines).unionByName(blanks, allowMissingColumns=True)
+
+
+def _first_priced(mentions: DataFrame, *further: Column) -> DataFrame:
     return mentions.groupBy("capture_id", "product_id").agg(
         F.min("line_pos").alias("line_pos"),
         F.min_by("price_product", "line_pos").alias("price_product"),
+        *further,
     )

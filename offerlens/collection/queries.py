@@ -65,6 +65,17 @@ def match_product_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return menus.product_prices(*Tables(spark, data_dir).read("captures", "products", "menu_lines"))
 
 
+def menu_match_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each product's search terms work: prices found, and prices likely of a bundle."""
+    return menus.match_quality(*Tables(spark, data_dir).read("captures", "products", "menu_lines"))
+
+
+def catalog_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Menu items that the catalog does not watch yet, to choose which products to add."""
+    inputs = Tables(spark, data_dir).read("captures", "products", "menu_lines")
+    return menus.catalog_candidates(*inputs)
+
+
 def clean_promo_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's badges, reduced to at most five distinct promotion texts."""
     captures = pages.with_promotions(Tables(spark, data_dir)["captures"])

@@ -1,14 +1,5 @@
-WITH wanted AS (
-    SELECT capture_id, product_id, coalesce(search_terms, [product_name]) AS terms
-    FROM captures JOIN products USING (restaurant)
-), hits AS (
-    SELECT capture_id, product_id, pos,
-           regexp_extract(line_text, '\$[\t-\r\x{85}\p{Z}]*([0-9,]+(\.[0-9]+)?)', 1) AS digits
-    FROM (SELECT *, unnest(terms) AS term FROM wanted) JOIN menu_lines USING (capture_id)
-    WHERE contains(lower(line_text), lower(term)) AND digits <> ''
-)
-SELECT capture_id, product_id, min(pos) AS line_pos,
-       try_cast(replace(arg_min(digits, pos), ',', '') AS DECIMAL(17, 2))::DECIMAL(18, 2)
-           AS price_product
-FROM wanted LEFT JOIN hits USING (capture_id, product_id)
+SELECT capture_id, product_id, min(pos) AS line_pos, arg_min_null(price, pos) AS price_product
+FROM captures
+JOIN (SELECT restaurant, product_id FROM products) USING (restaurant)
+LEFT JOIN {{product_mentions}} USING (capture_id, product_id)
 GROUP BY capture_id, product_id

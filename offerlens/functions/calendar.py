@@ -19,6 +19,11 @@ def week_of(moment: str) -> Column:
     return F.trunc(day_of(moment), "week")
 
 
+def seconds_between(earlier: Column, later: Column) -> Column:
+    """The exact seconds from one local time to another."""
+    return (later - earlier).cast("decimal(18,6)")
+
+
 def monday_of(day: date) -> date:
     """The Monday on or before `day`."""
     return day - timedelta(days=day.weekday())

@@ -53,6 +53,12 @@ def rival_offer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.rival_offers_as_of(tables["observations"], tables.market)
 
 
+def price_change_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who leads and who follows: how often and how soon a platform repeats another's change."""
+    tables = Tables(spark, data_dir)
+    return timelines.price_change_responses(tables["observations"], tables.market)
+
+
 def unavailability_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a restaurant stayed unavailable at an address, and when they ended."""
     return timelines.unavailability_spells(Tables(spark, data_dir)["observations"])

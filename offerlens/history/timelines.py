@@ -6,12 +6,14 @@ use `Series` in place of plain windows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.functions.money import MONEY
+from offerlens.functions.calendar import seconds_between
+from offerlens.functions.money import MONEY, mean_amount
 from offerlens.market import DEFAULT_MARKET, Market
 from offerlens.observations import (
     OFFER_KEY,
@@ -82,11 +84,9 @@ def rival_offers_as_of(
         ["address_id", "product_id"],
         ["observed_at", "is_own", "run_id", "platform"],
     )
-    last_offers, matches = {}, []
-    for number, rival in enumerate(market.rivals):
-        name = f"last_offer_{number}"
-        last_offers[name] = Previous(F.when(F.col("platform") == rival, F.struct(at, total)))
-        recent = F.when(F.col(name).observed_at >= at - F.lit(max_age), F.col(name))
+    last_offers, matches = _last_on_each(market.rivals, "offer", F.struct(at, total)), []
+    for rival, last in zip(market.rivals, map(F.col, last_offers)):
+        recent = F.when(last.observed_at >= at - F.lit(max_age), last)
         matches.append(F.struct(F.lit(rival).alias("rival"), recent.alias("match")))
     rival_total = F.col("match.final_price_total")
     return (
@@ -106,3 +106,55 @@ def rival_offers_as_of(
             (total - rival_total).try_cast(MONEY).alias("gap"),
         )
     )
+
+
+def price_change_responses(
+    observations: DataFrame, market: Market = DEFAULT_MARKET, max_lag: timedelta = timedelta(days=7)
+) -> DataFrame:
+    """For each two named platforms: how many price changes of one followed the `leader`'s.
+
+    A change follows if the leader's last change to that product at that address went the same
+    way, at most `max_lag` before. Within one run the order of visits proves nothing, so the
+    leader's change must come from another run.
+    """
+    named = (market.own, *market.rivals)
+    platform, price, at = F.col("platform"), F.col("price_product"), F.col("observed_at")
+    priced = available(observations).where((price > 0) & platform.isin(*named))
+    timelines = Series.of_distinct(
+        priced.select(*RECORD_KEY, at, price),
+        ["address_id", "product_id"],
+        ["observed_at", "run_id", "platform"],
+    )
+    last_prices = _last_on_each(named, "price", price)
+    before = [F.when(platform == name, F.col(last)) for name, last in zip(named, last_prices)]
+    step = price - F.coalesce(*before)
+    direction = F.when(step > 0, "rise").otherwise("cut").alias("direction")
+    last_changes = _last_on_each(named, "change", F.struct(at, "run_id", direction))
+    changes = timelines.with_columns(**last_prices).where(step != 0).with_columns(**last_changes)
+
+    responses = []
+    for leader, last in zip(named, map(F.col, last_changes)):
+        follows = (last.direction == F.col("direction")) & (last.run_id != F.col("run_id"))
+        follows &= last.observed_at >= at - F.lit(max_lag)
+        lag = F.when(follows, seconds_between(last.observed_at, at))
+        responses.append(F.struct(F.lit(leader).alias("leader"), lag.alias("lag")))
+    return (
+        changes.rows()
+        .withColumn("direction", direction)
+        .select(platform, "direction", F.inline(F.array(*responses)))
+        .where(platform != F.col("leader"))
+        .groupBy(platform, "leader", "direction")
+        .agg(
+            F.count("*").alias("n_changes"),
+            F.count("lag").alias("n_following"),
+            (mean_amount("lag") / 3600).alias("avg_lag_hours"),
+        )
+    )
+
+
+def _last_on_each(platforms: Sequence[str], name: str, value: Column) -> dict[str, Previous]:
+    """For each platform, a column with `value` as of its last row before this one."""
+    return {
+        f"last_{name}_{number}": Previous(F.when(F.col("platform") == platform, value))
+        for number, platform in enumerate(platforms)
+    }

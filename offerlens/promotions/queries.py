@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlens.promotions import classes, families, mix, patterns
+from offerlens.promotions import classes, families, mix, patterns, savings
 from offerlens.sources.tables import Tables
 
 
@@ -23,6 +23,11 @@ def promo_mix_short(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.promo_mix(Tables(spark, data_dir)["observations"], classes.BRIEFING_TAXONOMY)
 
 
+def promo_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each platform's promotions take off the total, week by week."""
+    return savings.promo_savings(Tables(spark, data_dir)["observations"])
+
+
 def promo_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each promotion started and ended, per platform and city."""
     return patterns.campaigns(Tables(spark, data_dir)["observations"])

@@ -75,3 +75,8 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def selector_fallback_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often fee and ETA texts came from a fallback element, which reveals page redesigns."""
     return signals.selector_fallbacks(*Tables(spark, data_dir).read("captures", "visits"))
+
+
+def request_pacing_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often collection fetched a platform's pages less than two seconds apart."""
+    return signals.request_pacing(*Tables(spark, data_dir).read("captures", "visits"))

@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.collection.pages import has_cards, with_platform
-from offerlens.functions.calendar import day_of
+from offerlens.functions.calendar import day_of, seconds_between
 from offerlens.functions.measures import DELIVERY_FEE, record_count, tallied
 from offerlens.functions.money import ratio
 from offerlens.functions.text import first_present
 from offerlens.market import DEFAULT_MARKET, Market
 from offerlens.observations import available, is_available, once_each
 from offerlens.operators.quantiles import cumulative, quartile
+from offerlens.operators.series import Previous, Series
 from offerlens.operators.skew import lookup
 from offerlens.session import checkpointed
 
@@ -113,3 +114,24 @@ def selector_fallbacks(captures: DataFrame, visits: DataFrame) -> DataFrame:
             F.count_if(absent).alias("n_absent"),
         )
     )
+
+
+def request_pacing(captures: DataFrame, visits: DataFrame, min_gap_seconds: int = 2) -> DataFrame:
+    """Per platform and day: the pages fetched too soon after the one before, by whichever run.
+
+    Each run paces only itself, but a site sees them all together and may block them for it.
+    """
+    pages = with_platform(captures.select("capture_id", "visit_id", "captured_at"), visits, "inner")
+    at = F.col("captured_at")
+    gap = seconds_between(F.col("previous_at"), at)
+    return (
+        Series.of(checkpointed(pages), ["platform"], ["captured_at", "capture_id"])
+        .with_columns(previous_at=Previous(at))
+        .rows()
+        .groupBy("platform", day_of("captured_at").alias("capture_date"))
+        .agg(
+            F.count("*").alias("n_pages"),
+            F.count_if(gap < min_gap_seconds).alias("n_too_soon"),
+            F.min(gap).cast("double").alias("min_gap_seconds"),
+        )
+    )

@@ -20,7 +20,10 @@ from offerlens.functions.measures import (
 )
 from offerlens.functions.money import percent_of
 from offerlens.market import DEFAULT_MARKET, Market
-from offerlens.observations import is_available
+from offerlens.observations import available, is_available
+
+# A 95% confidence interval reaches this many standard errors to either side.
+Z_95 = 1.96
 
 
 @dataclass(frozen=True)
@@ -108,3 +111,31 @@ def competitor_findings(
             )
         )
     return tallied(observations).groupBy(*by).agg(*figures).select(*by, F.inline(F.array(*rows)))
+
+
+def finding_confidence(observations: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
+    """Whether each finding holds from address to address, with a 95% margin for its gap.
+
+    The findings pool all records, so one much-probed address can decide them. Here each address
+    seen on both platforms gives one difference, own minus rival, and all weigh the same.
+    """
+    differences, rows = [], []
+    for name, finding in findings_of(market).items():
+        own, rival = (
+            finding.measure.mean(finding.scope & (F.col("platform") == platform))
+            for platform in (market.own, finding.rival)
+        )
+        differences.append((own - rival).alias(name))
+        margin = F.try_divide(Z_95 * F.stddev_samp(name), F.sqrt(F.count(name)))
+        rows.append(
+            F.struct(
+                F.lit(name).alias("finding"),
+                F.lit(finding.rival).alias("rival"),
+                F.count(name).alias("n_addresses"),
+                F.avg(name).alias("mean_difference"),
+                margin.alias("margin"),
+                (F.abs(F.avg(name)) > margin).alias("is_significant"),
+            )
+        )
+    addresses = tallied(available(observations)).groupBy("address_id").agg(*differences)
+    return addresses.agg(F.array(*rows).alias("findings")).select(F.inline("findings"))

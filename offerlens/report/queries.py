@@ -53,6 +53,12 @@ def competitor_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.competitor_findings(tables["observations"], tables.market)
 
 
+def finding_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each of the five findings holds across addresses, or might be chance."""
+    tables = Tables(spark, data_dir)
+    return findings.finding_confidence(tables["observations"], tables.market)
+
+
 def price_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's mean price across platforms."""
     return charts.price_by_product(*Tables(spark, data_dir).read("observations", "platforms"))
