@@ -20,9 +20,12 @@ def has_cards() -> Column:
 
 def with_eta(captures: DataFrame) -> DataFrame:
     """Add the `eta_text` that the page showed and the two bounds read from it."""
-    low, high = page_text.eta_bounds(F.col("eta_text"))
-    return captures.withColumn("eta_text", first_present("eta_texts")).withColumns(
-        {"estimated_delivery_min": low, "estimated_delivery_max": high}
+    low, high = page_text.eta_bounds(F.col("minutes"))
+    return (
+        captures.withColumn("eta_text", first_present("eta_texts"))
+        .withColumn("minutes", page_text.stated_minutes(F.col("eta_text")))
+        .withColumns({"estimated_delivery_min": low, "estimated_delivery_max": high})
+        .drop("minutes")
     )
 
 

@@ -8,6 +8,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_EPOCH = date(1970, 1, 1)
+
 
 def day_of(moment: str) -> Column:
     """The date of the local time in column `moment`."""
@@ -39,7 +41,8 @@ def falls_on(moment: str, days: Collection[date]) -> Column:
     if not days:
         return F.lit(False)
     start, end = midnight(min(days)), midnight(max(days)) + F.lit(timedelta(days=1))
-    return (F.col(moment) >= start) & (F.col(moment) < end) & day_of(moment).isin(*days)
+    is_listed = F.unix_date(day_of(moment)).isin(*((day - _EPOCH).days for day in days))
+    return (F.col(moment) >= start) & (F.col(moment) < end) & is_listed
 
 
 def days_in(rows: DataFrame, moment: str) -> set[date]:

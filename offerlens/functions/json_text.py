@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # ISO 8601 without a zone. Spark's cast alone would also take a bare year, or drop a zone.
-LOCAL_TIME_FORMAT = r"\A\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?)?\z"
+LOCAL_TIME_FORMAT = r"\A(?!0000)\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?)?\z"
 
 
 def object_array(text: Column, fields: Iterable[str]) -> Column:

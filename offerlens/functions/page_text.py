@@ -15,10 +15,11 @@ from offerlens.functions.text import SPACE_CLASS, strip
 # quantifiers keep matching linear on long runs of digits or spaces.
 NUMBER = r"([0-9,]+(?:\.[0-9]+)?)"
 MENU_PRICE = rf"\${SPACE_CLASS}*+{NUMBER}"
-ETA_RANGE = rf"(?<![0-9])([0-9]++){SPACE_CLASS}*+[-–]{SPACE_CLASS}*+([0-9]+)"
-ETA_SINGLE = rf"(?<![0-9])([0-9]++){SPACE_CLASS}*+min"
+ETA_RANGE = rf"(?<![0-9])[0-9]++{SPACE_CLASS}*+[-–]{SPACE_CLASS}*+[0-9]+"
+ETA_SINGLE = rf"(?<![0-9])[0-9]++{SPACE_CLASS}*+min"
 
-AMOUNT_LIMIT = 10**15
+# Holds amounts below 10**15, which leaves room to add fees to them.
+PAGE_AMOUNT = "decimal(17,2)"
 MINUTES_LIMIT = 10**9
 ASSUMED_ETA_SPREAD = 10
 MIN_BADGE_LENGTH = 3
@@ -26,8 +27,7 @@ MIN_BADGE_LENGTH = 3
 
 def amount(number: Column) -> Column:
     """A matched `NUMBER` in whole cents; null if it has no digit or is absurdly large."""
-    value = F.replace(number, F.lit(",")).try_cast(MONEY)
-    return F.when(value < AMOUNT_LIMIT, value)
+    return F.replace(number, F.lit(",")).try_cast(PAGE_AMOUNT).cast(MONEY)
 
 
 def fee_by_rule(text: Column) -> dict[str, Column]:
@@ -51,19 +51,18 @@ def delivery_fee(text: Column, rule: Column) -> Column:
     return F.coalesce(*(F.when(rule == name, fee) for name, fee in fee_by_rule(text).items()))
 
 
-def eta_bounds(text: Column) -> tuple[Column, Column]:
-    """The promised minutes: a range as written, or else a single time and ten minutes more."""
+def stated_minutes(text: Column) -> Column:
+    """The two numbers of the first range in `text`, or else the first single time, as a list."""
+    stated = F.coalesce(*(F.regexp_substr(text, F.lit(form)) for form in (ETA_RANGE, ETA_SINGLE)))
+    return F.regexp_extract_all(stated, F.lit("[0-9]+"), 0).try_cast("array<int>")
 
-    def minutes(pattern: str, group: int) -> Column:
-        value = F.regexp_extract(text, pattern, group).try_cast("int")
-        return F.when(value < MINUTES_LIMIT, value)
 
-    is_range = text.rlike(ETA_RANGE)
-    low, high, single = minutes(ETA_RANGE, 1), minutes(ETA_RANGE, 2), minutes(ETA_SINGLE, 1)
-    return (
-        F.when(~is_range, single).when(high.isNotNull(), low),
-        F.when(~is_range, single + ASSUMED_ETA_SPREAD).when(low.isNotNull(), high),
-    )
+def eta_bounds(minutes: Column) -> tuple[Column, Column]:
+    """The promise behind `stated_minutes`: a range as written, or a time and ten minutes more."""
+    low, last = F.get(minutes, 0), F.try_element_at(minutes, F.lit(-1))
+    high = F.when(F.size(minutes) == 1, low + ASSUMED_ETA_SPREAD).otherwise(last)
+    is_sane = (low < MINUTES_LIMIT) & (last < MINUTES_LIMIT)
+    return F.when(is_sane, low), F.when(is_sane, high)
 
 
 def distinct_badges(badges: Column) -> Column:

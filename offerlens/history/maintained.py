@@ -36,7 +36,8 @@ class CurrentOffers:
         """Merge a load of observations into the table, and return the table.
 
         The later observation wins, not the later arrival. Error records say nothing about an
-        offer and are passed over.
+        offer and are passed over. A load touches offers all over the table, so the table is
+        written anew; the history behind it is never read again.
         """
         offers = load.where(F.col("scrape_status") != "error").select(*self.COLUMNS)
         if self.table.exists():

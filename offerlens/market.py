@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +35,8 @@ class Market:
             name: tuple(value) if isinstance(value, list) else value
             for name, value in json.loads(text).items()
         }
+        if unknown := settings.keys() - {field.name for field in fields(cls)}:
+            raise ValueError(f"Unknown market settings: {', '.join(sorted(unknown))}")
         return cls(**settings)
 
     @property

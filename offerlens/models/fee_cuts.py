@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,8 +36,8 @@ def predict_cuts(
     later = weeks.where(is_later)
     if 0 < n_cuts < n_examples:
         labelled = examples.withColumn("label", F.col("was_cut").cast("double"))
-        model = LogisticRegression(regParam=REGULARISATION, tol=1e-4).fit(labelled)
-        later, probability = model.transform(later), vector_to_array("probability")[1]
+        logistic = GeneralizedLinearRegression(family="binomial", regParam=REGULARISATION, tol=1e-3)
+        later, probability = logistic.fit(labelled).transform(later), F.col("prediction")
     else:
         # With one outcome or none there is nothing to learn but a smoothed rate.
         probability = F.lit((n_cuts + 1) / (n_examples + 2))

@@ -77,17 +77,19 @@ def _solved_directly(offers: DataFrame, levels: list[str]) -> DataFrame:
     scale = np.sqrt(matrix.diagonal())
 
     # An address absorbs, of each level's equation, its own share of every other level.
-    address, weight = Window.partitionBy("address_id"), F.col("weight")
-    weights = F.map_from_entries(F.collect_list(F.struct("level", weight)).over(address))
+    address_weight = (F.sum("weight") / len(_LEVELS)).alias("address_weight")
     shares = F.transform(
         F.lit(levels), lambda level: F.zeroifnull(F.col("weights")[level]) / F.col("address_weight")
     )
     equations = (
         _level_sums(offers, "log_price", "address_id")
-        .withColumn("weights", weights)
-        .withColumn("address_weight", F.sum(weight).over(address) / len(_LEVELS))
+        .groupBy("address_id")
+        .agg(F.collect_list(F.struct("level", "weight", "deviation")).alias("sums"), address_weight)
+        .withColumn("weights", F.map_from_arrays("sums.level", "sums.weight"))
+        .withColumn("shares", array_to_vector(shares))
+        .select("shares", F.inline("sums"))
         .groupBy("level")
-        .agg(Summarizer.sum(array_to_vector(shares), weight.cast("double")), F.sum("deviation"))
+        .agg(Summarizer.sum(F.col("shares"), F.col("weight").cast("double")), F.sum("deviation"))
     )
     for level, absorbed, deviation in equations.collect():
         matrix[index[level]] -= absorbed.toArray()

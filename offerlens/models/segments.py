@@ -37,13 +37,13 @@ def address_segments(
     point = _standardised(profiles)
     if point is None:
         return profiles.withColumn("segment", F.lit(0))
-    centres = _start(profiles, point, n_segments, seed)
+    points = profiles.withColumn("point", point)
+    centres = _start(points, n_segments, seed)
 
+    means = F.array(*(F.round(F.avg(F.col("point")[n]), _DECIMALS) for n in range(len(FEATURES))))
     previous_cost = np.inf
     for _ in range(MAX_STEPS):
-        distances = _squared_distances(point, centres)
-        means = F.array(*(F.round(F.avg(coordinate), _DECIMALS) for coordinate in point))
-        segments = profiles.groupBy(_nearest(distances)).agg(means, F.sum(F.array_min(distances)))
+        segments = _assigned(points, centres).groupBy("segment").agg(means, F.sum("cost"))
         cost = 0.0
         for segment, mean, segment_cost in segments.collect():
             centres[segment] = mean
@@ -52,7 +52,7 @@ def address_segments(
             break
         previous_cost = cost
     in_order = np.array(sorted(centres.tolist()))
-    return profiles.withColumn("segment", _nearest(_squared_distances(point, in_order)))
+    return _assigned(points, in_order).select(*profiles.columns, "segment")
 
 
 def _profiles(observations: DataFrame, market: Market) -> DataFrame:
@@ -67,7 +67,7 @@ def _profiles(observations: DataFrame, market: Market) -> DataFrame:
     return figures.dropna()
 
 
-def _standardised(profiles: DataFrame) -> list[Column] | None:
+def _standardised(profiles: DataFrame) -> Column | None:
     """The features scaled to mean 0 and deviation 1 (0 if constant); None without addresses."""
     means, deviations = profiles.agg(
         F.array(*(F.round(F.avg(name), _DECIMALS) for name in FEATURES)),
@@ -75,30 +75,32 @@ def _standardised(profiles: DataFrame) -> list[Column] | None:
     ).first()
     if means[0] is None:
         return None
-    return [
-        (F.col(name) - mean) * (1 / deviation if deviation else 0.0)
-        for name, mean, deviation in zip(FEATURES, means, deviations)
-    ]
+    scales = [1 / deviation if deviation else 0.0 for deviation in deviations]
+    return F.array(*((F.col(f) - mean) * scale for f, mean, scale in zip(FEATURES, means, scales)))
 
 
-def _squared_distances(point: list[Column], centres: np.ndarray) -> Column:
-    return F.array(*(sum((x - c) ** 2 for x, c in zip(point, row)) for row in centres.tolist()))
+def _squared_distance(centre: np.ndarray) -> Column:
+    squares = (f"pow(point[{n}] - ({value!r}d), 2)" for n, value in enumerate(centre.tolist()))
+    return F.expr(" + ".join(squares))
 
 
-def _nearest(distances: Column) -> Column:
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _assigned(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add the nearest centre as `segment`, and the squared distance to it as `cost`."""
+    distances = F.array(*map(_squared_distance, centres))
+    nearest = F.array_position(distances, F.array_min(distances)) - 1
+    return points.withColumns({"segment": nearest.cast("int"), "cost": F.array_min(distances)})
 
 
-def _start(profiles: DataFrame, point: list[Column], n_segments: int, seed: int) -> np.ndarray:
+def _start(addresses: DataFrame, n_segments: int, seed: int) -> np.ndarray:
     """The best of several k-means runs on a weighted sample.
 
     Far-out addresses are drawn more readily and weigh less, so a small distant group is not
     missed (Bachem, Lucic and Krause, "Scalable k-Means Clustering via Lightweight Coresets").
     """
-    importance = len(point) + sum(x**2 for x in point)
+    importance = len(FEATURES) + _squared_distance(np.zeros(len(FEATURES)))
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "address_id"), 11) + 1) / 2.0**53
     drawn = (
-        profiles.select(F.array(*point), importance, (importance / uniform).alias("priority"))
+        addresses.select("point", importance, (importance / uniform).alias("priority"))
         .orderBy(F.desc("priority"))
         .take(SAMPLE_SIZE + 1)
     )

@@ -2,9 +2,9 @@
 
 Points are laid into cubes so small that any two in one cube are within the radius. A cube is
 therefore a single node, however crowded. Two nearby cubes are linked if a sample point of each
-is within the radius, and apart if even their bounding boxes are not. Only pairs that neither
-test settles are divided into finer cubes and tested again. Working in three dimensions avoids
-special cases at the poles and the date line.
+is within the radius, and apart if even their bounding boxes are not. Where neither test settles
+it, crowded cubes are divided and tested again, until few enough points are left to compare.
+Working in three dimensions avoids special cases at the poles and the date line.
 """
 
 from __future__ import annotations
@@ -21,14 +21,18 @@ from offerlens.operators.skew import lookup
 from offerlens.session import checkpointed
 
 EARTH_RADIUS_METRES = 6_371_000
+# The points of two cubes are compared only if that takes no more comparisons than this.
+MAX_COMPARISONS = 1024
 
 # Lengths are in cube sides. The radius just exceeds a cube's diagonal, so a point reaches at
 # most two cubes along an axis, and thus into at most two blocks of four cubes.
 _REACH = math.sqrt(3) * (1 + 1e-6)
 _BLOCK = 4
 _SUBDIVISION = 4
-_COORDINATE_PRECISION_METRES = 1e-9
+# Points closer than the last of these decimals are one point, so dividing comes to an end.
+_DECIMALS = 11
 _AXES = ("x", "y", "z")
+_ENDS = ["node", "peer_node"]
 
 
 def nearby_clusters(places: DataFrame, key: str, radius_metres: float) -> DataFrame:
@@ -36,17 +40,15 @@ def nearby_clusters(places: DataFrame, key: str, radius_metres: float) -> DataFr
     if radius_metres <= 0:
         raise ValueError("The radius must be positive")
     chord = 2 * EARTH_RADIUS_METRES * math.sin(radius_metres / (2 * EARTH_RADIUS_METRES))
-    side_metres = chord / _REACH
-    lat, lng, radius = F.radians("lat"), F.radians("lng"), EARTH_RADIUS_METRES / side_metres
+    lat, lng, radius = F.radians("lat"), F.radians("lng"), EARTH_RADIUS_METRES * _REACH / chord
+    position = (F.cos(lat) * F.cos(lng), F.cos(lat) * F.sin(lng), F.sin(lat))
     points = places.select(
         F.col(key).alias("member"),
-        (radius * F.cos(lat) * F.cos(lng)).alias("x"),
-        (radius * F.cos(lat) * F.sin(lng)).alias("y"),
-        (radius * F.sin(lat)).alias("z"),
+        *(F.round(radius * part, _DECIMALS).alias(axis) for axis, part in zip(_AXES, position)),
     ).withColumn("cube", _cube(1))
 
     cubes = checkpointed(points.groupBy("cube").agg(F.min("member").alias("node"), _box()))
-    components = connected_components(_links(points, cubes, side_metres))
+    components = connected_components(_links(points.drop("member"), cubes))
     clusters = cubes.join(components, "node", "left").select(
         "cube", F.coalesce("component", "node").alias("cluster")
     )
@@ -54,17 +56,45 @@ def nearby_clusters(places: DataFrame, key: str, radius_metres: float) -> DataFr
     return members.select(F.col("member").alias(key), "cluster")
 
 
+def _links(points: DataFrame, cubes: DataFrame) -> DataFrame:
+    """The pairs of cubes, by node, that hold two points within reach of each other."""
+    pairs, fineness, links = _tested(_neighbours(cubes)), 1, []
+    while True:
+        links.append(pairs.where("is_linked").select(*_ENDS))
+        pairs = pairs.where(~F.col("is_linked")).join(links[-1], _ENDS, "left_anti")
+        unsettled = pairs.select(F.explode(F.array("cube", "peer_cube")).alias("cube"))
+        points = lookup(points, unsettled, ["cube"], "left_semi").distinct()
+        if pairs.where("is_crowded").isEmpty():
+            break
+        fineness *= _SUBDIVISION
+        points = checkpointed(
+            points.select(*_AXES, F.col("cube").alias("parent"), _cube(fineness).alias("cube"))
+        )
+        parts = points.groupBy("parent", "cube").agg(_box())
+        pairs = pairs.withColumnsRenamed({"cube": "parent", "peer_cube": "peer_parent"})
+        pairs = _tested(pairs.join(parts, "parent").join(_as_peer(parts), "peer_parent"))
+    compared = pairs.join(points, "cube").join(_as_peer(points), "peer_cube")
+    links.append(compared.where(_within_reach("{0} - peer_{0}")).select(*_ENDS))
+    return reduce(DataFrame.union, links).toDF("node", "peer")
+
+
+def _per_axis(template: str, separator: str = ", ") -> str:
+    """SQL that repeats `template` with each axis in place of `{0}`."""
+    return separator.join(template.format(axis) for axis in _AXES)
+
+
 def _cube(fineness: int) -> Column:
     return F.struct(*(F.floor(F.col(axis) * fineness).alias(axis) for axis in _AXES))
 
 
 def _box() -> Column:
-    """Aggregate: the bounding box of some points, and one of the points."""
-    return F.struct(
-        F.struct(*(F.min(axis).alias(axis) for axis in _AXES)).alias("low"),
-        F.struct(*(F.max(axis).alias(axis) for axis in _AXES)).alias("high"),
-        F.min(F.struct(*_AXES)).alias("sample"),
-    ).alias("box")
+    """Aggregate: the bounding box of some points, their number, and one of them."""
+    bounds = _per_axis("min({0}) as low_{0}, max({0}) as high_{0}")
+    return F.expr(f"struct({bounds}, count(*) as size, min(struct(x, y, z)) as sample) as box")
+
+
+def _within_reach(length_on_axis: str) -> Column:
+    return F.expr(_per_axis(f"pow({length_on_axis}, 2)", " + ")) <= _REACH**2
 
 
 def _as_peer(cubes: DataFrame) -> DataFrame:
@@ -75,8 +105,8 @@ def _neighbours(cubes: DataFrame) -> DataFrame:
     """The pairs of cubes that may be within reach. A block holds at most 64 cubes."""
 
     def block(shifts: tuple[int, ...]) -> Column:
-        shifted = (F.col("cube")[axis] + shift for axis, shift in zip(_AXES, shifts))
-        return F.array(*(F.floor(index / _BLOCK) for index in shifted))
+        indices = (f"floor((cube.{a} + {shift}) / {_BLOCK})" for a, shift in zip(_AXES, shifts))
+        return F.expr(f"array({', '.join(indices)})")
 
     reached = F.array(*map(block, itertools.product((-2, 2), repeat=len(_AXES))))
     residents = _as_peer(cubes.withColumn("block", block((0, 0, 0))))
@@ -86,38 +116,8 @@ def _neighbours(cubes: DataFrame) -> DataFrame:
 
 def _tested(pairs: DataFrame) -> DataFrame:
     """Drop the pairs that are certainly apart, and mark those that are certainly linked."""
-    box, peer = F.col("box"), F.col("peer_box")
-    gaps = [
-        F.greatest(box.low[axis] - peer.high[axis], peer.low[axis] - box.high[axis], F.lit(0.0))
-        for axis in _AXES
-    ]
-    offsets = [box.sample[axis] - peer.sample[axis] for axis in _AXES]
-
-    def within_reach(lengths: list[Column]) -> Column:
-        return sum(length * length for length in lengths) <= _REACH**2
-
-    tested = pairs.where(within_reach(gaps)).withColumn("is_linked", within_reach(offsets))
-    return checkpointed(tested.select("node", "peer_node", "cube", "peer_cube", "is_linked"))
-
-
-def _links(points: DataFrame, cubes: DataFrame, side_metres: float) -> DataFrame:
-    """The pairs of cubes, by node, that hold two points within reach of each other."""
-    ends = ["node", "peer_node"]
-    pairs, fineness, links = _tested(_neighbours(cubes)), 1, []
-    while side_metres / fineness > _COORDINATE_PRECISION_METRES:
-        links.append(pairs.where("is_linked").select(*ends).distinct())
-        pairs = pairs.where(~F.col("is_linked")).join(links[-1], ends, "left_anti")
-        if pairs.isEmpty():
-            break
-        fineness *= _SUBDIVISION
-        parents = pairs.select(F.explode(F.array("cube", "peer_cube")).alias("cube")).distinct()
-        points = lookup(points, parents, ["cube"], "left_semi")
-        points = points.select(*_AXES, F.col("cube").alias("parent"), _cube(fineness).alias("cube"))
-        points = checkpointed(points.distinct())
-        parts = points.groupBy("parent", "cube").agg(_box())
-        pairs = pairs.withColumnsRenamed({"cube": "parent", "peer_cube": "peer_parent"})
-        pairs = _tested(pairs.join(parts, "parent").join(_as_peer(parts), "peer_parent"))
-    else:
-        # The boxes have shrunk to single points, so those not apart are within reach.
-        links.append(pairs.select(*ends))
-    return reduce(DataFrame.union, links).toDF("node", "peer")
+    gap = "greatest(box.low_{0} - peer_box.high_{0}, peer_box.low_{0} - box.high_{0}, 0)"
+    is_linked = _within_reach("box.sample.{0} - peer_box.sample.{0}").alias("is_linked")
+    is_crowded = (F.col("box.size") > MAX_COMPARISONS / F.col("peer_box.size")).alias("is_crowded")
+    near = pairs.where(_within_reach(gap))
+    return checkpointed(near.select(*_ENDS, "cube", "peer_cube", is_linked, is_crowded))

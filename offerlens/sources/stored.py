@@ -59,7 +59,7 @@ class Editions:
 
 
 class StoredTable:
-    """A Parquet table that is replaced as a whole or, given `keys`, updated row by row."""
+    """A Parquet table that is replaced as a whole or, given non-null `keys`, row by row."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
         self.spark = spark
@@ -104,13 +104,15 @@ class StoredTable:
         return [base, *(self.spark.read.schema(base.schema).parquet(patch) for patch in patches)]
 
     def _merged(self, layers: list[DataFrame]) -> DataFrame:
-        if len(layers) == 1:
-            return layers[0]
+        base, *patches = layers
+        if not patches:
+            return base
         if not self.keys:
             raise ValueError(f"The table at {self.editions.path} has patches; name its keys")
-        numbered = (layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers))
-        stacked = reduce(DataFrame.unionByName, numbered)
-        return newest_per_key(stacked, self.keys, ["_layer"]).drop("_layer")
+        numbered = (patch.withColumn("_patch", F.lit(n)) for n, patch in enumerate(patches))
+        changes = reduce(DataFrame.unionByName, numbered)
+        unchanged = base.join(changes, list(self.keys), "left_anti").select(*base.columns)
+        return unchanged.unionByName(newest_per_key(changes, self.keys, ["_patch"]).drop("_patch"))
 
 
 def write_together(spark: SparkSession, writes: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -25,6 +25,8 @@ from offerlens.streaming.job import LATE_AFTER, StreamJob, is_late
 MAX_PAIR_DISTANCE = timedelta(hours=2)
 
 _TIME_ORDER = ("observed_at", "run_id")
+# With the time in the key, a filter on it reaches all the files of the alerts table.
+_ALERT_KEY = (*RECORD_KEY, "observed_at")
 
 
 class FeeDropAlerts(StreamJob):
@@ -43,7 +45,7 @@ class FeeDropAlerts(StreamJob):
             self.spark, f"{folder}/sightings", sightings.schema, RECORD_KEY, "observed_at"
         )
         self.settled = StoredTable(self.spark, f"{folder}/last_sightings")
-        self.table = StoredTable(self.spark, f"{folder}/alerts", keys=RECORD_KEY)
+        self.table = StoredTable(self.spark, f"{folder}/alerts", keys=_ALERT_KEY)
 
     def writer(self) -> DataStreamWriter:
         return self.stream.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
@@ -65,7 +67,8 @@ class FeeDropAlerts(StreamJob):
 
         is_change = F.col("fee_drop") > 0
         if self.table.exists():
-            standing = self.result().select(*RECORD_KEY, F.lit(True).alias("was_alert"))
+            recent = self.result().where(F.col("observed_at") >= midnight(first_day))
+            standing = recent.select(*RECORD_KEY, F.lit(True).alias("was_alert"))
             verdicts = verdicts.join(standing, list(RECORD_KEY), "left")
             is_change |= F.col("was_alert")
         self.table.upsert(verdicts.where(is_change).drop("since", "was_alert"))

@@ -4,7 +4,7 @@ import json
 
 from offerlens import Tables, cli
 from offerlens.sources.stored import StoredTable
-from tests.support import values
+from tests.support import values, write_folder
 
 
 def test_import_then_report(spark, tmp_path, capsys):
@@ -47,6 +47,12 @@ def test_a_missing_table_gives_a_message_and_a_failing_status(spark, tmp_path, c
     assert "Table 'observations' not found" in caplog.text
 
 
+def test_a_misspelt_market_setting_is_named(spark, tmp_path, caplog):
+    (tmp_path / "market.json").write_text('{"focus": "taco"}')
+    assert cli.main(["kpi_by_platform", write_folder(tmp_path)]) == 1
+    assert "Unknown market settings: focus" in caplog.text
+
+
 def test_the_help_lists_every_query():
     listed = cli.build_parser().format_help()
     assert all(name in listed for name in cli.named_queries())

@@ -45,6 +45,7 @@ def test_eta_is_read_from_the_first_text_present_even_if_that_fails(spark):
         (["25 MIN"], (None, None)),
         (["", "20-30 min"], (None, None)),
         (["5-99999999999 min"], (None, None)),
+        ([f"{2**31 - 1} min"], (None, None)),
         (["7" * 200_000 + " y 15 min"], (15, 25)),
         (None, (None, None)),
     ]
@@ -98,6 +99,18 @@ def test_the_price_is_that_of_the_first_line_with_a_term_and_an_amount(spark):
     ]
 
 
+def test_a_bundle_makes_a_price_doubtful_and_unknown_items_are_candidates(spark):
+    menu = ["Combo con torre doble $150", "Torre Doble $100", "Flan\nCasero $40", "Té · 2 $", "$9"]
+    lines = [{"capture_id": n, "line_text": text} for n in (1, 2, 3) for text in menu[n - 1 :]]
+    inputs = (
+        table(spark, "captures", {}, {}, {"card_texts": ["Otro"]}),
+        table(spark, "products", {}),
+        table(spark, "menu_lines", *lines),
+    )
+    assert values(menus.match_quality(*inputs)) == [("torre_doble", 3, 2, 1, 50)]
+    assert values(menus.catalog_candidates(*inputs)) == [("Brasa", "flan", 2, 40)]
+
+
 @pytest.fixture
 def raw_run(spark, tmp_path):
     """Four visits: one succeeds, and one fails at each of the three levels."""

@@ -115,3 +115,31 @@ def test_merging_snapshots_inserts_only_what_is_new(spark, tmp_path):
             ("a.json", ["observed_at"]),
             ("b.json", ["observed_at"]),
         ]
+
+
+def test_placeholder_times_do_not_stop_a_merge(spark, tmp_path):
+    offer = {"platform": "own", "address_id": "a1", "product_id": "torre_doble"}
+    times = ["0000-01-01T00:00:00", "0001-01-01T00:00:00", "1582-10-10", "9999-12-31T23:59:59"]
+    body = json.dumps([offer | {"timestamp": time} for time in times])
+    files = table(spark, "snapshot_files", {"file_name": "a.json", "body": body})
+    history = ObservationHistory(spark, str(tmp_path))
+    for _ in range(2):
+        balance = history.merge_snapshots(files)
+        assert values(balance, F.year("obs_date"), "n_after") == [(1, 1), (1582, 1), (9999, 1)]
+
+
+def test_a_price_change_follows_only_a_recent_one_in_the_same_direction_and_another_run(spark):
+    prices = {
+        "own": {0: 100, 1: 110, 10: 90, 30: 95},
+        "rival_a": {0: 100, 3: 105, 4: 101, 18: 80, 30: 85},
+    }
+    rows = [
+        {"platform": platform, "run_id": day, "observed_at": at(day), "price_product": price}
+        for platform, by_day in prices.items()
+        for day, price in by_day.items()
+    ]
+    responses = timelines.price_change_responses(table(spark, "observations", *rows, *rows))
+    assert values(responses.where("leader = 'own'")) == [
+        ("rival_a", "own", "cut", 2, 0, None),
+        ("rival_a", "own", "rise", 2, 1, 48),
+    ]

@@ -3,7 +3,9 @@
 import itertools
 import random
 
-from offerlens.promotions import families, mix, patterns
+from pyspark.sql import functions as F
+
+from offerlens.promotions import families, mix, patterns, savings
 from offerlens.promotions.classes import BRIEFING_TAXONOMY, REPORT_TAXONOMY, UNCLASSIFIED
 from offerlens.promotions.queries import discover_promo_families
 from tests.support import at, labels_by_brute_force, table, values
@@ -89,3 +91,28 @@ def test_families_condense_collected_texts(spark, data_root):
     rows = discover_promo_families(spark, str(data_root / "sf0.01")).collect()
     assert len({row.family for row in rows}) < len(rows) / 5
     assert any(row.family_texts > 1 and row.family_unclassified_pct == 100 for row in rows)
+
+
+def test_what_a_promotion_takes_off_an_order_of_100_with_a_fee_of_30(spark):
+    expected = {
+        "20% de descuento en postres": 20,
+        "cenas: 12.5 % off": 12.5,
+        "envío gratis y 10% de descuento": 40,
+        "envío gratis al pasar de $100": 30,
+        "envío gratis al pasar de $149": 0,
+        "descuento de $25 al pedir cenas": 25,
+        "$1,000 de descuento": 100,
+        "coffee break: 100% grano local": 0,
+        "250% off": 0,
+        None: 0,
+    }
+    texts = spark.createDataFrame([(text,) for text in expected], "words string")
+    saving = savings.saving(F.col("words"), F.lit(100), F.lit(30))
+    assert dict(texts.select("words", saving).collect()) == expected
+
+
+def test_only_the_best_promotion_of_an_offer_counts(spark):
+    offer = {"price_product": 100, "delivery_fee": 30, "final_price_total": 138}
+    promoted = offer | {"run_id": 9, "discounts_active": ["20% OFF", "Envío gratis", None]}
+    weeks = savings.promo_savings(table(spark, "observations", offer, promoted, promoted))
+    assert values(weeks) == [("own", at(0).date(), 2, 1, 138, 15, 123)]

@@ -4,7 +4,7 @@ import pytest
 
 from offerlens.quality import fields, gate, runs, signals
 from offerlens.sources.stored import StoredTable
-from tests.support import table, values
+from tests.support import at, table, values
 
 
 def test_the_gate_splits_its_input_without_loss(spark, tmp_path):
@@ -71,3 +71,14 @@ def test_expectations_count_unavailable_rows_and_give_no_verdict_without_data(sp
         ("rival_free_rate", 0.4, 0.4, False),
         ("suburban_fee_order", None, None, None),
     ]
+
+
+def test_pacing_is_measured_per_platform_across_runs_and_midnight(spark):
+    seconds_and_visits = [(-1, 1), (0.5, 2), (1, 3), (2.5, 1)]
+    pages = [{"captured_at": at(1, seconds=s), "visit_id": v} for s, v in seconds_and_visits]
+    visits = table(spark, "visits", {}, {"run_id": 2}, {"platform": "pilot"})
+    assert values(signals.request_pacing(table(spark, "captures", *pages), visits)) == [
+        ("own", at(0).date(), 1, 0, None),
+        ("own", at(1).date(), 2, 1, 1.5),
+        ("pilot", at(1).date(), 1, 0, None),
+    ]

@@ -7,7 +7,7 @@ from offerlens.briefing import comparisons, overview
 from offerlens.briefing.queries import publish_executive_briefing
 from offerlens.definitions import sql_definitions
 from offerlens.report import charts, kpis, queries
-from offerlens.report.findings import competitor_findings
+from offerlens.report.findings import competitor_findings, finding_confidence
 from offerlens.sources.stored import StoredTable
 from tests.support import assert_same_rows, run_sql, table, values, write_folder
 
@@ -144,3 +144,17 @@ def test_folder_reports_name_the_folders_without_records(spark, tmp_path):
     assert values(without) == [("empty",), ("logs",)]
     findings = StoredTable(spark, f"{tmp_path}/competitor_findings").read()
     assert values(findings, "folder", "finding_rank") == [("sound", n) for n in range(1, 6)]
+
+
+def test_a_much_probed_address_decides_a_finding_but_not_its_confidence(spark):
+    own_fees = {"probed": [50] * 20, "b": [20], "c": [20]}
+    rows = [
+        {"address_id": address, "platform": platform, "delivery_fee": fee}
+        for address, fees in own_fees.items()
+        for own_fee in fees
+        for platform, fee in (("own", own_fee), ("rival_b", 30))
+    ]
+    observations = table(spark, "observations", *rows, {"address_id": "d", "delivery_fee": 99})
+    assert competitor_findings(observations).first().gap > 30
+    fee_gap = finding_confidence(observations).first()
+    assert fee_gap[2:] == (3, 0, pytest.approx(19.6), False)
