@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from offerlens.collection import summaries
 from offerlens.collection.records import COLLECTED_SCHEMA, observation_records
+from offerlens.market import Market
 from offerlens.operators.skew import lookup
 from offerlens.plans.work_lists import numbered_addresses
 from offerlens.report import publish
 from offerlens.report.kpis import kpi_columns
 from offerlens.session import checkpointed, written_out
 from offerlens.sources import exports
-from offerlens.sources.stored import StoredTable, write_together
+from offerlens.sources.stored import save_tables, write_together
 from offerlens.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
@@ -43,7 +44,7 @@ def collect(
     writes = [
         partial(exports.write_platform_and_combined_json, records, output),
         partial(exports.write_csv, records, f"{output}/combined_csv"),
-        partial(_save_summaries, records, output),
+        partial(_save_summaries, records, output, tables.market),
     ]
     write_together(tables.spark, writes)
     return records
@@ -85,10 +86,13 @@ def _chosen(
     return visits
 
 
-def _save_summaries(records: DataFrame, output: str) -> None:
-    spark = records.sparkSession
-    StoredTable(spark, f"{output}/run_summary").replace(summaries.run_summary(records))
-    statuses = StoredTable(spark, f"{output}/platform_status")
-    for row in statuses.replace(summaries.platform_status(records)).toLocalIterator():
+def _save_summaries(records: DataFrame, output: str, market: Market) -> None:
+    tables = {
+        "run_summary": partial(summaries.run_summary, records),
+        "run_platform_summary": partial(summaries.run_platform_summary, records, market),
+        "platform_status": partial(summaries.platform_status, records),
+    }
+    stored = save_tables(records.sparkSession, output, tables)
+    for row in stored["platform_status"].toLocalIterator():
         platform = row.platform or "In all"
         logger.info("%s: %d successes, %d errors", platform, row.n_success, row.n_error)

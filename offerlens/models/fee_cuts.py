@@ -75,8 +75,8 @@ def _zone_weeks(observations: DataFrame, market: Market) -> DataFrame:
     )
 
     # A fee is likely to fall when it stands high against its own past or against the other
-    # platforms, and in a zone with a habit of cuts. The outcome of an earlier week is known
-    # by the end of this one, so no feature looks ahead.
+    # platforms; the type of zone and its earlier cuts matter too. The outcome of an earlier week
+    # is known by the end of this one, so no feature looks ahead.
     so_far = zone.rowsBetween(Window.unboundedPreceding, 0)
     earlier = zone.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -92,15 +92,20 @@ def _zone_weeks(observations: DataFrame, market: Market) -> DataFrame:
         (F.count_if("was_cut").over(earlier) + 0.5) / (F.count("was_cut").over(earlier) + 2),
         F.coalesce(F.lag("was_cut").over(zone).cast("double"), F.lit(0.0)),
     )
+    zone_type_shares = [
+        F.avg(F.col("zone_type").eqNullSafe(kind).cast("int")) for kind in market.urban_zone_types
+    ]
+    week_start = week_of("observed_at").alias("week_start")
     return (
-        once_each(paid, "city", "zone", week_of("observed_at").alias("week_start"), fee)
+        once_each(paid, "city", "zone", "zone_type", week_start, fee)
         .groupBy("city", "zone", "week_start")
         .agg(
             F.sum(F.when(is_rival, fee)).alias("fee_sum"),
             F.count_if(is_rival).alias("n_fees"),
             mean_amount(F.when(~is_rival, fee)).alias("others_fee"),
+            F.array(*zone_type_shares).alias("zone_type_shares"),
         )
         .where(F.col("n_fees") > 0)
         .withColumns({"avg_fee": ratio(*this_week), "was_cut": was_cut})
-        .withColumn("features", array_to_vector(features))
+        .withColumn("features", array_to_vector(F.concat(features, "zone_type_shares")))
     )

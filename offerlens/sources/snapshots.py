@@ -69,11 +69,13 @@ def unpack(files: DataFrame, *kept: str) -> DataFrame:
     """One row per record, with its `record_pos` and the `kept` columns of its file.
 
     A file that is not a JSON array of objects gives a single row with a null `record_pos`.
+    A kept `body` stays on such a row only; copying it to every record would be quadratic.
     """
-    objects = object_array(F.col("body"), _JSON_KEYS.values())
+    objects, raw = F.col("objects"), F.col("raw")
+    parsed = files.withColumn("objects", object_array(F.col("body"), _JSON_KEYS.values()))
+    parsed = parsed.withColumn("body", F.when(objects.isNull(), F.col("body")))
     entries = F.posexplode(F.coalesce(objects, F.array(F.lit(None)))).alias("index", "raw")
-    raw = F.col("raw")
-    return files.select(*kept, entries).select(
+    return parsed.select(*kept, entries).select(
         *kept,
         F.when(raw.isNotNull(), F.col("index") + 1).alias("record_pos"),
         *(typed(raw[_JSON_KEYS[name]], kind).alias(name) for name, kind in RECORD_FIELDS.items()),

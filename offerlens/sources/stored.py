@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -71,8 +71,18 @@ class StoredTable:
         return bool(self.editions.complete())
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self._merged(self._layers())
+        """The current rows: the newest edition, with its patches applied."""
+        folder = self.editions.newest()
+        base, patches = self.spark.read.parquet(folder), self._patches(folder).complete()
+        if not patches:
+            return base
+        if not self.keys:
+            raise ValueError(f"The table at {self.editions.path} has patches; name its keys")
+        changes = self.spark.read.schema(base.schema).parquet(*patches)
+        unchanged = base.join(changes, list(self.keys), "left_anti").select(*base.columns)
+        # A later patch has a greater number, and so a greater path.
+        changes = changes.withColumn("_patch", F.col("_metadata.file_path"))
+        return unchanged.union(newest_per_key(changes, self.keys, ["_patch"]).drop("_patch"))
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the table's content, and return them as stored."""
@@ -89,30 +99,14 @@ class StoredTable:
             raise ValueError(f"The table at {self.editions.path} needs keys for an upsert")
         if not self.exists():
             self.replace(rows)
-        elif len(self._patches().complete()) < MAX_PATCHES:
-            self._patches().add(rows.write.format("parquet"))
-        else:
-            self.replace(self._merged([*self._layers(), rows]))
-
-    def _patches(self, base: str | None = None) -> Editions:
-        return Editions(self.spark, f"{base or self.editions.newest()}-patches")
-
-    def _layers(self) -> list[DataFrame]:
-        folder = self.editions.newest()
-        base = self.spark.read.parquet(folder)
-        patches = self._patches(folder).complete()
-        return [base, *(self.spark.read.schema(base.schema).parquet(patch) for patch in patches)]
-
-    def _merged(self, layers: list[DataFrame]) -> DataFrame:
-        base, *patches = layers
-        if not patches:
-            return base
-        if not self.keys:
-            raise ValueError(f"The table at {self.editions.path} has patches; name its keys")
-        numbered = (patch.withColumn("_patch", F.lit(n)) for n, patch in enumerate(patches))
-        changes = reduce(DataFrame.unionByName, numbered)
-        unchanged = base.join(changes, list(self.keys), "left_anti").select(*base.columns)
-        return unchanged.unionByName(newest_per_key(changes, self.keys, ["_patch"]).drop("_patch"))
+            return
+        patches = self._patches(self.editions.newest())
+        patches.add(rows.write.format("parquet"))
+        if len(patches.complete()) > MAX_PATCHES:
+            self.replace(self.read())
+
+    def _patches(self, edition: str) -> Editions:
+        return Editions(self.spark, f"{edition}-patches")
 
 
 def write_together(spark: SparkSession, writes: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -22,13 +22,9 @@ class SnapshotIngest(StreamJob):
 
     def __init__(self, files: DataFrame, folder: str):
         platform_files = files.where(snapshots.is_json() & ~snapshots.is_combined())
-        unreadable = F.isnull("record_pos")
-        outcomes = {
-            "body": F.when(unreadable, F.col("body")),
-            "outcome": F.when(unreadable, "quarantined").otherwise("landed"),
-        }
         rows = snapshots.unpack(platform_files, "file_id", "folder", "file_name", "body")
-        super().__init__(rows.withColumns(outcomes), folder)
+        outcome = F.when(F.isnull("record_pos"), "quarantined").otherwise("landed")
+        super().__init__(rows.withColumn("outcome", outcome), folder)
 
     def writer(self) -> DataStreamWriter:
         sink = self.stream.writeStream.format("parquet").partitionBy("outcome")

@@ -6,9 +6,8 @@ from pathlib import Path
 import pytest
 
 from offerlens import build_session
-from offerlens.operators.skew import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 from tests.awkward_data import write_awkward_folder
-from tests.support import session_settings
+from tests.support import AS_IF_HUGE, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -35,13 +34,7 @@ def data_root():
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small inputs take the paths meant for large ones: no broadcasts, and heavy keys."""
-    settings = {
-        MAX_GROUP_ROWS: "40",
-        MAX_BROADCAST_ROWS: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_HUGE):
         yield
 
 

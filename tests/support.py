@@ -1,8 +1,7 @@
 """Building small tables, and comparing results."""
 
-import io
 import math
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -12,10 +11,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from offerlens.operators.skew import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 from offerlens.sources.schemas import TABLE_SCHEMAS
 
 MONDAY = datetime(2025, 3, 3)
 
+# Settings under which small inputs take the paths for large ones: no broadcasts, and heavy keys.
+AS_IF_HUGE = {
+    MAX_GROUP_ROWS: "40",
+    MAX_BROADCAST_ROWS: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 DEFAULTS = {
     "observations": {
         "platform": "own",
@@ -126,9 +133,9 @@ def assert_same_rows(frame, expected):
 
 def plan_of(frame):
     """The physical plan of a DataFrame, as text."""
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    # `explain` can only print, which mixes up the plans of concurrent checks.
+    utilities = frame.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(frame._jdf.queryExecution(), "formatted")
 
 
 def labels_by_brute_force(nodes, edges):

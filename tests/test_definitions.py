@@ -1,12 +1,25 @@
-"""Every query against its plain-SQL definition, run by DuckDB."""
+"""Every query against its plain-SQL definition, run by DuckDB.
+
+On small data a query leaves most cores idle, so the selected checks of one data folder run side
+by side, and each test reports the outcome of its own.
+"""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark import inheritable_thread_target
 
 from offerlens.catalog import named_queries
 from offerlens.definitions import sql_definitions
-from tests.support import assert_same_rows, plan_of, run_sql, write_folder
+from tests.support import (
+    AS_IF_HUGE,
+    assert_same_rows,
+    plan_of,
+    run_sql,
+    session_settings,
+    write_folder,
+)
 
 QUERIES = named_queries()
 SQL = sql_definitions()
@@ -15,24 +28,12 @@ NEED_RECORDS = {"load_latest_snapshots", "report_from_snapshots", "publish_marke
 
 
 def check(spark, folder, name):
-    result = QUERIES[name](spark, str(folder))
+    result = QUERIES[name](spark, folder)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
     assert_same_rows(result, run_sql(folder, SQL[name]))
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_collected_data(spark, data_root, name):
-    check(spark, data_root / "sf0.01", name)
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_data_with_heavy_keys(spark, awkward_folder, as_if_huge, name):
-    check(spark, awkward_folder, name)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, tmp_path, name):
-    folder = write_folder(tmp_path)
+def check_empty(spark, folder, name):
     if name in NEED_RECORDS:
         with pytest.raises(ValueError, match="(?i)no "):
             QUERIES[name](spark, folder)
@@ -40,3 +41,45 @@ def test_on_empty_tables(spark, tmp_path, name):
         check(spark, folder, name)
     else:
         assert QUERIES[name](spark, folder).collect() == []
+
+
+def run_checks(request, spark, folder, checker=check):
+    """The finished check of each query whose selected test uses the requesting fixture."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            name: pool.submit(inheritable_thread_target(spark)(checker), spark, str(folder), name)
+            for name in names
+        }
+
+
+@pytest.fixture(scope="module")
+def on_collected(request, spark, data_root):
+    return run_checks(request, spark, data_root / "sf0.01")
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward_folder):
+    with session_settings(spark, AS_IF_HUGE):
+        return run_checks(request, spark, awkward_folder)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, tmp_path_factory):
+    return run_checks(request, spark, write_folder(tmp_path_factory.mktemp("empty")), check_empty)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_collected_data(on_collected, name):
+    on_collected[name].result()
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_awkward_data_with_heavy_keys(on_awkward, name):
+    on_awkward[name].result()
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(on_empty, name):
+    on_empty[name].result()

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from offerlens import Tables
 from offerlens.catalog import named_queries
+from offerlens.sources import snapshots
 from tests.support import plan_of
 
 QUERIES = named_queries()
@@ -58,3 +60,10 @@ def test_the_limit_per_city_is_applied_before_the_shuffle(plan):
 
 def test_a_snapshot_body_is_parsed_once(plan):
     assert plan("snapshot_load_audit").count("from_json(") == 1
+
+
+def test_a_readable_body_is_dropped_before_its_records_are_unpacked(spark, data_root):
+    files = Tables(spark, str(data_root / "sf0.001"))["snapshot_files"]
+    text = plan_of(snapshots.unpack(files, "body"))
+    assert text.count("from_json(StructField") == 1
+    assert text.index("THEN body") < text.index(") Generate")

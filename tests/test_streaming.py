@@ -76,6 +76,17 @@ def test_a_stop_between_a_write_and_the_batch_commit(
     assert_same_rows(result, run_sql(awkward_folder, sql_definitions()[name]))
 
 
+def test_window_state_survives_the_folding_of_its_table(
+    spark, awkward_folder, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("offerlens.sources.stored.MAX_PATCHES", 1)
+    for part in shuffled_parts(awkward_folder, "observations", 4):
+        deliver(tmp_path, "observations", part)
+        windows = queries.stream_rolling_kpis(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_same_rows(windows, run_sql(awkward_folder, sql_definitions()["stream_rolling_kpis"]))
+    assert len(Editions(spark, f"{tmp_path}/out/rolling_kpis").complete()) == 2
+
+
 def test_a_sighting_out_of_order_withdraws_an_alert(spark, tmp_path):
     def alerts_after(*sightings):
         rows = [
