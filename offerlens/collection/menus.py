@@ -56,6 +56,7 @@ def catalog_candidates(
     """
     is_named = page_text.place_of_name(F.col("card_texts"), F.col("restaurant")).isNotNull()
     lines = _lines_of_stores(captures.where(is_named), menu_lines)
+    # A restaurant has no more terms than the catalog lists.
     terms = _terms(products).groupBy("restaurant").agg(F.collect_set("term").alias("terms"))
     is_known = F.exists("terms", lambda term: F.col("words").contains(term)).eqNullSafe(True)
     item = F.nullif(strip(F.regexp_extract("words", ITEM_NAME, 0)), F.lit(""))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from offerlens.functions.calendar import week_of
 from offerlens.functions.money import MONEY, mean_amount, ratio, service_fee
 from offerlens.market import DEFAULT_MARKET, Market
-from offerlens.observations import available, once_each
+from offerlens.observations import available
 from offerlens.operators.skew import lookup
 
 CONTEST_KEY = ("run_id", "address_id", "product_id")
@@ -99,27 +99,26 @@ def fee_parity_subsidy(observations: DataFrame, market: Market = DEFAULT_MARKET)
 def basket_costs(observations: DataFrame, platforms: DataFrame) -> DataFrame:
     """What one order of all the products that the platforms share at a store costs on each.
 
-    The windows hold one store visit: at most its products times the configured platforms.
+    Gathering the offers of a store visit, at most its products times the configured platforms,
+    drops the copies. All later steps stay within the visit, so that is the only shuffle.
     """
     store = ["run_id", "address_id", "restaurant"]
     priced = available(observations).where(F.col("price_product") > 0)
-    offers = once_each(
-        priced.dropna(subset=["delivery_fee", "restaurant"]),
-        "restaurant",
-        "price_product",
-        "delivery_fee",
-    )
     rates = platforms.select("platform", "service_rate")
+    offer = F.struct("platform", "service_rate", "product_id", "price_product", "delivery_fee")
     at_store = Window.partitionBy(*store)
-    n_platforms = F.size(F.collect_set("platform").over(at_store))
     n_offering = F.count("*").over(Window.partitionBy(*store, "product_id"))
     subtotal = F.col("subtotal")
     order_total = subtotal + F.col("delivery_fee") + service_fee(subtotal, F.col("service_rate"))
     return (
-        lookup(offers, rates, ["platform"], sized_by=priced)
-        .withColumn("n_platforms", n_platforms)
+        lookup(priced.dropna(subset=["delivery_fee", "restaurant"]), rates, ["platform"])
+        .groupBy(*store)
+        .agg(F.collect_set(offer).alias("offers"))
+        .withColumn("n_platforms", F.size(F.array_distinct("offers.platform")))
+        .where(F.col("n_platforms") >= 2)
+        .select(*store, "n_platforms", F.inline("offers"))
         .withColumn("is_shared", n_offering == F.col("n_platforms"))
-        .where(F.col("is_shared") & (F.col("n_platforms") >= 2))
+        .where("is_shared")
         .groupBy(*store, "platform", "service_rate")
         .agg(
             F.count("*").alias("n_products"),

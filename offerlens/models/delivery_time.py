@@ -24,7 +24,6 @@ from offerlens.session import checkpointed
 LEVELS = {
     "market_level": ("platform", "zone_type", "daypart"),
     "zone_level": ("city", "zone"),
-    "address_level": ("address_id",),
     "store_level": ("address_id", "restaurant"),
 }
 # A correction counts half once it rests on this many records.

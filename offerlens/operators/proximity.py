@@ -61,7 +61,7 @@ def _links(points: DataFrame, cubes: DataFrame) -> DataFrame:
     pairs, fineness, links = _tested(_neighbours(cubes)), 1, []
     while True:
         links.append(pairs.where("is_linked").select(*_ENDS))
-        pairs = pairs.where(~F.col("is_linked")).join(links[-1], _ENDS, "left_anti")
+        pairs = checkpointed(pairs.where(~F.col("is_linked")).join(links[-1], _ENDS, "left_anti"))
         unsettled = pairs.select(F.explode(F.array("cube", "peer_cube")).alias("cube"))
         points = lookup(points, unsettled, ["cube"], "left_semi").distinct()
         if pairs.where("is_crowded").isEmpty():

@@ -87,15 +87,17 @@ def products_by_restaurant(products: DataFrame, *by: str) -> DataFrame:
 
 def store_visits(runs: DataFrame, addresses: DataFrame, products: DataFrame) -> DataFrame:
     """The work list: a row per run, platform, address and restaurant, with what to price."""
-    asked = runs.select("run_id", F.explode(distinct_entries("product_ids")).alias("product_id"))
-    known = lookup(asked, products.select("product_id", "pos", "restaurant"), ["product_id"])
-    # A run's stores ride along on its row, so no join has to follow the expansion.
-    itineraries = (
-        products_by_restaurant(known.repartition("run_id"), "run_id")
-        .groupBy("run_id")
+    runs = runs.withColumn("asked", distinct_entries("product_ids"))
+    # Most runs ask for the same products as others, so each choice is worked out once. Its
+    # stores then ride along on the run's row, and no join has to follow the expansion.
+    choices = runs.select("asked").distinct().withColumn("product_id", F.explode("asked"))
+    known = lookup(choices, products.select("product_id", "pos", "restaurant"), ["product_id"])
+    itineraries = checkpointed(
+        products_by_restaurant(known, "asked")
+        .groupBy("asked")
         .agg(F.collect_list(F.struct("restaurant", "visit_order", "product_ids")).alias("stores"))
     )
-    visits = planned_visits(runs.join(itineraries, "run_id"), addresses, "stores")
+    visits = planned_visits(lookup(runs, itineraries, ["asked"]), addresses, "stores")
     return visits.select("run_id", "platform", "address_id", F.inline("stores"))
 
 

@@ -114,7 +114,8 @@ def values(frame, *columns):
 
 def run_sql(folder, sql):
     """Run `sql` in DuckDB over the tables of a data folder; return an Arrow table."""
-    with duckdb.connect() as connection:
+    # A brute-force definition that outgrows memory should fail, not fill the working directory.
+    with duckdb.connect(config={"temp_directory": "", "memory_limit": "3GB"}) as connection:
         for name in TABLE_SCHEMAS:
             path = Path(folder, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path

@@ -6,6 +6,8 @@ import pytest
 
 from offerlens import Tables
 from offerlens.catalog import named_queries
+from offerlens.competition.head_to_head import cheapest_platform_share
+from offerlens.history.trends import weekly_trends
 from offerlens.sources import snapshots
 from tests.support import plan_of
 
@@ -54,6 +56,19 @@ def test_labels_are_attached_without_shuffling_the_observations(plan):
     assert count_nodes(plan("enrich_valid_observations"), "Exchange") == 0
 
 
+def test_baskets_take_one_shuffle(plan):
+    assert count_nodes(plan("basket_costs"), "Exchange") == 1
+
+
+@pytest.mark.parametrize("analysis", [weekly_trends, cheapest_platform_share])
+def test_bucketed_observations_spare_the_shuffle_of_records(spark, data_root, tmp_path, analysis):
+    plain, name = Tables(spark, str(data_root / "sf0.001"))["observations"], analysis.__name__
+    plain.write.bucketBy(4, "run_id", "address_id").saveAsTable(name, path=f"{tmp_path}/table")
+    before, after = (plan_of(analysis(rows)) for rows in (plain, spark.table(name)))
+    assert count_nodes(after, "Exchange") == count_nodes(before, "Exchange") - 1
+    assert not re.search(r"hashpartitioning\(.*run_id", after)
+
+
 def test_the_limit_per_city_is_applied_before_the_shuffle(plan):
     assert "row_number(), 3, Partial" in plan("worst_zones_by_city")
 
