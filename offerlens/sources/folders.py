@@ -6,10 +6,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+# The empty file that Spark leaves in a folder when a write to it has finished.
+_MARKER = "/_SUCCESS"
+
+
+def _locate(spark: SparkSession, location: str) -> tuple:
+    """The Hadoop file system and path of a location."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
 
 def _statuses(spark: SparkSession, pattern: str) -> Sequence:
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or ()
+    file_system, path = _locate(spark, pattern)
+    return file_system.globStatus(path) or ()
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
@@ -28,6 +37,18 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in _statuses(spark, pattern))
 
 
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The matching folders that are marked as completely written, sorted by name."""
+    return [marker.removesuffix(_MARKER) for marker in matching_paths(spark, pattern + _MARKER)]
+
+
+def mark_complete(spark: SparkSession, pattern: str) -> None:
+    """Mark the matching folders as completely written."""
+    for folder in matching_paths(spark, pattern):
+        file_system, marker = _locate(spark, folder + _MARKER)
+        file_system.createNewFile(marker)
+
+
 def empty_files(spark: SparkSession, pattern: str) -> list[str]:
     """The matching files without a single byte, which Spark's readers pass over in silence."""
     empty = (s for s in _statuses(spark, pattern) if s.getLen() == 0 and s.isFile())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -13,10 +14,7 @@ from pyspark.sql import types as T
 from offerlens.functions.calendar import days_in, falls_on, midnight, monday_of, week_of
 from offerlens.operators.newest import one_per_key
 from offerlens.operators.skew import fits_broadcast
-from offerlens.sources.folders import matching_paths
-from offerlens.sources.stored import Editions
-
-_WEEK = "week"
+from offerlens.sources import folders
 
 
 @dataclass(frozen=True)
@@ -25,6 +23,9 @@ class KeyedLog:
 
     Rows with the same key must have the same time. A new row then has to be compared with the
     stored rows of its own day only, however long the log grows.
+
+    Each insert has a folder of its own in the weeks it touches, which counts once it is marked
+    complete. Whatever a stopped insert left unmarked is ignored, and the next try adds it again.
     """
 
     spark: SparkSession
@@ -34,8 +35,8 @@ class KeyedLog:
     time: str
 
     def exists(self) -> bool:
-        """Whether any insert has finished."""
-        return bool(self._editions.complete())
+        """Whether any row has been written."""
+        return folders.exists(self.spark, f"{self.path}/week=*")
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -64,17 +65,14 @@ class KeyedLog:
             if days is None and fits_broadcast(rows.select(*key)):
                 stored = stored.join(F.broadcast(rows.select(*key)), key, "left_semi")
             new = new.join(stored, key, "left_anti")
-        by_week = new.withColumn(_WEEK, week_of(self.time)).write.partitionBy(_WEEK)
-        self._editions.add(by_week.format("parquet"))
-
-    @property
-    def _editions(self) -> Editions:
-        return Editions(self.spark, self.path)
+        insert = uuid.uuid4().hex
+        levels = {"week": week_of(self.time), "insert": F.lit(insert)}
+        new.withColumns(levels).write.partitionBy(*levels).parquet(self.path, mode="append")
+        folders.mark_complete(self.spark, f"{self.path}/week=*/insert={insert}")
 
     def _read_weeks(self, is_wanted: Callable[[date], bool]) -> DataFrame:
-        complete, folders = set(self._editions.complete()), []
-        for folder in matching_paths(self.spark, f"{self.path}/*/{_WEEK}=*"):
-            edition, _, week = folder.rpartition(f"/{_WEEK}=")
-            if edition in complete and is_wanted(date.fromisoformat(week)):
-                folders.append(folder)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        inserts = []
+        for week in folders.matching_paths(self.spark, f"{self.path}/week=*"):
+            if is_wanted(date.fromisoformat(week.rpartition("=")[2])):
+                inserts += folders.complete_folders(self.spark, f"{week}/insert=*")
+        return self.spark.read.schema(self.schema).parquet(*inserts)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.operators.newest import newest_per_key
-from offerlens.sources.folders import matching_paths
+from offerlens.sources.folders import complete_folders, matching_paths
 
 Result = TypeVar("Result")
 
@@ -39,8 +39,7 @@ class Editions:
 
     def complete(self) -> list[str]:
         """The folders whose write finished, oldest first."""
-        markers = matching_paths(self.spark, f"{self.path}/{_EDITION_PATTERN}/_SUCCESS")
-        return [marker.removesuffix("/_SUCCESS") for marker in markers]
+        return complete_folders(self.spark, f"{self.path}/{_EDITION_PATTERN}")
 
     def newest(self) -> str:
         """The last complete folder. Raises FileNotFoundError if there is none."""

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from offerlens import session
-from offerlens.sources import stored
+from offerlens.sources import folders, stored
 from offerlens.sources.keyed_log import KeyedLog
 from offerlens.sources.stored import StoredTable
 from tests.support import at, values
@@ -78,11 +78,19 @@ def test_reading_some_days_of_a_log_touches_only_their_weeks(spark, log):
     assert values(log.read_since(at(8).date()), "id") == [(8,), (30,)]
 
 
-def test_a_log_ignores_an_insert_that_did_not_finish(spark, log, tmp_path):
-    unfinished = sightings(spark, (1, at(0), "lost")).write
-    unfinished.parquet(f"{tmp_path}/edition=000000001/week=2025-03-03")
-    log.insert_new(sightings(spark, (1, at(0), "kept")))
-    assert values(log.read(), "note") == [("kept",)]
+def test_an_insert_that_stopped_between_two_weeks_is_completed_by_the_next(spark, log, monkeypatch):
+    rows, mark = sightings(spark, (1, at(0), ""), (2, at(7), "")), folders.mark_complete
+
+    def mark_one_week_then_stop(spark, pattern):
+        mark(spark, pattern.replace("week=*", "week=2025-03-03"))
+        raise OSError("made-up stop")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(folders, "mark_complete", mark_one_week_then_stop)
+        log.insert_new(rows)
+    assert values(log.read(), "id") == [(1,)]
+    log.insert_new(rows)
+    assert values(log.read(), "id") == [(1,), (2,)]
 
 
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):

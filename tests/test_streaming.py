@@ -1,5 +1,6 @@
 """The streams give the batch result for any arrival order, across stops and repeated batches."""
 
+import itertools
 import random
 from pathlib import Path
 
@@ -60,17 +61,21 @@ def test_a_stop_between_a_write_and_the_batch_commit(
     deliver(tmp_path, SOURCES[name], first)
     query(spark, str(tmp_path), output)
 
-    add, written = Editions.add, []
+    write_numbers = itertools.count(1)
 
-    def add_then_stop(editions, writer):
-        written.append(add(editions, writer))
-        if len(written) == writes_before_stop:
-            raise OSError("made-up stop")
-        return written[-1]
+    def then_stop(write):
+        def stopping(*arguments):
+            outcome = write(*arguments)
+            if next(write_numbers) == writes_before_stop:
+                raise OSError("made-up stop")
+            return outcome
+
+        return stopping
 
     deliver(tmp_path, SOURCES[name], second)
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(Editions, "add", add_then_stop)
+        patched.setattr(Editions, "add", then_stop(Editions.add))
+        patched.setattr(KeyedLog, "insert_new", then_stop(KeyedLog.insert_new))
         query(spark, str(tmp_path), output)
     result = query(spark, str(tmp_path), output)
     assert_same_rows(result, run_sql(awkward_folder, sql_definitions()[name]))
@@ -148,5 +153,5 @@ def test_a_running_job_takes_files_batch_by_batch(spark, tmp_path):
         running.processAllAvailable()
     finally:
         running.stop()
-    assert len(Editions(spark, job.log.path).complete()) == 3
+    assert len(list(tmp_path.glob("out/progress/commits/[0-9]"))) == 3
     assert values(job.result(), "run_id", "is_late") == [(0, False), (1, True)]
