@@ -98,7 +98,7 @@ def write_folder_reports(
     is all of them.
     """
     spark = files.sparkSession
-    records = snapshots.latest_records(files)
+    records = snapshots.latest_records(files, fields=REPORT_INPUTS)
 
     def folder_kpis() -> DataFrame:
         by_platform = tallied(records.dropna(subset="platform")).groupBy("folder", "platform")

@@ -7,6 +7,7 @@ functions here take the files as rows of `folder`, `file_name` and `body`.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -91,12 +92,15 @@ class SnapshotLoad:
     n_skipped_files: int
 
 
-def load_records(files: DataFrame, *kept: str) -> SnapshotLoad:
+def load_records(
+    files: DataFrame, *kept: str, fields: Iterable[str] = RECORD_FIELDS
+) -> SnapshotLoad:
     """Parse `files` once, and warn about those that are skipped as unreadable.
 
-    Records carry their file's `folder`, `file_name` and `kept` columns.
+    Records have the given `fields`, and their file's `folder`, `file_name` and `kept` columns.
     """
-    rows = checkpointed(unpack(files, "folder", "file_name", *kept))
+    origin = ["folder", "file_name", *kept]
+    rows = checkpointed(unpack(files, *origin).select(*origin, "record_pos", *fields))
     skipped = F.isnull("record_pos")
     n_records, n_skipped = rows.agg(F.count("record_pos"), F.count_if(skipped)).first()
     if n_skipped:
@@ -106,9 +110,11 @@ def load_records(files: DataFrame, *kept: str) -> SnapshotLoad:
     return SnapshotLoad(rows.where(~skipped), n_records, n_skipped)
 
 
-def latest_records(files: DataFrame, *kept: str) -> DataFrame:
+def latest_records(
+    files: DataFrame, *kept: str, fields: Iterable[str] = RECORD_FIELDS
+) -> DataFrame:
     """The records of every folder's current files. Raises ValueError if there are none."""
-    load = load_records(current_files(files), *kept)
+    load = load_records(current_files(files), *kept, fields=fields)
     if not load.n_records:
         raise ValueError("No snapshot records were found; run a collection first")
     return load.records

@@ -56,6 +56,14 @@ def test_a_gap_of_eight_days_ends_a_campaign(spark):
     ]
 
 
+def test_a_long_list_of_rare_codes_adds_no_bundles(spark):
+    pair = ["Envío gratis", "2x1"]
+    rows = [{"discounts_active": pair}] * 250
+    rows.append({"discounts_active": pair + [f"code {number}" for number in range(300)]})
+    bundles = patterns.bundles(table(spark, "observations", *rows))
+    assert values(bundles) == [("own", sorted(pair), 251, 1, 1)]
+
+
 def test_families_join_wordings_and_expose_unclassified_kinds(spark):
     groups = [
         ["Semana de cenas: gana 10 puntos", "SEMANA DE PANADERÍA: gana 25 puntos"],

@@ -1,5 +1,6 @@
 """Stored tables under stops and repeats, and the shared folder."""
 
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from offerlens import session
+from offerlens.operators.components import connected_components
 from offerlens.sources import folders, stored
 from offerlens.sources.keyed_log import KeyedLog
 from offerlens.sources.stored import StoredTable
@@ -93,6 +95,25 @@ def test_an_insert_that_stopped_between_two_weeks_is_completed_by_the_next(spark
     assert values(log.read(), "id") == [(1,), (2,)]
 
 
+def test_files_that_a_killed_insert_left_staged_are_never_read(spark, log, tmp_path):
+    rows = sightings(spark, (1, at(0), ""))
+    # The staged task output is made up. Hadoop moves it into place with the next job's files.
+    rows.write.parquet(f"{tmp_path}/source")
+    staged = tmp_path / "_temporary/0/task_1_0001_m_000000/week=2025-03-03/insert=killed"
+    shutil.copytree(tmp_path / "source", staged, ignore=shutil.ignore_patterns("*_SUCCESS*"))
+    log.insert_new(rows)
+    assert (tmp_path / "week=2025-03-03/insert=killed").exists()
+    assert values(log.read()) == values(rows)
+
+
+def test_an_iterative_job_keeps_nothing_that_only_an_executor_holds(spark):
+    chain = spark.range(9).select(F.col("id").alias("node"), (F.col("id") + 1).alias("peer"))
+    components = connected_components(chain)
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+    shared = spark.conf.get(session.CHECKPOINT_SETTING)
+    assert {shared in file for file in components.inputFiles()} == {True}
+
+
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     folder = spark.conf.get(session.CHECKPOINT_SETTING)
     assert session.fresh_folder(spark, "test").startswith(folder)
