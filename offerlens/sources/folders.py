@@ -1,4 +1,4 @@
-"""Looking at folders on any file system that Spark can read."""
+"""Listing and marking folders on any file system that Spark can read."""
 
 from __future__ import annotations
 

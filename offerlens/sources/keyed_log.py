@@ -55,13 +55,15 @@ class KeyedLog:
     def insert_new(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
         """Insert one row for each key that the log lacks. Doing it again changes nothing.
 
-        If `rows` are costly to compute, name the `days` on which they can fall.
+        If `rows` are costly to compute, name the `days` on which they can fall; they are then
+        computed only once.
         """
         # With the time in front, the sort seldom has to compare the other columns.
         key = list(dict.fromkeys([self.time, *self.keys]))
         new = one_per_key(rows.select(*self.schema.names), key)
         if self.exists():
             stored = self.read_days(days_in(rows, self.time) if days is None else days)
+            # A small batch picks its few matches out of the stored keys before any are shuffled.
             if days is None and fits_broadcast(rows.select(*key)):
                 stored = stored.join(F.broadcast(rows.select(*key)), key, "left_semi")
             new = new.join(stored, key, "left_anti")

@@ -1,7 +1,7 @@
 """What the streaming jobs have in common.
 
 Records may come days late and must still count, so none of the jobs sets a watermark. What
-has to be remembered of single records therefore lives in stored tables partitioned by day, not
+has to be remembered of single records therefore lives in stored tables partitioned by week, not
 in Spark's state store, which would come to hold the whole history. Every write is idempotent:
 a batch that is run again after a stop loses and doubles nothing.
 """
