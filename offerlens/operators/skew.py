@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -17,11 +18,14 @@ MAX_BROADCAST_ROWS = "spark.offerlens.maxBroadcastRows"
 MAX_BROADCAST_BYTES = "spark.offerlens.maxBroadcastBytes"
 _DEFAULTS = {MAX_GROUP_ROWS: 1_000_000, MAX_BROADCAST_ROWS: 500_000, MAX_BROADCAST_BYTES: 32 << 20}
 
-MAX_HEAVY_KEYS = 4096
-MAX_PIECES = 8192
+# What the plan holds about heavy keys grows with the width of the shuffle, not with the data.
+HEAVY_KEYS_PER_TASK = 16
+PIECES_PER_TASK = 64
 
 _SALT = "_salt"
 
+logger = logging.getLogger(__name__)
+
 
 def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
@@ -33,36 +37,46 @@ def _fingerprint(keys: Sequence[Column | str]) -> Column:
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """The row counts of the oversized keys of a table, by the hash of the key.
+    """The oversized keys of a table, by the hash of the key: their rows, and their `pieces`.
 
     Treating a key as heavy changes how it is processed but never the result, so a hash
     collision does no harm.
     """
 
     sizes: dict[int, int]
-    max_group_rows: int
+    pieces: dict[int, int]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> HeavyKeys:
-        """Count the rows per key, in one pre-aggregated pass over the key columns.
+    def of(cls, rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> HeavyKeys:
+        """Count the rows per key, in one pre-aggregated pass. A row counts `weight` times.
 
         A key is heavy above `MAX_GROUP_ROWS`, or from a tenth of that if it alone exceeds a
-        task's even share of the rows. Only the `MAX_HEAVY_KEYS` heaviest are singled out. Any
-        other holds less than one part in `MAX_HEAVY_KEYS`, and takes the ordinary shuffle.
+        task's even share of the rows. A shuffle that is too narrow to keep that limit is warned
+        of; no key or piece then holds more than a sixteenth of what a task reads anyway.
         """
+        n_tasks = task_count(rows.sparkSession)
         highest = _setting(rows, MAX_GROUP_ROWS)
-        lowest = highest // 10
+        lowest, max_keys = highest // 10, HEAVY_KEYS_PER_TASK * n_tasks
+        size = F.sum(weight or F.lit(1)).alias("size")
+        # All light keys share the null fingerprint, which comes first and completes the total.
         sizes = dict(
-            rows.select(_fingerprint(keys).alias("fingerprint"))
-            .rollup("fingerprint")
-            .count()
-            .where(F.col("count") > lowest)
-            .orderBy(F.desc("count"))
-            .take(MAX_HEAVY_KEYS + 1)
+            rows.groupBy(_fingerprint(keys).alias("key"))
+            .agg(size)
+            .groupBy(F.when(F.col("size") > lowest, F.col("key")).alias("fingerprint"))
+            .agg(F.sum("size").alias("size"))
+            .orderBy(F.col("fingerprint").isNotNull(), F.desc("size"))
+            .take(max_keys + 2)
         )
-        even_share = sizes.pop(None, 0) // task_count(rows.sparkSession)
-        limit = min(highest, max(lowest, even_share))
-        return cls({key: size for key, size in sizes.items() if size > limit}, limit)
+        limit = min(highest, max(lowest, sum(sizes.values()) // n_tasks))
+        heavy = {key: size for key, size in sizes.items() if key is not None and size > limit}
+        piece_rows = max(limit / 2, sum(heavy.values()) / (PIECES_PER_TASK * n_tasks))
+        if len(heavy) > max_keys or piece_rows > highest:
+            logger.warning(
+                "Some groups of %s stay above %s; raise spark.sql.shuffle.partitions",
+                ", ".join(keys),
+                MAX_GROUP_ROWS,
+            )
+        return cls(heavy, {key: math.ceil(size / piece_rows) for key, size in heavy.items()})
 
     def __bool__(self) -> bool:
         return bool(self.sizes)
@@ -71,17 +85,10 @@ class HeavyKeys:
         """Whether a row's `keys` are among the heavy ones."""
         return _fingerprint(keys).isin(*self.sizes)
 
-    @property
-    def pieces(self) -> dict[int, int]:
-        """Into how many pieces each key is to be cut; about `MAX_PIECES` in all at most."""
-        piece_rows = max(self.max_group_rows / 2, sum(self.sizes.values()) / MAX_PIECES)
-        return {key: math.ceil(size / piece_rows) for key, size in self.sizes.items()}
-
     def pieces_of(self, keys: Sequence[Column | str]) -> Column:
         """The number of pieces for a row's `keys`: 1 unless they are heavy."""
-        pieces = self.pieces
         by_key = F.map_from_arrays(
-            F.lit(list(pieces)).cast("array<long>"), F.lit(list(pieces.values()))
+            F.lit(list(self.pieces)).cast("array<long>"), F.lit(list(self.pieces.values()))
         )
         return F.when(self.include(keys), by_key[_fingerprint(keys)]).otherwise(1)
 
@@ -128,6 +135,13 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     heavy = HeavyKeys.of(rows if sized_by is None else sized_by, keys)
+    return salted_join(rows, table, keys, heavy, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], heavy: HeavyKeys, how: str = "inner"
+) -> DataFrame:
+    """Join `rows` to `table`, spreading the rows of each `heavy` key over several tasks."""
     if not heavy:
         return rows.join(table, list(keys), how)
 

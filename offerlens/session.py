@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +34,22 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings for the duration of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def task_count(spark: SparkSession) -> int:
     """Over how many tasks the session spreads a shuffle; at least one for each core."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -21,6 +21,12 @@ def _statuses(spark: SparkSession, pattern: str) -> Sequence:
     return file_system.globStatus(path) or ()
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The full URI of a location, with the scheme of the file system that Spark reads it from."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a glob pattern."""
     return len(_statuses(spark, pattern)) > 0

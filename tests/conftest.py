@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from offerlens import build_session
+from offerlens.session import session_settings
 from tests.awkward_data import write_awkward_folder
-from tests.support import AS_IF_HUGE, session_settings
+from tests.support import AS_IF_HUGE
 
 
 @pytest.fixture(scope="session")

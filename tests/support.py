@@ -1,7 +1,6 @@
 """Building small tables, and comparing results."""
 
 import math
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -148,22 +147,6 @@ def labels_by_brute_force(nodes, edges):
     return labels
 
 
-@contextmanager
-def session_settings(spark, settings):
-    """Apply session settings for the duration of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def _sorted_rows(arrow):
     def order(row):
         exact = [repr(value) for value in row if not isinstance(value, float)]

@@ -12,14 +12,8 @@ from pyspark import inheritable_thread_target
 
 from offerlens.catalog import named_queries
 from offerlens.definitions import sql_definitions
-from tests.support import (
-    AS_IF_HUGE,
-    assert_same_rows,
-    plan_of,
-    run_sql,
-    session_settings,
-    write_folder,
-)
+from offerlens.session import session_settings
+from tests.support import AS_IF_HUGE, assert_same_rows, plan_of, run_sql, write_folder
 
 QUERIES = named_queries()
 SQL = sql_definitions()

@@ -26,7 +26,8 @@ from offerlens.operators.series import (
     Series,
     stretches,
 )
-from tests.support import labels_by_brute_force, plan_of, session_settings, values
+from offerlens.session import session_settings
+from tests.support import labels_by_brute_force, plan_of, values
 
 
 @pytest.fixture
@@ -86,6 +87,16 @@ def test_a_key_is_heavy_above_the_limit_or_above_an_even_share(spark, max_rows,
     assert sorted(heavy.sizes.values()) == heavy_sizes
 
 
+@pytest.mark.parametrize("partitions, warned", [("8", True), ("64", False)])
+def test_a_shuffle_too_narrow_for_all_heavy_keys_is_warned_of(spark, caplog, partitions, warned):
+    rows = spark.range(6000).select((F.col("id") % 200).alias("key"))
+    settings = {skew.MAX_GROUP_ROWS: "20", "spark.sql.shuffle.partitions": partitions}
+    with session_settings(spark, settings):
+        heavy = skew.HeavyKeys.of(rows, ["key"])
+    assert ("raise spark.sql.shuffle.partitions" in caplog.text) == warned
+    assert warned or list(heavy.pieces.values()) == [3] * 200
+
+
 def test_a_hot_key_is_reduced_to_one_row_before_the_shuffle(skewed):
     newest = newest_per_key(skewed, ["key"], ["t"])
     assert values(newest, "key", "t") == values(skewed.groupBy("key").max("t"))
