@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from offerlens.operators.series import Overall, Series
 from offerlens.operators.skew import HeavyKeys
-from offerlens.session import checkpointed, written_out
+from offerlens.session import written_out
 
 NODE, PEER = "node", "peer"
 
@@ -23,22 +23,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The least node itself gets no row, and nor does a node without edges: both are their own label.
     """
     links = edges.select(F.greatest(NODE, PEER).alias(NODE), F.least(NODE, PEER).alias(PEER))
-    links = checkpointed(links.where(F.col(NODE) != F.col(PEER)).distinct())
-    while not _forms_stars(links):
+    links = written_out(links.where(F.col(NODE) != F.col(PEER)).distinct())
+    while True:
+        n_unsettled, max_degree = _progress(links)
+        if not n_unsettled:
+            return links.withColumnRenamed(PEER, "component")
         # In neither step has a node more rows than it has neighbours now.
-        hubs = HeavyKeys.of(_both_ways(links), [NODE])
+        hubs = HeavyKeys.of(_both_ways(links), [NODE], largest=max_degree)
         links = written_out(_small_star(_large_star(links, hubs), hubs))
-    return links.withColumnRenamed(PEER, "component")
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.union(links.select(PEER, NODE))
 
 
-def _forms_stars(links: DataFrame) -> bool:
-    """Whether every node that has a lesser neighbour has no other neighbour."""
+def _progress(links: DataFrame) -> tuple[int, int]:
+    """How many nodes have a lesser neighbour and another besides, and the greatest degree."""
     degrees = _both_ways(links).groupBy(NODE).agg(F.count("*").alias("n"), F.min(PEER).alias(PEER))
-    return degrees.where((F.col(PEER) < F.col(NODE)) & (F.col("n") > 1)).isEmpty()
+    is_unsettled = (F.col(PEER) < F.col(NODE)) & (F.col("n") > 1)
+    return degrees.agg(F.count_if(is_unsettled), F.max("n")).first()
 
 
 def _with_least_neighbour(links: DataFrame, hubs: HeavyKeys) -> DataFrame:

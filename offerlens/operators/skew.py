@@ -22,6 +22,7 @@ _DEFAULTS = {MAX_GROUP_ROWS: 1_000_000, MAX_BROADCAST_ROWS: 500_000, MAX_BROADCA
 HEAVY_KEYS_PER_TASK = 16
 PIECES_PER_TASK = 64
 
+_BYTES_PER_TASK = 128 << 20
 _SALT = "_salt"
 
 logger = logging.getLogger(__name__)
@@ -47,9 +48,17 @@ class HeavyKeys:
     pieces: dict[int, int]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> HeavyKeys:
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        weight: str | None = None,
+        largest: float = math.inf,
+    ) -> HeavyKeys:
         """Count the rows per key, in one pre-aggregated pass. A row counts `weight` times.
 
+        Nothing is counted if the `largest` key is known to be too small to be heavy.
+
         A key is heavy above `MAX_GROUP_ROWS`, or from a tenth of that if it alone exceeds a
         task's even share of the rows. A shuffle that is too narrow to keep that limit is warned
         of; no key or piece then holds more than a sixteenth of what a task reads anyway.
@@ -57,6 +66,8 @@ class HeavyKeys:
         n_tasks = task_count(rows.sparkSession)
         highest = _setting(rows, MAX_GROUP_ROWS)
         lowest, max_keys = highest // 10, HEAVY_KEYS_PER_TASK * n_tasks
+        if largest <= lowest:
+            return cls({}, {})
         size = F.sum(weight or F.lit(1)).alias("size")
         # All light keys share the null fingerprint, which comes first and completes the total.
         sizes = dict(
@@ -104,12 +115,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether `table` is measured to be within the broadcast limits on rows and on bytes.
 
-    A single task reads up to the row limit and stops, so a huge table costs no more to measure.
+    Each task reads up to the row limit and stops, so a huge table costs no more to measure. One
+    task is enough unless there is much input to filter.
     """
     max_rows = _setting(table, MAX_BROADCAST_ROWS)
+    input_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    n_tasks = min(input_bytes // _BYTES_PER_TASK + 1, task_count(table.sparkSession))
     n_rows, n_bytes = (
         table.select(F.octet_length(F.struct("*").cast("string")).alias("size"))
-        .coalesce(1)
+        .coalesce(n_tasks)
         .limit(max_rows + 1)
         .agg(F.count("*"), F.sum("size"))
         .first()
@@ -123,6 +137,7 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     sized_by: DataFrame | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Join `rows`, whose keys may be skewed, to a `table` with few rows per key.
 
@@ -130,11 +145,11 @@ def lookup(
     over several tasks, and that key's table rows are repeated for every salt. `how` is
     'inner', 'left', 'left_semi' or 'left_anti'. Measuring reads the table once more, so
     checkpoint one that is costly to compute. Heavy keys are counted in `sized_by`, if given: a
-    cheaper table with the same skew as `rows`.
+    cheaper table with the same skew as `rows`, each of whose rows stands for `weight` rows.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    heavy = HeavyKeys.of(rows if sized_by is None else sized_by, keys)
+    heavy = HeavyKeys.of(rows if sized_by is None else sized_by, keys, weight)
     return salted_join(rows, table, keys, heavy, how)
 
 
