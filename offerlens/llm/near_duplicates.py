@@ -25,8 +25,9 @@ from xxhash import xxh3_128_digest
 
 from offerlens.llm.corpus import texts
 from offerlens.llm.hashing import gram_hashes, word_hashes
-from offerlens.llm.tasks import join_groups, map_groups, map_rows, stored, with_parts
+from offerlens.llm.tasks import heavy_groups, join_groups, map_groups, map_rows, stored
 from offerlens.operators.components import connected_components
+from offerlens.operators.skew import salted_join
 
 SIGNATURE_SIZE = 128
 
@@ -117,13 +118,13 @@ def near_duplicate_groups(documents: DataFrame, paths: ChosenPaths = ChosenPaths
         )
     )
     distinct_sets = copies.select("first.*")
-    members = _neighbourhoods(_grow_trees(distinct_sets.drop("n_shingles"), paths))
-    members = members.join(distinct_sets.drop("signature"), "doc_id").join(corpus, "doc_id")
-    components = connected_components(_confirmed_links(stored(members), paths))
+    edges = _grow_trees(distinct_sets.drop("n_shingles"), paths)
+    members, hubs = _neighbourhoods(edges, distinct_sets.drop("signature"), paths)
+    components = _confirmed_components(stored(members.join(corpus, "doc_id")), hubs, paths)
 
-    classes = copies.select("fingerprint", "n_rows", F.col("first.doc_id").alias("node"))
-    classes = stored(classes.join(components, "node", "left"))
-    labelled = join_groups(sketches.drop("signature"), classes, "fingerprint", "left")
+    classes = copies.select("fingerprint", F.col("first.doc_id").alias("node"))
+    classes, heavy = classes.join(components, "node", "left"), heavy_groups(copies, "fingerprint")
+    labelled = salted_join(sketches.drop("signature"), classes, ["fingerprint"], heavy, "left")
     component_id = F.coalesce("component", "node", "doc_id")
     return labelled.select(
         "doc_id",
@@ -154,15 +155,16 @@ def _sketches(corpus: DataFrame, paths: ChosenPaths) -> DataFrame:
 
 def _grow_trees(signatures: DataFrame, paths: ChosenPaths) -> DataFrame:
     """Edges (`doc_id`, `peer`) that connect the candidates, a row for each node where they met."""
-    frontier = _branch(signatures, F.lit(paths.seed), paths.n_trees, paths.levels)
+    roots = _branch(signatures, F.lit(paths.seed), paths.n_trees, paths.levels)
+    # Most documents are alone in most nodes, so at first the signatures are left behind.
+    frontier = stored(roots.drop("signature"))
     edges = []
     while True:
-        visited = stored(_visit_nodes(stored(frontier), signatures, paths))
+        visited = stored(_visit_nodes(frontier, signatures, paths))
         edges.append(visited.where(F.col("peer").isNotNull()).select("doc_id", "peer"))
         going_on = visited.where(F.col("node").isNotNull())
         if going_on.isEmpty():
             return reduce(DataFrame.union, edges)
-        going_on = going_on.join(signatures, "doc_id")
         frontier = _branch(going_on, F.col("node"), paths.n_branches, paths.levels)
 
 
@@ -175,48 +177,53 @@ def _branch(rows: DataFrame, parent: Column, n_branches: int, levels: int) -> Da
 
     branches = rows.withColumn("branch", F.explode(F.sequence(F.lit(1), F.lit(n_branches))))
     node = F.aggregate(F.sequence(F.lit(1), F.lit(levels)), F.xxhash64(parent, "branch"), descend)
-    return branches.select(node.alias("node"), "doc_id")
+    return branches.select(node.alias("node"), "doc_id", "signature")
 
 
 def _visit_nodes(frontier: DataFrame, signatures: DataFrame, paths: ChosenPaths) -> DataFrame:
     """Per node and `doc_id`: the `peer` that it resembles, and the `node` if it is to branch."""
-    n_rows, at_random = F.col("n_rows"), F.min_by("doc_id", F.xxhash64("node", "doc_id"))
-    pivot = F.when(n_rows > paths.leaf_size, F.col("signature")).alias("pivot")
-    nodes = stored(
-        frontier.groupBy("node")
-        .agg(F.count("*").alias("n_rows"), at_random.alias("doc_id"))
-        .where(n_rows > 1)
-        .join(signatures, "doc_id")
-        .select("node", "n_rows", F.col("doc_id").alias("pivot_id"), pivot)
-    )
-    members = join_groups(frontier, nodes, "node").join(signatures, "doc_id")
+    pivot = F.min_by("doc_id", F.xxhash64("node", "doc_id")).alias("pivot")
+    nodes = frontier.groupBy("node").agg(F.count("*").alias("n_rows"), pivot)
+    members = join_groups(frontier, stored(nodes.where(F.col("n_rows") > 1)), "node")
+    if "signature" not in members.columns:
+        members = members.join(signatures, "doc_id")
+    members = members.withColumn("n_parts", F.ceil(F.col("n_rows") / paths.leaf_size))
     return map_groups(
-        with_parts(members, paths.leaf_size, "doc_id"),
-        ["node", "part"],
-        ["doc_id", "signature", "pivot_id", "pivot"],
+        members.withColumn("part", _deal("n_parts", to_all="pivot")),
+        ["node", "part", "n_parts", "pivot"],
+        ["doc_id", "signature"],
         partial(_visit_node, paths),
-        "doc_id long, peer long, node long",
+        "doc_id long, peer long, node long, signature binary",
     )
 
 
-def _visit_node(paths: ChosenPaths, node: int, part: int, members: list) -> Iterator[tuple]:
+def _deal(n_parts: str, to_all: str) -> Column:
+    """A part for each `doc_id`, and a row in every part for the one that column `to_all` names."""
+    every = F.when(F.col("doc_id") == F.col(to_all), F.sequence(F.lit(0), F.col(n_parts) - 1))
+    return F.explode(every.otherwise(F.array(F.pmod(F.xxhash64("doc_id"), n_parts))))
+
+
+def _visit_node(
+    paths: ChosenPaths, node: int, part: int, n_parts: int, pivot: int, members: list
+) -> Iterator[tuple]:
     """Compare a leaf exhaustively, or a part of a large node with the node's pivot.
 
     Branching would never part a crowd of near copies, so those of the pivot stop here. Whoever
     could be a candidate of one of them is, by the triangle inequality, close enough to the pivot
     to be put in its neighbourhood; no pair is lost.
     """
-    ids, signatures, (pivot_id, *_), (pivot, *_) = zip(*members)
+    ids, signatures = zip(*members)
     tokens = np.frombuffer(b"".join(signatures), _TOKEN).reshape(len(ids), -1)
     needed = paths.min_agreement
-    if pivot is None:
+    if n_parts == 1:
         groups = _groups(len(ids), lambda one, rest: (tokens[rest] == tokens[one]).sum(1) >= needed)
-        yield from ((ids[member], ids[group[0]], None) for group in groups for member in group)
+        yield from ((ids[one], ids[group[0]], None, None) for group in groups for one in group)
         return
     near_copy = SIGNATURE_SIZE * paths.threshold_percent // 100
-    for doc_id, agreement in zip(ids, (tokens == np.frombuffer(pivot, _TOKEN)).sum(1).tolist()):
-        is_close = agreement >= near_copy + needed - SIGNATURE_SIZE
-        yield doc_id, pivot_id if is_close else None, None if agreement >= near_copy else node
+    agreements = (tokens == tokens[ids.index(pivot)]).sum(1).tolist()
+    for doc_id, signature, agreement in zip(ids, signatures, agreements):
+        peer = pivot if agreement >= near_copy + needed - SIGNATURE_SIZE else None
+        yield doc_id, peer, *((None, None) if agreement >= near_copy else (node, signature))
 
 
 def _groups(n_members: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[list[int]]:
@@ -237,60 +244,67 @@ def _groups(n_members: int, linked: Callable[[int, np.ndarray], np.ndarray]) ->
             yield group
 
 
-def _neighbourhoods(edges: DataFrame) -> DataFrame:
-    """Each `doc_id` with a candidate, and its neighbourhood's `hub`, who met others most often."""
+def _neighbourhoods(
+    edges: DataFrame, sizes: DataFrame, paths: ChosenPaths
+) -> tuple[DataFrame, DataFrame]:
+    """Each `doc_id` that has a candidate with its `component`, and one row per component.
+
+    That row has `n_rows`, `n_blocks` and a `hub`: the least member, or if there are several
+    blocks, the one that met others most often.
+    """
     components = connected_components(edges.withColumnRenamed("doc_id", "node"))
-    meetings = edges.groupBy(F.col("doc_id").alias("node")).count()
-    members = meetings.join(components, "node", "left")
-    members = stored(members.withColumn("component", F.coalesce("component", "node")))
-    hub = F.max_by("node", F.struct("count", "node")).alias("hub")
-    hubs = stored(members.groupBy("component").agg(F.count("*").alias("n_rows"), hub))
-    return join_groups(members, hubs, "component").select(F.col("node").alias("doc_id"), "hub")
+    members = edges.groupBy("doc_id").count().join(sizes, "doc_id")
+    members = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    members = stored(members.withColumn("component", F.coalesce("component", "doc_id")))
+    n_blocks = _n_blocks(paths, F.lit(True))
+    busiest = F.max_by("doc_id", F.struct("count", "doc_id"))
+    hubs = members.groupBy("component").agg(
+        F.count("*").alias("n_rows"),
+        n_blocks.alias("n_blocks"),
+        F.when(n_blocks > 1, busiest).otherwise(F.col("component")).alias("hub"),
+    )
+    return members.drop("count"), stored(hubs)
 
 
-def _confirmed_links(members: DataFrame, paths: ChosenPaths) -> DataFrame:
-    """Edges (`node`, `peer`) that connect exactly what the links within neighbourhoods connect.
+def _confirmed_components(members: DataFrame, hubs: DataFrame, paths: ChosenPaths) -> DataFrame:
+    """The `component` of each `node` that is linked, by full sets, to a lesser one.
 
     A large neighbourhood is cut into blocks, each with a copy of the hub. Those who reach the hub
     there form its core and need not be compared with each other. Only the strays that are left
     are then compared with every block.
     """
-    doc_id, n_blocks = F.col("doc_id"), F.col("n_blocks")
-    sizes = _block_counts(members, paths, n_blocks=F.lit(True))
-    blocks = F.when(doc_id == F.col("hub"), F.sequence(F.lit(0), n_blocks - 1))
-    tile = F.explode(blocks.otherwise(F.array(F.pmod(F.xxhash64(doc_id), n_blocks))))
-    tiles = join_groups(members, sizes, "hub").withColumns({"label": doc_id, "tile": tile})
-    links = _compare_tiles(tiles, paths)
-
-    large = sizes.where(n_blocks > 1)
-    if large.isEmpty():
-        return links
-    split = join_groups(members, large, "hub", "left_semi")
-    split = split.join(links.toDF("doc_id", "label"), "doc_id", "left")
-    split = stored(split.withColumn("label", F.coalesce("label", doc_id)))
-    return links.union(_compare_tiles(_stray_tiles(split, paths), paths))
-
-
-def _block_counts(members: DataFrame, paths: ChosenPaths, **kinds: Column) -> DataFrame:
-    """Per `hub`: its `n_rows`, and the blocks that the members of each kind fill."""
+    members = join_groups(members, hubs, "component")
+    first_tiles = {"label": F.col("doc_id"), "tile": _deal("n_blocks", to_all="hub")}
+    links = _compare_tiles(members.withColumns(first_tiles), paths)
+    is_split = F.col("n_blocks") > 1
+    if not hubs.where(is_split).isEmpty():
+        split = members.where(is_split).join(links.toDF("doc_id", "label"), "doc_id", "left")
+        label = F.coalesce("label", "doc_id").alias("label")
+        split = stored(split.select("doc_id", "hub", label, "n_shingles", "text"))
+        links = links.union(_compare_tiles(_stray_tiles(split, paths), paths))
+    return connected_components(links)
+
+
+def _n_blocks(paths: ChosenPaths, among: Column) -> Column:
+    """Aggregate: the blocks that are filled by the members for whom `among` holds."""
     weight = F.greatest("n_shingles", F.lit(paths.block_shingles // _MAX_BLOCK_DOCUMENTS))
     share = F.least(weight, F.lit(paths.block_shingles))
-    counts = [
-        F.ceil(F.sum(share * is_of_kind.cast("int")) / paths.block_shingles).alias(name)
-        for name, is_of_kind in kinds.items()
-    ]
-    return stored(members.groupBy("hub").agg(F.count("*").alias("n_rows"), *counts))
+    return F.ceil(F.sum(share * among.cast("int")) / paths.block_shingles)
 
 
 def _stray_tiles(members: DataFrame, paths: ChosenPaths) -> DataFrame:
     """Give each block of strays a `tile` with every other block. Strays' blocks come first."""
     is_stray, n_stray, n_core = F.col("label") != F.col("hub"), F.col("n_stray"), F.col("n_core")
-    sizes = _block_counts(members, paths, n_stray=is_stray, n_core=~is_stray).where(n_stray > 0)
+    sizes = members.groupBy("hub").agg(
+        F.count("*").alias("n_rows"),
+        _n_blocks(paths, is_stray).alias("n_stray"),
+        _n_blocks(paths, ~is_stray).alias("n_core"),
+    )
     lot = F.xxhash64("doc_id")
     block = F.when(is_stray, F.pmod(lot, n_stray)).otherwise(n_stray + F.pmod(lot, n_core))
     n_partners = F.when(is_stray, n_stray + n_core).otherwise(n_stray)
     return (
-        join_groups(members, sizes, "hub")
+        join_groups(members, stored(sizes.where(n_stray > 0)), "hub")
         .withColumns({"block": block, "partner": F.explode(F.sequence(F.lit(0), n_partners - 1))})
         .where(F.col("block") != F.col("partner"))
         .withColumn("tile", F.greatest("block", "partner") * n_stray + F.least("block", "partner"))

@@ -26,9 +26,15 @@ def stored(rows: DataFrame) -> DataFrame:
         return written_out(rows)
 
 
+def heavy_groups(groups: DataFrame, key: str) -> HeavyKeys:
+    """The heavy keys of a stored table that has one row per `key`, with that group's `n_rows`."""
+    (largest,) = groups.agg(F.max("n_rows")).first()
+    return HeavyKeys.of(groups, [key], "n_rows", largest or 0)
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join `rows` to a stored table with one row per `key`, salting large groups by `n_rows`."""
-    return salted_join(rows, groups, [key], HeavyKeys.of(groups, [key], weight="n_rows"), how)
+    """Join `rows` to a stored table of their `groups`, salting the heavy ones."""
+    return salted_join(rows, groups, [key], heavy_groups(groups, key), how)
 
 
 def with_parts(rows: DataFrame, limit: int, *identity: str) -> DataFrame:
