@@ -17,6 +17,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -35,6 +36,9 @@ _TOKEN = np.dtype("<u2")
 _SHINGLES_AT_A_TIME = 1024
 # In a block, even the shortest document takes up this share, which bounds their number.
 _MAX_BLOCK_DOCUMENTS = 1024
+# Up to this many blocks, comparing them all costs less than finding out which need it.
+_FEW_BLOCKS = 8
+_CORE, _STRAY, _LONER = range(3)
 
 
 @dataclass(frozen=True)
@@ -271,16 +275,20 @@ def _confirmed_components(members: DataFrame, hubs: DataFrame, paths: ChosenPath
 
     A large neighbourhood is cut into blocks, each with a copy of the hub. Those who reach the hub
     there form its core and need not be compared with each other. Only the strays that are left
-    are then compared with every block.
+    are then compared with other blocks.
     """
     members = join_groups(members, hubs, "component")
     first_tiles = {"label": F.col("doc_id"), "tile": _deal("n_blocks", to_all="hub")}
     links = _compare_tiles(members.withColumns(first_tiles), paths)
-    is_split = F.col("n_blocks") > 1
-    if not hubs.where(is_split).isEmpty():
-        split = members.where(is_split).join(links.toDF("doc_id", "label"), "doc_id", "left")
-        label = F.coalesce("label", "doc_id").alias("label")
-        split = stored(split.select("doc_id", "hub", label, "n_shingles", "text"))
+    n_blocks = F.col("n_blocks")
+    most_blocks = hubs.agg(F.max(n_blocks)).first()[0] or 0
+    if most_blocks > 1:
+        split = members.where(n_blocks > 1).join(links.toDF("doc_id", "label"), "doc_id", "left")
+        split = stored(split.drop("n_rows").withColumn("label", F.coalesce("label", "doc_id")))
+        kind = F.when(F.col("label") == F.col("hub"), _CORE).otherwise(_STRAY)
+        split = split.withColumn("kind", kind)
+        if most_blocks > _FEW_BLOCKS:
+            split = stored(_with_loners(split, paths))
         links = links.union(_compare_tiles(_stray_tiles(split, paths), paths))
     return connected_components(links)
 
@@ -292,22 +300,50 @@ def _n_blocks(paths: ChosenPaths, among: Column) -> Column:
     return F.ceil(F.sum(share * among.cast("int")) / paths.block_shingles)
 
 
-def _stray_tiles(members: DataFrame, paths: ChosenPaths) -> DataFrame:
-    """Give each block of strays a `tile` with every other block. Strays' blocks come first."""
-    is_stray, n_stray, n_core = F.col("label") != F.col("hub"), F.col("n_stray"), F.col("n_core")
-    sizes = members.groupBy("hub").agg(
-        F.count("*").alias("n_rows"),
-        _n_blocks(paths, is_stray).alias("n_stray"),
-        _n_blocks(paths, ~is_stray).alias("n_core"),
+def _with_loners(members: DataFrame, paths: ChosenPaths) -> DataFrame:
+    """Mark the strays with too many shingles of their own to be linked with any other stray.
+
+    This keeps a crowd that merely shares a licence or a template from being compared with itself.
+    """
+    strays = members.where((F.col("kind") == _STRAY) & (F.col("n_blocks") > _FEW_BLOCKS))
+    sets = map_rows(
+        strays.select("hub", "doc_id", "text"),
+        lambda hub, doc_id, text: [(hub, doc_id, paths.shingles(text).view(np.int64))],
+        "hub long, doc_id long, shingles array<long>",
     )
-    lot = F.xxhash64("doc_id")
-    block = F.when(is_stray, F.pmod(lot, n_stray)).otherwise(n_stray + F.pmod(lot, n_core))
-    n_partners = F.when(is_stray, n_stray + n_core).otherwise(n_stray)
+    n_own = (
+        sets.select("hub", "doc_id", F.explode("shingles").alias("shingle"))
+        .groupBy("hub", "shingle")
+        .agg(F.count("*").alias("n_holders"), F.min("doc_id").alias("doc_id"))
+        .where(F.col("n_holders") == 1)
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("n_own"))
+    )
+    is_loner = 100 * F.col("n_own") > (100 - paths.threshold_percent) * F.col("n_shingles")
+    kind = F.when(is_loner, _LONER).otherwise(F.col("kind"))
+    return members.join(n_own, "doc_id", "left").withColumn("kind", kind)
+
+
+def _stray_tiles(members: DataFrame, paths: ChosenPaths) -> DataFrame:
+    """A `tile` for each two blocks that may hold a new link. Blocks are numbered kind by kind."""
+    kind, counts = F.col("kind"), F.col("counts")
+    by_kind = F.array(*(_n_blocks(paths, kind == one) for one in (_CORE, _STRAY, _LONER)))
+    sizes = members.groupBy("hub").agg(F.count("*").alias("n_rows"), by_kind.alias("counts"))
+    firsts = list(accumulate((counts[_CORE], counts[_STRAY], counts[_LONER]), initial=F.lit(0)))
+
+    def blocks(first_kind: int, last_kind: int) -> Column:
+        first, end = firsts[first_kind], firsts[last_kind + 1]
+        return F.when(first < end, F.sequence(first, end - 1))
+
+    block = F.array(*firsts)[kind] + F.pmod(F.xxhash64("doc_id"), counts[kind])
+    partners = F.when(kind == _CORE, blocks(_STRAY, _LONER))
+    partners = partners.when(kind == _STRAY, blocks(_CORE, _STRAY)).otherwise(blocks(_CORE, _CORE))
+    tile = F.greatest("block", "partner") * firsts[-1] + F.least("block", "partner")
     return (
-        join_groups(members, stored(sizes.where(n_stray > 0)), "hub")
-        .withColumns({"block": block, "partner": F.explode(F.sequence(F.lit(0), n_partners - 1))})
+        join_groups(members, stored(sizes), "hub")
+        .withColumns({"block": block, "partner": F.explode(partners)})
         .where(F.col("block") != F.col("partner"))
-        .withColumn("tile", F.greatest("block", "partner") * n_stray + F.least("block", "partner"))
+        .withColumn("tile", tile)
     )
 
 

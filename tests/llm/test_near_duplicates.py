@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from offerlens.llm import near_duplicates
 from offerlens.llm.near_duplicates import ChosenPaths, near_duplicate_groups
 from tests.llm.corpora import awkward, by_id, documents, edited, prose
 from tests.support import labels_by_brute_force
@@ -49,6 +50,22 @@ def test_a_crowd_around_the_threshold_loses_no_link_when_it_is_split(spark, as_i
     assert groups(documents(spark, texts.items()), paths) == groups_by_brute_force(texts, 5)
 
 
+def test_a_crowd_that_only_shares_a_template_is_not_compared_with_itself(spark, monkeypatch):
+    template = prose("template", 100)
+    filled = [f"{template} {prose(seed, 25 + seed % 3)}" for seed in range(300)]
+    texts = dict(enumerate([*filled, *(edited(text, 1, 1) for text in filled[::50])]))
+    n_compared, compare = [], near_duplicates._compare_tiles
+
+    def counting(rows, paths):
+        n_compared.append(rows.count())
+        return compare(rows, paths)
+
+    monkeypatch.setattr(near_duplicates, "_compare_tiles", counting)
+    found = groups(documents(spark, texts.items()), ChosenPaths(block_shingles=2000))
+    assert found == groups_by_brute_force(texts, 5)
+    assert len(n_compared) == 2 and sum(n_compared) < 3 * len(texts)
+
+
 def test_more_recall_takes_more_trees():
     assert ChosenPaths(recall=0.9).n_trees < ChosenPaths().n_trees
     assert ChosenPaths(threshold_percent=100).n_trees == 1
