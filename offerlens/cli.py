@@ -24,6 +24,7 @@ QUERY_OPTIONS = {
     "report_only": {"action": "store_true", "help": "report on saved records without collecting"},
     "share": {"type": float, "help": "share of the addresses to draw"},
     "seed": {"type": int, "help": "seed of the draw"},
+    "n_lists": {"type": int, "help": "address lists to deal the sample into"},
     "predict_from": {"type": date.fromisoformat, "help": "first day that is not trained on"},
     "load_from": {"type": date.fromisoformat, "help": "first day of arrival of the load to apply"},
 }

@@ -53,7 +53,7 @@ def ranking_quality(predictions: DataFrame) -> DataFrame:
     """
     known = predictions.dropna(subset="was_cut").withColumn("label", F.col("was_cut").cast("int"))
     n_weeks, n_cuts = known.agg(F.count("*"), F.count_if("was_cut")).first()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="cut_probability")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="cut_probability", numBins=0)
     area = evaluator.evaluate(known) if 0 < n_cuts < n_weeks else None
     return predictions.sparkSession.range(1, numPartitions=1).select(
         F.lit(n_weeks).cast("long").alias("n_weeks"),

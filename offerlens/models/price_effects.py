@@ -3,45 +3,51 @@
 There are as many address effects as addresses, but they never have to be solved for together:
 given the other effects, each is the mean residual of its address. Taking them out leaves a
 linear system with one unknown per level, that is, per platform and product (the
-Frisch-Waugh-Lovell theorem). For a catalog of ordinary size Spark sums that system up in one
-pass and it is solved directly; a larger one is solved by conjugate gradients on Spark.
+Frisch-Waugh-Lovell theorem). It is solved by conjugate gradients. The offers are grouped by
+address once, and each step is one map-side sum over those groups.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerlens.functions.literals import array_literal
 from offerlens.observations import OFFER_KEY, available, once_each
-from offerlens.operators.skew import lookup
-from offerlens.session import checkpointed, written_out
+from offerlens.session import checkpointed
 
-MAX_DIRECT_LEVELS = 512
+# The solver's vectors have one number per level and go to every task, so their size is checked.
+MAX_CATALOG_OFFERS = 1_000_000
 MAX_STEPS = 10_000
 TOLERANCE = 1e-11
 
-# The columns that name an offer's two levels, and the key from which each is made.
-_LEVELS = {"platform_level": "platform", "product_level": "product_id"}
-
 
 def expected_prices(observations: DataFrame) -> DataFrame:
-    """Per offer: its geometric mean price, the price that the effects explain, and their ratio."""
+    """Per offer: its geometric mean price, the price that the effects explain, and their ratio.
+
+    Raises ValueError for more than `MAX_CATALOG_OFFERS` pairs of platform and product.
+    """
     offers = checkpointed(
         once_each(available(observations).where(F.col("price_product") > 0), "price_product")
         .groupBy(*OFFER_KEY)
         .agg(F.count("*").alias("n_prices"), F.avg(F.log("price_product")).alias("log_price"))
-    ).withColumns({level: F.concat(F.lit(f"{key}:"), key) for level, key in _LEVELS.items()})
-
-    levels = _per_level(offers).select("level").distinct().take(MAX_DIRECT_LEVELS + 1)
-    if 0 < len(levels) <= MAX_DIRECT_LEVELS:
-        explained = _solved_directly(offers, sorted(level for (level,) in levels))
-    else:
-        explained = _solved_iteratively(offers)
-    residual = _off_address_mean(F.col("log_price") - F.col("level_sum"))
-    return explained.select(
+    )
+    log_sum = F.sum(F.col("n_prices") * F.col("log_price")).alias("log_sum")
+    catalog = offers.groupBy("platform", "product_id").agg(F.sum("n_prices"), log_sum)
+    catalog = checkpointed(_with_levels(catalog.limit(MAX_CATALOG_OFFERS + 1)))
+    pairs = catalog.drop("platform", "product_id").collect()
+    if len(pairs) > MAX_CATALOG_OFFERS:
+        raise ValueError("The catalog is too large for one fit; fit each category by itself")
+
+    levels = F.broadcast(catalog.select("platform", "product_id", "levels"))
+    offers = offers.join(levels, ["platform", "product_id"])
+    effects = array_literal(_effects(offers, pairs) if pairs else np.zeros(0))
+    explained = effects[F.col("levels")[0]] + effects[F.col("levels")[1]]
+    residual = _off_address_mean(F.col("log_price") - explained)
+    return offers.select(
         *OFFER_KEY,
         "n_prices",
         F.exp("log_price").alias("typical_price"),
@@ -50,8 +56,12 @@ def expected_prices(observations: DataFrame) -> DataFrame:
     )
 
 
-def _per_level(offers: DataFrame) -> DataFrame:
-    return offers.withColumn("level", F.explode(F.array(*_LEVELS)))
+def _with_levels(catalog: DataFrame) -> DataFrame:
+    """Number the platforms from 0 and the products after them, as each pair's two `levels`."""
+    ranks = {key: F.dense_rank().over(Window.orderBy(key)) for key in ("platform", "product_id")}
+    ranked = catalog.withColumn("rank", ranks["platform"])
+    after_platforms = F.max("rank").over(Window.partitionBy()) + ranks["product_id"]
+    return ranked.withColumn("levels", F.array(F.col("rank") - 1, after_platforms - 1)).drop("rank")
 
 
 def _off_address_mean(value: Column) -> Column:
@@ -60,76 +70,59 @@ def _off_address_mean(value: Column) -> Column:
     return value - F.sum(value * weight).over(address) / F.sum(weight).over(address)
 
 
-def _level_sums(offers: DataFrame, value: str, *keys: str) -> DataFrame:
-    """Per level: the `weight` of its offers, and the weighted `deviation` of their `value`."""
-    deviations = offers.withColumn("deviation", _off_address_mean(F.col(value)) * F.col("n_prices"))
-    sums = [F.sum("n_prices").alias("weight"), F.sum("deviation").alias("deviation")]
-    return _per_level(deviations).groupBy(*keys, "level").agg(*sums)
+def _effects(offers: DataFrame, pairs: list[tuple]) -> np.ndarray:
+    """One effect per level. `pairs` have their number of prices, sum of logarithms and levels."""
+    counts, log_sums, levels = map(np.array, zip(*pairs))
 
+    def per_level(of_pairs: np.ndarray) -> np.ndarray:
+        return np.bincount(levels.ravel(), np.repeat(of_pairs, 2))
 
-def _solved_directly(offers: DataFrame, levels: list[str]) -> DataFrame:
-    """Add `level_sum`, the sum of an offer's two effects, from the dense normal equations."""
-    index = {level: number for number, level in enumerate(levels)}
-    matrix, target = np.zeros((len(levels), len(levels))), np.zeros(len(levels))
-    for *pair, n_prices in offers.groupBy(*_LEVELS).sum("n_prices").collect():
-        places = [index[level] for level in pair]
-        matrix[np.ix_(places, places)] += n_prices
-    scale = np.sqrt(matrix.diagonal())
-
-    # An address absorbs, of each level's equation, its own share of every other level.
-    address_weight = (F.sum("weight") / len(_LEVELS)).alias("address_weight")
-    shares = F.transform(
-        F.lit(levels), lambda level: F.zeroifnull(F.col("weights")[level]) / F.col("address_weight")
-    )
-    equations = (
-        _level_sums(offers, "log_price", "address_id")
+    # Every price stands under two levels, so an address's sums count it twice.
+    log_sum = F.sum(F.col("n_prices") * F.col("log_price")).alias("log_sum")
+    addresses = checkpointed(
+        offers.repartition("address_id")
+        .withColumn("level", F.explode("levels"))
+        .groupBy("address_id", "level")
+        .agg(F.sum("n_prices").alias("weight"), log_sum)
         .groupBy("address_id")
-        .agg(F.collect_list(F.struct("level", "weight", "deviation")).alias("sums"), address_weight)
-        .withColumn("weights", F.map_from_arrays("sums.level", "sums.weight"))
-        .withColumn("shares", array_to_vector(shares))
-        .select("shares", F.inline("sums"))
-        .groupBy("level")
-        .agg(Summarizer.sum(F.col("shares"), F.col("weight").cast("double")), F.sum("deviation"))
+        .agg(
+            F.collect_list(F.struct("level", "weight")).alias("weights"),
+            (F.sum("weight") / 2).alias("n_prices"),
+            (F.sum("log_sum") / 2).alias("log_sum"),
+        )
     )
-    for level, absorbed, deviation in equations.collect():
-        matrix[index[level]] -= absorbed.toArray()
-        target[index[level]] = deviation
-
-    # The effects are unique only up to constants, which show as zero eigenvalues.
-    values, vectors = np.linalg.eigh(matrix / np.outer(scale, scale))
-    basis, values = vectors[:, values > TOLERANCE], values[values > TOLERANCE]
-    effects = basis @ (basis.T @ (target / scale) / values) / scale
-    effect_of = F.map_from_arrays(F.lit(levels), F.lit(effects.tolist()))
-    return offers.withColumn("level_sum", sum(effect_of[F.col(level)] for level in _LEVELS))
-
-
-def _solved_iteratively(offers: DataFrame) -> DataFrame:
-    """Add `level_sum` by preconditioned conjugate gradients, with all vectors kept as a table."""
-
-    def with_level_sum(state: DataFrame, value: str) -> DataFrame:
-        rows = offers.withColumn("level_sum", F.lit(0.0))
-        for level in _LEVELS:
-            values = state.select(F.col("level").alias(level), value)
-            rows = lookup(rows, values, [level], sized_by=offers)
-            rows = rows.withColumn("level_sum", F.col("level_sum") + F.col(value)).drop(value)
-        return rows
-
-    residual, direction = F.col("residual"), F.col("direction")
-    correction = residual / F.col("weight")
-    state = _level_sums(offers, "log_price").withColumnRenamed("deviation", "residual")
-    state = checkpointed(state.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)}))
-    previous_norm = np.inf
+
+    def absorbed(address_sum: Column) -> np.ndarray:
+        """Per level, the part of its equation that the means of its addresses take up."""
+        means = addresses.select("weights", (address_sum / F.col("n_prices")).alias("mean"))
+        by_level = means.select("mean", F.inline("weights")).groupBy("level")
+        sums = by_level.agg(F.expr("sum(weight * mean)")).collect()
+        return np.array([total for _, total in sorted(sums)])
+
+    def times_matrix(vector: np.ndarray) -> np.ndarray:
+        values = array_literal(vector)
+        address_sum = F.aggregate(
+            "weights", F.lit(0.0), lambda total, one: total + one.weight * values[one.level]
+        )
+        return per_level(counts * vector[levels].sum(axis=1)) - absorbed(address_sum)
+
+    target = per_level(log_sums) - absorbed(F.col("log_sum"))
+    return _conjugate_gradients(times_matrix, target, per_level(counts))
+
+
+def _conjugate_gradients(
+    times_matrix: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray
+) -> np.ndarray:
+    solution, direction = np.zeros_like(target), np.zeros_like(target)
+    residual, previous_norm = target, np.inf
     for _ in range(MAX_STEPS):
-        norm, error = state.agg(F.sum(residual * correction), F.max(F.abs(correction))).first()
-        if not error or error < TOLERANCE:
-            return with_level_sum(state, "effect")
-        state = state.withColumn("direction", correction + direction * norm / previous_norm)
-        image = _level_sums(with_level_sum(state, "direction"), "level_sum").drop("weight")
-        state = written_out(state.join(image, "level"))
-        step = norm / state.agg(F.sum(direction * F.col("deviation"))).first()[0]
-        moved = {
-            "effect": F.col("effect") + direction * step,
-            "residual": residual - F.col("deviation") * step,
-        }
-        state, previous_norm = state.withColumns(moved).drop("deviation"), norm
+        correction = residual / scale
+        if np.abs(correction).max() < TOLERANCE:
+            return solution
+        norm = residual @ correction
+        direction = correction + direction * (norm / previous_norm)
+        image = times_matrix(direction)
+        step = norm / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        previous_norm = norm
     raise RuntimeError("The price effects did not converge")

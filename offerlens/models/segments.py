@@ -1,8 +1,8 @@
 """Market segments: k-means over each address's own and rival fees and delivery times.
 
 Spark ML's KMeans draws its start from the partitions, so its segments change with the file
-layout. Here the start comes from a sample chosen by hash, and Lloyd's steps then run on Spark
-over all addresses. The same data always gives the same segments.
+layout. Here the starts are drawn by hash from all addresses, and all restarts advance together,
+in one aggregation per step. The same data always gives the same segments.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerlens.functions.literals import array_literal
 from offerlens.functions.measures import ETA
 from offerlens.functions.money import mean_amount
 from offerlens.market import DEFAULT_MARKET, Market
@@ -19,9 +20,8 @@ from offerlens.session import checkpointed
 
 FEATURES = ("own_fee", "own_eta", "rival_fee", "rival_eta")
 
-SAMPLE_SIZE = 1000
 RESTARTS = 20
-MAX_STEPS = 50
+MAX_STEPS = 1000
 MIN_IMPROVEMENT = 1e-3
 
 # Figures that feed back into the next step are cut to this many decimals, which hides the
@@ -32,27 +32,24 @@ _DECIMALS = 9
 def address_segments(
     observations: DataFrame, market: Market = DEFAULT_MARKET, n_segments: int = 4, seed: int = 0
 ) -> DataFrame:
-    """Each address that has all four figures, with its segment; 0 has the lowest own fee."""
+    """Each address that has all four figures, with its segment; 0 has the lowest own fee.
+
+    If there are fewer distinct profiles than segments, the largest group is split by a hash of
+    the address. Raises RuntimeError if the fit does not converge.
+    """
     profiles = checkpointed(_profiles(observations, market))
     point = _standardised(profiles)
     if point is None:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("point", point)
-    centres = _start(points, n_segments, seed)
+    centres, sizes = _best_fit(points, _starts(points, n_segments, seed))
 
-    means = F.array(*(F.round(F.avg(F.col("point")[n]), _DECIMALS) for n in range(len(FEATURES))))
-    previous_cost = np.inf
-    for _ in range(MAX_STEPS):
-        segments = _assigned(points, centres).groupBy("segment").agg(means, F.sum("cost"))
-        cost = 0.0
-        for segment, mean, segment_cost in segments.collect():
-            centres[segment] = mean
-            cost += segment_cost
-        if cost >= previous_cost * (1 - MIN_IMPROVEMENT):
-            break
-        previous_cost = cost
-    in_order = np.array(sorted(centres.tolist()))
-    return _assigned(points, in_order).select(*profiles.columns, "segment")
+    centres, sizes = zip(*sorted(pair for pair in zip(centres.tolist(), sizes) if pair[1]))
+    largest, n_spare, segment = sizes.index(max(sizes)), n_segments - len(sizes), F.col("segment")
+    shift = F.when(segment == largest, F.pmod(F.hash("address_id"), F.lit(n_spare + 1)))
+    shift = shift.when(segment > largest, n_spare).otherwise(0)
+    assigned = _assigned(points, np.array([centres]))
+    return assigned.select(*profiles.columns, (segment + shift).alias("segment"))
 
 
 def _profiles(observations: DataFrame, market: Market) -> DataFrame:
@@ -79,56 +76,53 @@ def _standardised(profiles: DataFrame) -> Column | None:
     return F.array(*((F.col(f) - mean) * scale for f, mean, scale in zip(FEATURES, means, scales)))
 
 
-def _squared_distance(centre: np.ndarray) -> Column:
-    squares = (f"pow(point[{n}] - ({value!r}d), 2)" for n, value in enumerate(centre.tolist()))
-    return F.expr(" + ".join(squares))
-
-
 def _assigned(points: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add the nearest centre as `segment`, and the squared distance to it as `cost`."""
-    distances = F.array(*map(_squared_distance, centres))
+    """Each point once per `restart`, with its nearest centre as `segment` and that one's `cost`."""
+    squares = " + ".join(f"pow(point[{n}] - centres[{{0}}][{n}], 2)" for n in range(len(FEATURES)))
+    distances = F.array(*(F.expr(squares.format(centre)) for centre in range(centres.shape[1])))
+    restarts = points.select("*", F.posexplode(array_literal(centres)).alias("restart", "centres"))
     nearest = F.array_position(distances, F.array_min(distances)) - 1
-    return points.withColumns({"segment": nearest.cast("int"), "cost": F.array_min(distances)})
+    return restarts.withColumns({"segment": nearest.cast("int"), "cost": F.array_min(distances)})
 
 
-def _start(addresses: DataFrame, n_segments: int, seed: int) -> np.ndarray:
-    """The best of several k-means runs on a weighted sample.
+def _starts(points: DataFrame, n_segments: int, seed: int) -> np.ndarray:
+    """A k-means++ start for each restart, as an array of restart by segment by feature.
 
-    Far-out addresses are drawn more readily and weigh less, so a small distant group is not
-    missed (Bachem, Lucic and Krause, "Scalable k-Means Clustering via Lightweight Coresets").
+    Each address waits an exponential time at the rate of its cost, and the first is drawn.
     """
-    importance = len(FEATURES) + _squared_distance(np.zeros(len(FEATURES)))
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "address_id"), 11) + 1) / 2.0**53
-    drawn = (
-        addresses.select("point", importance, (importance / uniform).alias("priority"))
-        .orderBy(F.desc("priority"))
-        .take(SAMPLE_SIZE + 1)
-    )
-    threshold = drawn.pop().priority if len(drawn) > SAMPLE_SIZE else 0.0
-    points = np.array([row[0] for row in drawn])
-    weights = np.array([max(1.0, threshold / row[1]) for row in drawn])
-    random = np.random.default_rng(seed)
-    tries = [_weighted_kmeans(points, weights, n_segments, random) for _ in range(RESTARTS)]
-    return min(tries, key=lambda result: result[0])[1]
-
-
-def _weighted_kmeans(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and the centres of one run from a k-means++ start."""
-
-    def distances_to(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-    centres, odds = np.empty((0, points.shape[1])), weights
-    while len(centres) < k and odds.sum() > 0:
-        centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-        odds = weights * distances_to(centres).min(axis=1)
+    centres = np.zeros((RESTARTS, n_segments, len(FEATURES)))
+    for segment in range(n_segments):
+        lot = F.xxhash64(F.lit(seed), F.lit(segment), "restart", "address_id")
+        wait = -F.log((F.shiftrightunsigned(lot, 12) + 0.5) / 2.0**52)
+        speed = (F.col("cost") if segment else 1) / wait
+        rivals = _assigned(points, centres[:, : max(segment, 1)]).groupBy("restart")
+        for restart, point in rivals.agg(F.max_by("point", F.struct(speed, lot))).collect():
+            centres[restart, segment] = point
+    return centres
+
+
+def _best_fit(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Run Lloyd's steps on every restart until it settles; return the best's centres and sizes."""
+    means = F.array(*(F.round(F.avg(F.col("point")[n]), _DECIMALS) for n in range(len(FEATURES))))
+    figures = [means, F.count("*"), F.sum("cost"), F.max_by("point", F.struct("cost", "point"))]
+    costs, sizes = np.full(len(centres), np.inf), np.zeros(centres.shape[:2], int)
+    running = np.arange(len(centres))
     for _ in range(MAX_STEPS):
-        nearest, before = distances_to(centres).argmin(axis=1), centres.copy()
-        for segment in np.unique(nearest):
-            members = nearest == segment
-            centres[segment] = np.average(points[members], axis=0, weights=weights[members])
-        if np.array_equal(centres, before):
-            break
-    return float(weights @ distances_to(centres).min(axis=1)), centres
+        segments = _assigned(points, centres[running]).groupBy("restart", "segment").agg(*figures)
+        before, outliers = costs[running], {}
+        costs[running], sizes[running] = 0, 0
+        for place, segment, mean, size, cost, farthest in sorted(segments.collect()):
+            restart, cost = running[place], float(np.float32(round(cost, _DECIMALS)))
+            centres[restart, segment], sizes[restart, segment] = mean, size
+            costs[restart] += cost
+            outliers[restart] = max(outliers.get(restart, ()), (cost, farthest))
+        is_moving = costs[running] < before * (1 - MIN_IMPROVEMENT)
+        # A segment that has emptied starts again at the far end of the costliest one.
+        for place, restart in enumerate(running):
+            if costs[restart] and not sizes[restart].all():
+                centres[restart, sizes[restart].argmin()] = outliers[restart][1]
+                is_moving[place] = True
+        running = running[is_moving]
+        if not len(running):
+            return centres[costs.argmin()], sizes[costs.argmin()]
+    raise RuntimeError("The segments did not converge")

@@ -11,14 +11,19 @@ from offerlens.sources.tables import Tables
 
 
 def stratified_address_sample(
-    spark: SparkSession, data_dir: str, output: str | None = None, share: float = 0.1, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    share: float = 0.1,
+    seed: int = 0,
+    n_lists: int = 1,
 ) -> DataFrame:
     """Draw a panel for quick runs from every city and zone type, and save it as an address list."""
     output = output or fresh_folder(spark, "address-sample")
     addresses = Tables(spark, data_dir)["addresses"]
     weights = StoredTable(spark, f"{output}/weights")
     sample = weights.replace(sampling.stratified_sample(addresses, share, seed))
-    sampling.write_panel(sample, addresses, f"{output}/address_list")
+    sampling.write_panel(sample, addresses, f"{output}/address_list", n_lists)
     return sample
 
 

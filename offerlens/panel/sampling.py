@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -13,9 +12,6 @@ from offerlens.sources.config_files import write_address_lists
 
 STRATUM = ["city", "zone_type"]
 
-# An address list is one JSON array, which a single task has to write and read.
-ADDRESSES_PER_LIST = 100_000
-
 
 def stratified_sample(addresses: DataFrame, share: float = 0.1, seed: int = 0) -> DataFrame:
     """Draw `share` of each city and zone type, rounded up, with weights that restore its size.
@@ -37,9 +33,10 @@ def stratified_sample(addresses: DataFrame, share: float = 0.1, seed: int = 0) -
     )
 
 
-def write_panel(sample: DataFrame, addresses: DataFrame, path: str) -> str:
-    """Save the sampled addresses as an address list, or as several if there are very many."""
-    n_lists = max(1, math.ceil(sample.count() / ADDRESSES_PER_LIST))
+def write_panel(sample: DataFrame, addresses: DataFrame, path: str, n_lists: int = 1) -> str:
+    """Save the sampled addresses as `n_lists` address lists, each for a run of its own."""
+    if n_lists < 1:
+        raise ValueError(f"There must be at least one list, not {n_lists}")
     list_id = F.pmod(F.xxhash64("address_id"), F.lit(n_lists)) + 1
     panel = addresses.join(sample, "address_id", "left_semi").withColumn("list_id", list_id)
     return write_address_lists(panel, path)

@@ -50,11 +50,20 @@ def test_expected_prices_equal_dense_least_squares(spark, folder):
     np.testing.assert_allclose(both[["n_prices", "typical_price"]], both[["n", "p"]], rtol=1e-9)
 
 
-@pytest.mark.parametrize("max_direct_levels", [512, 8])
-def test_expected_prices_in_a_weakly_connected_design_with_separate_parts(
-    spark, monkeypatch, max_direct_levels
-):
-    monkeypatch.setattr(price_effects, "MAX_DIRECT_LEVELS", max_direct_levels)
+def test_expected_prices_with_a_catalog_of_700_products(spark):
+    draw = random.Random(0)
+    rows = [
+        {"platform": platform, "address_id": str(address), "product_id": str(product)}
+        | {"price_product": draw.randint(1, 900)}
+        for address in range(40)
+        for platform in ("own", "pilot")
+        for product in draw.sample(range(700), 30)
+    ]
+    fit = price_effects.expected_prices(table(spark, "observations", *rows))
+    assert assert_equals_dense_least_squares(fit).product_id.nunique() > 650
+
+
+def test_expected_prices_in_a_weakly_connected_design_with_separate_parts(spark):
     draw = random.Random(0)
     cells = [("own", n, n + step) for n in range(25) for step in (0, 1)]
     cells += [("pilot", 90 + n // 2, 90 + n % 2) for n in range(4)] + [("lone", 99, 99)]
@@ -95,8 +104,8 @@ def test_segments_do_not_depend_on_the_partitioning(spark, folder):
     assert first == values(segments.address_segments(observations.repartition(13)))
 
 
-def test_a_lone_far_address_gets_its_own_segment_and_equal_ones_share_one(spark):
-    fees = [10] * 1500 + [20] * 1500 + [9000]
+def test_a_lone_far_address_gets_its_own_segment_and_all_four_are_used(spark):
+    fees = [10] * 1400 + [20] * 1600 + [9000]
     offer = {"estimated_delivery_min": 20, "estimated_delivery_max": 30}
     rows = [
         offer | {"address_id": str(number), "platform": platform, "delivery_fee": fee}
@@ -104,7 +113,14 @@ def test_a_lone_far_address_gets_its_own_segment_and_equal_ones_share_one(spark)
         for platform in ("own", "pilot")
     ]
     found = segments.address_segments(table(spark, "observations", *rows))
-    assert values(found.select("own_fee", "segment").distinct()) == [(10, 0), (20, 1), (9000, 2)]
+    used = values(found.select("own_fee", "segment").distinct())
+    assert used == [(10, 0), (20, 1), (20, 2), (9000, 3)]
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark, data_root, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        queries.segment_addresses(spark, str(data_root / "sf0.01"))
 
 
 def test_fee_cuts_are_ranked_well_on_held_out_weeks(spark, data_root, tmp_path):
@@ -112,10 +128,10 @@ def test_fee_cuts_are_ranked_well_on_held_out_weeks(spark, data_root, tmp_path):
     found = queries.predict_rival_fee_cuts(spark, folder, str(tmp_path)).toPandas()
     assert found.cut_probability.between(0, 1).all()
     cut, kept = (found.cut_probability[found.was_cut.isin([o])].to_numpy() for o in (True, False))
-    area = (cut[:, None] > kept).mean()
+    area = (cut[:, None] > kept).mean() + (cut[:, None] == kept).mean() / 2
     assert len(cut) + len(kept) >= 300 and area >= 0.7
     reported = StoredTable(spark, f"{tmp_path}/fee_cut_quality").read().first()
-    assert (reported.n_cuts, reported.roc_area) == (len(cut), pytest.approx(area, abs=0.01))
+    assert (reported.n_cuts, reported.roc_area) == (len(cut), pytest.approx(area, abs=1e-9))
 
 
 def test_a_cut_probability_uses_nothing_after_its_week(spark, folder):

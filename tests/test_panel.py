@@ -28,6 +28,13 @@ def test_a_tenth_of_each_stratum_is_drawn_and_saved_as_an_address_list(spark, tm
     assert values(saved, "address_id", "city") == values(sample, "address_id", "city")
 
 
+@pytest.mark.parametrize("options, n_lists", [({}, 1), ({"n_lists": 3}, 3)])
+def test_the_sample_is_one_list_unless_more_are_asked_for(spark, tmp_path, options, n_lists):
+    folder = write_folder(tmp_path / "data", addresses=ADDRESSES)
+    queries.stratified_address_sample(spark, folder, str(tmp_path), **options)
+    assert len(list(tmp_path.glob("address_list/*/list_id=*/part-*"))) == n_lists
+
+
 def test_the_sample_depends_on_the_seed_alone(spark, request):
     sample = values(sampling.stratified_sample(table(spark, "addresses", *ADDRESSES), seed=1))
     request.getfixturevalue("as_if_huge")
