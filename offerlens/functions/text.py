@@ -25,6 +25,12 @@ def has_content(text: Column | str) -> Column:
     return F.regexp_like(text, F.lit(f"[^{SPACE_CLASS}]"))
 
 
+def plain(text: Column | str) -> Column:
+    """`text` in lower case without Spanish accents, composed or not, and with single spaces."""
+    bare = F.regexp_replace(F.translate(F.lower(text), "áéíóúüñ", "aeiouun"), r"\p{M}", "")
+    return F.regexp_replace(bare, f"{SPACE_CLASS}+", " ")
+
+
 def first_present(texts: Column | str) -> Column:
     """The first non-null entry of a list of candidates, even if it is empty."""
     return F.get(F.array_compact(texts), 0)

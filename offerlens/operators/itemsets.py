@@ -43,7 +43,7 @@ def frequent_itemsets(baskets: DataFrame, keys: Sequence[str], min_support: Deci
         if frequent.isEmpty():
             break
         growing = growing.where(F.size("rest") > 0)
-        growing = lookup(growing, frequent.select(*set_key), set_key, "left_semi")
+        growing = checkpointed(lookup(growing, frequent.select(*set_key), set_key, "left_semi"))
 
     support = F.col("count") / F.col("n_baskets")
     by_chance = F.aggregate("itemset", F.lit(1.0), lambda p, item: p * F.col("supports")[item])

@@ -1,9 +1,13 @@
 """Finding families of promotion texts that word the same offer differently.
 
 A text is reduced to its template: its content words, with amounts, percentages and codes
-masked. Two templates are related if they are equal once at most one word is left out of each,
-and a family is a chain of such relations. Related templates share a signature and meet in a
-group-by, so no pairs are ever compared and none is missed.
+masked. Its key terms then say what it offers, and texts that offer the same things are one
+family. A text that offers two things is a family of its own, so it never chains the two together.
+
+Texts without key terms are grouped by wording, which is how new kinds show up. Two templates are
+related if they are equal once at most one word is left out of each, and a family is a chain of
+such relations. Related templates share a signature and meet in a group-by, so no pairs are ever
+compared and none is missed.
 """
 
 from __future__ import annotations
@@ -11,10 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerlens.functions.text import names_where, plain
 from offerlens.operators.components import connected_components
 from offerlens.operators.series import Overall, Series
 from offerlens.operators.skew import lookup
 from offerlens.promotions.classes import REPORT_TAXONOMY, UNCLASSIFIED, Taxonomy, promo_entries
+from offerlens.promotions.savings import MINIMUM_ORDER
 from offerlens.session import checkpointed
 
 MIN_SHARED_WORDS = 2
@@ -27,24 +33,47 @@ STOP_WORDS = (
 
 # What varies between the texts of one offer, and the word that stands in for it.
 MASKS = (
+    (MINIMUM_ORDER, " _minimum "),
     (r"\$\s*+\d[\d.,]*+", " _amount "),
     (r"(?<![\d.,])\d[\d.,]*+\s*+%", " _percent "),
     (r"\b\d++x\d++\b", " _multibuy "),
     (r"\b[a-z]++\d[a-z\d]*+", " _code "),
 )
 
+# The key terms of each kind of offer: a template must have a word from every group.
+OFFER_TERMS = {
+    "free delivery": ("envio envios entrega shipping delivery", "gratis gratuito free zero"),
+    "percent off": ("_percent", "descuento dto off menos"),
+    "amount off": ("_amount", "descuento dto off menos"),
+    "multibuy": ("_multibuy",),
+    "coupon": ("cupon codigo coupon code",),
+    "membership": ("membresia suscripcion prime pase club membership",),
+    "first order": ("primer primera first", "pedido orden compra vez order"),
+}
+
 
 def template(text: Column | str) -> Column:
     """The sorted, distinct content words of `text`, ignoring case, accents and figures."""
-    plain = F.regexp_replace(F.translate(F.lower(text), "áéíóúüñ", "aeiouun"), r"\p{M}", "")
+    masked = plain(text)
     for pattern, mask in MASKS:
-        plain = F.regexp_replace(plain, pattern, mask)
-    words = F.regexp_extract_all(plain, F.lit(r"[\p{L}_]+"), 0)
+        masked = F.regexp_replace(masked, pattern, mask)
+    words = F.regexp_extract_all(masked, F.lit(r"[\p{L}_]+"), 0)
     return F.sort_array(F.array_except(words, F.lit(STOP_WORDS)))
 
 
+def offer_of(words: Column | str) -> Column:
+    """The kinds of offer whose key terms a template has, joined by ' + '; null if it has none."""
+
+    def has_all(groups: tuple[str, ...]) -> Column:
+        choices = F.lit([group.split() for group in groups])
+        return F.forall(choices, lambda terms: F.arrays_overlap(words, terms))
+
+    kinds = names_where({kind: has_all(groups) for kind, groups in OFFER_TERMS.items()})
+    return F.nullif(F.array_join(kinds, " + "), F.lit(""))
+
+
 def promo_families(observations: DataFrame, taxonomy: Taxonomy = REPORT_TAXONOMY) -> DataFrame:
-    """One row per promotion text, with its keyword class and its family.
+    """One row per promotion text, with its keyword class, what it offers, and its family.
 
     A family is named after its most shown text. `family_unclassified_pct` is the share of its
     showings that fall in no class: a large family with a high share deserves a new class.
@@ -55,10 +84,12 @@ def promo_families(observations: DataFrame, taxonomy: Taxonomy = REPORT_TAXONOMY
         .groupBy("promo_text")
         .agg(F.count("*").alias("n_promos"))
         .withColumn("words", F.when(F.size(words) > 0, words).otherwise(F.array("promo_text")))
-        .withColumn("node", F.md5(F.array_join("words", " ")))
+        .withColumn("offer", offer_of("words"))
+        .withColumn("node", F.coalesce("offer", F.md5(F.array_join("words", " "))))
         .withColumn("promo_class", taxonomy.classify("promo_text"))
     )
-    components = connected_components(_related(texts.select("node", "words").distinct()))
+    templates = texts.where(F.isnull("offer")).select("node", "words").distinct()
+    components = connected_components(_related(templates))
     members = lookup(texts.drop("words"), components, ["node"], "left")
     members = members.withColumn("component", F.coalesce("component", "node"))
 
@@ -71,7 +102,7 @@ def promo_families(observations: DataFrame, taxonomy: Taxonomy = REPORT_TAXONOMY
         (F.sum(unclassified) * 100 / F.sum(shown)).alias("family_unclassified_pct"),
     )
     return lookup(members, checkpointed(families), ["component"]).select(
-        "promo_text", "promo_class", "n_promos", *families.drop("component").columns
+        "promo_text", "promo_class", "offer", "n_promos", *families.drop("component").columns
     )
 
 

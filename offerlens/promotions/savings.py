@@ -8,25 +8,39 @@ from pyspark.sql import functions as F
 from offerlens.functions.calendar import week_of
 from offerlens.functions.money import MONEY, mean_amount
 from offerlens.functions.page_text import MENU_PRICE, amount
+from offerlens.functions.text import plain
 from offerlens.observations import RECORD_KEY, available
+from offerlens.operators.skew import lookup
+from offerlens.session import checkpointed
 
-# How lower-cased promotion texts state their terms.
+# How promotion texts state their terms, once they are made `plain`.
 PERCENT_OFF = r"(?<![0-9.])([0-9]{1,2}(?:\.[0-9]+)?|100) ?% ?(?:off|de descuento)"
 AMOUNT_OFF = (rf"descuento de {MENU_PRICE}", rf"{MENU_PRICE} de descuento")
-FREE_DELIVERY = r"env[ií]o gratis|(?:free|zero) shipping"
+FREE_DELIVERY = r"envio gratis|(?:free|zero) shipping"
 MINIMUM_ORDER = rf"(?:desde|pasar de|pedidos de) {MENU_PRICE}"
 
 
-def saving(words: Column, price: Column, delivery_fee: Column) -> Column:
-    """What a lower-cased promotion text takes off a one-product order; 0 if it states nothing."""
+def terms_of(text: Column | str) -> Column:
+    """What a text offers: `percent` or `pesos` off, `free_delivery`, and from which `minimum`."""
+    words = plain(text)
 
     def stated(pattern: str) -> Column:
-        return F.when(words.rlike(pattern), amount(F.regexp_extract(words, pattern, 1)))
+        return amount(F.regexp_extract(words, pattern, 1))
 
-    by_percent = F.round(price * stated(PERCENT_OFF).cast("decimal(5,2)") / 100, 2)
-    off_price = F.least(F.coalesce(by_percent, *map(stated, AMOUNT_OFF), F.lit(0)), price)
-    off_fee = F.when(words.rlike(FREE_DELIVERY), delivery_fee).otherwise(0)
-    return F.when(price < stated(MINIMUM_ORDER), 0).otherwise(off_price + off_fee).try_cast(MONEY)
+    return F.struct(
+        stated(PERCENT_OFF).cast("decimal(5,2)").alias("percent"),
+        F.coalesce(*map(stated, AMOUNT_OFF)).alias("pesos"),
+        words.rlike(FREE_DELIVERY).alias("free_delivery"),
+        stated(MINIMUM_ORDER).alias("minimum"),
+    )
+
+
+def saving(terms: Column, price: Column, delivery_fee: Column) -> Column:
+    """What a promotion's `terms` take off a one-product order; 0 if they state nothing."""
+    by_percent = F.round(price * terms["percent"] / 100, 2)
+    off_price = F.least(F.coalesce(by_percent, terms["pesos"], F.lit(0)), price)
+    off_fee = F.when(terms["free_delivery"], delivery_fee).otherwise(0)
+    return F.when(price < terms["minimum"], 0).otherwise(off_price + off_fee).try_cast(MONEY)
 
 
 def promo_savings(observations: DataFrame) -> DataFrame:
@@ -37,13 +51,17 @@ def promo_savings(observations: DataFrame) -> DataFrame:
     """
     price, fee, total = F.col("price_product"), F.col("delivery_fee"), F.col("final_price_total")
     best = F.col("best_saving")
-    return (
+    entries = (
         available(observations)
         .where((price > 0) & (fee >= 0) & total.isNotNull())
         .withColumn("text", F.explode_outer("discounts_active"))
-        .withColumn("words", F.lower("text"))
+    )
+    # Each distinct text is read once, not once for every record that shows it.
+    texts = checkpointed(entries.select("text").distinct().withColumn("terms", terms_of("text")))
+    return (
+        lookup(entries, texts, ["text"], "left")
         .groupBy(*RECORD_KEY, week_of("observed_at").alias("week_start"), total)
-        .agg(F.max(saving(F.col("words"), price, fee)).alias("best_saving"))
+        .agg(F.max(saving(F.col("terms"), price, fee)).alias("best_saving"))
         .groupBy("platform", "week_start")
         .agg(
             F.count("*").alias("n_offers"),

@@ -1,7 +1,7 @@
 WITH entries AS (
     SELECT *,
-           regexp_replace(lower(unnest(list_append(discounts_active, ''))),
-                          '\$[\t-\r\x{85}\p{Z}]*', '$', 'g') AS words
+           replace(regexp_replace(strip_accents(lower(unnest(list_append(discounts_active, '')))),
+                                  '[\t-\r\x{85}\p{Z}]+', ' ', 'g'), '$ ', '$') AS words
     FROM {{distinct_valid_records}}
     WHERE price_product > 0 AND delivery_fee >= 0 AND final_price_total IS NOT NULL
 ), terms AS (
@@ -18,7 +18,7 @@ WITH entries AS (
            max(if(price_product < stated[4], 0,
                   least(coalesce(round(price_product::DECIMAL(20, 2) * stated[1] * 0.01, 2),
                                  stated[2], stated[3], 0), price_product)
-                  + if(regexp_matches(words, 'env[ií]o gratis|(free|zero) shipping'),
+                  + if(regexp_matches(words, 'envio gratis|(free|zero) shipping'),
                        delivery_fee, 0))) AS saving
     FROM terms
     GROUP BY run_id, platform, address_id, product_id, week_start, final_price_total

@@ -80,6 +80,29 @@ def test_families_join_wordings_and_expose_unclassified_kinds(spark):
     assert values(weekly, *figures) == [(2, 3, 100)]
 
 
+def test_wordings_of_one_offer_are_one_family_and_a_double_offer_chains_nothing(spark):
+    offers = {
+        "free delivery": [
+            "Envío gratis al pasar de $149",
+            "ENVÍO GRATIS de madrugada",
+            "Hoy tu envio gratis llega solo",
+            "Envi\u0301o gratis en tu colonia",
+            "Zero shipping all afternoon",
+        ],
+        "percent off": [
+            "10% de descuento en postres",
+            "botanas: 25% OFF por tiempo limitado",
+            "5% de descuento en pedidos de $200",
+        ],
+        "free delivery + percent off": ["Envío gratis y 10% de descuento en postres"],
+        "coupon": ["Cupón AB12 para tu próxima orden", "Escribe tu codigo al pagar"],
+        None: ["Coffee break: 100% grano local"],
+    }
+    found = families.promo_families(showing(spark, *offers.values()))
+    expected = [(text, offer, min(texts)) for offer, texts in offers.items() for text in texts]
+    assert values(found, "promo_text", "offer", "family") == sorted(expected)
+
+
 def test_families_equal_comparing_all_pairs(spark):
     draw = random.Random(0)
     words = ["x" + a + b for a in "bcdfg" for b in "aeiouh"]
@@ -108,6 +131,8 @@ def test_what_a_promotion_takes_off_an_order_of_100_with_a_fee_of_30(spark):
         "envío gratis y 10% de descuento": 40,
         "envío gratis al pasar de $100": 30,
         "envío gratis al pasar de $149": 0,
+        "ENVI\u0301O gratis en tu colonia": 30,
+        "15\xa0%\xa0de\ndescuento": 15,
         "descuento de $25 al pedir cenas": 25,
         "$1,000 de descuento": 100,
         "coffee break: 100% grano local": 0,
@@ -115,7 +140,7 @@ def test_what_a_promotion_takes_off_an_order_of_100_with_a_fee_of_30(spark):
         None: 0,
     }
     texts = spark.createDataFrame([(text,) for text in expected], "words string")
-    saving = savings.saving(F.col("words"), F.lit(100), F.lit(30))
+    saving = savings.saving(savings.terms_of("words"), F.lit(100), F.lit(30))
     assert dict(texts.select("words", saving).collect()) == expected
 
 
