@@ -36,13 +36,16 @@ def midnight(day: date) -> Column:
     return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
-def falls_on(moment: str, days: Collection[date]) -> Column:
-    """Whether `moment` lies on one of `days`, with a time range that a Parquet scan can use."""
-    if not days:
-        return F.lit(False)
-    start, end = midnight(min(days)), midnight(max(days)) + F.lit(timedelta(days=1))
-    is_listed = F.unix_date(day_of(moment)).isin(*((day - _EPOCH).days for day in days))
-    return (F.col(moment) >= start) & (F.col(moment) < end) & is_listed
+def local_time(instant: Column, time_zone: str) -> Column:
+    """What the clocks in `time_zone` show at `instant`."""
+    in_utc = midnight(_EPOCH) + F.unix_micros(instant) * F.lit(timedelta(microseconds=1))
+    return F.convert_timezone(F.lit("UTC"), F.lit(time_zone), in_utc)
+
+
+def is_one_of(day: str, days: Collection[date]) -> Column:
+    """Whether the date `day` is among `days`. Scans can skip by dates, but not by local times."""
+    listed = ", ".join(f"date'{one.isoformat()}'" for one in days)
+    return F.expr(f"{day} in ({listed})") if days else F.lit(False)
 
 
 def days_in(rows: DataFrame, moment: str) -> set[date]:

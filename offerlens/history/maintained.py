@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.functions.calendar import day_of, days_in, falls_on
+from offerlens.functions.calendar import day_of, days_in, is_one_of
 from offerlens.functions.money import mean_amount
 from offerlens.observations import OFFER_KEY, is_available, once_each
 from offerlens.operators.newest import newest_per_key
+from offerlens.operators.skew import fits_broadcast
 from offerlens.sources.stored import StoredTable
 
 
@@ -30,19 +31,26 @@ class CurrentOffers:
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path)
+        self.table = StoredTable(spark, path, OFFER_KEY)
 
     def apply(self, load: DataFrame) -> DataFrame:
         """Merge a load of observations into the table, and return the table.
 
         The later observation wins, not the later arrival. Error records say nothing about an
-        offer and are passed over. A load touches offers all over the table, so the table is
-        written anew; the history behind it is never read again.
+        offer and are passed over. Only the offers that the load changes are written.
         """
-        offers = load.where(F.col("scrape_status") != "error").select(*self.COLUMNS)
+        order = ["observed_at", "run_id"]
+        records = load.where(F.col("scrape_status") != "error").select(*self.COLUMNS)
+        offers = newest_per_key(records, OFFER_KEY, order)
         if self.table.exists():
-            offers = offers.unionByName(self.table.read())
-        return self.table.replace(newest_per_key(offers, OFFER_KEY, ["observed_at", "run_id"]))
+            stored = self.table.read().select(*OFFER_KEY, F.struct(*order).alias("stored"))
+            # A small load picks its few offers out of the table before any are shuffled.
+            if fits_broadcast(touched := records.select(*OFFER_KEY)):
+                stored = stored.join(F.broadcast(touched), list(OFFER_KEY), "left_semi")
+            is_newer = F.isnull("stored") | (F.struct(*order) > F.col("stored"))
+            offers = offers.join(stored, list(OFFER_KEY), "left").where(is_newer).drop("stored")
+        self.table.upsert(offers)
+        return self.table.read()
 
 
 class DailyKpis:
@@ -61,7 +69,7 @@ class DailyKpis:
         `observations` is everything loaded so far, `load` included. Adding the load to stored
         sums would be cheaper, but would count a redelivered record twice.
         """
-        touched = observations.where(falls_on("observed_at", days_in(load, "observed_at")))
+        touched = observations.where(is_one_of("date(observed_at)", days_in(load, "observed_at")))
         self.table.upsert(self._figures(touched, refreshed=True))
         return self.table.read()
 

@@ -77,6 +77,17 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/offerlens/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache `rows` for the duration of a block. What an executor loses is computed again."""
+    was_cached = rows.is_cached
+    try:
+        yield rows if was_cached else rows.persist()
+    finally:
+        if not was_cached:
+            rows.unpersist()
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where the loss of an executor cannot reach."""
     shared_folder(rows.sparkSession)

@@ -84,9 +84,9 @@ def _read_entries(spark: SparkSession, paths: Sequence[str], config: ConfigForma
     complaint = f"{config.title} is not a JSON array of objects: "
     for path in paths:
         require(spark, path, config.title)
-        if empty := empty_files(spark, path):
-            raise ValueError(complaint + empty[0])
     files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+    if empty := empty_files(files):
+        raise ValueError(complaint + ", ".join(empty))
     file, text = F.col("path"), F.col("content").cast("string")
     keys = [*(field.name for field in config.fields), *config.aliases.values()]
     failure = F.raise_error(F.concat(F.lit(complaint), file))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # The empty file that Spark leaves in a folder when a write to it has finished.
 _MARKER = "/_SUCCESS"
@@ -12,7 +13,7 @@ _MARKER = "/_SUCCESS"
 
 def _locate(spark: SparkSession, location: str) -> tuple:
     """The Hadoop file system and path of a location."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -40,7 +41,12 @@ def require(spark: SparkSession, pattern: str, what: str) -> None:
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern, sorted by name."""
-    return sorted(status.getPath().toString() for status in _statuses(spark, pattern))
+    if not (statuses := _statuses(spark, pattern)):
+        return []
+    # One joined text takes one call to the JVM, however many paths there are.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(joined.split("\0"))
 
 
 def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
@@ -51,11 +57,18 @@ def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
 def mark_complete(spark: SparkSession, pattern: str) -> None:
     """Mark the matching folders as completely written."""
     for folder in matching_paths(spark, pattern):
-        file_system, marker = _locate(spark, folder + _MARKER)
-        file_system.createNewFile(marker)
+        leave_mark(spark, folder + _MARKER)
 
 
-def empty_files(spark: SparkSession, pattern: str) -> list[str]:
-    """The matching files without a single byte, which Spark's readers pass over in silence."""
-    empty = (s for s in _statuses(spark, pattern) if s.getLen() == 0 and s.isFile())
-    return [status.getPath().toString() for status in empty]
+def leave_mark(spark: SparkSession, location: str) -> None:
+    """Create an empty file whose name records a fact, unless it is there already."""
+    file_system, path = _locate(spark, location)
+    file_system.createNewFile(path)
+
+
+def empty_files(files: DataFrame) -> list[str]:
+    """The files of a `binaryFile` table without a single byte, which it passes over in silence."""
+    if len(files._jdf.inputFiles()) == files.count():
+        return []
+    located = (_locate(files.sparkSession, unquote(uri)) for uri in files.inputFiles())
+    return [path.toString() for system, path in located if not system.getFileStatus(path).getLen()]

@@ -7,25 +7,33 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from offerlens.functions.calendar import days_in, falls_on, midnight, monday_of, week_of
+from offerlens.functions.calendar import day_of, days_in, is_one_of, midnight, monday_of, week_of
 from offerlens.operators.newest import one_per_key
 from offerlens.operators.skew import fits_broadcast
+from offerlens.session import cached
 from offerlens.sources import folders
 
+FAN_IN = 8
+
+_DAY = "log_day"
+
 
 @dataclass(frozen=True)
 class KeyedLog:
     """A Parquet table with one row per key, partitioned by the week of column `time`.
 
     Rows with the same key must have the same time. A new row then has to be compared with the
-    stored rows of its own day only, however long the log grows.
+    stored rows of its own day only, however long the log grows. Files are sorted by `clustered_by`
+    and then by day, so that a filter on these skips most of their pages.
 
-    Each insert has a folder of its own in the weeks it touches, which counts once it is marked
+    Each insert has a numbered folder in the weeks it touches, which counts once it is marked
     complete. Whatever a stopped insert left unmarked is ignored, and the next try adds it again.
+    Like a carry in counting, every 8th insert takes in the 7 before it, every 64th the 63 before
+    it, and so on: a week of one insert a minute is never spread over more than 30 folders.
     """
 
     spark: SparkSession
@@ -33,6 +41,7 @@ class KeyedLog:
     schema: T.StructType
     keys: Sequence[str]
     time: str
+    clustered_by: Sequence[str] = ()
 
     def exists(self) -> bool:
         """Whether any row has been written."""
@@ -40,41 +49,83 @@ class KeyedLog:
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._read_weeks(lambda week: True)
+        return self._read_weeks(lambda week: True).drop(_DAY)
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of some days. The files of other weeks are neither listed nor opened."""
         weeks = set(map(monday_of, days))
-        return self._read_weeks(lambda week: week in weeks).where(falls_on(self.time, days))
+        return self._read_weeks(lambda week: week in weeks).where(is_one_of(_DAY, days)).drop(_DAY)
 
-    def read_since(self, day: date) -> DataFrame:
-        """The rows from `day` on."""
-        rows = self._read_weeks(lambda week: week >= monday_of(day))
-        return rows.where(F.col(self.time) >= midnight(day))
+    def read_since(self, day: date, before: date | None = None) -> DataFrame:
+        """The rows from `day` on, or only those of them `before` another day."""
+        rows = self._read_weeks(lambda week: monday_of(day) <= week <= (before or date.max))
+        rows = rows.where(F.col(_DAY) < midnight(before).cast("date")) if before else rows
+        return rows.where(F.col(_DAY) >= midnight(day).cast("date")).drop(_DAY)
 
-    def insert_new(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
+    def insert_new(
+        self, rows: DataFrame, days: Collection[date] | None = None, scope: Column | None = None
+    ) -> None:
         """Insert one row for each key that the log lacks. Doing it again changes nothing.
 
-        If `rows` are costly to compute, name the `days` on which they can fall; they are then
-        computed only once.
+        Name the `days` on which `rows` can fall if they are known, and a `scope` that all of
+        them meet to narrow down the stored rows that they are compared with.
         """
         # With the time in front, the sort seldom has to compare the other columns.
         key = list(dict.fromkeys([self.time, *self.keys]))
-        new = one_per_key(rows.select(*self.schema.names), key)
-        if self.exists():
-            stored = self.read_days(days_in(rows, self.time) if days is None else days)
+        if not self.exists():
+            self._write(one_per_key(rows.select(*self.schema.names), key), {})
+            return
+        with cached(rows):
+            days = days_in(rows, self.time) if days is None else days
+            stored = self.read_days(days).where(F.lit(True) if scope is None else scope)
             # A small batch picks its few matches out of the stored keys before any are shuffled.
-            if days is None and fits_broadcast(rows.select(*key)):
+            if fits_broadcast(rows.select(*key)):
                 stored = stored.join(F.broadcast(rows.select(*key)), key, "left_semi")
-            new = new.join(stored, key, "left_anti")
-        insert = uuid.uuid4().hex
-        levels = {"week": week_of(self.time), "insert": F.lit(insert)}
-        new.withColumns(levels).write.partitionBy(*levels).parquet(self.path, mode="append")
-        folders.mark_complete(self.spark, f"{self.path}/week=*/insert={insert}")
+            new = one_per_key(rows.select(*self.schema.names), key).join(stored, key, "left_anti")
+            numbers, taken_in = {}, []
+            for week in set(map(monday_of, days)):
+                inserts = self._inserts(week)
+                numbers[week] = max(inserts, default=0) + 1
+                taken_in += [inserts[n] for n in inserts if n > _last_outside(numbers[week])]
+            self._write(new.unionByName(self._read(taken_in).drop(_DAY)), numbers)
+
+    def _write(self, rows: DataFrame, numbers: dict[date, int]) -> None:
+        attempt, week = uuid.uuid4().hex, week_of(self.time)
+        by_week = (F.when(week == midnight(day).cast("date"), n) for day, n in numbers.items())
+        insert = F.format_string(f"%09d-{attempt}", F.coalesce(*by_week, F.lit(1)))
+        rows = rows.withColumns({"week": week, "insert": insert, _DAY: day_of(self.time)})
+        rows = rows.sortWithinPartitions("week", "insert", *self.clustered_by, _DAY)
+        rows.write.partitionBy("week", "insert").parquet(self.path, mode="append")
+        if not numbers:
+            folders.mark_complete(self.spark, f"{self.path}/week=*/insert={1:09}-{attempt}")
+        for monday, number in sorted(numbers.items()):
+            folder = f"{self.path}/week={monday}/insert={number:09}-{attempt}"
+            folders.mark_complete(self.spark, folder)
+
+    def _inserts(self, week: date) -> dict[int, str]:
+        """By number, the complete folders of a week that no later one has taken in."""
+        live: dict[int, str] = {}
+        attempts = folders.matching_paths(self.spark, f"{self.path}/week={week}/insert=[0-9]*")
+        for folder in reversed(attempts):
+            number = int(folder.rpartition("=")[2].partition("-")[0])
+            is_outside = not live or number <= _last_outside(min(live))
+            if is_outside and folders.complete_folders(self.spark, folder):
+                live[number] = folder
+        return live
 
     def _read_weeks(self, is_wanted: Callable[[date], bool]) -> DataFrame:
-        inserts = []
-        for week in folders.matching_paths(self.spark, f"{self.path}/week=*"):
-            if is_wanted(date.fromisoformat(week.rpartition("=")[2])):
-                inserts += folders.complete_folders(self.spark, f"{week}/insert=*")
-        return self.spark.read.schema(self.schema).parquet(*inserts)
+        listed = folders.matching_paths(self.spark, f"{self.path}/week=*")
+        weeks = filter(is_wanted, (date.fromisoformat(name.rpartition("=")[2]) for name in listed))
+        return self._read([folder for week in weeks for folder in self._inserts(week).values()])
+
+    def _read(self, inserts: list[str]) -> DataFrame:
+        columns = T.StructType([*self.schema]).add(_DAY, "date")
+        return self.spark.read.schema(columns).parquet(*inserts)
+
+
+def _last_outside(number: int) -> int:
+    """The number of the last insert that insert `number` does not take in; 0 if there is none."""
+    span = 1
+    while number % (span * FAN_IN) == 0:
+        span *= FAN_IN
+    return number - span

@@ -13,16 +13,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlens.functions.calendar import local_time
 from offerlens.functions.json_text import object_array, typed
 from offerlens.operators.skew import lookup
 from offerlens.session import checkpointed
-from offerlens.sources.folders import empty_files, require
+from offerlens.sources.folders import matching_paths, require
 from offerlens.sources.schemas import RECORD_FIELDS
 
 logger = logging.getLogger(__name__)
 
-NAMES_IN_WARNING = 5
-
 # The JSON key of each record column.
 _JSON_KEYS = {name: name for name in RECORD_FIELDS} | {"observed_at": "timestamp"}
 
@@ -37,20 +36,25 @@ def is_combined() -> Column:
     return is_json() & F.col("file_name").startswith("combined_")
 
 
-def read_snapshot_folders(spark: SparkSession, *folders: str) -> DataFrame:
-    """The JSON files that lie directly in `folders` (paths or glob patterns), a row each."""
+def read_snapshot_folders(spark: SparkSession, *folders: str, time_zone: str = "UTC") -> DataFrame:
+    """The JSON files that lie directly in `folders` (paths or glob patterns), a row each.
+
+    `written_at` is the local time in `time_zone` at which a file was last changed.
+    """
     patterns = [f"{folder}/*.json" for folder in folders]
     for pattern in patterns:
         require(spark, pattern, "Snapshot files")
     files = spark.read.format("binaryFile").load(patterns)
-    # An empty combined file must still hide the older ones, or stale data would pass as current.
-    if empty := [(path,) for pattern in patterns for path in empty_files(spark, pattern)]:
-        files = files.unionByName(spark.createDataFrame(empty, ["path"]), allowMissingColumns=True)
+    # Spark passes over empty files. But an empty combined file must still hide the older ones,
+    # or stale data would pass as current.
+    listed = [(path,) for pattern in patterns for path in matching_paths(spark, pattern)]
+    empty = spark.createDataFrame(listed, "path string").subtract(files.select("path"))
+    files = files.unionByName(empty, allowMissingColumns=True)
     return files.select(
         F.xxhash64("path").alias("file_id"),
         F.regexp_extract("path", r"^(.*)/", 1).alias("folder"),
         F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("written_at"),
+        local_time(F.col("modificationTime"), time_zone).alias("written_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
     )
 
@@ -85,17 +89,23 @@ def unpack(files: DataFrame, *kept: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class SnapshotLoad:
-    """The records read from some files, and how many files had to be skipped."""
+    """The records read from some files, and the `folder` and `file_name` of each skipped file."""
 
     records: DataFrame
     n_records: int
-    n_skipped_files: int
+    skipped_files: DataFrame
+
+    def required(self) -> SnapshotLoad:
+        """This load. Raises ValueError if it has no record."""
+        if not self.n_records:
+            raise ValueError("No snapshot records were found; run a collection first")
+        return self
 
 
 def load_records(
     files: DataFrame, *kept: str, fields: Iterable[str] = RECORD_FIELDS
 ) -> SnapshotLoad:
-    """Parse `files` once, and warn about those that are skipped as unreadable.
+    """Parse `files` once, and warn by name about each that is skipped as unreadable.
 
     Records have the given `fields`, and their file's `folder`, `file_name` and `kept` columns.
     """
@@ -104,20 +114,17 @@ def load_records(
     skipped = F.isnull("record_pos")
     n_records, n_skipped = rows.agg(F.count("record_pos"), F.count_if(skipped)).first()
     if n_skipped:
-        paths = rows.where(skipped).select(F.concat_ws("/", "folder", "file_name"))
-        examples = ", ".join(path for (path,) in paths.take(NAMES_IN_WARNING))
-        logger.warning("Skipped %d unreadable snapshot files, among them %s", n_skipped, examples)
-    return SnapshotLoad(rows.where(~skipped), n_records, n_skipped)
+        logger.warning("Skipped %d unreadable snapshot files", n_skipped)
+        for file in rows.where(skipped).select("folder", "file_name").toLocalIterator(True):
+            logger.warning("Skipped %s/%s", *file)
+    return SnapshotLoad(rows.where(~skipped), n_records, rows.where(skipped).select(*origin))
 
 
 def latest_records(
     files: DataFrame, *kept: str, fields: Iterable[str] = RECORD_FIELDS
 ) -> DataFrame:
     """The records of every folder's current files. Raises ValueError if there are none."""
-    load = load_records(current_files(files), *kept, fields=fields)
-    if not load.n_records:
-        raise ValueError("No snapshot records were found; run a collection first")
-    return load.records
+    return load_records(current_files(files), *kept, fields=fields).required().records
 
 
 def load_audit(files: DataFrame) -> DataFrame:

@@ -26,6 +26,8 @@ Result = TypeVar("Result")
 MAX_PATCHES = 16
 MAX_CONCURRENT_WRITES = 6
 
+# A patch names the keys in its first column's metadata, so readers need not know them.
+_KEYS = "offerlens.keys"
 _DIGITS = 9
 _EDITION_PATTERN = "edition=" + "[0-9]" * _DIGITS
 
@@ -75,13 +77,12 @@ class StoredTable:
         base, patches = self.spark.read.parquet(folder), self._patches(folder).complete()
         if not patches:
             return base
-        if not self.keys:
-            raise ValueError(f"The table at {self.editions.path} has patches; name its keys")
+        keys = list(self.keys) or self.spark.read.parquet(patches[-1]).schema[0].metadata[_KEYS]
         changes = self.spark.read.schema(base.schema).parquet(*patches)
-        unchanged = base.join(changes, list(self.keys), "left_anti").select(*base.columns)
+        unchanged = base.join(changes, keys, "left_anti").select(*base.columns)
         # A later patch has a greater number, and so a greater path.
         changes = changes.withColumn("_patch", F.col("_metadata.file_path"))
-        return unchanged.union(newest_per_key(changes, self.keys, ["_patch"]).drop("_patch"))
+        return unchanged.union(newest_per_key(changes, keys, ["_patch"]).drop("_patch"))
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the table's content, and return them as stored."""
@@ -92,17 +93,20 @@ class StoredTable:
         """Insert `rows`, each in place of a stored row with the same keys.
 
         Only these rows are written, as a patch on the newest edition. After `MAX_PATCHES` the
-        table is folded into a new edition, so reading does not slow down over time.
+        table is folded into a new edition, so reading does not slow down over time. Files are
+        sorted by the keys, which lets a filter on the first key skip most of their pages.
         """
         if not self.keys:
             raise ValueError(f"The table at {self.editions.path} needs keys for an upsert")
+        rows = rows.sortWithinPartitions(*self.keys)
         if not self.exists():
             self.replace(rows)
             return
         patches = self._patches(self.editions.newest())
-        patches.add(rows.write.format("parquet"))
+        labelled = rows.withMetadata(rows.columns[0], {_KEYS: list(self.keys)})
+        patches.add(labelled.write.format("parquet"))
         if len(patches.complete()) > MAX_PATCHES:
-            self.replace(self.read())
+            self.replace(self.read().sortWithinPartitions(*self.keys))
 
     def _patches(self, edition: str) -> Editions:
         return Editions(self.spark, f"{edition}-patches")

@@ -7,7 +7,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from offerlens.competition.head_to_head import CONTEST_KEY, own_rival_pairs
 from offerlens.functions.calendar import day_of, days_in, midnight
@@ -17,89 +16,106 @@ from offerlens.observations import OFFER_KEY, RECORD_KEY, available
 from offerlens.operators.newest import newest_per_key
 from offerlens.operators.series import Previous, Series
 from offerlens.operators.skew import HeavyKeys, lookup
-from offerlens.session import checkpointed
+from offerlens.session import cached
+from offerlens.sources import folders
 from offerlens.sources.keyed_log import KeyedLog
 from offerlens.sources.stored import StoredTable, write_together
-from offerlens.streaming.job import LATE_AFTER, StreamJob, is_late
+from offerlens.streaming.job import LATE_AFTER, BatchJob, is_late
 
 MAX_PAIR_DISTANCE = timedelta(hours=2)
+OFFER_BUCKETS = 1024
 
 _TIME_ORDER = ("observed_at", "run_id")
-# With the time in the key, a filter on it reaches all the files of the alerts table.
-_ALERT_KEY = (*RECORD_KEY, "observed_at")
+# With the day leading the key, a filter on it skips most of the alerts table.
+_ALERT_KEY = ("day", *RECORD_KEY)
 
 
-class FeeDropAlerts(StreamJob):
+class FeeDropAlerts(BatchJob):
     """An alert for each sighting of a rival's offer whose fee is below that of the one before.
 
     A sighting that arrives out of order changes which one comes before its successor. That can
     raise, alter or withdraw an alert, so the alerts are a table that is updated by key. Late
     records are too stale to alert on and are ignored.
+
+    Besides the log of sightings, each offer's last one before a *horizon* day is kept, so a batch
+    needs only that and the days since. Both are clustered by a hash bucket of the offer, and a
+    batch reads only the buckets that it touches.
     """
 
     def __init__(self, observations: DataFrame, folder: str, market: Market = DEFAULT_MARKET):
         fees = available(observations).where(~market.is_own() & ~is_late())
-        sightings = fees.select(*RECORD_KEY, "observed_at", "delivery_fee")
+        bucket = F.pmod(F.hash(*OFFER_KEY), F.lit(OFFER_BUCKETS)).alias("bucket")
+        sightings = fees.select(*RECORD_KEY, "observed_at", "delivery_fee", bucket)
         super().__init__(sightings.dropna(subset="delivery_fee"), folder)
+        spark, columns = self.spark, sightings.schema
         self.log = KeyedLog(
-            self.spark, f"{folder}/sightings", sightings.schema, RECORD_KEY, "observed_at"
+            spark, f"{folder}/sightings", columns, RECORD_KEY, "observed_at", ["bucket"]
         )
-        self.settled = StoredTable(self.spark, f"{folder}/last_sightings")
-        self.table = StoredTable(self.spark, f"{folder}/alerts", keys=_ALERT_KEY)
-
-    def writer(self) -> DataStreamWriter:
-        return self.stream.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
+        self.settled = StoredTable(spark, f"{folder}/last_sightings", ["bucket", *OFFER_KEY])
+        self.table = StoredTable(spark, f"{folder}/alerts", keys=_ALERT_KEY)
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Log the new sightings, and judge each offer again from its earliest one on."""
-        touched = checkpointed(batch.groupBy(*OFFER_KEY).agg(F.min("observed_at").alias("since")))
-        (first_day,) = touched.agg(F.min(day_of("since"))).first()
-        if first_day is None:
-            return
-        self.log.insert_new(batch)
-
-        history = self._history(first_day)
-        sightings = lookup(history, touched, OFFER_KEY)
+        with cached(batch):
+            extent = batch.agg(F.collect_set(day_of("observed_at")), F.collect_set("bucket"))
+            days, buckets = extent.first()
+            if not days:
+                return
+            in_buckets = F.expr(f"bucket IN ({', '.join(map(str, buckets))})")
+            self.log.insert_new(batch, days, in_buckets)
+            touched = batch.groupBy(*OFFER_KEY).agg(F.min("observed_at").alias("since"))
+            sightings = lookup(self.history(min(days)).where(in_buckets), touched, OFFER_KEY)
+            self._update_alerts(sightings, min(days))
+            self._settle(sightings, min(days))
+
+    def result(self) -> DataFrame:
+        rows = self.table.read() if self.table.exists() else self._judged(self.log.read_days(()))
+        alerts = rows.where(F.col("fee_drop") > 0)
+        return alerts.select(
+            *RECORD_KEY, "observed_at", "delivery_fee", "previous_at", "previous_fee", "fee_drop"
+        )
+
+    def history(self, first_day: date) -> DataFrame:
+        """At least all sightings from `first_day` on, and each offer's last one before that."""
+        horizon = self._horizon()
+        if horizon is None or first_day < horizon:
+            return self.log.read()
+        recent = self.log.read_since(horizon)
+        return recent.unionByName(self.settled.read()) if self.settled.exists() else recent
+
+    def _update_alerts(self, sightings: DataFrame, first_day: date) -> None:
         is_affected = F.col("observed_at") >= F.col("since")
         predecessors = newest_per_key(sightings.where(~is_affected), OFFER_KEY, _TIME_ORDER)
         relevant = sightings.where(is_affected).unionByName(predecessors)
-        verdicts = self._judged(relevant, HeavyKeys.of(history, OFFER_KEY)).where(is_affected)
+        heavy = HeavyKeys.of(sightings.where(is_affected), OFFER_KEY)
+        verdicts = self._judged(relevant, heavy).where(is_affected)
 
         is_change = F.col("fee_drop") > 0
         if self.table.exists():
-            recent = self.result().where(F.col("observed_at") >= midnight(first_day))
-            standing = recent.select(*RECORD_KEY, F.lit(True).alias("was_alert"))
+            recent = self.table.read().where(F.col("day") >= midnight(first_day).cast("date"))
+            standing = recent.where(is_change).select(*RECORD_KEY, F.lit(True).alias("was_alert"))
             verdicts = verdicts.join(standing, list(RECORD_KEY), "left")
             is_change |= F.col("was_alert")
-        self.table.upsert(verdicts.where(is_change).drop("since", "was_alert"))
+        changes = verdicts.where(is_change).drop("bucket", "since", "was_alert")
+        self.table.upsert(changes.withColumn("day", day_of("observed_at")))
 
-    def result(self) -> DataFrame:
-        rows = self.table.read() if self.table.exists() else self._judged(self.log.read_days(()))
-        alerts = rows.where(F.col("fee_drop") > 0)
-        return alerts.select(*self.stream.columns, "previous_at", "previous_fee", "fee_drop")
+    def _settle(self, sightings: DataFrame, first_day: date) -> None:
+        """Move the horizon up to where no more sightings are due, or patch in a backfill.
 
-    def _history(self, first_day: date) -> DataFrame:
-        """At least all sightings from `first_day` on, and each offer's last one before that.
-
-        The log up to a `horizon` day is kept condensed to one sighting per offer, so a batch
-        reads just that and the days since. Only a batch that reaches back beyond the horizon,
-        as a backfill may, has to read the whole log.
+        The horizon is marked last. Until then only this batch can run again, and to it all the
+        sightings that were settled early are past anyway.
         """
-        stored = self.settled.read().first() if self.settled.exists() else None
-        if stored and stored.horizon <= first_day:
-            recent = self.log.read_since(stored.horizon)
-            history = self.settled.read().drop("horizon").unionByName(recent)
-        else:
-            history = self.log.read()
-        horizon = first_day - LATE_AFTER
-        if not stored or not horizon <= stored.horizon <= first_day:
-            earlier = history.where(F.col("observed_at") < midnight(horizon))
-            # One blank row, which matches no offer, keeps the horizon even if nothing is earlier.
-            last_sightings = newest_per_key(earlier, OFFER_KEY, _TIME_ORDER).unionByName(
-                self.spark.range(1, numPartitions=1).drop("id"), allowMissingColumns=True
-            )
-            self.settled.replace(last_sightings.withColumn("horizon", F.lit(horizon)))
-        return history
+        horizon, due = self._horizon(), first_day - min(LATE_AFTER, first_day - date.min)
+        if horizon and not due <= horizon <= first_day:
+            backfilled = sightings.where(F.col("observed_at") < midnight(horizon)).drop("since")
+            earlier = self.log.read_since(horizon, before=due) if horizon < due else backfilled
+            self.settled.upsert(newest_per_key(earlier, OFFER_KEY, _TIME_ORDER))
+        if not horizon or horizon < due:
+            folders.leave_mark(self.spark, f"{self.folder}/horizons/{due}")
+
+    def _horizon(self) -> date | None:
+        marks = folders.matching_paths(self.spark, f"{self.folder}/horizons/[0-9]*")
+        return date.fromisoformat(marks[-1].rpartition("/")[2]) if marks else None
 
     @staticmethod
     def _judged(sightings: DataFrame, heavy: HeavyKeys | None = None) -> DataFrame:
@@ -112,7 +128,7 @@ class FeeDropAlerts(StreamJob):
         )
 
 
-class RivalUndercuts(StreamJob):
+class RivalUndercuts(BatchJob):
     """Each own offer that a rival undercuts in the same run, within `MAX_PAIR_DISTANCE`.
 
     Whichever side of a pair arrives second finds the other in the log of offers.
@@ -130,26 +146,24 @@ class RivalUndercuts(StreamJob):
         pair_schema, pair_key = self._undercuts(self.stream).schema, [*CONTEST_KEY, "rival"]
         self.pairs = KeyedLog(self.spark, f"{folder}/undercuts", pair_schema, pair_key, "own_at")
 
-    def writer(self) -> DataStreamWriter:
-        return self.stream.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
-
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Pair the new offers with each other and with logged ones, and log them.
 
         Either write may finish without the other: a batch that is run again finds the same pairs.
         """
-        candidates, nearby = batch, None
-        if self.offers.exists():
+        with cached(batch):
             days = days_in(batch, "observed_at")
             nearby = {day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)}
-            contests = batch.select(*CONTEST_KEY).distinct()
-            partners = self.offers.read_days(nearby).join(contests, list(CONTEST_KEY), "left_semi")
-            candidates = batch.unionByName(partners)
-        writes = [
-            partial(self.pairs.insert_new, self._undercuts(candidates), nearby),
-            partial(self.offers.insert_new, batch),
-        ]
-        write_together(batch.sparkSession, writes)
+            candidates = batch
+            if self.offers.exists():
+                contests = batch.select(*CONTEST_KEY).distinct()
+                partners = lookup(self.offers.read_days(nearby), contests, CONTEST_KEY, "left_semi")
+                candidates = batch.unionByName(partners)
+            writes = [
+                partial(self.pairs.insert_new, self._undercuts(candidates), nearby),
+                partial(self.offers.insert_new, batch, days),
+            ]
+            write_together(batch.sparkSession, writes)
 
     def result(self) -> DataFrame:
         return self.pairs.read()

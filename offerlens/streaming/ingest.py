@@ -10,7 +10,7 @@ from offerlens.observations import RECORD_KEY
 from offerlens.sources import snapshots
 from offerlens.sources.keyed_log import KeyedLog
 from offerlens.sources.schemas import RECORD_FIELDS
-from offerlens.streaming.job import StreamJob, is_late
+from offerlens.streaming.job import BatchJob, StreamJob, is_late
 
 
 class SnapshotIngest(StreamJob):
@@ -42,7 +42,7 @@ class SnapshotIngest(StreamJob):
         return rows.where(F.col("outcome") == outcome)
 
 
-class ObservationDeduplication(StreamJob):
+class ObservationDeduplication(BatchJob):
     """Stores each observation once, however far apart its copies come, and marks late ones."""
 
     def __init__(self, observations: DataFrame, folder: str):
@@ -51,8 +51,8 @@ class ObservationDeduplication(StreamJob):
             self.spark, f"{folder}/observations", self.stream.schema, RECORD_KEY, "observed_at"
         )
 
-    def writer(self) -> DataStreamWriter:
-        return self.stream.writeStream.foreachBatch(lambda batch, _: self.log.insert_new(batch))
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.log.insert_new(batch)
 
     def result(self) -> DataFrame:
         return self.log.read()

@@ -50,3 +50,14 @@ class StreamJob(ABC):
 
     def _resumable(self) -> DataStreamWriter:
         return self.writer().option("checkpointLocation", f"{self.folder}/progress")
+
+
+class BatchJob(StreamJob):
+    """A stream that is applied to stored tables batch by batch, and holds no state in Spark."""
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the tables up to date with a batch, which may be a repeat of the last one."""
+
+    def writer(self) -> DataStreamWriter:
+        return self.stream.writeStream.foreachBatch(self.apply)

@@ -2,55 +2,77 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from offerlens.functions.calendar import days_in
-from offerlens.functions.measures import DELIVERY_FEE, ETA, FREE_PCT, TOTAL, record_count, tallied
+from offerlens.functions.calendar import day_of, days_in, is_one_of
+from offerlens.functions.measures import DELIVERY_FEE, ETA, FREE_PCT, TOTAL, tallied
+from offerlens.functions.money import ratio
 from offerlens.observations import available
+from offerlens.operators.skew import lookup
+from offerlens.session import cached
 from offerlens.sources.keyed_log import KeyedLog
 from offerlens.sources.stored import StoredTable
-from offerlens.streaming.job import StreamJob
+from offerlens.streaming.job import BatchJob
 
 
-class RollingKpis(StreamJob):
+class RollingKpis(BatchJob):
     """KPIs per platform and city over 24 hours, with a new window every eight hours.
 
-    Spark keeps a few sums per window, platform and city as state, and each batch stores just
-    the windows that it changed.
+    The table holds each window's sums and the last batch that was added to them. A batch reads
+    and rewrites just the windows that it touches, however old these are.
     """
 
-    def __init__(self, observations: DataFrame, folder: str):
-        figures = {
-            "n_records": record_count(),
-            "avg_fee": DELIVERY_FEE.mean(),
-            "avg_total": TOTAL.mean(),
-            "avg_eta": ETA.mean(),
-            "free_pct": FREE_PCT.mean(),
-        }
-        windows = (
-            tallied(available(observations).dropna(subset="city"))
-            .groupBy(F.window("observed_at", "24 hours", "8 hours"), "platform", "city")
-            .agg(*(figure.alias(name) for name, figure in figures.items()))
-            .select(F.col("window.start").alias("window_start"), "platform", "city", *figures)
-        )
-        super().__init__(windows, folder)
-        self.table = StoredTable(
-            self.spark, f"{folder}/rolling_kpis", keys=["window_start", "platform", "city"]
-        )
+    KEYS = ("window_start", "platform", "city")
+    MEANS = {"avg_fee": DELIVERY_FEE, "avg_total": TOTAL, "avg_eta": ETA, "free_pct": FREE_PCT}
 
-    def writer(self) -> DataStreamWriter:
-        updates = self.stream.writeStream.outputMode("update")
-        return updates.foreachBatch(lambda batch, _: self.table.upsert(batch))
+    def __init__(self, observations: DataFrame, folder: str):
+        tallies = [name for measure in self.MEANS.values() for name in measure.tallies]
+        records = tallied(available(observations).dropna(subset="city"))
+        self.sums = ["n_records", *tallies]
+        counted = records.withColumn("n_records", F.lit(1))
+        super().__init__(counted.select("observed_at", "platform", "city", *self.sums), folder)
+        self.table = StoredTable(self.spark, f"{folder}/rolling_kpis", ["day", *self.KEYS])
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        added = self._window_sums(batch)
+        if not self.table.exists():
+            self.table.upsert(self._with_figures(added, batch_id))
+            return
+        with cached(added):
+            stored = self.table.read().where(is_one_of("day", days_in(added, "window_start")))
+            stored = stored.select(*self.KEYS, F.struct("batch_id", *self.sums).alias("stored"))
+            totals = {
+                name: (F.zeroifnull(name) + F.zeroifnull(f"stored.{name}")).cast(kind)
+                for name, kind in added.select(*self.sums).dtypes
+            }
+            merged = added.join(stored, list(self.KEYS), "left")
+            merged = merged.where(F.coalesce("stored.batch_id", F.lit(-1)) < batch_id)
+            self.table.upsert(self._with_figures(merged.withColumns(totals), batch_id))
 
     def result(self) -> DataFrame:
-        if not self.table.exists():
-            return self.spark.createDataFrame([], self.stream.schema)
-        return self.table.read()
+        if self.table.exists():
+            rows = self.table.read()
+        else:
+            nothing = self.spark.createDataFrame([], self.stream.schema)
+            rows = self._with_figures(self._window_sums(nothing), 0)
+        return rows.select(*self.KEYS, "n_records", *self.MEANS)
+
+    def _window_sums(self, records: DataFrame) -> DataFrame:
+        return (
+            records.withColumn("window_start", F.window("observed_at", "24 hours", "8 hours").start)
+            .groupBy(*self.KEYS)
+            .agg(*(F.sum(name).alias(name) for name in self.sums))
+        )
+
+    def _with_figures(self, sums: DataFrame, batch_id: int) -> DataFrame:
+        means = (ratio(*map(F.col, mean.tallies)).alias(name) for name, mean in self.MEANS.items())
+        last_batch = F.lit(batch_id).cast("long").alias("batch_id")
+        day = day_of("window_start").alias("day")
+        return sums.select(day, *self.KEYS, *means, *self.sums, last_batch)
 
 
-class CollectionHealth(StreamJob):
+class CollectionHealth(BatchJob):
     """Visits and failures per platform and ten minutes; a failing majority is an outage."""
 
     def __init__(self, visits: DataFrame, folder: str):
@@ -66,15 +88,17 @@ class CollectionHealth(StreamJob):
         self.log = KeyedLog(
             self.spark, f"{folder}/visits", outcomes.schema, ["visit_id"], "visited_at"
         )
-        self.table = StoredTable(self.spark, f"{folder}/health", keys=["platform", "window_start"])
-
-    def writer(self) -> DataStreamWriter:
-        return self.stream.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
-
-    def apply(self, batch: DataFrame) -> None:
-        """Log the new visits, then count anew the windows of the days that they fall on."""
-        self.log.insert_new(batch)
-        self.table.upsert(self._windows(self.log.read_days(days_in(batch, "visited_at"))))
+        self.table = StoredTable(self.spark, f"{folder}/health", keys=["window_start", "platform"])
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Log the new visits, then count anew the windows that they fall in."""
+        with cached(batch):
+            days = days_in(batch, "visited_at")
+            self.log.insert_new(batch, days)
+            touched = batch.select(_health_window(), "platform").distinct()
+            windows = self._windows(self.log.read_days(days))
+            changed = lookup(windows, touched, self.table.keys, "left_semi")
+            self.table.upsert(changed.select(*windows.columns))
 
     def result(self) -> DataFrame:
         return self.table.read() if self.table.exists() else self._windows(self.log.read_days(()))
@@ -83,7 +107,7 @@ class CollectionHealth(StreamJob):
     def _windows(visits: DataFrame) -> DataFrame:
         n_bad = F.col("n_failed") + F.col("n_unreachable")
         return (
-            visits.withColumn("window_start", F.window("visited_at", "10 minutes").start)
+            visits.select("*", _health_window())
             .groupBy("platform", "window_start")
             .agg(
                 F.count("*").alias("n_visits"),
@@ -92,3 +116,7 @@ class CollectionHealth(StreamJob):
             )
             .withColumn("is_outage", n_bad * 2 > F.col("n_visits"))
         )
+
+
+def _health_window() -> Column:
+    return F.window("visited_at", "10 minutes").start.alias("window_start")

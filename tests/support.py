@@ -1,6 +1,7 @@
 """Building small tables, and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -147,6 +148,18 @@ def labels_by_brute_force(nodes, edges):
     return labels
 
 
+@contextmanager
+def counting_rows_read(spark):
+    """Give a list that, after the block, holds the input rows of each stage that ran in it."""
+    context, counts = spark.sparkContext._jsc.sc(), []
+    first_stage = context.dagScheduler().nextStageId()
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    for stage in range(first_stage, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(stage):
+            counts.append(context.statusStore().lastStageAttempt(stage).inputRecords())
+
+
 def _sorted_rows(arrow):
     def order(row):
         exact = [repr(value) for value in row if not isinstance(value, float)]

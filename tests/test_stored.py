@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from offerlens import session
 from offerlens.operators.components import connected_components
-from offerlens.sources import folders, stored
+from offerlens.sources import folders, keyed_log, stored
 from offerlens.sources.keyed_log import KeyedLog
 from offerlens.sources.stored import StoredTable
 from tests.support import at, values
@@ -47,6 +47,13 @@ def test_upserts_replace_by_key_and_are_folded_in(spark, tmp_path, monkeypatch):
     assert len(table.editions.complete()) == 2
 
 
+def test_a_patched_table_can_be_read_without_knowing_its_keys(spark, tmp_path):
+    for load in range(2):
+        rows = spark.range(load, load + 2).select(F.lit(load).alias("load"), "id")
+        StoredTable(spark, str(tmp_path), keys=["id"]).upsert(rows)
+    assert values(StoredTable(spark, str(tmp_path)).read()) == [(0, 0), (1, 1), (1, 2)]
+
+
 def test_reading_before_any_write_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, str(tmp_path)).read()
@@ -80,6 +87,27 @@ def test_reading_some_days_of_a_log_touches_only_their_weeks(spark, log):
     assert values(log.read_since(at(8).date()), "id") == [(8,), (30,)]
 
 
+def test_the_folders_read_stay_few_as_inserts_pile_up(spark, log, monkeypatch):
+    monkeypatch.setattr(keyed_log, "FAN_IN", 3)
+    n_folders = []
+    for number in range(11):
+        log.insert_new(sightings(spark, (0, at(0), ""), (number, at(0, number), "")))
+        n_folders.append(len({file.rpartition("/")[0] for file in log.read().inputFiles()}))
+    assert n_folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3]
+    assert values(log.read(), "id") == [(number,) for number in range(11)]
+
+
+def test_a_fold_that_stopped_hides_nothing(spark, log, monkeypatch):
+    monkeypatch.setattr(keyed_log, "FAN_IN", 2)
+    log.insert_new(sightings(spark, (1, at(0), "")))
+    with monkeypatch.context() as patched:
+        patched.setattr(folders, "mark_complete", lambda spark, pattern: None)
+        log.insert_new(sightings(spark, (2, at(0), "")))
+    assert values(log.read(), "id") == [(1,)]
+    log.insert_new(sightings(spark, (2, at(0), "")))
+    assert values(log.read(), "id") == [(1,), (2,)]
+
+
 def test_an_insert_that_stopped_between_two_weeks_is_completed_by_the_next(spark, log, monkeypatch):
     rows, mark = sightings(spark, (1, at(0), ""), (2, at(7), "")), folders.mark_complete
 

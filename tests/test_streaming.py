@@ -10,11 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from offerlens import Tables
 from offerlens.definitions import sql_definitions
+from offerlens.session import session_settings
 from offerlens.sources.keyed_log import KeyedLog
 from offerlens.sources.stored import Editions
 from offerlens.streaming import queries
 from offerlens.streaming.ingest import ObservationDeduplication, SnapshotIngest
-from tests.support import arrow_table, assert_same_rows, at, run_sql, values
+from tests.support import arrow_table, assert_same_rows, at, counting_rows_read, run_sql, values
 
 SOURCES = {
     "stream_dedupe_observations": "observations",
@@ -81,7 +82,7 @@ def test_a_stop_between_a_write_and_the_batch_commit(
     assert_same_rows(result, run_sql(awkward_folder, sql_definitions()[name]))
 
 
-def test_window_state_survives_the_folding_of_its_table(
+def test_window_sums_survive_the_folding_of_their_table_and_need_no_state(
     spark, awkward_folder, tmp_path, monkeypatch
 ):
     monkeypatch.setattr("offerlens.sources.stored.MAX_PATCHES", 1)
@@ -90,6 +91,39 @@ def test_window_state_survives_the_folding_of_its_table(
         windows = queries.stream_rolling_kpis(spark, str(tmp_path), f"{tmp_path}/out")
     assert_same_rows(windows, run_sql(awkward_folder, sql_definitions()["stream_rolling_kpis"]))
     assert len(Editions(spark, f"{tmp_path}/out/rolling_kpis").complete()) == 2
+    assert not (tmp_path / "out/progress/state").exists()
+
+
+def test_a_batch_rewrites_only_the_health_windows_that_it_touches(spark, tmp_path):
+    for visits in ({1: 0, 2: 30, 3: 60}, {4: 35}):
+        rows = [{"visit_id": key, "visited_at": at(minutes=n)} for key, n in visits.items()]
+        deliver(tmp_path, "visits", arrow_table("visits", rows))
+        queries.stream_collection_health(spark, str(tmp_path), f"{tmp_path}/out")
+    (patch,) = tmp_path.glob("out/health/*-patches/*")
+    assert values(spark.read.parquet(str(patch)), "window_start", "n_visits") == [(at(0, 0.5), 2)]
+
+
+def test_a_batch_of_one_offer_does_not_read_all_offers(spark, tmp_path):
+    def rows_read_for(n_offers, day, fee):
+        row = {"run_id": day, "platform": "pilot", "delivery_fee": fee, "observed_at": at(day)}
+        rows = arrow_table("observations", [row]).take([0] * n_offers)
+        place = rows.column_names.index("address_id")
+        addresses = [list(map(str, range(n_offers)))]
+        deliver(tmp_path, "observations", rows.set_column(place, "address_id", addresses))
+        with counting_rows_read(spark) as counts:
+            queries.stream_fee_drop_alerts(spark, str(tmp_path), f"{tmp_path}/out")
+        return sum(counts)
+
+    # Small pages stand in for a table that is large beside its pages.
+    with session_settings(spark, {"parquet.page.row.count.limit": "200"}):
+        rows_read_for(50_000, day=1, fee=30)
+        assert rows_read_for(1, day=2, fee=20) < 10_000
+        # The horizon passes the first day once, and settles its sightings.
+        assert rows_read_for(1, day=9, fee=15) >= 50_000
+        assert rows_read_for(1, day=10, fee=10) < 10_000
+        assert rows_read_for(1, day=3, fee=18) < 10_000
+    alerts = queries.stream_fee_drop_alerts(spark, str(tmp_path), f"{tmp_path}/out")
+    assert values(alerts, "run_id", "fee_drop") == [(2, 10), (3, 2), (9, 3), (10, 5)]
 
 
 def test_a_sighting_out_of_order_withdraws_an_alert(spark, tmp_path):
