@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -10,6 +11,12 @@ from pyspark.sql import types as T
 
 # ISO 8601 without a zone. Spark's cast alone would also take a bare year, or drop a zone.
 LOCAL_TIME_FORMAT = r"\A(?!0000)\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?)?\z"
+# A field's value with more digits than a double keeps. No string opens right after a letter, so
+# in valid JSON this cannot match inside one.
+LONG_NUMBER = (
+    r'("(?<=\w")\s*+:\s*+)(?=[-\d.]{16})'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)(?=\s*+[,}])"
+)
 
 
 def object_array(text: Column, fields: Iterable[str]) -> Column:
@@ -17,17 +24,20 @@ def object_array(text: Column, fields: Iterable[str]) -> Column:
 
     Left to itself, `from_json` takes a lone object for an array, ignores whatever follows the
     closing bracket, and reads on past some syntax errors. Framing the text as the first of two
-    list entries in an object brings all three to light. Fields stay text, so that a badly typed
-    one cannot spoil its record; see `typed`.
+    list entries in an object brings all three to light. The list's key and its second entry are
+    a random seal, so no text can close the frame and forge another. Fields stay text, so that a
+    badly typed one cannot spoil its record, and long numbers keep their digits; see `typed`.
     """
     record = T.StructType([T.StructField(name, T.StringType()) for name in fields])
-    frame = T.StructType().add("entries", T.ArrayType(T.ArrayType(record))).add("broken", "string")
-    framed = F.concat(F.lit('{"entries":['), text, F.lit(",[]]}"))
+    seal, sealed = f"seal{uuid.uuid4().hex}", record.names[0]
+    frame = T.StructType().add(seal, T.ArrayType(T.ArrayType(record))).add("broken", "string")
+    exact = F.regexp_replace(text, LONG_NUMBER, '$1"$2"')
+    framed = F.concat(F.lit(f'{{"{seal}":['), exact, F.lit(f',[{{"{sealed}":"{seal}"}}]]}}'))
     options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
 
     def content(parsed: Column) -> Column:
-        objects = F.get(parsed.entries, 0)
-        is_whole = parsed.broken.isNull() & (F.size(parsed.entries) == 2)
+        objects, ending = F.get(parsed[seal], 0), F.get(F.get(parsed[seal], 1), 0)
+        is_whole = parsed.broken.isNull() & (ending[sealed] == seal)
         return F.when(is_whole & F.forall(objects, F.isnotnull), objects)
 
     # Binding the parsed value to a lambda variable keeps Spark from parsing once per use.
@@ -43,6 +53,6 @@ def typed(raw: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.TimestampNTZType):
         return F.when(raw.rlike(LOCAL_TIME_FORMAT), raw.try_cast(kind))
     if isinstance(kind, T.IntegerType):
-        number = raw.try_cast("double")
+        number = raw.try_cast("decimal(38,27)")
         return F.when(number % 1 == 0, number.try_cast(kind))
     return raw.try_cast(kind)

@@ -27,6 +27,8 @@ class Market:
     required_cities: tuple[str, ...] = ("Miraluna", "Norvalle", "Valdoria")
     lunch_hours: tuple[int, ...] = (12, 13)
     dinner_hours: tuple[int, ...] = (19, 20)
+    # The zone of the records' local times. File times and load times are given in it too.
+    time_zone: str = "UTC"
 
     @classmethod
     def from_json(cls, text: str) -> Market:

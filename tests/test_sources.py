@@ -2,7 +2,9 @@
 
 import csv
 import json
+import os
 import random
+from datetime import timezone
 from decimal import Decimal
 
 import pytest
@@ -29,6 +31,8 @@ def test_a_body_is_readable_exactly_if_it_is_a_json_array_of_objects(spark):
     bodies += [sound[:n] + typo + sound[n + 1 :] for n in range(len(sound)) for typo in typos]
     bodies += [sound + tail for tail in (" \n", "x", "]", ",[]", ",[]]", sound)]
     bodies += ["[]", "{}", "null", "[null]", "[[]]", "[1]", '["x"]', '[""]', '""', "[{'a': 1}]"]
+    bodies += ['[{}],[]],"x":[[]', '[]],"entries":[[{}]', "[{}],[{}]]}"]
+    bodies += ['[{"a": 01234567890123456}]', '[{"a": "b\\": 1234567890123456789,"}]']
 
     def size_by_python(body):
         try:
@@ -62,6 +66,34 @@ def test_a_bad_field_is_null_and_its_record_stays(spark):
     ]
 
 
+def test_long_amounts_keep_their_digits_and_a_time_with_a_unit_is_no_number(spark):
+    body = """[{"price_product": 1234567890123456.78, "estimated_delivery_min": "12d"},
+               {"price_product": 1.00499999999999999999, "estimated_delivery_min": "12"},
+               {"price_product": "1f", "estimated_delivery_min": 1.2e1}]"""
+    files = table(spark, "snapshot_files", {"file_name": "own.json", "body": body})
+    columns = ["record_pos", "price_product", "estimated_delivery_min"]
+    assert values(snapshots.latest_records(files), *columns) == [
+        (1, Decimal("1234567890123456.78"), None),
+        (2, 1, 12),
+        (3, None, 12),
+    ]
+
+
+def test_a_file_time_is_given_in_the_markets_zone_and_not_the_sessions(spark, tmp_path):
+    (tmp_path / "own.json").write_text("[]")
+    os.utime(tmp_path / "own.json", (0, at(0, 12).replace(tzinfo=timezone.utc).timestamp()))
+    for zone, hour in [("UTC", 12), ("America/Mexico_City", 6)]:
+        files = snapshots.read_snapshot_folders(spark, str(tmp_path), time_zone=zone)
+        assert values(files, "written_at") == [(at(0, hour),)]
+
+
+def test_every_skipped_file_is_named(spark, caplog):
+    names = [f"broken_{number}.json" for number in range(9)]
+    files = table(spark, "snapshot_files", *({"file_name": name} for name in names))
+    assert values(snapshots.load_records(files).skipped_files) == [("team", name) for name in names]
+    assert all(f"Skipped team/{name}" in caplog.text for name in names)
+
+
 def test_the_newest_combined_file_wins_even_if_it_is_broken(spark, tmp_path, caplog):
     files = {
         "a/combined_2026-01-01_10-00.json": "[{}]",
@@ -132,6 +164,14 @@ def test_missing_or_broken_configuration_is_an_error(spark, tmp_path):
             config_files.read_product_catalog(spark, f"{tmp_path}/products.json")
 
 
+def test_an_empty_list_inside_a_folder_is_an_error(spark, tmp_path):
+    (tmp_path / "north").mkdir()
+    (tmp_path / "south.json").write_text('[{"id": "a"}]')
+    (tmp_path / "north" / "a list.json").touch()
+    with pytest.raises(ValueError, match="north/a list.json"):
+        config_files.read_address_lists(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("export", [queries.export_platform_json, queries.export_combined_csv])
 def test_exports_lose_nothing_and_a_second_one_adds_nothing(spark, tmp_path, export):
     rows = [
