@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions.calendar import day_of
+from offerlens.functions.money import mean_amount
 from offerlens.market import DEFAULT_MARKET, Market
 from offerlens.observations import available, once_each
 
+MIN_EXTRA_ORDERS = 1e-6
+
 _ADDRESS_DAY = ["address_id", "funnel_date"]
 
 
@@ -32,13 +35,7 @@ def traffic_with_fee_gap(
         (own_total * n_rival - rival_total * n_own).alias("gap_numerator"),
         (n_own * n_rival).alias("gap_denominator"),
     )
-    sessions, orders = F.col("n_sessions"), F.col("n_orders")
-    traffic = (
-        funnel_days.where((sessions > 0) & orders.between(0, sessions))
-        .groupBy(*_ADDRESS_DAY)
-        .agg(F.sum(sessions).alias("n_sessions"), F.sum(orders).alias("n_orders"))
-    )
-    return traffic.join(gaps.dropna(subset="gap_numerator"), _ADDRESS_DAY)
+    return _sound_traffic(funnel_days).join(gaps.dropna(subset="gap_numerator"), _ADDRESS_DAY)
 
 
 def conversion_by_fee_gap(
@@ -60,3 +57,61 @@ def conversion_by_fee_gap(
         )
         .withColumn("conversion_pct", F.col("n_orders") * 100 / F.col("n_sessions"))
     )
+
+
+def free_delivery_payoff(
+    observations: DataFrame,
+    funnel_days: DataFrame,
+    addresses: DataFrame,
+    market: Market = DEFAULT_MARKET,
+) -> DataFrame:
+    """Per city: the orders to expect on paid days if delivery were free, and what each would cost.
+
+    An address's own order rate on its free days is applied to the sessions of its paid days, so
+    only addresses with both kinds of day count. The cost is null unless orders would rise.
+    """
+    fee, sessions, orders = F.col("delivery_fee"), F.col("n_sessions"), F.col("n_orders")
+    own = available(observations).where(market.is_own() & (fee >= 0))
+    daily_fees = (
+        once_each(own, fee, day_of("observed_at").alias("funnel_date"))
+        .groupBy(*_ADDRESS_DAY)
+        .agg(mean_amount(fee).alias("delivery_fee"))
+    )
+
+    def paid(value: Column) -> Column:
+        return F.sum(F.when(fee > 0, value))
+
+    def free(value: Column) -> Column:
+        return F.sum(F.when(fee == 0, value))
+
+    # Summing the gains, and not the totals, keeps a small gain from drowning in rounding.
+    gain = paid(sessions).cast("double") * free(orders) / free(sessions) - paid(orders)
+    sums = {"paid_sessions": sessions, "paid_orders": orders, "fees_forgone": orders * fee}
+    per_address = (
+        _sound_traffic(funnel_days)
+        .join(daily_fees, _ADDRESS_DAY)
+        .groupBy("address_id")
+        .agg(*(paid(value).alias(name) for name, value in sums.items()), gain.alias("gain"))
+        .dropna(subset="gain")
+    )
+    extra = F.sum("gain")
+    cost = F.sum("fees_forgone") / F.when(extra > MIN_EXTRA_ORDERS, extra)
+    return (
+        per_address.join(addresses.select("address_id", "city").dropna(), "address_id")
+        .groupBy("city")
+        .agg(
+            F.count("*").alias("n_addresses"),
+            *(F.sum(name).alias(name) for name in sums),
+            (F.sum("paid_orders") + extra).alias("expected_orders"),
+            cost.alias("cost_per_extra_order"),
+        )
+    )
+
+
+def _sound_traffic(funnel_days: DataFrame) -> DataFrame:
+    sessions, orders = F.col("n_sessions"), F.col("n_orders")
+    return (
+        funnel_days.where((sessions > 0) & orders.between(0, sessions))
+        .groupBy(*_ADDRESS_DAY)
+        .agg(F.sum(sessions).alias("n_sessions"), F.sum(orders).alias("n_orders"))
+    )

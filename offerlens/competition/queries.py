@@ -63,3 +63,10 @@ def conversion_by_fee_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     observations, funnel_days = tables.read("observations", "funnel_days")
     return conversion.conversion_by_fee_gap(observations, funnel_days, tables.market)
+
+
+def free_delivery_payoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, the orders that free delivery would bring and the fees given up for each."""
+    tables = Tables(spark, data_dir)
+    inputs = tables.read("observations", "funnel_days", "addresses")
+    return conversion.free_delivery_payoff(*inputs, tables.market)
