@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.collection import summaries
-from offerlens.collection.records import COLLECTED_SCHEMA, observation_records
+from offerlens.collection.records import COLLECTED_SCHEMA, INPUT_TABLES, observation_records
 from offerlens.market import Market
 from offerlens.operators.skew import lookup
 from offerlens.plans.work_lists import numbered_addresses
@@ -23,8 +23,6 @@ from offerlens.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
-_INPUTS = ("addresses", "products", "platforms", "runs", "visits", "captures", "menu_lines")
-
 
 def collect(
     tables: Tables, output: str, platforms: Sequence[str] = (), address_limit: int | None = None
@@ -32,22 +30,18 @@ def collect(
     """Build the observation records and save them under `output`; return them.
 
     `platforms` and `address_limit` (the first so many addresses of each list) narrow the job
-    down; left empty, they take everything. Nothing is written if nothing was collected.
+    down; left empty or below 1, they take everything. If nothing was collected, there is no
+    combined output.
     """
-    inputs = {name: tables[name] for name in _INPUTS}
-    inputs["visits"] = _chosen(inputs["visits"], inputs["addresses"], platforms, address_limit)
-    records = checkpointed(observation_records(**inputs))
-    if records.isEmpty():
-        logger.warning("Nothing was collected")
-        return records
-
+    if not _collect_to_json(tables, output, platforms, address_limit):
+        return tables.spark.createDataFrame([], COLLECTED_SCHEMA)
+    saved = _saved_records(tables, output)
     writes = [
-        partial(exports.write_platform_and_combined_json, records, output),
-        partial(exports.write_csv, records, f"{output}/combined_csv"),
-        partial(_save_summaries, records, output, tables.market),
+        partial(exports.write_csv, saved, f"{output}/combined_csv"),
+        lambda: _save_summaries(_run_tallies(saved, tables), output, tables.market),
     ]
     write_together(tables.spark, writes)
-    return records
+    return saved
 
 
 def collect_and_report(
@@ -62,24 +56,57 @@ def collect_and_report(
     The report is made from the saved combined JSON and goes to a folder of its own. If it
     fails, the records stay as they are, and `report_only` makes it again without collecting.
     """
-    collected = None if report_only else collect(tables, output, platforms, address_limit)
-    if collected is not None and collected.isEmpty():
-        tallies = publish.report_tallies(collected, tables.market, ["run_id"])
+    if report_only or _collect_to_json(tables, output, platforms, address_limit):
+        saved = _saved_records(tables, output)
+
+        def report() -> DataFrame:
+            # The report scans its input more than once, and JSON would be parsed every time.
+            parsed = written_out(saved.select("run_id", *publish.REPORT_INPUTS))
+            tallies = _run_tallies(parsed, tables)
+            parts = publish.report_tables(parsed, tallies, tables, ["run_id"])
+            writes = [partial(publish.save_tables, tables.spark, f"{output}/report", parts)]
+            if not report_only:
+                writes.append(partial(_save_summaries, tallies, output, tables.market))
+            write_together(tables.spark, writes)
+            return tallies
+
+        as_csv = partial(exports.write_csv, saved, f"{output}/combined_csv")
+        tallies, *_ = write_together(tables.spark, [report] if report_only else [report, as_csv])
     else:
-        saved = exports.read_json(tables.spark, f"{output}/combined_json", COLLECTED_SCHEMA)
-        # The report scans its input more than once, and JSON would be parsed every time.
-        parsed = written_out(saved.select("run_id", *publish.REPORT_INPUTS))
-        tallies = publish.write_report(parsed, tables, f"{output}/report", ["run_id"])
+        tallies = _run_tallies(tables.spark.createDataFrame([], COLLECTED_SCHEMA), tables)
     by_run = tallies.groupBy("run_id", "platform")
     return by_run.agg(*summaries.status_counts(), *kpi_columns(tables.market))
 
 
+def _collect_to_json(
+    tables: Tables, output: str, platforms: Sequence[str], address_limit: int | None
+) -> bool:
+    """Compute the records once, straight into the JSON output; return whether there are any."""
+    inputs = {name: tables[name] for name in INPUT_TABLES}
+    inputs["visits"] = _chosen(inputs["visits"], inputs["addresses"], platforms, address_limit)
+    if not inputs["visits"].isEmpty():
+        lines = exports.write_platform_json(observation_records(**inputs), output)
+        if not lines.isEmpty():
+            exports.write_combined_json(lines, output)
+            return True
+    logger.warning("Nothing was collected")
+    return False
+
+
+def _saved_records(tables: Tables, output: str) -> DataFrame:
+    return exports.read_json(tables.spark, f"{output}/combined_json", COLLECTED_SCHEMA)
+
+
+def _run_tallies(records: DataFrame, tables: Tables) -> DataFrame:
+    return publish.report_tallies(records, tables.market, ["run_id"])
+
+
 def _chosen(
     visits: DataFrame, addresses: DataFrame, platforms: Sequence[str], address_limit: int | None
 ) -> DataFrame:
     if platforms:
         visits = visits.where(F.col("platform").isin(*platforms))
-    if address_limit:
+    if address_limit and address_limit > 0:
         first = numbered_addresses(addresses).where(F.col("address_no") <= address_limit)
         first = checkpointed(first.select("address_id"))
         visits = lookup(visits, first, ["address_id"], "left_semi")

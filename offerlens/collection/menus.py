@@ -9,9 +9,13 @@ from offerlens.functions import page_text
 from offerlens.functions.money import mean_amount
 from offerlens.functions.text import strip
 from offerlens.operators.skew import lookup
+from offerlens.session import checkpointed
 
 # A menu line names its item before any line break, middle dot or amount.
 ITEM_NAME = r"^[^\n·$]*"
+# The words that lead up to an amount, as in 'desde MX$99'.
+PRICE_LEAD_IN = r"(?:(?:desde|a partir de|precio:?) *)?(?:mxn? ?)?\$"
+MAX_NAME_WORDS = 12
 
 
 def matched_lines(captures: DataFrame, products: DataFrame, menu_lines: DataFrame) -> DataFrame:
@@ -52,25 +56,49 @@ def catalog_candidates(
 ) -> DataFrame:
     """The priced items of each restaurant that no product matches, and on how many menus they are.
 
-    Pages that were opened blindly may be another store's, and are left out.
+    A description often follows the name without any separator. So a text counts under the most
+    frequent name of its restaurant that it begins with. Pages that were opened blindly may be
+    another store's, and are left out.
     """
     is_named = page_text.place_of_name(F.col("card_texts"), F.col("restaurant")).isNotNull()
     lines = _lines_of_stores(captures.where(is_named), menu_lines)
     # A restaurant has no more terms than the catalog lists.
     terms = _terms(products).groupBy("restaurant").agg(F.collect_set("term").alias("terms"))
     is_known = F.exists("terms", lambda term: F.col("words").contains(term)).eqNullSafe(True)
-    item = F.nullif(strip(F.regexp_extract("words", ITEM_NAME, 0)), F.lit(""))
-    return (
+    before_amount = F.regexp_extract(F.regexp_replace("words", PRICE_LEAD_IN, "\n"), ITEM_NAME, 0)
+    text = F.nullif(strip(before_amount), F.lit("")).alias("text")
+    items = checkpointed(
         lookup(lines, terms, ["restaurant"], "left")
         .where(~is_known)
-        .groupBy("restaurant", item.alias("item"), "capture_id")
+        .groupBy("restaurant", text, "capture_id")
         .agg(F.min(page_text.amount(_number())).alias("price"))
         .dropna()
+    )
+    return (
+        lookup(items, checkpointed(_item_names(items)), ["restaurant", "text"])
+        .groupBy("restaurant", "item", "capture_id")
+        .agg(F.min("price").alias("price"))
         .groupBy("restaurant", "item")
         .agg(F.count("*").alias("n_menus"), mean_amount("price").alias("avg_price"))
     )
 
 
+def _item_names(items: DataFrame) -> DataFrame:
+    """For each restaurant's `text`, the `item` that it names; of equally frequent, the shortest."""
+    texts = items.groupBy("restaurant", "text").count()
+    beginnings = F.transform(
+        F.sequence(F.lit(1), F.lit(MAX_NAME_WORDS)),
+        lambda n_words: F.call_function("substring_index", F.col("text"), F.lit(" "), n_words),
+    )
+    item = F.explode(F.array_union(beginnings, F.array("text"))).alias("item")
+    choices = texts.select("restaurant", "text", item)
+    return (
+        choices.join(texts.withColumnRenamed("text", "item"), ["restaurant", "item"])
+        .groupBy("restaurant", "text")
+        .agg(F.min_by("item", F.struct(-F.col("count"), "item")).alias("item"))
+    )
+
+
 def _terms(products: DataFrame) -> DataFrame:
     """Each product's distinct lower-cased terms; its name, if it has no list of terms."""
     terms = F.transform(F.coalesce("search_terms", F.array("product_name")), F.lower)

@@ -15,6 +15,7 @@ from offerlens.plans.work_lists import distinct_entries
 from offerlens.sources.schemas import LONG, RECORD_FIELDS, schema
 
 COLLECTED_SCHEMA = schema(visit_id=LONG, run_id=LONG, **RECORD_FIELDS)
+INPUT_TABLES = ("addresses", "products", "platforms", "runs", "visits", "captures", "menu_lines")
 
 _STORE_KEY = ["visit_id", "restaurant"]
 
@@ -24,7 +25,7 @@ def error_rows(
 ) -> DataFrame:
     """A row for each product that a visit failed to reach, with the level and the message."""
     stores = captures.where(pages.has_cards()).select(*_STORE_KEY).distinct()
-    attempts = _with_errors(_attempts(visits.distinct(), runs, products), stores)
+    attempts = _with_errors(_attempts(visits.distinct(), runs, products, visits), stores)
     return attempts.where(F.isnotnull("error_level")).select(
         "visit_id", "product_id", "run_id", "platform", "address_id", "error_level", "error_message"
     )
@@ -46,9 +47,10 @@ def observation_records(
     record has status 'error' and no figures, but still counts as available.
     """
     places = addresses.select("address_id", "city", "zone", "zone_type", "full_address")
-    located = lookup(visits.distinct(), places, ["address_id"])
+    located = lookup(visits.distinct(), places, ["address_id"], sized_by=visits)
     terms = platforms.select("platform", "fee_rule", "service_rate")
-    attempts = _attempts(lookup(located, terms, ["platform"], "left"), runs, products)
+    located = lookup(located, terms, ["platform"], "left", sized_by=visits)
+    attempts = _attempts(located, runs, products, visits)
     attempts = _with_errors(attempts, _store_pages(captures, products, menu_lines))
 
     succeeded = F.isnull("error_level")
@@ -77,14 +79,22 @@ def observation_records(
     )
 
 
-def _attempts(visits: DataFrame, runs: DataFrame, products: DataFrame) -> DataFrame:
-    """Pair each visit with the catalog products that its run asks for."""
-    asked = lookup(visits, runs.select("run_id", "product_ids"), ["run_id"])
-    asked = asked.withColumn("product_id", F.explode(distinct_entries("product_ids")))
+def _attempts(
+    visits: DataFrame, runs: DataFrame, products: DataFrame, raw_visits: DataFrame
+) -> DataFrame:
+    """Pair each visit with the catalog products that its run asks for.
+
+    Skew is measured on the `raw_visits`, so that `visits` are computed only once.
+    """
+    wishes = runs.select("run_id", "product_ids")
+    product = F.explode(distinct_entries("product_ids")).alias("product_id")
+    asked = lookup(visits, wishes, ["run_id"], sized_by=raw_visits).select("*", product)
     catalog = products.select(
         "product_id", "product_name", F.col("category").alias("product_category"), "restaurant"
     )
-    return lookup(asked.drop("product_ids"), catalog, ["product_id"])
+    demand = raw_visits.groupBy("run_id").count().join(wishes, "run_id").select(product, "count")
+    paired = lookup(asked, catalog, ["product_id"], sized_by=demand, weight="count")
+    return paired.drop("product_ids")
 
 
 def _store_pages(captures: DataFrame, products: DataFrame, menu_lines: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from offerlens.functions.text import names_where
 from offerlens.observations import OFFER_KEY
 from offerlens.sources import snapshots
 from offerlens.sources.keyed_log import KeyedLog
-from offerlens.sources.schemas import FLAG, RECORD_FIELDS, schema
+from offerlens.sources.schemas import FLAG, LOCAL_TIME, RECORD_FIELDS, schema
 from offerlens.sources.stored import StoredTable
 
 # Snapshot files carry no run id, so the time tells two sightings of an offer apart.
@@ -23,13 +23,20 @@ class ObservationHistory:
     def __init__(self, spark: SparkSession, folder: str):
         columns = schema(**RECORD_FIELDS, from_snapshot=FLAG)
         self.log = KeyedLog(spark, f"{folder}/history", columns, IDENTITY, "observed_at")
+        self.mark = StoredTable(spark, f"{folder}/loaded_until")
         self.quarantine = StoredTable(
             spark, f"{folder}/quarantine", keys=["folder", "file_name", "record_pos"]
         )
 
     def add_observations(self, observations: DataFrame) -> None:
-        """Insert the observations that the history lacks."""
+        """Insert the observations that the history lacks, of those loaded since the last call.
+
+        The mark moves only when an insert has finished, so the first call seeds the history once.
+        """
+        if self.mark.exists() and (mark := self.mark.read().first().loaded_at):
+            observations = observations.where(F.col("loaded_at") >= F.lit(mark).cast(LOCAL_TIME))
         self.log.insert_new(observations.withColumn("from_snapshot", F.lit(False)))
+        self.mark.replace(observations.agg(F.max("loaded_at").cast("string").alias("loaded_at")))
 
     def merge_snapshots(self, files: DataFrame) -> DataFrame:
         """Insert the new records of snapshot files, and return a balance per platform and day.

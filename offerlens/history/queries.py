@@ -7,16 +7,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.functions.calendar import midnight
+from offerlens.collection.records import INPUT_TABLES, observation_records
+from offerlens.functions.calendar import local_time, midnight
 from offerlens.history import timelines, trends
 from offerlens.history.archive import ObservationHistory
+from offerlens.history.collected import CollectedHistory
 from offerlens.history.maintained import CurrentOffers, DailyKpis
 from offerlens.session import fresh_folder
+from offerlens.sources.loads import LOAD_FROM
 from offerlens.sources.stored import StoredTable
 from offerlens.sources.tables import Tables
 
-LOAD_FROM = date(2025, 4, 14)
-
 
 def weekly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices and fees week by week, per platform and city."""
@@ -64,6 +65,25 @@ def unavailability_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.unavailability_spells(Tables(spark, data_dir)["observations"])
 
 
+def collect_into_history(
+    spark: SparkSession, data_dir: str, output: str | None = None, load_from: date = LOAD_FROM
+) -> DataFrame:
+    """Add the collected records to the history that trends, checks and streams read.
+
+    The visits before a given day are one load and the rest another. `output` becomes a data
+    folder; it may be the input folder itself.
+    """
+    tables = Tables(spark, data_dir)
+    inputs = {name: tables[name] for name in INPUT_TABLES}
+    history = CollectedHistory(spark, output or fresh_folder(spark, "collected-history"))
+    history.start(tables["observations"])
+    is_earlier = F.col("visited_at") < midnight(load_from)
+    for is_in_load in (is_earlier, ~is_earlier):
+        records = observation_records(**inputs | {"visits": inputs["visits"].where(is_in_load)})
+        history.add(records, local_time(F.current_timestamp(), tables.market.time_zone))
+    return history.read().drop("loaded_at")
+
+
 def merge_snapshots_into_history(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -8,13 +8,14 @@ WITH steps AS (
     QUALIFY step <> 0
 ), responses AS (
     SELECT c.platform, c.leader, if(c.step > 0, 'rise', 'cut') AS direction,
-           if(sign(l.step) = sign(c.step) AND l.run_id <> c.run_id
-                  AND l.observed_at >= c.observed_at - INTERVAL 7 DAYS,
+           if(sign(l.step) = sign(c.step) AND l.observed_at >= c.observed_at - INTERVAL 7 DAYS,
               epoch(c.observed_at - l.observed_at) / 3600, NULL) AS lag_hours
     FROM (SELECT *, unnest(['own', 'rival_a', 'rival_b']) AS leader FROM steps) c
-    ASOF LEFT JOIN (SELECT *, platform AS leader FROM steps) l
-        USING (leader, address_id, product_id, place)
+    LEFT JOIN steps l
+        ON l.platform = c.leader AND l.address_id = c.address_id AND l.product_id = c.product_id
+           AND l.place < c.place AND l.run_id <> c.run_id
     WHERE c.leader <> c.platform
+    QUALIFY row_number() OVER (PARTITION BY c.place, c.leader ORDER BY l.place DESC) = 1
 )
 SELECT platform, leader, direction, count(*) AS n_changes, count(lag_hours) AS n_following,
        avg(lag_hours) AS avg_lag_hours

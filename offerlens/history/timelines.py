@@ -114,8 +114,8 @@ def price_change_responses(
     """For each two named platforms: how many price changes of one followed the `leader`'s.
 
     A change follows if the leader's last change to that product at that address went the same
-    way, at most `max_lag` before. Within one run the order of visits proves nothing, so the
-    leader's change must come from another run.
+    way, at most `max_lag` before. Within one run the order of visits proves nothing, so what the
+    leader did in the same run is passed over.
     """
     named = (market.own, *market.rivals)
     platform, price, at = F.col("platform"), F.col("price_product"), F.col("observed_at")
@@ -131,10 +131,17 @@ def price_change_responses(
     direction = F.when(step > 0, "rise").otherwise("cut").alias("direction")
     last_changes = _last_on_each(named, "change", F.struct(at, "run_id", direction))
     changes = timelines.with_columns(**last_prices).where(step != 0).with_columns(**last_changes)
+    # A platform changes a price at most once in a run, so two of its changes are enough to carry.
+    earlier_changes = {
+        f"before_{last}": Previous(F.when(platform == name, F.col(last)))
+        for name, last in zip(named, last_changes)
+    }
+    changes = changes.with_columns(**earlier_changes)
 
     responses = []
-    for leader, last in zip(named, map(F.col, last_changes)):
-        follows = (last.direction == F.col("direction")) & (last.run_id != F.col("run_id"))
+    for leader, latest, earlier in zip(named, map(F.col, last_changes), earlier_changes):
+        last = F.when(latest.run_id == F.col("run_id"), F.col(earlier)).otherwise(latest)
+        follows = last.direction == F.col("direction")
         follows &= last.observed_at >= at - F.lit(max_lag)
         lag = F.when(follows, seconds_between(last.observed_at, at))
         responses.append(F.struct(F.lit(leader).alias("leader"), lag.alias("lag")))

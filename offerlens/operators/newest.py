@@ -6,7 +6,7 @@ a key has, each input partition sends just one of them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,10 +16,21 @@ def newest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
     """For each key, the whole row that sorts last by `order`."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    return _first_per_key(rows, keys, map(F.desc, order))
+
+
+def oldest_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """For each key, the whole row that sorts first by `order`."""
+    return _first_per_key(rows, keys, map(F.asc, order))
 
 
 def one_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each key, any one of its rows. On wide rows this is faster than `dropDuplicates`."""
     return newest_per_key(rows, keys, [F.lit(True)])
+
+
+def _first_per_key(rows: DataFrame, keys: Sequence[str], order: Iterable[Column]) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")

@@ -88,6 +88,7 @@ def header(observations: DataFrame, platforms: DataFrame, by: Sequence[str] = ()
     )
     labelled = lookup(places, platforms.select("platform", "platform_label"), ["platform"], "left")
     shown = F.struct(F.coalesce("platform_label", "platform").alias("label"), "platform")
+    shown = F.when(F.isnotnull("platform"), shown)
     return labelled.groupBy(*by).agg(
         F.coalesce(F.sum("n_records"), F.lit(0)).alias("n_records"),
         F.coalesce(F.sum("n_valid"), F.lit(0)).alias("n_valid"),

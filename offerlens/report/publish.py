@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerlens.functions.calendar import local_time
 from offerlens.functions.measures import condensed, record_count, tallied
 from offerlens.market import DEFAULT_MARKET, Market
 from offerlens.promotions.classes import REPORT_TAXONOMY
@@ -17,11 +18,23 @@ from offerlens.report import charts, kpis
 from offerlens.report.findings import competitor_findings
 from offerlens.session import checkpointed
 from offerlens.sources import snapshots
-from offerlens.sources.stored import save_tables
+from offerlens.sources.stored import StoredTable, save_tables
 from offerlens.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
+NAMES_IN_WARNING = 5
+
+CHARTS = (
+    "price_by_product",
+    "fee_by_zone_type",
+    "eta_by_city",
+    "free_delivery_by_city",
+    "total_cost_heatmap",
+    "fee_breakdown",
+    "promo_mix",
+)
+
 # The columns of an observation that the report reads.
 REPORT_INPUTS = (
     "platform",
@@ -60,45 +73,88 @@ def report_tallies(observations: DataFrame, market: Market, by: Sequence[str] =
     return checkpointed(condensed(observations, *by, *grain))
 
 
-def write_report(
-    observations: DataFrame, config: Tables, output: str, by: Sequence[str] = ()
-) -> DataFrame:
-    """Store the header, the KPIs, the five findings and the seven chart tables under `output`.
+def report_tables(
+    observations: DataFrame, tallies: DataFrame, config: Tables, by: Sequence[str] = ()
+) -> dict[str, Callable[[], DataFrame]]:
+    """How to compute the header, the KPIs, the five findings, the seven charts and `made_at`.
 
-    `config` supplies the market and the label tables. Returns the `report_tallies`, for further
-    figures. Raises ValueError if there are no observations.
+    `tallies` are the observations' `report_tallies`, and `config` supplies the market and the
+    label tables. Records without a platform count in the header only.
     """
-    market = config.market
-    tallies = report_tallies(observations, market, by)
-    if tallies.isEmpty():
-        raise ValueError("There are no observations to report on")
-    platforms, zone_types, cities = config.read("platforms", "zone_types", "listed_cities")
+    market, (platforms, cities) = config.market, config.read("platforms", "listed_cities")
+    zone_types = config.or_empty("zone_types", "the two charts by type of zone will be empty")
+    records, figures = (rows.dropna(subset="platform") for rows in (observations, tallies))
     tables = {
-        "promo_mix": partial(promo_mix, observations, REPORT_TAXONOMY),
+        "eta_by_city": partial(charts.eta_by_city, figures, platforms, cities),
+        "free_delivery_by_city": partial(charts.free_delivery_by_city, figures, platforms, cities),
+        "promo_mix": partial(promo_mix, records, REPORT_TAXONOMY),
         "header": partial(kpis.header, observations, platforms),
-        "eta_by_city": partial(charts.eta_by_city, tallies, platforms, cities),
-        "free_delivery_by_city": partial(charts.free_delivery_by_city, tallies, platforms, cities),
         "competitor_findings": partial(competitor_findings, tallies, market),
-        "total_cost_heatmap": partial(charts.total_cost_heatmap, tallies, zone_types, market),
-        "kpi_by_platform": partial(kpis.kpi_by_platform, tallies, market),
-        "price_by_product": partial(charts.price_by_product, observations, platforms),
-        "fee_by_zone_type": partial(charts.fee_by_zone_type, tallies, platforms, zone_types),
-        "fee_breakdown": partial(charts.fee_breakdown, tallies, platforms, market),
+        "total_cost_heatmap": partial(charts.total_cost_heatmap, figures, zone_types, market),
+        "kpi_by_platform": partial(kpis.kpi_by_platform, figures, market),
+        "price_by_product": partial(charts.price_by_product, records, platforms),
+        "fee_by_zone_type": partial(charts.fee_by_zone_type, figures, platforms, zone_types),
+        "fee_breakdown": partial(charts.fee_breakdown, figures, platforms, market),
     }
-    save_tables(config.spark, output, {name: partial(t, by=by) for name, t in tables.items()})
-    return tallies
+    now = local_time(F.current_timestamp(), market.time_zone).alias("made_at")
+    made_at = partial(config.spark.range(1, numPartitions=1).select, now)
+    return {name: partial(table, by=by) for name, table in tables.items()} | {"made_at": made_at}
+
 
+def write_report(observations: DataFrame, config: Tables, output: str) -> DataFrame:
+    """Store the `report_tables` under `output`, and return the header.
 
-def write_folder_reports(
-    files: DataFrame, output: str, market: Market = DEFAULT_MARKET
-) -> DataFrame:
+    Raises ValueError if there are no observations.
+    """
+    tallies = report_tallies(observations, config.market)
+    if tallies.isEmpty():
+        raise ValueError("There are no observations to report on")
+    return save_tables(config.spark, output, report_tables(observations, tallies, config))["header"]
+
+
+def write_folder_reports(files: DataFrame, config: Tables, output: str) -> DataFrame:
+    """Store the `report_tables` of every snapshot folder under `output`; return the headers.
+
+    A header also has the folder's `chart_rows`, one count for each of `CHARTS`, and the names of
+    its `skipped_files`. A folder without records gets nothing but a header. Raises ValueError if
+    that is all of them.
+    """
+    load = snapshots.load_records(snapshots.current_files(files), fields=REPORT_INPUTS).required()
+    tallies = report_tallies(load.records, config.market, ["folder"])
+    tables = report_tables(load.records, tallies, config, ["folder"])
+    figures = tables.pop("header")
+    stored = save_tables(config.spark, output, tables)
+
+    # Each folder, chart row and skipped file is one entry.
+    entries = [files.select("folder").distinct(), load.skipped_files]
+    entries += [stored[chart].select("folder", F.lit(chart).alias("chart")) for chart in CHARTS]
+    counts = (F.count_if(F.col("chart") == chart) for chart in CHARTS)
+    contents = (
+        reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), entries)
+        .groupBy("folder")
+        .agg(
+            F.array(*counts).alias("chart_rows"),
+            F.sort_array(F.collect_list("file_name")).alias("skipped_files"),
+        )
+    )
+    headers = contents.join(figures(), "folder", "left").select(
+        "folder",
+        *(F.zeroifnull(n).alias(n) for n in ("n_records", "n_valid", "n_addresses", "n_cities")),
+        F.coalesce("platform_labels", F.array()).alias("platform_labels"),
+        "chart_rows",
+        "skipped_files",
+    )
+    return StoredTable(config.spark, f"{output}/header").replace(headers)
+
+
+def write_folder_kpis(files: DataFrame, output: str, market: Market = DEFAULT_MARKET) -> DataFrame:
     """Store the KPIs and findings of every snapshot folder under `output`; return the KPIs.
 
-    Folders without a record are listed in `folders_without_records`. Raises ValueError if that
-    is all of them.
+    This needs no label tables. Unreadable files are listed in `skipped_files`, and folders without
+    a record in `folders_without_records`. Raises ValueError if that is all of them.
     """
-    spark = files.sparkSession
-    records = snapshots.latest_records(files, fields=REPORT_INPUTS)
+    load = snapshots.load_records(snapshots.current_files(files), fields=REPORT_INPUTS).required()
+    records = load.records
 
     def folder_kpis() -> DataFrame:
         by_platform = tallied(records.dropna(subset="platform")).groupBy("folder", "platform")
@@ -112,10 +168,10 @@ def write_folder_reports(
         "kpi_by_platform": folder_kpis,
         "competitor_findings": partial(competitor_findings, records, market, ["folder"]),
         "folders_without_records": folders_without_records,
+        "skipped_files": lambda: load.skipped_files,
     }
-    stored = save_tables(spark, output, tables)
-    examples = stored["folders_without_records"].take(snapshots.NAMES_IN_WARNING)
-    if examples:
+    stored = save_tables(files.sparkSession, output, tables)
+    if examples := stored["folders_without_records"].take(NAMES_IN_WARNING):
         names = ", ".join(row.folder for row in examples)
         logger.warning("No records in folders such as %s; all are listed under %s", names, output)
     return stored["kpi_by_platform"]

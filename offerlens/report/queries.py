@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.report import analysis_table, charts, findings, kpis, publish
 from offerlens.session import fresh_folder
-from offerlens.sources.stored import StoredTable
 from offerlens.sources.tables import Tables
 
 
@@ -16,8 +15,16 @@ def publish_market_report(
     """Store the KPIs, five findings and seven chart tables, and return the report's header."""
     output = output or fresh_folder(spark, "market-report")
     tables = Tables(spark, data_dir)
-    publish.write_report(tables["observations"], tables, output)
-    return StoredTable(spark, f"{output}/header").read()
+    return publish.write_report(tables["observations"], tables, output)
+
+
+def publish_folder_reports(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the complete report of each folder of saved snapshots, and return the headers."""
+    output = output or fresh_folder(spark, "folder-reports")
+    tables = Tables(spark, data_dir)
+    return publish.write_folder_reports(tables["snapshot_files"], tables, output)
 
 
 def report_from_snapshots(
@@ -26,7 +33,7 @@ def report_from_snapshots(
     """Store KPIs and findings for each folder of saved snapshots, and return the KPIs."""
     output = output or fresh_folder(spark, "snapshot-reports")
     tables = Tables(spark, data_dir)
-    return publish.write_folder_reports(tables["snapshot_files"], output, tables.market)
+    return publish.write_folder_kpis(tables["snapshot_files"], output, tables.market)
 
 
 def kpi_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,15 +39,16 @@ def write_json(records: DataFrame, path: str, split_by: Mapping[str, Column] | N
     return Editions(records.sparkSession, path).add(writer)
 
 
-def write_platform_and_combined_json(records: DataFrame, output: str, **below: Column) -> None:
-    """Export `<output>/platform_json`, with any further levels `below`, and then `combined_json`.
+def write_platform_json(records: DataFrame, output: str, **below: Column) -> DataFrame:
+    """Export `<output>/platform_json`, with any further levels `below`, and return its lines."""
+    levels = {"platform_key": F.col("platform"), **below}
+    folder = write_json(records, f"{output}/platform_json", levels)
+    return records.sparkSession.read.text(folder, recursiveFileLookup=True)
 
-    The combined set copies the lines, at a fraction of the cost of formatting them again.
-    """
-    spark, levels = records.sparkSession, {"platform_key": F.col("platform"), **below}
-    per_platform = write_json(records, f"{output}/platform_json", levels)
-    lines = spark.read.text(per_platform, recursiveFileLookup=True)
-    Editions(spark, f"{output}/combined_json").add(lines.write.format("text"))
+
+def write_combined_json(lines: DataFrame, output: str) -> None:
+    """Copy lines to `<output>/combined_json`, which costs far less than formatting them again."""
+    Editions(lines.sparkSession, f"{output}/combined_json").add(lines.write.format("text"))
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -8,9 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from offerlens.operators.skew import lookup
 from offerlens.sources import config_files, snapshots
 from offerlens.sources.folders import require
+from offerlens.sources.loads import REPLACES, ROW_ID
 from offerlens.sources.schemas import TABLE_SCHEMAS
+from offerlens.sources.snapshot_runs import SnapshotImport
 from offerlens.sources.tables import Tables
 
 LABEL_TABLES = ("platforms", "zone_types", "listed_cities")
@@ -36,11 +39,20 @@ def import_labels(tables: Tables, name: str, path: str) -> None:
 
 
 def import_snapshots(tables: Tables, *folders: str) -> None:
-    """Create `snapshot_files` from `folders`, and `observations` from their current files.
+    """Add what is new in `folders` to `snapshot_files`, and its records to `observations`.
 
-    Snapshots name no run, so each file counts as one, loaded when the file was written.
+    Call it again as the folders grow, or after a failure; nothing is added twice.
     """
-    tables.create("snapshot_files", snapshots.read_snapshot_folders(tables.spark, *folders))
-    records = snapshots.latest_records(tables["snapshot_files"], "file_id", "written_at")
-    origin = {"run_id": F.col("file_id"), "loaded_at": F.col("written_at")}
-    tables.create("observations", records.withColumns(origin))
+    runs, stored = SnapshotImport(tables.spark, tables.folder), tables.loaded("snapshot_files")
+    if "snapshot_files" in tables and not stored.exists():
+        raise FileExistsError(f"An import would hide the snapshot files in {tables.folder}")
+    zone = tables.market.time_zone
+    files = snapshots.read_snapshot_folders(tables.spark, *folders, time_zone=zone)
+    known = stored.read().select(
+        "file_id", F.col("written_at").alias("before"), F.col(ROW_ID).alias(REPLACES)
+    )
+    is_new = F.isnull(REPLACES) | ~F.col("written_at").eqNullSafe(F.col("before"))
+    stored.add(lookup(files, known, ["file_id"], "left").where(is_new))
+    runs.add(tables["snapshot_files"])
+    if runs.read().isEmpty():
+        raise ValueError("No snapshot has a record with an identity and a status")

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from offerlens.functions.calendar import day_of
+from offerlens.functions.calendar import day_of, midnight
 from offerlens.session import fresh_folder
 from offerlens.sources import exports, snapshots
+from offerlens.sources.loads import LOAD_FROM
+from offerlens.sources.snapshot_runs import SnapshotImport
 from offerlens.sources.tables import Tables
 
 
@@ -20,13 +25,29 @@ def snapshot_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.load_audit(Tables(spark, data_dir)["snapshot_files"])
 
 
+def import_snapshot_runs(
+    spark: SparkSession, data_dir: str, output: str | None = None, load_from: date = LOAD_FROM
+) -> DataFrame:
+    """Import the snapshot files as observations, with the runs rebuilt that they came from.
+
+    `output` becomes a data folder. If it is new, the files written before a given day go first.
+    """
+    files = Tables(spark, data_dir)["snapshot_files"]
+    imported = SnapshotImport(spark, output or fresh_folder(spark, "snapshot-runs"))
+    if not imported.table.exists():
+        imported.add(files.where(F.col("written_at") < midnight(load_from)))
+    imported.add(files)
+    return imported.read()
+
+
 def export_platform_json(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Save observations as JSON per platform and load date, and combined; read the latter back."""
     output = output or fresh_folder(spark, "json-export")
     observations = Tables(spark, data_dir)["observations"]
-    exports.write_platform_and_combined_json(observations, output, load_date=day_of("loaded_at"))
+    lines = exports.write_platform_json(observations, output, load_date=day_of("loaded_at"))
+    exports.write_combined_json(lines, output)
     return exports.read_json(spark, f"{output}/combined_json", observations.schema)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -9,23 +10,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.market import DEFAULT_MARKET, Market
 from offerlens.sources.folders import exists, require
+from offerlens.sources.loads import ROW_ID, LoadedTable
 from offerlens.sources.schemas import TABLE_SCHEMAS
 
-# These only label and order chart rows, so a data folder may leave them out.
-DISPLAY_TABLES = ("zone_types", "listed_cities")
+logger = logging.getLogger(__name__)
+
+# This one only orders chart rows, so a data folder may leave it out.
+ORDER_TABLE = "listed_cities"
 
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder with a `<name>.parquet` file or directory for each table in `TABLE_SCHEMAS`."""
+    """A folder with a `<name>.parquet` file or directory for each table in `TABLE_SCHEMAS`.
+
+    Imports and histories keep a `LoadedTable` at `<name>` instead, which takes precedence.
+    """
 
     spark: SparkSession
     folder: str
 
+    def __contains__(self, name: str) -> bool:
+        return exists(self.spark, self._path(name)) or self.loaded(name).exists()
+
     def __getitem__(self, name: str) -> DataFrame:
         """The table, with its declared schema. Raises FileNotFoundError if it is missing."""
-        if name in DISPLAY_TABLES and not exists(self.spark, self._path(name)):
-            return self.spark.createDataFrame([], TABLE_SCHEMAS[name])
+        if self.loaded(name).exists():
+            return self.loaded(name).read().drop(ROW_ID)
+        if name == ORDER_TABLE and name not in self:
+            return self._empty(name)
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._existing_path(name))
 
     @cached_property
@@ -40,26 +52,49 @@ class Tables:
         """Several tables, in the order named."""
         return [self[name] for name in names]
 
+    def or_empty(self, name: str, consequence: str) -> DataFrame:
+        """The table, or if it is missing, an empty one and a warning of the `consequence`."""
+        if name in self:
+            return self[name]
+        logger.warning("There is no table '%s' in %s; %s", name, self.folder, consequence)
+        return self._empty(name)
+
+    def loaded(self, name: str) -> LoadedTable:
+        """The table as it is kept load by load."""
+        return LoadedTable(self.spark, f"{self.folder}/{name}", TABLE_SCHEMAS[name])
+
     def as_stored(self, name: str) -> DataFrame:
         """The table with the columns that its files really have, for checks of those columns."""
+        if self.loaded(name).exists():
+            return self[name]
         return self.spark.read.parquet(self._existing_path(name))
 
-    def stream(self, name: str, max_batch_bytes: int = 256 << 30) -> DataFrame:
-        """The table as a stream of arriving files, about `max_batch_bytes` per batch at most."""
+    def stream(
+        self, name: str, max_batch_bytes: int = 256 << 30, max_file_age: str = "90d"
+    ) -> DataFrame:
+        """The table as a stream of arriving files, about `max_batch_bytes` per batch at most.
+
+        A new stream takes all files. After that it remembers, and takes, only those modified
+        within `max_file_age` of the newest. The age of the rows in a file does not matter.
+        """
+        options = {"maxBytesPerTrigger": max_batch_bytes, "maxFileAge": max_file_age}
+        if self.loaded(name).exists():
+            return self.loaded(name).stream(**options).drop(ROW_ID)
         self._existing_path(name)
         # Spark streams a plain path only if it is a directory; a glob may match one file too.
-        return (
-            self.spark.readStream.schema(TABLE_SCHEMAS[name])
-            .option("maxBytesPerTrigger", max_batch_bytes)
-            .option("maxFileAge", "36500d")
-            .parquet(self._path(f"{{{name}}}"))
-        )
+        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options)
+        return reader.parquet(self._path(f"{{{name}}}"))
 
     def create(self, name: str, rows: DataFrame) -> None:
-        """Write a table that the folder does not have yet; an existing one is never replaced."""
-        if exists(self.spark, self._path(name)):
-            raise FileExistsError(f"Table '{name}' already exists at {self._path(name)}")
-        rows.to(TABLE_SCHEMAS[name]).write.parquet(self._path(name))
+        """Write a table, unless the folder has it with these very rows. None is ever replaced."""
+        rows = rows.to(TABLE_SCHEMAS[name])
+        if name not in self:
+            self.loaded(name).add(rows)
+        elif not (rows.exceptAll(self[name]).isEmpty() and self[name].exceptAll(rows).isEmpty()):
+            raise FileExistsError(f"Table '{name}' already exists in {self.folder}")
+
+    def _empty(self, name: str) -> DataFrame:
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet()
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

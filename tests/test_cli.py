@@ -9,7 +9,7 @@ from tests.support import values, write_folder
 
 def test_import_then_report(spark, tmp_path, capsys):
     offer = {"timestamp": "2026-01-02T09:00:00", "address_id": "a", "product_id": "taco"}
-    offer |= {"city": "X", "restaurant_available": True}
+    offer |= {"city": "X", "restaurant_available": True, "scrape_status": "success"}
     files = {
         "addresses.json": [{"id": "a", "city": "X", "cp": "01219", "referencia": "Kiosco"}],
         "products.json": [{"id": "taco", "name": "Taco", "restaurant": "R"}],
@@ -29,6 +29,9 @@ def test_import_then_report(spark, tmp_path, capsys):
     assert cli.main(importing) == 0
     addresses = Tables(spark, data)["addresses"]
     assert values(addresses, "pos", "cp", "landmark") == [(1, "01219", "Kiosco")]
+    assert cli.main(importing) == 0
+    assert Tables(spark, data)["observations"].count() == 2
+    (tmp_path / "addresses.json").write_text('[{"id": "another"}]')
     assert cli.main(importing) == 1
     assert cli.main(["publish_market_report", data, "--output", f"{tmp_path}/report"]) == 0
     assert "[Mine, theirs]" in capsys.readouterr().out

@@ -1,5 +1,6 @@
 """Reading store pages, assembling records, and the collection job. Page texts are made up."""
 
+import re
 from decimal import Decimal
 
 import pytest
@@ -7,12 +8,14 @@ from pyspark.sql import functions as F
 
 from offerlens import Tables
 from offerlens.collection import job, menus, pages
-from offerlens.collection.records import COLLECTED_SCHEMA
+from offerlens.collection.records import COLLECTED_SCHEMA, INPUT_TABLES, observation_records
 from offerlens.functions import page_text
+from offerlens.operators.skew import HeavyKeys
 from offerlens.report import publish
+from offerlens.report.queries import fee_by_zone_type
 from offerlens.sources import exports
 from offerlens.sources.stored import StoredTable
-from tests.support import at, table, values, write_folder
+from tests.support import at, plan_of, table, values, write_folder
 
 
 def test_the_three_fee_rules(spark):
@@ -111,6 +114,25 @@ def test_a_bundle_makes_a_price_doubtful_and_unknown_items_are_candidates(spark)
     assert values(menus.catalog_candidates(*inputs)) == [("Brasa", "flan", 2, 40)]
 
 
+def test_descriptions_and_price_words_do_not_split_a_candidate(spark):
+    texts = [
+        "Emparedado XL $40",
+        "Emparedado XL desde MX$50, c/u",
+        "Emparedado XLdesde MX$60, c/u",
+        "Emparedado XL Rinde 2 porciones, 480 kcal $70",
+        "Emparedado XL Rinde 2 porciones, 480 kcal desde MX$80",
+        "Emparedado XL (350 g) $90",
+        "Emparedado XL (350 g) desde MX$100",
+        "Emparedado XLarge $5",
+    ]
+    lines = [{"capture_id": number, "line_text": text} for number, text in enumerate(texts, 1)]
+    inputs = [("captures", *[{}] * len(texts)), ("products", {}), ("menu_lines", *lines)]
+    assert values(menus.catalog_candidates(*(table(spark, *rows) for rows in inputs))) == [
+        ("Brasa", "emparedado xl", 7, 70),
+        ("Brasa", "emparedado xlarge", 1, 5),
+    ]
+
+
 @pytest.fixture
 def raw_run(spark, tmp_path):
     """Four visits: one succeeds, and one fails at each of the three levels."""
@@ -157,6 +179,32 @@ def test_options_narrow_the_collection(raw_run, tmp_path):
     assert values(records, "visit_id") == [(1,), (2,)]
 
 
+def test_a_negative_address_limit_means_all(raw_run, tmp_path):
+    assert job.collect(raw_run, str(tmp_path), address_limit=-1).count() == 4
+
+
+def test_visits_are_deduplicated_once_when_nothing_is_broadcast(raw_run, as_if_huge, monkeypatch):
+    measured, measure = [], HeavyKeys.of
+
+    def recording(rows, *arguments):
+        measured.append(plan_of(rows))
+        return measure(rows, *arguments)
+
+    monkeypatch.setattr(HeavyKeys, "of", recording)
+    records = observation_records(**{name: raw_run[name] for name in INPUT_TABLES})
+    deduplication = re.compile(r"hashpartitioning\(.*site_loaded")
+    assert measured and not any(map(deduplication.search, measured))
+    assert len(deduplication.findall(plan_of(records))) == 1
+
+
+def test_missing_zone_types_stop_a_chart_and_warn_in_a_report(spark, raw_run, tmp_path, caplog):
+    (tmp_path / "data" / "zone_types.parquet").unlink()
+    with pytest.raises(FileNotFoundError, match="zone_types"):
+        fee_by_zone_type(spark, raw_run.folder)
+    assert job.collect_and_report(raw_run, str(tmp_path)).count() == 2
+    assert "no table 'zone_types'" in caplog.text
+
+
 def test_nothing_is_written_if_nothing_was_collected(raw_run, tmp_path):
     assert job.collect_and_report(raw_run, f"{tmp_path}/out", platforms=["other"]).collect() == []
     assert not (tmp_path / "out").exists()
@@ -178,4 +226,4 @@ def test_a_failed_report_can_be_made_again_from_the_saved_records(raw_run, tmp_p
     found = values(kpis, "platform", "n_records", "avg_fee")
     assert found == [("own", 3, 29), ("rival_a", 1, None)]
     assert len(list((tmp_path / "combined_json").iterdir())) == 1
-    assert len(list((tmp_path / "report").iterdir())) == 10
+    assert len(list((tmp_path / "report").iterdir())) == 11

@@ -18,7 +18,12 @@ from tests.support import AS_IF_HUGE, assert_same_rows, plan_of, run_sql, write_
 QUERIES = named_queries()
 SQL = sql_definitions()
 DEFINED = [name for name in QUERIES if name in SQL]
-NEED_RECORDS = {"load_latest_snapshots", "report_from_snapshots", "publish_market_report"}
+NEED_RECORDS = {
+    "load_latest_snapshots",
+    "report_from_snapshots",
+    "publish_market_report",
+    "publish_folder_reports",
+}
 
 
 def check(spark, folder, name):

@@ -10,6 +10,7 @@ from offerlens.definitions import sql_definitions
 from offerlens.history import queries, timelines, trends
 from offerlens.history.archive import ObservationHistory
 from offerlens.history.maintained import CurrentOffers, DailyKpis
+from offerlens.sources.keyed_log import KeyedLog
 from tests.support import assert_same_rows, at, run_sql, table, values
 
 
@@ -143,3 +144,25 @@ def test_a_price_change_follows_only_a_recent_one_in_the_same_direction_and_anot
         ("rival_a", "own", "cut", 2, 0, None),
         ("rival_a", "own", "rise", 2, 1, 48),
     ]
+
+
+@pytest.mark.parametrize("minutes", [-1, 1])
+def test_the_order_of_visits_within_a_run_does_not_hide_an_earlier_change(spark, minutes):
+    own = [(0, at(0), 100), (1, at(1), 110), (2, at(2, minutes=minutes), 120)]
+    rival = [(0, at(0), 100), (2, at(2), 105)]
+    rows = [
+        {"platform": platform, "run_id": run_id, "observed_at": moment, "price_product": price}
+        for platform, sightings in (("own", own), ("rival_a", rival))
+        for run_id, moment, price in sightings
+    ]
+    responses = timelines.price_change_responses(table(spark, "observations", *rows))
+    assert values(responses.where("leader = 'own'")) == [("rival_a", "own", "rise", 1, 1, 24)]
+
+
+def test_a_seeded_history_looks_only_at_later_arrivals(spark, tmp_path, monkeypatch):
+    rows = [{"observed_at": at(day), "loaded_at": at(day)} for day in range(5)]
+    history, offered = ObservationHistory(spark, str(tmp_path)), []
+    history.add_observations(table(spark, "observations", *rows[:4]))
+    monkeypatch.setattr(KeyedLog, "insert_new", lambda log, new: offered.append(new))
+    history.add_observations(table(spark, "observations", *rows))
+    assert values(offered[0], "run_id") == [(4,), (5,)]

@@ -2,14 +2,16 @@
 
 import pytest
 
-from offerlens import Market
+from offerlens import Market, Tables
 from offerlens.briefing import comparisons, overview
 from offerlens.briefing.queries import publish_executive_briefing
 from offerlens.definitions import sql_definitions
 from offerlens.report import charts, kpis, queries
 from offerlens.report.findings import competitor_findings, finding_confidence
+from offerlens.report.publish import CHARTS
+from offerlens.sources.importing import LABEL_TABLES
 from offerlens.sources.stored import StoredTable
-from tests.support import assert_same_rows, run_sql, table, values, write_folder
+from tests.support import assert_same_rows, at, run_sql, table, values, write_folder
 
 
 def observations(spark, *rows):
@@ -127,6 +129,8 @@ def test_published_tables_equal_their_definitions(
     result = publish(spark, awkward_folder, str(tmp_path))
     stored = {path.name: StoredTable(spark, str(path)).read() for path in tmp_path.iterdir()}
     assert values(stored.pop(returned)) == values(result)
+    if returned == "header":
+        assert stored.pop("made_at").first().made_at > at(0)
     assert len(stored) == n_others
     for name, rows in stored.items():
         assert_same_rows(rows, run_sql(awkward_folder, sql_definitions()[name]))
@@ -146,6 +150,39 @@ def test_folder_reports_name_the_folders_without_records(spark, tmp_path):
     assert values(findings, "folder", "finding_rank") == [("sound", n) for n in range(1, 6)]
 
 
+def test_each_folders_report_equals_a_report_on_its_records_alone(spark, awkward_folder, tmp_path):
+    tables, sql = Tables(spark, awkward_folder), sql_definitions()
+    headers = queries.publish_folder_reports(spark, awkward_folder, f"{tmp_path}/out").collect()
+    audit = run_sql(awkward_folder, sql["snapshot_load_audit"]).to_pylist()
+    assert {row.folder: (row.n_records, len(row.skipped_files)) for row in headers} == {
+        row["folder"]: (row["n_records"], row["n_unreadable"]) for row in audit
+    }
+    labels = {name: [row.asDict() for row in tables[name].collect()] for name in LABEL_TABLES}
+    records = run_sql(awkward_folder, sql["load_latest_snapshots"]).to_pylist()
+    by_size = sorted((row for row in headers if row.n_records), key=lambda row: row.n_records)
+    for header in (by_size[0], by_size[len(by_size) // 2], by_size[-1]):
+        own = [row for row in records if row["folder"] == header.folder and row["platform"]]
+        alone = write_folder(tmp_path / header.folder, observations=own, **labels)
+        for name in (*CHARTS, "kpi_by_platform", "competitor_findings"):
+            stored = StoredTable(spark, f"{tmp_path}/out/{name}").read()
+            stored = stored.where(stored.folder == header.folder).drop("folder")
+            assert_same_rows(stored, expected := run_sql(alone, sql[name]))
+            assert name not in CHARTS or header.chart_rows[CHARTS.index(name)] == len(expected)
+
+
+def test_folder_headers_count_records_without_a_platform_and_name_skipped_files(spark, tmp_path):
+    # The broken bodies are made up for the test.
+    body = '[{"platform": "own", "restaurant_available": true}, {"address_id": "a", "city": ""}]'
+    files = [{"file_name": "own.json", "body": body}]
+    files += [{"folder": "broken", "file_name": "b.json", "body": ""}]
+    files += [{"folder": "broken", "file_name": "B.json"}]
+    folder = write_folder(tmp_path / "data", snapshot_files=files, platforms=[{}])
+    assert values(queries.publish_folder_reports(spark, folder, str(tmp_path))) == [
+        ("broken", 0, 0, 0, 0, [], [0] * 7, ["B.json", "b.json"]),
+        ("team", 2, 1, 1, 1, ["Own"], [0, 0, 0, 0, 0, 1, 0], []),
+    ]
+
+
 def test_a_much_probed_address_decides_a_finding_but_not_its_confidence(spark):
     own_fees = {"probed": [50] * 20, "b": [20], "c": [20]}
     rows = [
