@@ -17,6 +17,9 @@ from offerlens.session import session_settings, written_out
 # Rows that are held as Python objects at a time, on the way in and on the way out.
 ROWS_AT_A_TIME = 512
 
+# Spark's default of 64 MB is held several times over outside the heap, and never given back.
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -46,7 +49,12 @@ def with_parts(rows: DataFrame, limit: int, *identity: str) -> DataFrame:
 def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
-    """Stream each partition through `function`, as tuples. Arrays arrive as NumPy arrays."""
+    """Stream each partition through `function`, as tuples. Arrays arrive as NumPy arrays.
+
+    Unless the session has its own `ARROW_BATCH_SETTING`, this gives it `ARROW_BATCH_BYTES`.
+    """
+    if rows.sparkSession.conf.get(ARROW_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     fields = T.StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
