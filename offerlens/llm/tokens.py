@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -19,42 +20,80 @@ from offerlens.llm.tasks import map_partitions
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
-# About 80 MB for each task.
-MAX_CACHED_WORDS = 500_000
+# About 40 MB for each task.
+MAX_CACHED_WORDS = 300_000
 MAX_CACHED_WORD_LENGTH = 64
 
+# How a byte-level tokenizer splits text before it merges bytes.
+BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+_AFTER_CYRILLIC = r"[^\x00-\u052f]"
 _SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
 _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
 class Encoder(dict):
-    """Encodes texts as little-endian 32-bit ids, remembering those of the words it has met.
+    """Gives the ids of a `tokenizers` definition, as little-endian 32-bit numbers, but faster.
 
-    A byte-level tokenizer never joins a word with the space after it, so a text can be encoded
-    word by word with the same result. Other kinds of tokenizer are given the whole text.
+    A plain byte-level BPE never joins a word with the space after it. Given its `merge_ranks`,
+    texts are encoded word by word, and the ids of the words are remembered. New words go through
+    tiktoken if they are in scripts that every version of Unicode classifies alike.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, ranks: dict[bytes, int] | None):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_word = _splits_after_words(json.loads(definition))
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.is_unusual = re.compile("|".join([_AFTER_CYRILLIC, *map(re.escape, added)])).search
+        self.by_rank = ranks and tiktoken.Encoding(
+            "words", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
 
     def encode(self, text: str) -> bytes:
         """The ids of `text`, without any added at its start or end."""
-        first, *words = _SPACE_AFTER_WORD.split(text) if self.by_word else [text]
-        return self._ids(first) + b"".join(map(self.__getitem__, words))
+        first, *words = _SPACE_AFTER_WORD.split(text) if self.by_rank else [text]
+        return self._plainly(first) + b"".join(map(self.__getitem__, words))
 
     def __missing__(self, word: str) -> bytes:
-        ids = self._ids(" " + word)
-        if len(self) < MAX_CACHED_WORDS and len(word) <= MAX_CACHED_WORD_LENGTH:
+        if len(word) > MAX_CACHED_WORD_LENGTH:
+            return self._plainly(" " + word)
+        if self.is_unusual(word):
+            ids = self._plainly(" " + word)
+        else:
+            ids = _as_bytes(self.by_rank.encode_ordinary(" " + word))
+        if len(self) < MAX_CACHED_WORDS:
             self[word] = ids
         return ids
 
-    def _ids(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+    def _plainly(self, text: str) -> bytes:
+        return _as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def merge_ranks(definition: str) -> dict[bytes, int] | None:
+    """The ids by token, if `definition` is a plain byte-level BPE whose ids are in merge order."""
+    parts = json.loads(definition)
+    model, splitter = parts["model"], parts["pre_tokenizer"] or {}
+    if (
+        (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel")
+        or not splitter.get("use_regex", True)
+        or splitter["add_prefix_space"]
+        or parts["normalizer"]
+        or any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        or any(token["rstrip"] or " " in token["content"] for token in parts["added_tokens"])
+    ):
+        return None
+    # A visible byte is written as itself, and the others as the code points from 256 on.
+    hidden = [byte for byte in range(256) if chr(byte) == " " or not chr(byte).isprintable()]
+    to_byte = {byte: byte for byte in range(256) if byte not in hidden}
+    to_byte |= dict(enumerate(hidden, 256))
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    tokens = [*map(chr, to_byte), *merged]
+    ids = list(map(model["vocab"].get, tokens))
+    if None in ids or ids[256:] != sorted(set(ids[256:])):
+        return None
+    return {token.translate(to_byte).encode("latin-1"): n for token, n in zip(tokens, ids)}
 
 
 def default_tokenizer() -> str:
@@ -76,29 +115,22 @@ def token_pieces(
     A null or empty text is the end id alone. Rows without an id are left out, rows that share one
     count once with their greatest text, other columns are ignored, and no rows give no rows.
     """
-    file = Path(tokenizer_file or default_tokenizer())
-    definition = documents.sparkSession.sparkContext.broadcast(file.read_text(encoding="utf-8"))
-    return map_partitions(texts(documents), partial(_cut, definition, max_length, end_id), _PIECE)
+    definition = Path(tokenizer_file or default_tokenizer()).read_text(encoding="utf-8")
+    context = documents.sparkSession.sparkContext
+    vocabulary = context.broadcast((definition, merge_ranks(definition)))
+    return map_partitions(texts(documents), partial(_cut, vocabulary, max_length, end_id), _PIECE)
 
 
-def _splits_after_words(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
-    added = definition["added_tokens"]
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and definition["normalizer"] is None
-        and not any(token["rstrip"] or " " in token["content"] for token in added)
-    )
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _cut(
-    definition: Broadcast, max_length: int, end_id: int, rows: Iterator[tuple]
+    vocabulary: Broadcast, max_length: int, end_id: int, rows: Iterator[tuple]
 ) -> Iterator[tuple]:
-    encoder = Encoder(definition.value)
+    encoder = Encoder(*vocabulary.value)
     for doc_id, text in rows:
-        ids = encoder.encode(text.decode(errors="replace")) + struct.pack("<I", end_id)
+        ids = encoder.encode(text.decode(errors="replace")) + _as_bytes([end_id])
         n_tokens = len(ids) // ID_BYTES
         for start in range(0, n_tokens, max_length):
             piece = ids[start * ID_BYTES : (start + max_length) * ID_BYTES]

@@ -5,14 +5,15 @@ from collections import Counter
 from itertools import combinations
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from offerlens.llm import queries
 from offerlens.llm.packing import fullest_pattern, minimum_slack_plan, pack, sequences
-from offerlens.llm.tokens import Encoder, default_tokenizer, token_pieces
+from offerlens.llm.tokens import Encoder, default_tokenizer, merge_ranks, token_pieces
 from tests.llm.corpora import awkward, prose
 from tests.support import values
 
@@ -30,7 +31,9 @@ def tokenizer():
 
 @pytest.fixture(scope="module")
 def encode():
-    return Encoder(Path(default_tokenizer()).read_text(encoding="utf-8")).encode
+    definition = Path(default_tokenizer()).read_text(encoding="utf-8")
+    assert len(ranks := merge_ranks(definition)) == 50_256
+    return Encoder(definition, ranks).encode
 
 
 @settings(max_examples=1000, deadline=None, database=None)
@@ -39,6 +42,18 @@ def test_encoding_word_by_word_changes_no_id(tokenizer, encode, text):
     assert encode(text) == as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+def test_sample_documents_get_the_plain_tokenizers_ids(tokenizer, encode, data_root):
+    texts = pq.read_table(data_root / "sf0.01" / "documents.parquet")["text"].to_pylist()
+    assert list(map(encode, texts)) == [as_bytes(one.ids) for one in tokenizer.encode_batch(texts)]
+
+
+def test_a_tokenizer_that_normalises_is_given_whole_texts():
+    lowering = Tokenizer.from_file(default_tokenizer())
+    lowering.normalizer = normalizers.Lowercase()
+    assert merge_ranks(lowering.to_str()) is None
+    assert Encoder(lowering.to_str(), None).encode("A B") == as_bytes(lowering.encode("a b").ids)
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.integers(1, 30), min_size=1, max_size=9))
 def test_no_subset_fills_a_sequence_better_and_the_plan_uses_every_piece(lengths):
