@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from offerlens.operators.skew import lookup
 from offerlens.plans.work_lists import numbered_addresses
 from offerlens.report import publish
 from offerlens.report.kpis import kpi_columns
-from offerlens.session import checkpointed, written_out
+from offerlens.session import cached, checkpointed
 from offerlens.sources import exports
 from offerlens.sources.stored import save_tables, write_together
 from offerlens.sources.tables import Tables
@@ -35,12 +35,9 @@ def collect(
     """
     if not _collect_to_json(tables, output, platforms, address_limit):
         return tables.spark.createDataFrame([], COLLECTED_SCHEMA)
-    saved = _saved_records(tables, output)
-    writes = [
-        partial(exports.write_csv, saved, f"{output}/combined_csv"),
-        lambda: _save_summaries(_run_tallies(saved, tables), output, tables.market),
-    ]
-    write_together(tables.spark, writes)
+    with cached(_saved_records(tables, output)) as saved:
+        tallies = _run_tallies(saved, tables)
+        write_together(tables.spark, _further_outputs(saved, tallies, output, tables.market))
     return saved
 
 
@@ -57,21 +54,13 @@ def collect_and_report(
     fails, the records stay as they are, and `report_only` makes it again without collecting.
     """
     if report_only or _collect_to_json(tables, output, platforms, address_limit):
-        saved = _saved_records(tables, output)
-
-        def report() -> DataFrame:
-            # The report scans its input more than once, and JSON would be parsed every time.
-            parsed = written_out(saved.select("run_id", *publish.REPORT_INPUTS))
-            tallies = _run_tallies(parsed, tables)
-            parts = publish.report_tables(parsed, tallies, tables, ["run_id"])
+        with cached(_saved_records(tables, output)) as saved:
+            tallies = _run_tallies(saved, tables)
+            parts = publish.report_tables(saved, tallies, tables, ["run_id"])
             writes = [partial(publish.save_tables, tables.spark, f"{output}/report", parts)]
             if not report_only:
-                writes.append(partial(_save_summaries, tallies, output, tables.market))
+                writes += _further_outputs(saved, tallies, output, tables.market)
             write_together(tables.spark, writes)
-            return tallies
-
-        as_csv = partial(exports.write_csv, saved, f"{output}/combined_csv")
-        tallies, *_ = write_together(tables.spark, [report] if report_only else [report, as_csv])
     else:
         tallies = _run_tallies(tables.spark.createDataFrame([], COLLECTED_SCHEMA), tables)
     by_run = tallies.groupBy("run_id", "platform")
@@ -101,6 +90,15 @@ def _run_tallies(records: DataFrame, tables: Tables) -> DataFrame:
     return publish.report_tallies(records, tables.market, ["run_id"])
 
 
+def _further_outputs(
+    records: DataFrame, tallies: DataFrame, output: str, market: Market
+) -> list[Callable]:
+    return [
+        partial(exports.write_csv, records, f"{output}/combined_csv"),
+        partial(_save_summaries, tallies, output, market),
+    ]
+
+
 def _chosen(
     visits: DataFrame, addresses: DataFrame, platforms: Sequence[str], address_limit: int | None
 ) -> DataFrame:

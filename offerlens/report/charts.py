@@ -58,18 +58,23 @@ def eta_by_city(
     observations: DataFrame, platforms: DataFrame, listed_cities: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
     """The mean promised delivery time of each configured platform in each city."""
-    eta = ETA.exact(1)
-    figures = {"avg_eta": eta.cast("double"), "eta_label": minutes_label(eta)}
-    return _city_chart(observations, platforms, listed_cities, by, figures)
+    return _city_chart(observations, platforms, listed_cities, by, _eta_figures())
 
 
 def free_delivery_by_city(
     observations: DataFrame, platforms: DataFrame, listed_cities: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
     """How often each configured platform delivers for free in each city."""
-    share = FREE_PCT.exact(1)
-    figures = {"free_pct": share.cast("double"), "free_label": percent_label(share)}
-    return _city_chart(observations, platforms, listed_cities, by, figures)
+    return _city_chart(observations, platforms, listed_cities, by, _free_figures())
+
+
+def city_charts(
+    observations: DataFrame, platforms: DataFrame, listed_cities: DataFrame, by: Sequence[str] = ()
+) -> dict[str, DataFrame]:
+    """`eta_by_city` and `free_delivery_by_city` by name, from one ranking of the cities."""
+    eta, free = _eta_figures(), _free_figures()
+    both = _city_chart(observations, platforms, listed_cities, by, eta | free)
+    return {"eta_by_city": both.drop(*free), "free_delivery_by_city": both.drop(*eta)}
 
 
 def total_cost_heatmap(
@@ -131,6 +136,16 @@ def fee_breakdown(
     )
 
 
+def _eta_figures() -> dict[str, Column]:
+    eta = ETA.exact(1)
+    return {"avg_eta": eta.cast("double"), "eta_label": minutes_label(eta)}
+
+
+def _free_figures() -> dict[str, Column]:
+    share = FREE_PCT.exact(1)
+    return {"free_pct": share.cast("double"), "free_label": percent_label(share)}
+
+
 def _zone_labels(zone_types: DataFrame) -> DataFrame:
     return zone_types.select("zone_type", "zone_label", F.col("ord").alias("zone_ord"))
 

@@ -18,7 +18,7 @@ from offerlens.report import charts, kpis
 from offerlens.report.findings import competitor_findings
 from offerlens.session import checkpointed
 from offerlens.sources import snapshots
-from offerlens.sources.stored import StoredTable, save_tables
+from offerlens.sources.stored import StoredTable, computed_once, save_tables
 from offerlens.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
@@ -59,7 +59,8 @@ REPORT_INPUTS = (
 def report_tallies(observations: DataFrame, market: Market, by: Sequence[str] = ()) -> DataFrame:
     """Condense the observations, in one scan, for the tables that compare platforms and places.
 
-    Those tell only the focus product and category from the rest, so the rest are merged.
+    Those tell only the focus product and category from the rest, so the rest are merged. Product
+    names are kept for a single report; per run or folder they would leave little to condense.
     """
 
     def only(column: str, value: str) -> Column:
@@ -70,7 +71,7 @@ def report_tallies(observations: DataFrame, market: Market, by: Sequence[str] =
         only("product_category", market.focus_category),
     ]
     grain = ["platform", "city", "zone_type", "restaurant_available", "scrape_status", *products]
-    return checkpointed(condensed(observations, *by, *grain))
+    return checkpointed(condensed(observations, *(by or ["product_name"]), *grain))
 
 
 def report_tables(
@@ -84,17 +85,19 @@ def report_tables(
     market, (platforms, cities) = config.market, config.read("platforms", "listed_cities")
     zone_types = config.or_empty("zone_types", "the two charts by type of zone will be empty")
     records, figures = (rows.dropna(subset="platform") for rows in (observations, tallies))
+    priced = figures if "product_name" in figures.columns else records
+    city_charts = computed_once(partial(charts.city_charts, figures, platforms, cities, by))
     tables = {
-        "eta_by_city": partial(charts.eta_by_city, figures, platforms, cities),
-        "free_delivery_by_city": partial(charts.free_delivery_by_city, figures, platforms, cities),
+        "eta_by_city": lambda by: city_charts()["eta_by_city"],
         "promo_mix": partial(promo_mix, records, REPORT_TAXONOMY),
         "header": partial(kpis.header, observations, platforms),
         "competitor_findings": partial(competitor_findings, tallies, market),
         "total_cost_heatmap": partial(charts.total_cost_heatmap, figures, zone_types, market),
         "kpi_by_platform": partial(kpis.kpi_by_platform, figures, market),
-        "price_by_product": partial(charts.price_by_product, records, platforms),
+        "price_by_product": partial(charts.price_by_product, priced, platforms),
         "fee_by_zone_type": partial(charts.fee_by_zone_type, figures, platforms, zone_types),
         "fee_breakdown": partial(charts.fee_breakdown, figures, platforms, market),
+        "free_delivery_by_city": lambda by: city_charts()["free_delivery_by_city"],
     }
     now = local_time(F.current_timestamp(), market.time_zone).alias("made_at")
     made_at = partial(config.spark.range(1, numPartitions=1).select, now)

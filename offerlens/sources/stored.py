@@ -11,7 +11,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -119,6 +120,17 @@ def write_together(spark: SparkSession, writes: Iterable[Callable[[], Result]])
     return [write.result() for write in running]
 
 
+def computed_once(compute: Callable[[], Result]) -> Callable[[], Result]:
+    """Share a result among concurrent writes: the first to ask computes it, and the others wait."""
+    lock, remembered = Lock(), cache(compute)
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result
+
+
 def save_tables(
     spark: SparkSession, folder: str, tables: Mapping[str, Callable[[], DataFrame]]
 ) -> dict[str, DataFrame]:
