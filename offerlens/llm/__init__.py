@@ -5,7 +5,7 @@ Nothing else in the library imports this package. Its operators share these rule
 - Only the columns that an operator names are read, so other columns never clash with its own.
 - A null text is an empty text, and no text is too long to be processed whole.
 - A row without an id is left out. Rows that share an id count once, as the one with the greatest
-  text.
+  text. Only the secret scan, which takes many versions of a file, reports on every row.
 - An empty table gives an empty result.
 """
 

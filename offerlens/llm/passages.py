@@ -7,7 +7,7 @@ together form a *passage*. So a passage can repeat only where its anchor does: a
 first, and only the text of passages with a shared anchor travels, to that anchor's *block*.
 
 A block that is too large is dealt into parts, which are searched one by one. What may repeat
-across parts goes on to another round: each distinct piece once, under a longer anchor. In the end
+across parts goes on to another pass: each distinct piece once, under a longer anchor. In the end
 the anchor is the whole window and a part passes on one row, so no block outgrows its task.
 Hashes only route passages; the searches compare text, and no repeated window is missed.
 """
@@ -28,7 +28,7 @@ from offerlens.llm.hashing import gram_hashes, word_hashes
 from offerlens.llm.tasks import join_groups, map_groups, map_rows, stored, with_parts
 
 BLOCK_PASSAGES = 512
-# Each round cuts the passages that go on into pieces with this many times fewer windows.
+# Each pass cuts the passages that go on into pieces with this many times fewer windows.
 _REFINEMENT = 8
 _WINDOWS_AT_A_TIME = 1 << 16
 _POSITION_BITS = np.uint64(0xFFFFFFFF)

@@ -1,9 +1,9 @@
 """Removing runs of words that were already said, by relative Lempel-Ziv parsing.
 
 Relative Lempel-Ziv (Kuruppu, Puglisi and Zobel, 2010) writes a text as factors, each a copy from
-a reference. Here the reference is everything earlier in the corpus, cut into indexed blocks. Each
-passage of a document is parsed against every block that can hold one of its windows, which the
-anchors of `passages` single out; all other blocks could give only factors that are too short.
+an indexed reference block. Here the blocks hold everything earlier in the corpus. Each passage of a
+document is parsed against every block that can hold one of its windows, which the anchors of
+`passages` single out; all other blocks could give only factors that are too short.
 """
 
 from __future__ import annotations

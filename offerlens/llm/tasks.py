@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain, groupby, islice, starmap
+from itertools import chain, groupby, starmap
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -58,11 +58,27 @@ def map_partitions(
     fields = T.StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
+    def as_batch(some: list[tuple]) -> pa.RecordBatch:
+        columns = map(pa.array, zip(*some), arrow_schema.types)
+        return pa.record_batch(list(columns), schema=arrow_schema)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = iter(function(_tuples(batches)))
-        while some := list(islice(results, ROWS_AT_A_TIME)):
-            columns = map(pa.array, zip(*some), arrow_schema.types)
-            yield pa.record_batch(list(columns), schema=arrow_schema)
+        some, bytes_read = [], 0
+
+        def inputs() -> Iterator[tuple]:
+            nonlocal bytes_read
+            for batch in batches:
+                bytes_read += batch.nbytes
+                yield from _tuples(batch)
+
+        # Results are also passed on by the bytes read, so that very long texts do not pile up.
+        for result in function(inputs()):
+            some.append(result)
+            if len(some) == ROWS_AT_A_TIME or bytes_read > ARROW_BATCH_BYTES:
+                yield as_batch(some)
+                some, bytes_read = [], 0
+        if some:
+            yield as_batch(some)
 
     return rows.mapInArrow(run, fields)
 
@@ -94,10 +110,9 @@ def map_groups(
     return map_partitions(ordered, run, schema)
 
 
-def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        for first in range(0, batch.num_rows, ROWS_AT_A_TIME):
-            yield from zip(*map(_values, batch.slice(first, ROWS_AT_A_TIME).columns))
+def _tuples(batch: pa.RecordBatch) -> Iterator[tuple]:
+    for first in range(0, batch.num_rows, ROWS_AT_A_TIME):
+        yield from zip(*map(_values, batch.slice(first, ROWS_AT_A_TIME).columns))
 
 
 def _values(column: pa.Array) -> list:

@@ -41,7 +41,8 @@ _STRIDE = WINDOW_BYTES - STEM_BYTES[-1] + 1
 _MIN_MATCH = 4
 # Without something to compress, a window this short would be stored raw whatever it matches.
 _BALLAST = bytes(40)
-_RIDGE = 0.05
+# Where few labels leave the curve open, it leans towards flagged windows meaning toxic text.
+_PRIOR_WEIGHTS, _RIDGE = (0.0, 1.0, 1.0), 0.05
 
 
 @dataclass(frozen=True)
@@ -227,7 +228,7 @@ def _logistic_fit(terms: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
     weights, ridge = np.zeros(terms.shape[1]), _RIDGE * np.eye(terms.shape[1])
     for _ in range(200):
         chances = np.exp(-np.logaddexp(0, -terms @ weights))
-        slope = terms.T @ (chances - outcomes) + ridge @ weights
+        slope = terms.T @ (chances - outcomes) + ridge @ (weights - _PRIOR_WEIGHTS)
         step = np.linalg.solve(terms.T * (chances * (1 - chances)) @ terms + ridge, slope)
         if (size := np.linalg.norm(step)) < 1e-8:
             return weights
