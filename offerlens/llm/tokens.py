@@ -6,10 +6,14 @@ import json
 import os
 import re
 import struct
+import sys
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -20,52 +24,58 @@ from offerlens.llm.tasks import map_partitions
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
-# About 40 MB for each task.
-MAX_CACHED_WORDS = 300_000
-MAX_CACHED_WORD_LENGTH = 64
+# The text that is encoded together. A larger batch has fewer distinct words for its size.
+BATCH_BYTES = 8 << 20
 
-# How a byte-level tokenizer splits text before it merges bytes.
-BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-_AFTER_CYRILLIC = r"[^\x00-\u052f]"
-_SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
+# A word in the scripts up to Cyrillic, which every version of Unicode classifies alike.
+_USUAL_WORD = r"^ ([!-~\xa1-\x{52f}]\n?){0,63}[!-~\xa1-\x{52f}]$"
+# How a byte-level tokenizer splits such text, which has no runs of white space, before merging.
+_PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"
 _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
-class Encoder(dict):
+class Encoder:
     """Gives the ids of a `tokenizers` definition, as little-endian 32-bit numbers, but faster.
 
-    A plain byte-level BPE never joins a word with the space after it. Given its `merge_ranks`,
-    texts are encoded word by word, and the ids of the words are remembered. New words go through
-    tiktoken if they are in scripts that every version of Unicode classifies alike.
+    A plain byte-level BPE never joins a word with the space after it. So, given its
+    `merge_ranks`, each distinct word of a batch is encoded just once, the usual ones by tiktoken.
     """
 
     def __init__(self, definition: str, ranks: dict[bytes, int] | None):
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.is_unusual = re.compile("|".join([_AFTER_CYRILLIC, *map(re.escape, added)])).search
-        self.by_rank = ranks and tiktoken.Encoding(
-            "words", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={}
-        )
-
-    def encode(self, text: str) -> bytes:
-        """The ids of `text`, without any added at its start or end."""
-        first, *words = _SPACE_AFTER_WORD.split(text) if self.by_rank else [text]
-        return self._plainly(first) + b"".join(map(self.__getitem__, words))
-
-    def __missing__(self, word: str) -> bytes:
-        if len(word) > MAX_CACHED_WORD_LENGTH:
-            return self._plainly(" " + word)
-        if self.is_unusual(word):
-            ids = self._plainly(" " + word)
-        else:
-            ids = _as_bytes(self.by_rank.encode_ordinary(" " + word))
-        if len(self) < MAX_CACHED_WORDS:
-            self[word] = ids
-        return ids
+        self.by_rank = None
+        if ranks:
+            self.by_rank = tiktoken.Encoding(
+                "words", pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens={}
+            )
+            self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+            self.token_bytes[list(ranks.values())] = list(map(len, ranks))
+
+    def encode(self, batch: list[str]) -> list[bytes]:
+        """The ids of each text, without any added at its start or end."""
+        if not self.by_rank:
+            return list(map(self._plainly, batch))
+        whole = pa.array(batch, pa.large_string())
+        words = _words(whole)
+        coded = words.dictionary_encode()
+        ids = self._encode_words(coded.dictionary).take(coded.indices)
+        first_words = np.searchsorted(_offsets(words), _offsets(whole))
+        return _slices(ids.buffers()[2], _offsets(ids)[first_words]).to_pylist()
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        is_usual = pc.match_substring_regex(words, _USUAL_WORD)
+        for added in self.tokenizer.get_added_tokens_decoder().values():
+            is_usual = pc.and_not(is_usual, pc.match_substring(words, added.content))
+        usual, others = words.filter(is_usual), words.filter(pc.invert(is_usual))
+        joined = usual.buffers()[2].to_pybytes()[: _offsets(usual)[-1]].decode()
+        ids = self.by_rank.encode_to_numpy(joined, disallowed_special=()).astype("<u4")
+        firsts = np.searchsorted(np.cumsum(self.token_bytes[ids]), _offsets(usual), "right")
+        other_ids = pa.array(map(self._plainly, others.to_pylist()), pa.large_binary())
+        usual_first = pc.array_sort_indices(is_usual, "descending")
+        both = pa.concat_arrays([_slices(pa.py_buffer(ids), firsts * ID_BYTES), other_ids])
+        return both.take(pc.array_sort_indices(usual_first))
 
     def _plainly(self, text: str) -> bytes:
         return _as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
@@ -125,13 +135,47 @@ def _as_bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _offsets(values: pa.Array) -> np.ndarray:
+    """Where each value of an unsliced large-string array starts, and where the last one ends."""
+    return np.frombuffer(values.buffers()[1], np.int64, len(values) + 1)
+
+
+def _slices(data: pa.Buffer, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64, copy=False)), data]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def _words(batch: pa.Array) -> pa.Array:
+    """Cut texts before each space that follows visible ASCII or a letter up to Cyrillic."""
+    bounds = _offsets(batch)
+    data = np.frombuffer(batch.buffers()[2], np.uint8, bounds[-1])
+    ends_word = (data > 0x20) & (data < 0x7F)
+    ends_word[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xD3)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = ends_word[:-1] & (data[1:] == 0x20)
+    is_cut[bounds] = True
+    return _slices(batch.buffers()[2], np.flatnonzero(is_cut)).view(pa.large_string())
+
+
+def _batches(rows: Iterator[tuple]) -> Iterator[dict[int, str]]:
+    batch, n_bytes = {}, 0
+    for doc_id, text in rows:
+        batch[doc_id] = text.decode(errors="replace")
+        n_bytes += sys.getsizeof(text)
+        if n_bytes >= BATCH_BYTES:
+            yield batch
+            batch, n_bytes = {}, 0
+    yield batch
+
+
 def _cut(
     vocabulary: Broadcast, max_length: int, end_id: int, rows: Iterator[tuple]
 ) -> Iterator[tuple]:
     encoder = Encoder(*vocabulary.value)
-    for doc_id, text in rows:
-        ids = encoder.encode(text.decode(errors="replace")) + _as_bytes([end_id])
-        n_tokens = len(ids) // ID_BYTES
-        for start in range(0, n_tokens, max_length):
-            piece = ids[start * ID_BYTES : (start + max_length) * ID_BYTES]
-            yield doc_id, start, len(piece) // ID_BYTES, n_tokens, piece
+    for batch in _batches(rows):
+        for doc_id, ids in zip(batch, encoder.encode(list(batch.values()))):
+            ids += _as_bytes([end_id])
+            n_tokens = len(ids) // ID_BYTES
+            for start in range(0, n_tokens, max_length):
+                piece = ids[start * ID_BYTES : (start + max_length) * ID_BYTES]
+                yield doc_id, start, len(piece) // ID_BYTES, n_tokens, piece

@@ -37,21 +37,23 @@ def encode():
 
 
 @settings(max_examples=1000, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"])).map("".join) | st.text())
-def test_encoding_word_by_word_changes_no_id(tokenizer, encode, text):
-    assert encode(text) == as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
+@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"])).map("".join) | st.text()))
+def test_encoding_word_by_word_changes_no_id(tokenizer, encode, texts):
+    plain = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encode(texts) == list(map(as_bytes, plain))
 
 
 def test_sample_documents_get_the_plain_tokenizers_ids(tokenizer, encode, data_root):
     texts = pq.read_table(data_root / "sf0.01" / "documents.parquet")["text"].to_pylist()
-    assert list(map(encode, texts)) == [as_bytes(one.ids) for one in tokenizer.encode_batch(texts)]
+    assert encode(texts) == [as_bytes(one.ids) for one in tokenizer.encode_batch(texts)]
 
 
 def test_a_tokenizer_that_normalises_is_given_whole_texts():
     lowering = Tokenizer.from_file(default_tokenizer())
     lowering.normalizer = normalizers.Lowercase()
     assert merge_ranks(lowering.to_str()) is None
-    assert Encoder(lowering.to_str(), None).encode("A B") == as_bytes(lowering.encode("a b").ids)
+    (ids,) = Encoder(lowering.to_str(), None).encode(["A B"])
+    assert ids == as_bytes(lowering.encode("a b").ids)
 
 
 @settings(max_examples=300, deadline=None, database=None)
