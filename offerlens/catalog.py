@@ -5,6 +5,7 @@ from __future__ import annotations
 import importlib
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -28,9 +29,13 @@ PACKAGES = (
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Each query by name. All take a session and a data folder; some take options too."""
     modules = [importlib.import_module(f"offerlens.{package}.queries") for package in PACKAGES]
+    return {name: query for module in modules for name, query in queries_of(module).items()}
+
+
+def queries_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that a module defines, by name."""
     return {
         name: function
-        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions.calendar import local_time
-from offerlens.functions.measures import condensed, record_count, tallied
+from offerlens.functions.measures import condensed, record_count
 from offerlens.market import DEFAULT_MARKET, Market
 from offerlens.promotions.classes import REPORT_TAXONOMY
 from offerlens.promotions.mix import promo_mix
@@ -150,17 +150,19 @@ def write_folder_reports(files: DataFrame, config: Tables, output: str) -> DataF
     return StoredTable(config.spark, f"{output}/header").replace(headers)
 
 
-def write_folder_kpis(files: DataFrame, output: str, market: Market = DEFAULT_MARKET) -> DataFrame:
+def write_folder_kpis(files: DataFrame, config: Tables, output: str) -> DataFrame:
     """Store the KPIs and findings of every snapshot folder under `output`; return the KPIs.
 
-    This needs no label tables. Unreadable files are listed in `skipped_files`, and folders without
-    a record in `folders_without_records`. Raises ValueError if that is all of them.
+    The charts are stored too if `config` has their label tables. Unreadable files are listed in
+    `skipped_files`, and folders without a record in `folders_without_records`. Raises ValueError
+    if that is all of them.
     """
     load = snapshots.load_records(snapshots.current_files(files), fields=REPORT_INPUTS).required()
-    records = load.records
+    records, market = load.records, config.market
+    tallies = report_tallies(records, market, ["folder"])
 
     def folder_kpis() -> DataFrame:
-        by_platform = tallied(records.dropna(subset="platform")).groupBy("folder", "platform")
+        by_platform = tallies.dropna(subset="platform").groupBy("folder", "platform")
         return by_platform.agg(record_count().alias("n_records"), *kpis.kpi_columns(market))
 
     def folders_without_records() -> DataFrame:
@@ -169,10 +171,13 @@ def write_folder_kpis(files: DataFrame, output: str, market: Market = DEFAULT_MA
 
     tables = {
         "kpi_by_platform": folder_kpis,
-        "competitor_findings": partial(competitor_findings, records, market, ["folder"]),
+        "competitor_findings": partial(competitor_findings, tallies, market, ["folder"]),
         "folders_without_records": folders_without_records,
         "skipped_files": lambda: load.skipped_files,
     }
+    if "platforms" in config and "zone_types" in config:
+        whole = report_tables(records, tallies, config, ["folder"])
+        tables = {name: whole[name] for name in (*CHARTS, "made_at")} | tables
     stored = save_tables(files.sparkSession, output, tables)
     if examples := stored["folders_without_records"].take(NAMES_IN_WARNING):
         names = ", ".join(row.folder for row in examples)

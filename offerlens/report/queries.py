@@ -30,10 +30,10 @@ def publish_folder_reports(
 def report_from_snapshots(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store KPIs and findings for each folder of saved snapshots, and return the KPIs."""
+    """Store KPIs, findings and charts for each folder of saved snapshots, and return the KPIs."""
     output = output or fresh_folder(spark, "snapshot-reports")
     tables = Tables(spark, data_dir)
-    return publish.write_folder_kpis(tables["snapshot_files"], output, tables.market)
+    return publish.write_folder_kpis(tables["snapshot_files"], tables, output)
 
 
 def kpi_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,14 +136,18 @@ def test_published_tables_equal_their_definitions(
         assert_same_rows(rows, run_sql(awkward_folder, sql_definitions()[name]))
 
 
-def test_folder_reports_name_the_folders_without_records(spark, tmp_path):
+@pytest.mark.parametrize("has_labels", [True, False])
+def test_folder_reports_name_the_folders_without_records(spark, tmp_path, has_labels):
     files = [
         {"folder": "sound", "file_name": "own.json", "body": '[{"platform": "own"}]'},
         {"folder": "empty", "file_name": "own.json", "body": "[]"},
         {"folder": "logs", "file_name": "run.log"},
     ]
     folder = write_folder(tmp_path, snapshot_files=files)
+    if not has_labels:
+        (tmp_path / "platforms.parquet").unlink()
     queries.report_from_snapshots(spark, folder, str(tmp_path))
+    assert {(tmp_path / chart).exists() for chart in CHARTS} == {has_labels}
     without = StoredTable(spark, f"{tmp_path}/folders_without_records").read()
     assert values(without) == [("empty",), ("logs",)]
     findings = StoredTable(spark, f"{tmp_path}/competitor_findings").read()
