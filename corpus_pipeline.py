@@ -15,7 +15,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.llm.corpus import one_per_id, read_table, without
+from offerlens.llm.corpus import WORD, one_per_id, read_table, without
 from offerlens.llm.decontamination import find_contamination
 from offerlens.llm.line_dedup import deduplicate_lines
 from offerlens.llm.near_duplicates import near_duplicate_groups
@@ -37,7 +37,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines that a document with a smaller id has, and bring `n_chars` up to date.
 
-    Every document stays, even if nothing is left of it.
+    A document goes only if that leaves it without a word. One that had none before stays.
     """
     docs = one_per_id(docs)
     edits = deduplicate_lines(docs).where(F.col("n_dropped") > 0).select("doc_id", "text")
@@ -46,7 +46,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     if "n_chars" in docs.columns:
         n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.coalesce(n_chars, "row.n_chars"))
-    return rows.select(row.alias("row")).select("row.*")
+    has_words = F.isnull("text") | F.col("text").rlike(WORD)
+    return rows.where(has_words).select(row.alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,9 @@ from offerlens.llm.tasks import stored
 from offerlens.operators.newest import newest_per_key
 from offerlens.operators.skew import fits_broadcast
 
+# A word, as `bytes.split` sees it.
+WORD = r"[^\x20\x09-\x0D]+"
+
 # For `bytes.translate`: A-Z become a-z, and all other ASCII but a-z and 0-9 becomes a space.
 FOLD_TO_WORDS = bytes(
     byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)

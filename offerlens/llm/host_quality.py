@@ -12,11 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.llm.corpus import one_per_id
+from offerlens.llm.corpus import WORD, one_per_id
 from offerlens.llm.tasks import stored
 from offerlens.operators.skew import lookup
 
-WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 
 # However alike or unlike hosts are, the prior weighs as much as this many documents.

@@ -7,7 +7,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from offerlens.llm.host_quality import WORD, beta_prior, judge_documents, measure
+from offerlens.llm.corpus import WORD
+from offerlens.llm.host_quality import beta_prior, judge_documents, measure
 from tests.llm.corpora import awkward, by_id, documents, prose
 from tests.support import plan_of
 

@@ -22,18 +22,19 @@ def test_each_stage_takes_effect_on_awkward_rows(spark, folder, tmp_path):
     question = read_table(spark, folder, "benchmark").first().text
     footer = "a footer that two pages share"
     own = [toxic, f"{prose(1, 50)}\n{footer}", f"{prose(2, 50)}\n{footer}", prose(3, 300)]
-    docs, texts = awkward(spark, [*own, edited(own[3], 1, 2), f"{prose(4, 30)} {question}"])
+    own += [edited(own[3], 1, 2), f"{prose(4, 30)} {question}", f"{footer}\n "]
+    docs, texts = awkward(spark, own)
     docs = docs.withColumn("n_chars", F.length("text").cast("long"))
 
     left, types = set(texts), docs.dtypes
     near_copies = {4, *(doc_id for doc_id in texts if texts[doc_id] == "ONE")}
-    for (name, stage), removed in zip(corpus_pipeline.STAGES, [{0}, set(), near_copies, {5}]):
+    for (name, stage), removed in zip(corpus_pipeline.STAGES, [{0}, {6}, near_copies, {5}]):
         stage(spark, docs, folder).write.parquet(str(tmp_path / name))
         docs, left = spark.read.parquet(str(tmp_path / name)), left - removed
         assert docs.dtypes == types and by_id(docs, "text").keys() == left
     kept = by_id(docs, "text", "n_chars")
     assert kept[1][0] == own[1] and kept[2] == (prose(2, 50), len(prose(2, 50)))
-    assert kept[6] == (None, None)
+    assert kept[7] == (None, None)
     pieces = corpus_pipeline.pack_tokens(spark, docs, folder)
     assert by_id(pieces.where("start = 0"), "doc_tokens").keys() == left
 

@@ -1,23 +1,21 @@
 """The corpus queries against their SQL definitions, and on empty tables."""
 
-import inspect
 import re
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
 
+from offerlens.catalog import queries_of
 from offerlens.definitions import sql_definitions
 from offerlens.llm import queries
+from offerlens.llm.__main__ import main
+from offerlens.sources.stored import StoredTable
 from tests.support import assert_same_rows, plan_of
 
 TABLES = ("documents", "pages", "labels", "benchmark")
 SQL = sql_definitions()
-QUERIES = {
-    name: query
-    for name, query in inspect.getmembers(queries, inspect.isfunction)
-    if query.__module__ == queries.__name__ and not name.startswith("_")
-}
+QUERIES = queries_of(queries)
 
 
 def run_sql(folder, name):
@@ -47,3 +45,8 @@ def test_empty_tables_give_no_rows(spark, data_root, tmp_path, name):
         schema = pq.read_schema(data_root / "sf0.001" / f"{table}.parquet")
         pq.write_table(schema.empty_table(), tmp_path / f"{table}.parquet")
     assert QUERIES[name](spark, str(tmp_path)).collect() == []
+
+
+def test_the_command_line_stores_a_result(spark, data_root, tmp_path):
+    main(["benchmark_overlap", str(data_root / "sf0.001"), "--save", str(tmp_path)])
+    assert StoredTable(spark, str(tmp_path)).read().count() == 200
