@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from offerlens.llm.corpus import one_per_id, utf8
 from offerlens.llm.tasks import join_groups, map_partitions, map_rows, stored
 from offerlens.operators.newest import one_per_key
-from offerlens.operators.skew import lookup, spread
+from offerlens.operators.skew import spread
 from offerlens.session import task_count
 from offerlens.sources.folders import qualified
 from offerlens.sources.stored import StoredTable
@@ -145,9 +145,12 @@ def resolved_records(chunks: DataFrame) -> DataFrame:
     records = stored(chunks.where("is_last").select(*names, payload.alias("payload")))
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     whole = records.where(~is_revisit)
-    targets = whole.select(F.col("record_id").alias("refers_to"), "payload")
     revisits = records.where(is_revisit).drop("payload")
-    revisits = lookup(revisits, one_per_key(targets, ["refers_to"]), ["refers_to"], "left")
+    originals = whole.select(F.col("record_id").alias("refers_to"), "payload").join(
+        revisits.groupBy("refers_to").agg(F.count("*").alias("n_rows")), "refers_to"
+    )
+    originals = stored(one_per_key(originals, ["refers_to"]))
+    revisits = join_groups(revisits, originals, "refers_to", "left").drop("n_rows")
     return whole.unionByName(revisits).select(*names, "payload.*")
 
 
