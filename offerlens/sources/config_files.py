@@ -77,6 +77,9 @@ def write_address_lists(addresses: DataFrame, path: str) -> str:
 
 def write_product_catalog(products: DataFrame, path: str) -> str:
     """Save the catalog as one file, entries in `pos` order; return the folder that holds it."""
+    if products.isEmpty():
+        brackets = products.sparkSession.range(1, numPartitions=1).select(F.lit("[]"))
+        return Editions(products.sparkSession, path).add(brackets.write.format("text"))
     return _write_entries(products, path, PRODUCT_CATALOG, [])
 
 

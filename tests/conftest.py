@@ -10,12 +10,16 @@ from offerlens.session import session_settings
 from tests.awkward_data import write_awkward_folder
 from tests.support import AS_IF_HUGE
 
+# Thousands of small plans run once each, so the optimising compiler never pays for itself.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": QUICK_JVM,
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         # Clocks change in this zone within the test data, which must not affect local times.
