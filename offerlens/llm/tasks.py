@@ -79,6 +79,9 @@ def map_partitions(
                 some, bytes_read = [], 0
         if some:
             yield as_batch(some)
+        # A worker outlives its task, and would otherwise hold on to its peak for later stages.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return rows.mapInArrow(run, fields)
 

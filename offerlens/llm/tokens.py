@@ -23,8 +23,9 @@ from offerlens.llm.tasks import map_partitions
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
-# The text that is encoded together. A larger batch has fewer distinct words for its size.
-BATCH_BYTES = 8 << 20
+# The text that is encoded together. More has fewer distinct words for its size, but a batch takes
+# about fifteen times its size in memory.
+BATCH_BYTES = 2 << 20
 
 # A word in the scripts up to Cyrillic, which every version of Unicode classifies alike.
 _USUAL_WORD = r"^ ([!-~\xa1-\x{52f}]\n?){0,63}[!-~\xa1-\x{52f}]$"
