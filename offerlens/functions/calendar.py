@@ -42,10 +42,19 @@ def local_time(instant: Column, time_zone: str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(time_zone), in_utc)
 
 
-def is_one_of(day: str, days: Collection[date]) -> Column:
-    """Whether the date `day` is among `days`. Scans can skip by dates, but not by local times."""
-    listed = ", ".join(f"date'{one.isoformat()}'" for one in days)
-    return F.expr(f"{day} in ({listed})") if days else F.lit(False)
+def day_number(moment: str) -> Column:
+    """The days from 1970 to column `moment`. Scans can skip by that, but not by a local time."""
+    return F.unix_date(day_of(moment))
+
+
+def number_of(day: date) -> int:
+    """The `day_number` of a date."""
+    return (day - _EPOCH).days
+
+
+def is_one_of(number: Column, days: Collection[date]) -> Column:
+    """Whether a `day_number` is that of one of `days`."""
+    return number.isin(*map(number_of, days)) if days else F.lit(False)
 
 
 def days_in(rows: DataFrame, moment: str) -> set[date]:

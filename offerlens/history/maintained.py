@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.functions.calendar import day_of, days_in, is_one_of
+from offerlens.functions.calendar import day_number, day_of, days_in, is_one_of
 from offerlens.functions.money import mean_amount
 from offerlens.observations import OFFER_KEY, is_available, once_each
 from offerlens.operators.newest import newest_per_key
@@ -69,7 +69,8 @@ class DailyKpis:
         `observations` is everything loaded so far, `load` included. Adding the load to stored
         sums would be cheaper, but would count a redelivered record twice.
         """
-        touched = observations.where(is_one_of("date(observed_at)", days_in(load, "observed_at")))
+        days = days_in(load, "observed_at")
+        touched = observations.where(is_one_of(day_number("observed_at"), days))
         self.table.upsert(self._figures(touched, refreshed=True))
         return self.table.read()
 

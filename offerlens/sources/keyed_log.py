@@ -11,7 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from offerlens.functions.calendar import day_of, days_in, is_one_of, midnight, monday_of, week_of
+from offerlens.functions.calendar import (
+    day_number,
+    days_in,
+    is_one_of,
+    monday_of,
+    number_of,
+    week_of,
+)
 from offerlens.operators.newest import one_per_key
 from offerlens.operators.skew import fits_broadcast
 from offerlens.session import cached
@@ -54,13 +61,14 @@ class KeyedLog:
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of some days. The files of other weeks are neither listed nor opened."""
         weeks = set(map(monday_of, days))
-        return self._read_weeks(lambda week: week in weeks).where(is_one_of(_DAY, days)).drop(_DAY)
+        rows = self._read_weeks(lambda week: week in weeks)
+        return rows.where(is_one_of(F.col(_DAY), days)).drop(_DAY)
 
     def read_since(self, day: date, before: date | None = None) -> DataFrame:
         """The rows from `day` on, or only those of them `before` another day."""
         rows = self._read_weeks(lambda week: monday_of(day) <= week <= (before or date.max))
-        rows = rows.where(F.col(_DAY) < midnight(before).cast("date")) if before else rows
-        return rows.where(F.col(_DAY) >= midnight(day).cast("date")).drop(_DAY)
+        rows = rows.where(F.col(_DAY) < number_of(before)) if before else rows
+        return rows.where(F.col(_DAY) >= number_of(day)).drop(_DAY)
 
     def insert_new(
         self, rows: DataFrame, days: Collection[date] | None = None, scope: Column | None = None
@@ -91,9 +99,9 @@ class KeyedLog:
 
     def _write(self, rows: DataFrame, numbers: dict[date, int]) -> None:
         attempt, week = uuid.uuid4().hex, week_of(self.time)
-        by_week = (F.when(week == midnight(day).cast("date"), n) for day, n in numbers.items())
+        by_week = (F.when(F.unix_date(week) == number_of(day), n) for day, n in numbers.items())
         insert = F.format_string(f"%09d-{attempt}", F.coalesce(*by_week, F.lit(1)))
-        rows = rows.withColumns({"week": week, "insert": insert, _DAY: day_of(self.time)})
+        rows = rows.withColumns({"week": week, "insert": insert, _DAY: day_number(self.time)})
         rows = rows.sortWithinPartitions("week", "insert", *self.clustered_by, _DAY)
         rows.write.partitionBy("week", "insert").parquet(self.path, mode="append")
         if not numbers:
@@ -119,7 +127,7 @@ class KeyedLog:
         return self._read([folder for week in weeks for folder in self._inserts(week).values()])
 
     def _read(self, inserts: list[str]) -> DataFrame:
-        columns = T.StructType([*self.schema]).add(_DAY, "date")
+        columns = T.StructType([*self.schema]).add(_DAY, "integer")
         return self.spark.read.schema(columns).parquet(*inserts)
 
 

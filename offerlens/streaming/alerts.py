@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.competition.head_to_head import CONTEST_KEY, own_rival_pairs
-from offerlens.functions.calendar import day_of, days_in, midnight
+from offerlens.functions.calendar import day_number, day_of, days_in, midnight, number_of
 from offerlens.functions.money import MONEY
 from offerlens.market import DEFAULT_MARKET, Market
 from offerlens.observations import OFFER_KEY, RECORD_KEY, available
@@ -92,12 +92,12 @@ class FeeDropAlerts(BatchJob):
 
         is_change = F.col("fee_drop") > 0
         if self.table.exists():
-            recent = self.table.read().where(F.col("day") >= midnight(first_day).cast("date"))
+            recent = self.table.read().where(F.col("day") >= number_of(first_day))
             standing = recent.where(is_change).select(*RECORD_KEY, F.lit(True).alias("was_alert"))
             verdicts = verdicts.join(standing, list(RECORD_KEY), "left")
             is_change |= F.col("was_alert")
         changes = verdicts.where(is_change).drop("bucket", "since", "was_alert")
-        self.table.upsert(changes.withColumn("day", day_of("observed_at")))
+        self.table.upsert(changes.withColumn("day", day_number("observed_at")))
 
     def _settle(self, sightings: DataFrame, first_day: date) -> None:
         """Move the horizon up to where no more sightings are due, or patch in a backfill.

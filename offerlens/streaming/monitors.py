@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.functions.calendar import day_of, days_in, is_one_of
+from offerlens.functions.calendar import day_number, days_in, is_one_of
 from offerlens.functions.measures import DELIVERY_FEE, ETA, FREE_PCT, TOTAL, tallied
 from offerlens.functions.money import ratio
 from offerlens.observations import available
@@ -40,7 +40,8 @@ class RollingKpis(BatchJob):
             self.table.upsert(self._with_figures(added, batch_id))
             return
         with cached(added):
-            stored = self.table.read().where(is_one_of("day", days_in(added, "window_start")))
+            days = days_in(added, "window_start")
+            stored = self.table.read().where(is_one_of(F.col("day"), days))
             stored = stored.select(*self.KEYS, F.struct("batch_id", *self.sums).alias("stored"))
             totals = {
                 name: (F.zeroifnull(name) + F.zeroifnull(f"stored.{name}")).cast(kind)
@@ -68,7 +69,7 @@ class RollingKpis(BatchJob):
     def _with_figures(self, sums: DataFrame, batch_id: int) -> DataFrame:
         means = (ratio(*map(F.col, mean.tallies)).alias(name) for name, mean in self.MEANS.items())
         last_batch = F.lit(batch_id).cast("long").alias("batch_id")
-        day = day_of("window_start").alias("day")
+        day = day_number("window_start").alias("day")
         return sums.select(day, *self.KEYS, *means, *self.sums, last_batch)
 
 
