@@ -11,10 +11,14 @@ WITH texts AS (
                                         lambda i: array_to_string(words[i:i + size - 1], ' '))) AS run
   FROM items
 ), document_runs AS (
-  SELECT doc_id, size, unnest(range(1, len(words) - size + 2)) AS start,
-         unnest(list_transform(range(1, len(words) - size + 2),
-                               lambda i: array_to_string(words[i:i + size - 1], ' '))) AS run
-  FROM texts, (SELECT DISTINCT size FROM items) WHERE doc_id IS NOT NULL
+  SELECT doc_id, size, start, string_agg(word, ' ') OVER (
+           PARTITION BY doc_id, size ORDER BY start
+           ROWS BETWEEN CURRENT ROW AND size - 1 FOLLOWING) AS run
+  FROM (SELECT doc_id, len(words) AS n_words, unnest(words) AS word,
+               generate_subscripts(words, 1) AS start
+        FROM texts WHERE doc_id IS NOT NULL),
+       (SELECT DISTINCT size FROM items)
+  QUALIFY start + size - 1 <= n_words
 ), hits AS (
   SELECT doc_id, count(DISTINCT place) AS n, list_sort(list(DISTINCT item_id)) AS ids
   FROM (SELECT doc_id, item_id, unnest(range(start, start + size)) AS place

@@ -1,13 +1,14 @@
 WITH texts AS {{document_words}}, runs AS (
-  SELECT doc_id, unnest(range(1, len(words) - 18)) AS start,
-         unnest(list_transform(range(1, len(words) - 18), lambda i: array_to_string(words[i:i + 19], ' '))) AS run
-  FROM texts
+  SELECT doc_id, place AS start, string_agg(word, ' ') OVER (
+           PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS run
+  FROM {{placed_words}}
+  QUALIFY place + 19 <= n_words
 ), covered AS (
   SELECT DISTINCT doc_id, unnest(range(start, start + 20)) AS place
   FROM (FROM runs QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, start) > 1)
 ), kept AS (
   SELECT doc_id, count(*) AS n, string_agg(word, ' ' ORDER BY place) AS rest
-  FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+  FROM {{placed_words}}
   ANTI JOIN covered USING (doc_id, place)
   GROUP BY doc_id
 )

@@ -1,11 +1,9 @@
-WITH RECURSIVE lowered AS (
-  SELECT doc_id, list_transform(words, lambda w:
-           translate(w, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')) AS words
-  FROM {{document_words}}
-), shingles AS (
-  SELECT DISTINCT doc_id, unnest(list_transform(range(1, greatest(len(words), 2)),
-                                                lambda i: array_to_string(words[i:i + 1], ' '))) AS shingle
-  FROM lowered WHERE len(words) > 0
+WITH RECURSIVE shingles AS (
+  SELECT DISTINCT doc_id,
+         translate(concat_ws(' ', word, lead(word) OVER (PARTITION BY doc_id ORDER BY place)),
+                   'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS shingle
+  FROM {{placed_words}}
+  QUALIFY place < n_words OR n_words = 1
 ), sizes AS (
   SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL
 ), shared AS (

@@ -3,9 +3,10 @@ WITH texts AS (
                         lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
   FROM {{document_words}}
 ), runs AS (
-  SELECT doc_id, unnest(range(1, len(words) - 6)) AS start,
-         unnest(list_transform(range(1, len(words) - 6), lambda i: array_to_string(words[i:i + 7], ' '))) AS run
-  FROM texts
+  SELECT doc_id, place AS start, string_agg(word, ' ') OVER (
+           PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS run
+  FROM {{placed_words}}
+  QUALIFY place + 7 <= n_words
 ), covered AS (
   SELECT DISTINCT doc_id, unnest(range(start, start + 8)) AS place
   FROM (FROM runs QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1)
