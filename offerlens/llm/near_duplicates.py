@@ -28,7 +28,7 @@ from offerlens.llm.corpus import texts
 from offerlens.llm.hashing import gram_hashes, word_hashes
 from offerlens.llm.tasks import heavy_groups, join_groups, map_groups, map_rows, stored
 from offerlens.operators.components import connected_components
-from offerlens.operators.skew import salted_join
+from offerlens.operators.skew import fits_broadcast, salted_join
 
 SIGNATURE_SIZE = 128
 
@@ -124,6 +124,8 @@ def near_duplicate_groups(documents: DataFrame, paths: ChosenPaths = ChosenPaths
     distinct_sets = copies.select("first.*")
     edges = _grow_trees(distinct_sets.drop("n_shingles"), paths)
     members, hubs = _neighbourhoods(edges, distinct_sets.drop("signature"), paths)
+    # If few documents have a candidate, their texts are picked out without shuffling the corpus.
+    members = F.broadcast(members) if fits_broadcast(members) else members
     components = _confirmed_components(stored(members.join(corpus, "doc_id")), hubs, paths)
 
     classes = copies.select("fingerprint", F.col("first.doc_id").alias("node"))
