@@ -1,6 +1,7 @@
 """Building small tables, and comparing results."""
 
 import math
+import random
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -160,6 +161,27 @@ def counting_rows_read(spark):
             counts.append(context.statusStore().lastStageAttempt(stage).inputRecords())
 
 
+@contextmanager
+def measuring_stages(spark):
+    """Give a list that, after the block, holds Spark's metrics of each stage that ran in it."""
+    context, stages = spark.sparkContext._jsc.sc(), []
+    first_stage = context.dagScheduler().nextStageId()
+    yield stages
+    context.listenerBus().waitUntilEmpty()
+    for stage in range(first_stage, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(stage):
+            stages.append(context.statusStore().lastStageAttempt(stage))
+
+
+def wide_observations(count):
+    """Rows for `observations` with a made-up address of 2,000 random characters each."""
+    draw = random.Random(0)
+    return [
+        {"run_id": n, "observed_at": at(minutes=20 * n), "full_address": draw.randbytes(1000).hex()}
+        for n in range(count)
+    ]
+
+
 def _sorted_rows(arrow):
     def order(row):
         exact = [repr(value) for value in row if not isinstance(value, float)]

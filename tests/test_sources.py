@@ -1,6 +1,7 @@
 """Configuration files, snapshots and exports. The malformed files are made up for the tests."""
 
 import csv
+import gzip
 import json
 import os
 import random
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.json_text import object_array
 from offerlens.sources import config_files, exports, queries, snapshots
-from tests.support import at, table, values, write_folder
+from tests.support import at, measuring_stages, table, values, wide_observations, write_folder
 
 AWKWARD_CHARACTERS = ',;"\'\\\n\r\t #[]{}ñ🔥\x00\x85\ufeffa'
 
@@ -202,3 +203,16 @@ def test_one_platforms_day_can_be_read_alone(spark, tmp_path):
     (file,) = tmp_path.glob("platform_json/*/platform_key=own/load_date=2025-03-04/*.json")
     record = json.loads(file.read_bytes())
     assert (record["run_id"], record["platform"], record["error_message"]) == (2, "own", None)
+
+
+def test_a_large_json_export_is_gzipped_and_never_sorted(spark, tmp_path):
+    rows = [row | {"loaded_at": at(row["run_id"] % 3)} for row in wide_observations(1500)]
+    folder = write_folder(tmp_path / "data", observations=rows)
+    with measuring_stages(spark) as stages:
+        read_back = queries.export_platform_json(spark, folder, str(tmp_path))
+    assert not any(stage.peakExecutionMemory() for stage in stages)
+    assert values(read_back) == values(table(spark, "observations", *rows))
+    for export in ("platform_json", "combined_json"):
+        texts = [gzip.decompress(file.read_bytes()) for file in (tmp_path / export).rglob("*.gz")]
+        records = map(json.loads, b"".join(texts).splitlines())
+        assert sorted(record["run_id"] for record in records) == list(range(1500))
