@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.observations import RECORD_KEY
-from offerlens.operators.newest import newest_per_key, one_per_key
+from offerlens.operators.newest import newest_per_key
+from offerlens.operators.sieve import without_copies
 from offerlens.operators.skew import lookup
-from offerlens.session import checkpointed
+from offerlens.session import written_out
 from offerlens.sources.loads import REPLACES, ROW_ID, LoadedTable
 from offerlens.sources.schemas import LOCAL_TIME, LONG, RECORD_FIELDS, schema
 
@@ -24,7 +25,7 @@ class CollectedHistory:
     def start(self, observations: DataFrame) -> None:
         """Begin with `observations`, which are never replaced, unless the history exists."""
         if not self.table.exists():
-            rows = one_per_key(observations, RECORD_KEY)
+            rows = without_copies(observations, RECORD_KEY)
             self.table.add(rows.withColumn("visit_id", F.lit(None).cast("long")))
 
     def add(self, records: DataFrame, loaded_at: Column) -> None:
@@ -34,7 +35,7 @@ class CollectedHistory:
         loads may come in any order and any number of times.
         """
         merit = F.struct(F.col("scrape_status") == "success", "observed_at", "visit_id")
-        best = checkpointed(newest_per_key(records, RECORD_KEY, [merit]))
+        best = written_out(newest_per_key(records, RECORD_KEY, [merit]))
         runs = best.select("run_id").distinct()
         stored = lookup(self.table.read(), runs, ["run_id"], "left_semi")
         stored = stored.select(*RECORD_KEY, F.col(ROW_ID).alias(REPLACES), merit.alias("stored"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from offerlens.operators.sieve import without_keys
 from offerlens.sources.folders import exists
 from offerlens.sources.stored import Editions
 
@@ -65,4 +66,4 @@ class LoadedTable:
     def _current(self, rows: DataFrame) -> DataFrame:
         corrections = self._all().where(F.col(f"{REPLACES}.number").isNotNull())
         replaced = corrections.select(F.col(REPLACES).alias(ROW_ID))
-        return rows.join(replaced, ROW_ID, "left_anti").select(*self.schema.names, ROW_ID)
+        return without_keys(rows, replaced).select(*self.schema.names, ROW_ID)

@@ -14,7 +14,16 @@ from offerlens.history.collected import CollectedHistory
 from offerlens.sources import importing
 from offerlens.sources.snapshot_runs import SnapshotImport
 from offerlens.sources.stored import StoredTable
-from tests.support import assert_same_rows, at, run_sql, table, values, write_folder
+from tests.support import (
+    assert_same_rows,
+    at,
+    measuring_stages,
+    run_sql,
+    table,
+    values,
+    wide_observations,
+    write_folder,
+)
 
 QUERIES = named_queries()
 SQL = sql_definitions()
@@ -170,3 +179,20 @@ def test_collected_loads_may_come_in_any_order(spark, awkward_folder, tmp_path):
         history.add(records.where(F.col("visit_id") % 3 == part), F.col("observed_at"))
     expected = run_sql(awkward_folder, SQL["collect_into_history"])
     assert_same_rows(history.read().drop("loaded_at"), expected)
+
+
+def test_a_large_history_is_started_corrected_and_read_without_being_shuffled(
+    spark, tmp_path, as_if_huge
+):
+    rows, history = wide_observations(1000), CollectedHistory(spark, str(tmp_path))
+    with measuring_stages(spark) as stages:
+        history.start(table(spark, "observations", *rows, *rows[:10]))
+        for visit_id, status in enumerate(["error", "success"]):
+            record = table(spark, "observations", {"run_id": 1000, "scrape_status": status})
+            history.add(record.withColumn("visit_id", F.lit(visit_id).cast("long")), F.lit(None))
+        found = values(history.read(), "run_id", "visit_id", "full_address")
+    assert found[:-1] == [(row["run_id"], None, row["full_address"]) for row in rows]
+    assert found[-1] == (1000, 1, None)
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 400_000
+    streamed = QUERIES["stream_dedupe_observations"](spark, str(tmp_path))
+    assert values(streamed, "run_id", "scrape_status") == [(n, "success") for n in range(1001)]

@@ -27,6 +27,7 @@ from offerlens.operators.series import (
     stretches,
 )
 from offerlens.session import session_settings
+from offerlens.operators.sieve import without_copies, without_keys
 from tests.support import labels_by_brute_force, plan_of, values
 
 
@@ -209,3 +210,12 @@ def test_frequent_itemsets_equal_counting_all_subsets(spark):
     for row in found:
         by_chance = math.prod(counts[row.key, (item,)] / sizes[row.key] for item in row.itemset)
         assert row.lift == pytest.approx(row["count"] / sizes[row.key] / by_chance)
+
+
+@pytest.mark.parametrize("n_repeated", [0, 20, 900])
+def test_a_sieve_changes_no_result_however_crowded(spark, as_if_huge, n_repeated):
+    rows = spark.range(1000).select(F.nullif("id", F.lit(0)).alias("key"), "id")
+    repeated = rows.where(F.col("id") < n_repeated)
+    assert values(without_copies(rows.union(repeated), ["key"])) == values(rows)
+    unwanted = repeated.select(F.col("key").cast("int"))
+    assert values(without_keys(rows, unwanted)) == values(rows.join(unwanted, "key", "left_anti"))
