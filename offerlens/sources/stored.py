@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import cache, partial
 from threading import Lock
@@ -20,12 +21,15 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.operators.newest import newest_per_key
+from offerlens.session import unsorted_writes
 from offerlens.sources.folders import complete_folders, matching_paths
 
 Result = TypeVar("Result")
 
 MAX_PATCHES = 16
 MAX_CONCURRENT_WRITES = 6
+# Per task. Each open file buffers a row group, in compressed form.
+MAX_OPEN_PARQUET_FILES = 32
 
 # A patch names the keys in its first column's metadata, so readers need not know them.
 _KEYS = "offerlens.keys"
@@ -87,7 +91,9 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the table's content, and return them as stored."""
-        folder = self.editions.add(rows.write.format("parquet").partitionBy(*partition_by))
+        unsorted = unsorted_writes(rows.sparkSession, MAX_OPEN_PARQUET_FILES)
+        with unsorted if partition_by else nullcontext():
+            folder = self.editions.add(rows.write.format("parquet").partitionBy(*partition_by))
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def upsert(self, rows: DataFrame) -> None:

@@ -4,7 +4,7 @@ import pytest
 
 from offerlens.quality import fields, gate, runs, signals
 from offerlens.sources.stored import StoredTable
-from tests.support import at, table, values
+from tests.support import at, measuring_stages, table, values
 
 
 def test_the_gate_splits_its_input_without_loss(spark, tmp_path):
@@ -82,3 +82,11 @@ def test_pacing_is_measured_per_platform_across_runs_and_midnight(spark):
         ("own", at(1).date(), 2, 1, 1.5),
         ("pilot", at(1).date(), 1, 0, None),
     ]
+
+
+def test_the_gate_holds_no_records_in_memory(spark, tmp_path):
+    rows = table(spark, "observations", *({"delivery_fee": n % 100} for n in range(1000)))
+    with measuring_stages(spark) as stages:
+        quarantined = gate.validate_and_quarantine(rows, str(tmp_path))
+    (writing,) = (stage for stage in stages if stage.outputRecords() == 1000)
+    assert (writing.peakExecutionMemory(), quarantined.count()) == (0, 190)
