@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 
@@ -20,9 +21,11 @@ from offerlens.functions.calendar import (
     week_of,
 )
 from offerlens.operators.newest import one_per_key
+from offerlens.operators.sieve import KeySieve
 from offerlens.operators.skew import fits_broadcast
-from offerlens.session import cached
+from offerlens.session import cached, unsorted_writes
 from offerlens.sources import folders
+from offerlens.sources.stored import MAX_OPEN_PARQUET_FILES
 
 FAN_IN = 8
 
@@ -35,7 +38,8 @@ class KeyedLog:
 
     Rows with the same key must have the same time. A new row then has to be compared with the
     stored rows of its own day only, however long the log grows. Files are sorted by `clustered_by`
-    and then by day, so that a filter on these skips most of their pages.
+    and then by day, so that a filter on these skips most of their pages. Without `clustered_by`, a
+    large insert is not worth sorting, and keeps the order in which its rows arrived.
 
     Each insert has a numbered folder in the weeks it touches, which counts once it is marked
     complete. Whatever a stopped insert left unmarked is ignored, and the next try adds it again.
@@ -76,34 +80,37 @@ class KeyedLog:
         """Insert one row for each key that the log lacks. Doing it again changes nothing.
 
         Name the `days` on which `rows` can fall if they are known, and a `scope` that all of
-        them meet to narrow down the stored rows that they are compared with.
+        them meet to narrow down the stored rows that they are compared with. Many `rows` are read
+        several times, so cache those that are costly to compute.
         """
         # With the time in front, the sort seldom has to compare the other columns.
         key = list(dict.fromkeys([self.time, *self.keys]))
+        is_small = fits_broadcast(rows.select(*key))
+        unseen = _unseen_of_few if is_small else _unseen_of_many
         if not self.exists():
-            self._write(one_per_key(rows.select(*self.schema.names), key), {})
+            self._write(unseen(rows.select(*self.schema.names), None, key), {}, is_small)
             return
-        with cached(rows):
+        with cached(rows) if is_small else nullcontext():
             days = days_in(rows, self.time) if days is None else days
             stored = self.read_days(days).where(F.lit(True) if scope is None else scope)
-            # A small batch picks its few matches out of the stored keys before any are shuffled.
-            if fits_broadcast(rows.select(*key)):
-                stored = stored.join(F.broadcast(rows.select(*key)), key, "left_semi")
-            new = one_per_key(rows.select(*self.schema.names), key).join(stored, key, "left_anti")
+            new = unseen(rows.select(*self.schema.names), stored.select(*key), key)
             numbers, taken_in = {}, []
             for week in set(map(monday_of, days)):
                 inserts = self._inserts(week)
                 numbers[week] = max(inserts, default=0) + 1
                 taken_in += [inserts[n] for n in inserts if n > _last_outside(numbers[week])]
-            self._write(new.unionByName(self._read(taken_in).drop(_DAY)), numbers)
+            self._write(new.unionByName(self._read(taken_in).drop(_DAY)), numbers, is_small)
 
-    def _write(self, rows: DataFrame, numbers: dict[date, int]) -> None:
+    def _write(self, rows: DataFrame, numbers: dict[date, int], is_small: bool) -> None:
         attempt, week = uuid.uuid4().hex, week_of(self.time)
         by_week = (F.when(F.unix_date(week) == number_of(day), n) for day, n in numbers.items())
         insert = F.format_string(f"%09d-{attempt}", F.coalesce(*by_week, F.lit(1)))
         rows = rows.withColumns({"week": week, "insert": insert, _DAY: day_number(self.time)})
-        rows = rows.sortWithinPartitions("week", "insert", *self.clustered_by, _DAY)
-        rows.write.partitionBy("week", "insert").parquet(self.path, mode="append")
+        if is_sorted := is_small or bool(self.clustered_by):
+            rows = rows.sortWithinPartitions("week", "insert", *self.clustered_by, _DAY)
+        unsorted = unsorted_writes(rows.sparkSession, MAX_OPEN_PARQUET_FILES)
+        with nullcontext() if is_sorted else unsorted:
+            rows.write.partitionBy("week", "insert").parquet(self.path, mode="append")
         if not numbers:
             folders.mark_complete(self.spark, f"{self.path}/week=*/insert={1:09}-{attempt}")
         for monday, number in sorted(numbers.items()):
@@ -131,6 +138,25 @@ class KeyedLog:
         return self.spark.read.schema(columns).parquet(*inserts)
 
 
+def _unseen_of_few(rows: DataFrame, stored: DataFrame | None, key: list[str]) -> DataFrame:
+    """One row per key that is not `stored`. Matches are picked out before any key is shuffled."""
+    if stored is None:
+        return one_per_key(rows, key)
+    matches = stored.join(F.broadcast(rows.select(*key)), key, "left_semi")
+    return one_per_key(rows, key).join(matches, key, "left_anti")
+
+
+def _unseen_of_many(rows: DataFrame, stored: DataFrame | None, key: list[str]) -> DataFrame:
+    """One row per key that is not `stored`. A key that occurs once in all needs no shuffle."""
+    keys = rows.select(*key)
+    sieve = KeySieve.of(keys if stored is None else keys.unionByName(stored), at_least=2)
+    repeated, single = sieve.split(rows)
+    new = one_per_key(repeated, key)
+    if stored is not None:
+        new = new.join(sieve.split(stored)[0], key, "left_anti")
+    return single.unionByName(new)
+
+
 def _last_outside(number: int) -> int:
     """The number of the last insert that insert `number` does not take in; 0 if there is none."""
     span = 1

@@ -159,11 +159,12 @@ class RivalUndercuts(BatchJob):
                 contests = batch.select(*CONTEST_KEY).distinct()
                 partners = lookup(self.offers.read_days(nearby), contests, CONTEST_KEY, "left_semi")
                 candidates = batch.unionByName(partners)
-            writes = [
-                partial(self.pairs.insert_new, self._undercuts(candidates), nearby),
-                partial(self.offers.insert_new, batch, days),
-            ]
-            write_together(batch.sparkSession, writes)
+            with cached(self._undercuts(candidates)) as pairs:
+                writes = [
+                    partial(self.pairs.insert_new, pairs, nearby),
+                    partial(self.offers.insert_new, batch, days),
+                ]
+                write_together(batch.sparkSession, writes)
 
     def result(self) -> DataFrame:
         return self.pairs.read()

@@ -15,7 +15,16 @@ from offerlens.sources.keyed_log import KeyedLog
 from offerlens.sources.stored import Editions
 from offerlens.streaming import queries
 from offerlens.streaming.ingest import ObservationDeduplication, SnapshotIngest
-from tests.support import arrow_table, assert_same_rows, at, counting_rows_read, run_sql, values
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    at,
+    counting_rows_read,
+    measuring_stages,
+    run_sql,
+    values,
+    wide_observations,
+)
 
 SOURCES = {
     "stream_dedupe_observations": "observations",
@@ -189,3 +198,14 @@ def test_a_running_job_takes_files_batch_by_batch(spark, tmp_path):
         running.stop()
     assert len(list(tmp_path.glob("out/progress/commits/[0-9]"))) == 3
     assert values(job.result(), "run_id", "is_late") == [(0, False), (1, True)]
+
+
+def test_large_batches_shuffle_only_their_redelivered_records(spark, tmp_path, as_if_huge):
+    rows = wide_observations(1000)
+    for batch in (rows[:600] + rows[:5], rows[595:] + rows[-5:]):
+        deliver(tmp_path, "observations", arrow_table("observations", batch))
+        with measuring_stages(spark) as stages:
+            result = queries.stream_dedupe_observations(spark, str(tmp_path), f"{tmp_path}/out")
+        assert sum(stage.shuffleWriteBytes() for stage in stages) < 200_000
+    expected = [(row["run_id"], row["full_address"]) for row in rows]
+    assert values(result, "run_id", "full_address") == expected
