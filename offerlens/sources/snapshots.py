@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from offerlens.functions.calendar import local_time
 from offerlens.functions.json_text import object_array, typed
 from offerlens.operators.skew import lookup
-from offerlens.session import checkpointed
+from offerlens.session import checkpointed, written_out
 from offerlens.sources.folders import matching_paths, require
 from offerlens.sources.schemas import RECORD_FIELDS
 
@@ -110,7 +110,7 @@ def load_records(
     Records have the given `fields`, and their file's `folder`, `file_name` and `kept` columns.
     """
     origin = ["folder", "file_name", *kept]
-    rows = checkpointed(unpack(files, *origin).select(*origin, "record_pos", *fields))
+    rows = written_out(unpack(files, *origin).select(*origin, "record_pos", *fields))
     skipped = F.isnull("record_pos")
     n_records, n_skipped = rows.agg(F.count("record_pos"), F.count_if(skipped)).first()
     if n_skipped:

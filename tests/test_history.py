@@ -11,7 +11,15 @@ from offerlens.history import queries, timelines, trends
 from offerlens.history.archive import ObservationHistory
 from offerlens.history.maintained import CurrentOffers, DailyKpis
 from offerlens.sources.keyed_log import KeyedLog
-from tests.support import assert_same_rows, at, run_sql, table, values
+from tests.support import (
+    assert_same_rows,
+    at,
+    measuring_stages,
+    run_sql,
+    table,
+    values,
+    wide_observations,
+)
 
 
 def test_a_price_that_returns_starts_a_new_period(spark):
@@ -166,3 +174,18 @@ def test_a_seeded_history_looks_only_at_later_arrivals(spark, tmp_path, monkeypa
     monkeypatch.setattr(KeyedLog, "insert_new", lambda log, new: offered.append(new))
     history.add_observations(table(spark, "observations", *rows))
     assert values(offered[0], "run_id") == [(4,), (5,)]
+
+
+def test_a_large_merge_shuffles_only_the_records_that_repeat(spark, tmp_path, as_if_huge):
+    rows, history = wide_observations(1000), ObservationHistory(spark, str(tmp_path))
+    offer = {"platform": "own", "address_id": "a1", "product_id": "torre_doble"}
+    records = [
+        offer | {"timestamp": row["observed_at"].isoformat(), "full_address": row["full_address"]}
+        for row in rows[595:] + rows[-5:]
+    ]
+    files = table(spark, "snapshot_files", {"file_name": "own.json", "body": json.dumps(records)})
+    with measuring_stages(spark) as stages:
+        history.add_observations(table(spark, "observations", *rows[:600], *rows[:5]))
+        balance = history.merge_snapshots(files)
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 400_000
+    assert values(balance.groupBy().sum()) == [(600, 5, 400, 1000)]
