@@ -13,6 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from offerlens.functions.json_text import object_array
+from offerlens.session import session_settings
 from offerlens.sources import config_files, exports, queries, snapshots
 from tests.support import at, measuring_stages, table, values, wide_observations, write_folder
 
@@ -216,3 +217,14 @@ def test_a_large_json_export_is_gzipped_and_never_sorted(spark, tmp_path):
         texts = [gzip.decompress(file.read_bytes()) for file in (tmp_path / export).rglob("*.gz")]
         records = map(json.loads, b"".join(texts).splitlines())
         assert sorted(record["run_id"] for record in records) == list(range(1500))
+
+
+def test_a_large_csv_export_is_gzipped_unless_the_session_says_otherwise(spark, tmp_path):
+    rows = [*wide_observations(1500), *({"full_address": text} for text in awkward_texts(500))]
+    folder = write_folder(tmp_path / "data", observations=rows)
+    read_back = queries.export_combined_csv(spark, folder, str(tmp_path))
+    assert values(read_back) == values(table(spark, "observations", *rows))
+    with session_settings(spark, {exports.COMPRESSION_SETTING: "none"}):
+        queries.export_combined_csv(spark, folder, str(tmp_path))
+    (packed,), (plain,) = tmp_path.rglob("*.csv.gz"), tmp_path.rglob("*.csv")
+    assert gzip.decompress(packed.read_bytes()) == plain.read_bytes()
