@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from offerlens.functions.calendar import day_number, day_of, days_in, is_one_of
 from offerlens.functions.money import mean_amount
 from offerlens.observations import OFFER_KEY, is_available, once_each
-from offerlens.operators.newest import newest_per_key
+from offerlens.operators.newest import newest_of_many
 from offerlens.operators.skew import fits_broadcast
 from offerlens.sources.stored import StoredTable
 
@@ -41,7 +41,7 @@ class CurrentOffers:
         """
         order = ["observed_at", "run_id"]
         records = load.where(F.col("scrape_status") != "error").select(*self.COLUMNS)
-        offers = newest_per_key(records, OFFER_KEY, order)
+        offers = newest_of_many(records, OFFER_KEY, order)
         if self.table.exists():
             stored = self.table.read().select(*OFFER_KEY, F.struct(*order).alias("stored"))
             # A small load picks its few offers out of the table before any are shuffled.

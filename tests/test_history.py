@@ -10,6 +10,7 @@ from offerlens.definitions import sql_definitions
 from offerlens.history import queries, timelines, trends
 from offerlens.history.archive import ObservationHistory
 from offerlens.history.maintained import CurrentOffers, DailyKpis
+from offerlens.operators import newest
 from offerlens.sources.keyed_log import KeyedLog
 from tests.support import (
     assert_same_rows,
@@ -189,3 +190,17 @@ def test_a_large_merge_shuffles_only_the_records_that_repeat(spark, tmp_path, as
         balance = history.merge_snapshots(files)
     assert sum(stage.shuffleWriteBytes() for stage in stages) < 400_000
     assert values(balance.groupBy().sum()) == [(600, 5, 400, 1000)]
+
+
+def test_a_large_load_of_offers_is_sorted_in_bounded_pieces(
+    spark, tmp_path, monkeypatch, as_if_huge
+):
+    monkeypatch.setattr(newest, "ROWS_PER_SORT", 50)
+    rows = [{"address_id": f"a{n % 300}", "observed_at": at(minutes=n)} for n in range(600)]
+    rows += [{"address_id": "busy", "observed_at": at(minutes=n // 2)} for n in range(400)]
+    with measuring_stages(spark) as stages:
+        offers = CurrentOffers(spark, str(tmp_path)).apply(table(spark, "observations", *rows))
+    (writing,) = (stage for stage in stages if stage.outputRecords())
+    assert writing.numTasks() == 20 and writing.shuffleReadRecords() <= 620
+    expected = {row["address_id"]: run_id for run_id, row in enumerate(rows, start=1)}
+    assert values(offers, "address_id", "run_id") == sorted(expected.items())
