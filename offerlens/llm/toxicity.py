@@ -6,14 +6,15 @@ stems that toxic documents use far more often. The ordinary one holds the stems
 documents favour, and the parts of toxic stems that they use too, so that a harmless look-alike
 saves as many bytes with either dictionary. A window of text is flagged if it is shorter by some
 margin with the toxic dictionary. The margin, and the curve from flagged windows to a probability,
-are calibrated on documents that the dictionaries have not seen.
+are calibrated on documents that the dictionaries have not seen. So is the evidence that a stem
+needs: in a large vocabulary many rare words look typical by chance, and their parts match any text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import ahocorasick
 import numpy as np
@@ -33,6 +34,7 @@ MAX_STEMS = 2000
 STEM_BYTES = range(5, 13)
 # A stem's rate must be this many times the other class's, with a G statistic this high.
 MIN_RATE_RATIO, MIN_EVIDENCE = 12, 18
+EVIDENCE_LEVELS = (MIN_EVIDENCE, 2 * MIN_EVIDENCE, 4 * MIN_EVIDENCE)
 MARGINS = (1, 2, 3, 4)
 
 # Zstandard stores fewer than 64 literals as they are, so every matched byte shows in the length.
@@ -65,10 +67,19 @@ class ToxicityModel:
         """
         sample = _training_sample(texts(documents), labels, max_training_rows)
         held_out = F.pmod(F.hash("doc_id"), F.lit(3)) == 0
-        trial = cls(*_train_dictionaries(sample.where(~held_out)))
-        counts = trial._flag_counts(sample.where(held_out).select("toxic", "text"), "toxic int")
-        margin, weights = _calibrate(sorted(counts.collect()))
-        return cls(*_train_dictionaries(sample), margin, weights)
+        unseen = sample.where(held_out).select("toxic", "text")
+
+        @cache
+        def counts(dictionaries: tuple[bytes, bytes]) -> list[tuple]:
+            return sorted(cls(*dictionaries)._flag_counts(unseen, "toxic int").collect())
+
+        trials = _train_dictionaries(sample.where(~held_out), EVIDENCE_LEVELS)
+        curves = {level: _calibrate(counts(trial)) for level, trial in trials.items()}
+        level = min(trials, key=lambda level: _loss(counts(trials[level]), *curves[level]))
+        # The whole sample gives other dictionaries, which the curve need not suit.
+        candidates = (_train_dictionaries(sample, [level])[level], trials[level])
+        best = min(candidates, key=lambda pair: _loss(counts(pair), *curves[level]))
+        return cls(*best, *curves[level])
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Per document: `doc_id`, `n_windows`, `n_flagged`, and the probability `score`.
@@ -141,15 +152,28 @@ def _with_family(doc_id: int, text: bytes, toxic: int) -> Iterator[tuple]:
     yield doc_id, text, toxic, int(family)
 
 
-def _train_dictionaries(sample: DataFrame) -> tuple[bytes, bytes]:
-    """The contents of the toxic and of the ordinary dictionary."""
+def _train_dictionaries(sample: DataFrame, levels: Sequence[int]) -> dict[int, tuple[bytes, bytes]]:
+    """For each level of evidence, the contents of the toxic and of the ordinary dictionary."""
     words = map_rows(sample.select("toxic", "text"), _vocabulary, "toxic int, words array<binary>")
     counts = stored(
         words.select("toxic", F.explode("words").alias("word"))
         .groupBy("word")
         .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"))
     )
-    toxic, ordinary = _typical_stems(counts)
+    stems, contents = _typical_stems(counts), cache(partial(_contents, counts))
+    return {
+        level: contents(tuple((stem, kind) for stem, kind, evidence in stems if evidence >= level))
+        for level in levels
+    }
+
+
+def _contents(counts: DataFrame, stems: Sequence[tuple[bytes, bool]]) -> tuple[bytes, bytes]:
+    """The two dictionaries. Of stems that begin with one another, the first is taken."""
+    toxic, ordinary = [], []
+    for stem, marks_toxic in stems:
+        own = toxic if marks_toxic else ordinary
+        if not any(stem.startswith(other) or other.startswith(stem) for other in own):
+            own.append(stem)
     if toxic:
         ordinary_words = counts.where(F.col("ordinary") > 0).select("word")
         parts = map_partitions(ordinary_words, partial(_parts_in_use, toxic), "part binary")
@@ -162,11 +186,11 @@ def _vocabulary(toxic: int, text: bytes) -> Iterator[tuple]:
     yield toxic, [b" %b " % word for word in set(_folded(text).split())]
 
 
-def _typical_stems(counts: DataFrame) -> tuple[list[bytes], list[bytes]]:
-    """The starts of words that mark toxic text, and those that mark ordinary text."""
+def _typical_stems(counts: DataFrame) -> list[tuple[bytes, bool, float]]:
+    """The starts of words that mark a class, as (stem, whether toxic, evidence), best first."""
     n_toxic, n_ordinary = counts.agg(F.sum("toxic"), F.sum("ordinary")).first()
     if not (n_toxic and n_ordinary):
-        return [], []
+        return []
     word, toxic, ordinary = F.col("word"), F.col("toxic"), F.col("ordinary")
     starts = F.array_distinct(F.array(*(F.substring(word, 1, size) for size in STEM_BYTES)))
     stems = (
@@ -185,12 +209,8 @@ def _typical_stems(counts: DataFrame) -> tuple[list[bytes], list[bytes]]:
     is_ordinary = ordinary / n_ordinary >= MIN_RATE_RATIO * (toxic + 0.5) / n_toxic
     typical = stems.where((evidence >= MIN_EVIDENCE) & (is_toxic | is_ordinary))
     best = typical.orderBy(evidence.desc(), F.length("stem").desc(), "stem")
-    chosen: dict[bool, list[bytes]] = {True: [], False: []}
-    for stem, marks_toxic in best.select("stem", is_toxic).take(MAX_STEMS):
-        own = chosen[marks_toxic]
-        if not any(stem.startswith(other) or other.startswith(stem) for other in own):
-            own.append(bytes(stem))
-    return chosen[True], chosen[False]
+    rows = best.select("stem", is_toxic, evidence).take(MAX_STEMS)
+    return [(bytes(stem), *figures) for stem, *figures in rows]
 
 
 def _parts_in_use(stems: list[bytes], words: Iterator[tuple]) -> Iterator[tuple]:
@@ -212,15 +232,22 @@ def _features(n_windows, n_flagged, log1p) -> tuple:
 
 def _calibrate(counts: list[tuple]) -> tuple[int, tuple[float, ...]]:
     """The margin whose curve fits the (toxic, n_windows, flagged) rows best, and that curve."""
+    fits = [(margin, tuple(_logistic_fit(*_cases(counts, margin)).tolist())) for margin in MARGINS]
+    return min(fits, key=lambda fit: _loss(counts, *fit))
+
+
+def _loss(counts: list[tuple], margin: int, weights: Sequence[float]) -> float:
+    """The log loss of a curve on (toxic, n_windows, flagged) rows."""
+    terms, toxic = _cases(counts, margin)
+    return np.logaddexp(0, (1 - 2 * toxic) * (terms @ weights)).sum()
+
+
+def _cases(counts: list[tuple], margin: int) -> tuple[np.ndarray, np.ndarray]:
+    """The curve's terms at one margin, and the outcomes."""
     # One imagined clean document keeps the curve defined when there is little or nothing to fit.
     toxic, n_windows, flagged = map(np.array, zip((0, 0, [0] * len(MARGINS)), *counts))
-    fits = []
-    for margin, n_flagged in zip(MARGINS, flagged.T):
-        terms = np.column_stack(np.broadcast_arrays(*_features(n_windows, n_flagged, np.log1p)))
-        weights = _logistic_fit(terms, toxic)
-        loss = np.logaddexp(0, (1 - 2 * toxic) * (terms @ weights)).sum()
-        fits.append((loss, margin, tuple(weights.tolist())))
-    return min(fits)[1:]
+    features = _features(n_windows, flagged[:, MARGINS.index(margin)], np.log1p)
+    return np.column_stack(np.broadcast_arrays(*features)), toxic
 
 
 def _logistic_fit(terms: np.ndarray, outcomes: np.ndarray) -> np.ndarray:

@@ -1,5 +1,7 @@
 """The compression classifier on held-out documents. The insults here are made up."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,3 +65,19 @@ def test_scores_depend_on_neither_held_out_labels_nor_other_columns(spark, data_
     bare.write.parquet(str(tmp_path / "documents.parquet"))
     scores = [by_id(queries.toxicity_scores(spark, f), "score") for f in (folder, str(tmp_path))]
     assert scores[0] == scores[1]
+
+
+def test_rare_words_that_a_few_toxic_documents_share_by_chance_are_not_learned(spark):
+    texts = [sprinkled(n, "harmless" if n % 10 else "grobnitz") for n in range(900)]
+    draw = random.Random(0)
+    for number in range(900):
+        words = ("".join(draw.choices(["ka", "lo", "mi", "tu", "re"], k=6)) for _ in range(30))
+        texts[number] += f" {' '.join(words)}"
+    for number in range(10, 70, 10):
+        texts[number] += texts[0][-390:]
+    table = documents(spark, enumerate(texts))
+    labels = spark.createDataFrame([(n, int(n % 10 == 0)) for n in range(900)], LABELS)
+    model = ToxicityModel.fit(table, labels)
+    assert model.toxic.split() == [b"grobnitz"]
+    scores = by_id(model.score(table), "score")
+    assert {n for n, score in scores.items() if score >= REJECT_FROM} == set(range(0, 900, 10))
