@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from offerlens.operators.skew import HeavyKeys, lookup
 from offerlens.session import cached
 from offerlens.sources import folders
 from offerlens.sources.keyed_log import KeyedLog
-from offerlens.sources.stored import StoredTable, write_together
+from offerlens.sources.stored import StoredTable
 from offerlens.streaming.job import LATE_AFTER, BatchJob, is_late
 
 MAX_PAIR_DISTANCE = timedelta(hours=2)
@@ -149,7 +148,7 @@ class RivalUndercuts(BatchJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Pair the new offers with each other and with logged ones, and log them.
 
-        Either write may finish without the other: a batch that is run again finds the same pairs.
+        A stop between the writes does no harm: a batch that is run again finds the same pairs.
         """
         with cached(batch):
             days = days_in(batch, "observed_at")
@@ -159,12 +158,10 @@ class RivalUndercuts(BatchJob):
                 contests = batch.select(*CONTEST_KEY).distinct()
                 partners = lookup(self.offers.read_days(nearby), contests, CONTEST_KEY, "left_semi")
                 candidates = batch.unionByName(partners)
+            # Offers go last: writing them resets every cache that reads their log.
             with cached(self._undercuts(candidates)) as pairs:
-                writes = [
-                    partial(self.pairs.insert_new, pairs, nearby),
-                    partial(self.offers.insert_new, batch, days),
-                ]
-                write_together(batch.sparkSession, writes)
+                self.pairs.insert_new(pairs, nearby)
+            self.offers.insert_new(batch, days)
 
     def result(self) -> DataFrame:
         return self.pairs.read()
