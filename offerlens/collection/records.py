@@ -40,18 +40,23 @@ def observation_records(
     addresses: DataFrame,
     products: DataFrame,
     platforms: DataFrame,
+    stores: DataFrame | None = None,
 ) -> DataFrame:
     """Turn raw visits and captures into records of `COLLECTED_SCHEMA`.
 
     A store page's fee, ETA and promotions go to all its products. Where the visit failed, the
     record has status 'error' and no figures, but still counts as available.
+
+    Where several loads of visits share the captures, save their `store_pages` and pass these as
+    `stores`, so that no load parses them again.
     """
     places = addresses.select("address_id", "city", "zone", "zone_type", "full_address")
     located = lookup(visits.distinct(), places, ["address_id"], sized_by=visits)
     terms = platforms.select("platform", "fee_rule", "service_rate")
     located = lookup(located, terms, ["platform"], "left", sized_by=visits)
     attempts = _attempts(located, runs, products, visits)
-    attempts = _with_errors(attempts, _store_pages(captures, products, menu_lines))
+    stores = store_pages(captures, products, menu_lines) if stores is None else stores
+    attempts = _with_errors(attempts, stores)
 
     succeeded = F.isnull("error_level")
     readings = {
@@ -97,7 +102,7 @@ def _attempts(
     return paired.drop("product_ids")
 
 
-def _store_pages(captures: DataFrame, products: DataFrame, menu_lines: DataFrame) -> DataFrame:
+def store_pages(captures: DataFrame, products: DataFrame, menu_lines: DataFrame) -> DataFrame:
     """The parsed page of each store that a visit found; the last, if it was captured twice."""
     found = captures.where(pages.has_cards())
     # A map has at most one entry for each catalog product of the restaurant.

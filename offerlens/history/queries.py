@@ -7,13 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.collection.records import INPUT_TABLES, observation_records
+from offerlens.collection.records import INPUT_TABLES, observation_records, store_pages
 from offerlens.functions.calendar import local_time, midnight
 from offerlens.history import timelines, trends
 from offerlens.history.archive import ObservationHistory
 from offerlens.history.collected import CollectedHistory
 from offerlens.history.maintained import CurrentOffers, DailyKpis
-from offerlens.session import fresh_folder
+from offerlens.session import fresh_folder, written_out
 from offerlens.sources.loads import LOAD_FROM
 from offerlens.sources.stored import StoredTable
 from offerlens.sources.tables import Tables
@@ -77,9 +77,14 @@ def collect_into_history(
     inputs = {name: tables[name] for name in INPUT_TABLES}
     history = CollectedHistory(spark, output or fresh_folder(spark, "collected-history"))
     history.start(tables["observations"])
+    pages = store_pages(inputs["captures"], inputs["products"], inputs["menu_lines"])
+    # Going by their size in Parquet, Spark would broadcast pages that unpack to many times that.
+    stores = written_out(pages).hint("merge")
     is_earlier = F.col("visited_at") < midnight(load_from)
     for is_in_load in (is_earlier, ~is_earlier):
-        records = observation_records(**inputs | {"visits": inputs["visits"].where(is_in_load)})
+        records = observation_records(
+            **inputs | {"visits": inputs["visits"].where(is_in_load)}, stores=stores
+        )
         history.add(records, local_time(F.current_timestamp(), tables.market.time_zone))
     return history.read().drop("loaded_at")
 

@@ -17,6 +17,7 @@ from offerlens.sources.stored import StoredTable
 from tests.support import (
     assert_same_rows,
     at,
+    counting_rows_read,
     measuring_stages,
     run_sql,
     table,
@@ -196,3 +197,50 @@ def test_a_large_history_is_started_corrected_and_read_without_being_shuffled(
     assert sum(stage.shuffleWriteBytes() for stage in stages) < 400_000
     streamed = QUERIES["stream_dedupe_observations"](spark, str(tmp_path))
     assert values(streamed, "run_id", "scrape_status") == [(n, "success") for n in range(1001)]
+
+
+def test_menus_are_read_once_for_both_loads(spark, tmp_path):
+    # The menu texts are made up for the test.
+    lines = [{"capture_id": 1 + n % 2, "line_text": "Torre Doble $99"} for n in range(5000)]
+    folder = write_folder(
+        tmp_path,
+        platforms=[{}],
+        products=[{}],
+        addresses=[{}],
+        runs=[{}, {}],
+        visits=[{}, {"run_id": 2, "visited_at": at(42)}],
+        captures=[{"visit_id": 1}, {"visit_id": 2}],
+        menu_lines=lines,
+    )
+    with counting_rows_read(spark) as counts:
+        history = QUERIES["collect_into_history"](spark, folder)
+    assert values(history, "visit_id", "price_product") == [(1, 99), (2, 99)]
+    assert len(lines) <= sum(counts) < 2 * len(lines)
+
+
+def test_saved_store_pages_give_the_same_records_for_odd_captures(spark, tmp_path):
+    # The page texts are made up for the test.
+    page = {"capture_id": 1, "fee_texts": [None, "$10"], "promo_texts": ["2x1", None, ""]}
+    folder = write_folder(
+        tmp_path,
+        platforms=[{}],
+        products=[{}],
+        addresses=[{}],
+        runs=[{}] * 3,
+        visits=[{"visit_id": n, "run_id": n, "visited_at": at(25 * n)} for n in (1, 2, 3, 1)],
+        captures=[
+            page,
+            page,
+            {"visit_id": 2, "card_texts": [None]},
+            {"visit_id": 3, "card_texts": None},
+            {"visit_id": 3, "restaurant": None},
+            {"visit_id": None},
+        ],
+        menu_lines=[{"line_text": text} for text in (None, "", "Torre Doble $99")],
+    )
+    tables = Tables(spark, folder)
+    records = observation_records(**{name: tables[name] for name in INPUT_TABLES})
+    history = QUERIES["collect_into_history"](spark, folder)
+    assert values(history, *records.columns) == values(records)
+    found = values(history, "visit_id", "scrape_status", "price_product")
+    assert found == [(1, "success", 99), (2, "success", None), (3, "error", None)]
