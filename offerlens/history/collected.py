@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.observations import RECORD_KEY
@@ -35,9 +35,12 @@ class CollectedHistory:
         loads may come in any order and any number of times.
         """
         merit = F.struct(F.col("scrape_status") == "success", "observed_at", "visit_id")
-        best = written_out(newest_per_key(records, RECORD_KEY, [merit]))
+        span, ends = Observation(), [F.min("run_id").alias("first"), F.max("run_id").alias("last")]
+        best = written_out(newest_per_key(records, RECORD_KEY, [merit]).observe(span, *ends))
         runs = best.select("run_id").distinct()
-        stored = lookup(self.table.read(), runs, ["run_id"], "left_semi")
+        # Unlike the join, a range reaches the scan, which skips the files and pages outside it.
+        in_span = F.col("run_id").between(span.get["first"], span.get["last"])
+        stored = lookup(self.table.read().where(in_span), runs, ["run_id"], "left_semi")
         stored = stored.select(*RECORD_KEY, F.col(ROW_ID).alias(REPLACES), merit.alias("stored"))
         wins = F.isnull(REPLACES) | F.isnotnull("stored.visit_id") & (merit > F.col("stored"))
         winners = best.join(stored, list(RECORD_KEY), "left").where(wins)

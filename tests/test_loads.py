@@ -244,3 +244,31 @@ def test_saved_store_pages_give_the_same_records_for_odd_captures(spark, tmp_pat
     assert values(history, *records.columns) == values(records)
     found = values(history, "visit_id", "scrape_status", "price_product")
     assert found == [(1, "success", 99), (2, "success", None), (3, "error", None)]
+
+
+def add_visit(spark, history, visit_id, *run_ids):
+    """Add a load with one successful record for each run."""
+    records = table(spark, "observations", *({"run_id": run_id} for run_id in run_ids))
+    history.add(records.withColumn("visit_id", F.lit(visit_id).cast("long")), F.lit(None))
+
+
+def test_a_load_skips_the_stored_files_outside_its_runs(spark, tmp_path):
+    history = CollectedHistory(spark, str(tmp_path))
+    history.start(table(spark, "observations", *[{}] * 2000))
+    with counting_rows_read(spark) as counts:
+        add_visit(spark, history, 1, 2001, 2002, 2003)
+        add_visit(spark, history, 2, 2001, 2003)
+    assert sum(counts) < 100
+    added = history.read().where("run_id > 2000")
+    assert values(added, "run_id", "visit_id") == [(2001, 2), (2002, 1), (2003, 2)]
+
+
+def test_a_load_may_be_empty_or_hold_records_without_a_run(spark, tmp_path):
+    history = CollectedHistory(spark, str(tmp_path))
+    history.start(table(spark, "observations", {"run_id": 1}, {"run_id": None}))
+    history.add(history.read().limit(0), F.lit(None))
+    add_visit(spark, history, 1)
+    add_visit(spark, history, 2, None, None)
+    add_visit(spark, history, 3, None, 1, -1, -1)
+    found = values(history.read(), "run_id", "visit_id")
+    assert found == [(-1, 3), (1, None), (None, 2), (None, 3), (None, None)]
