stream_fee_drop_alerts: stop joining a batch to its own sightings

Symptom: A batch logged its sightings and then found them again by joining the log to its own offers. That join was computed anew for each of its three uses.
Evidence: With 4.48 million observations, the 2,323,725 logged sightings were scanned three times. The batch was grouped by offer four times, at 43 MB of shuffle each, and the offers were broadcast three times.
Fix: The sightings just added are read back once and judged without a join; only the rest of the log is joined. The offers are grouped once per batch, and their counts also show the long series. An insert that folds earlier ones in still goes through the join.
Effect: at 1 GB of input CPU 1441 -> 771 s, shuffle 6.15 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 9.05 -> 5.83 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 419 -> 404 MB; at 6 GB of input CPU 6158 -> 3185 s, shuffle 40.81 -> 11.60 GB, spill 2.46 -> 2.39 GB, read 54.50 -> 35.31 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 1384 -> 797 s, shuffle 6.17 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 9.10 -> 5.89 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 419 -> 404 MB.

@@ -74,6 +74,15 @@ class KeyedLog:
         rows = rows.where(F.col(_DAY) < number_of(before)) if before else rows
         return rows.where(F.col(_DAY) >= number_of(day)).drop(_DAY)
 
+    def inserts_of(self, days: Collection[date]) -> set[str]:
+        """The folders that now hold the weeks of some days."""
+        weeks = set(map(monday_of, days))
+        return {folder for week in weeks for folder in self._inserts(week).values()}
+
+    def read_inserts(self, inserts: Collection[str]) -> DataFrame:
+        """The rows in some of the folders that `inserts_of` names."""
+        return self._read(sorted(inserts)).drop(_DAY)
+
     def insert_new(
         self, rows: DataFrame, days: Collection[date] | None = None, scope: Column | None = None
     ) -> None:

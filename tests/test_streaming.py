@@ -165,6 +165,38 @@ def test_fee_drops_in_arrival_order_do_not_read_the_whole_log(
     assert_same_rows(alerts, run_sql(awkward_folder, sql_definitions()["stream_fee_drop_alerts"]))
 
 
+def fee_drops_after(spark, folder, rows):
+    """Let the `rows` of a rival arrive as one batch; return all alerts."""
+    rows = [{"platform": "pilot"} | row for row in rows]
+    deliver(folder, "observations", arrow_table("observations", rows))
+    return queries.stream_fee_drop_alerts(spark, str(folder), f"{folder}/out")
+
+
+def test_a_batch_reads_its_own_sightings_back_once(spark, tmp_path):
+    rows = [{"address_id": str(n % 10), "delivery_fee": 5000 - n} for n in range(5000)]
+    with counting_rows_read(spark) as counts:
+        alerts = fee_drops_after(spark, tmp_path, rows)
+    assert sum(counts) < 3 * len(rows)
+    assert values(alerts, "run_id", "fee_drop") == [(run_id, 10) for run_id in range(11, 5001)]
+
+
+def test_copies_and_sightings_with_nulls_raise_no_alert(spark, tmp_path):
+    fields = ("platform", "address_id", "product_id", "observed_at", "delivery_fee", "loaded_at")
+    sound = [{"run_id": day, "observed_at": at(day), "delivery_fee": 9 - day} for day in (1, 2)]
+    rows = sound + [row | {field: None} for field in fields for row in sound]
+    for _ in range(2):
+        alerts = fee_drops_after(spark, tmp_path, rows * 2)
+        assert values(alerts, "run_id", "address_id", "fee_drop") == [(2, "a1", 1)]
+
+
+def test_a_long_series_is_judged_alike_when_the_log_folds(spark, tmp_path, monkeypatch, as_if_huge):
+    monkeypatch.setattr("offerlens.sources.keyed_log.FAN_IN", 2)
+    rows = [{"run_id": n, "observed_at": at(minutes=n), "delivery_fee": n % 3} for n in range(200)]
+    for batch in (rows[::2], rows[1::2]):
+        alerts = fee_drops_after(spark, tmp_path, batch)
+    assert values(alerts, "run_id", "fee_drop") == [(n, 2) for n in range(3, 200, 3)]
+
+
 def test_a_pair_across_midnight_is_found_when_its_second_half_arrives(spark, tmp_path):
     own = {"observed_at": at(1, 1), "final_price_total": 100}
     rival = {"observed_at": at(0, 23), "final_price_total": 90, "platform": "pilot"}
